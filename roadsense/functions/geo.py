@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from roadsense.functions.values import is_finite
 from roadsense.schemas import SRIDS
 
 EARTH_RADIUS_M = 6_371_000
@@ -20,8 +21,9 @@ def make_point(x: str, y: str, srid: int) -> str:
 
 
 def point_text(x: str, y: str) -> str:
-    """Well-known text such as ``POINT(-118.2 34.01)``, which GIS tools read; null if a coordinate is."""
-    return f"('POINT(' || string(double({x})) || ' ' || string(double({y})) || ')')"
+    """Well-known text such as ``POINT(-118.2 34.01)``, which GIS tools read; null unless both are finite."""
+    text = f"'POINT(' || string(double({x})) || ' ' || string(double({y})) || ')'"
+    return f"IF({is_finite(x)} AND {is_finite(y)}, {text}, NULL)"
 
 
 def on_the_globe(x: str, y: str) -> str:

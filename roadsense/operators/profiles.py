@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +21,7 @@ def weekday_shapes(hourly: DataFrame) -> DataFrame:
     stations = aggregate(weekdays, ["vds_id"], f"array({means}) AS means")
     # Summed in a fixed order, equal days give exactly equal shapes. A missing hour makes the total null.
     totals = stations.selectExpr("*", "aggregate(means, 0D, (total, mean) -> total + mean) AS total")
-    # No share is null any more; ``coalesce`` only puts that into the type, as MLlib demands.
-    shape = "transform(means, mean -> coalesce(mean / total, 0D)) AS shape"
-    return totals.where("total > 0").selectExpr("vds_id", shape)
+    return totals.where("total > 0").selectExpr("vds_id", "transform(means, mean -> mean / total) AS shape")
 
 
 def cluster_traffic_profiles(hourly: DataFrame, kinds: int = 4, seed: int = 0) -> DataFrame:
@@ -32,8 +31,8 @@ def cluster_traffic_profiles(hourly: DataFrame, kinds: int = 4, seed: int = 0) -
     """
     shapes, count = materialize_and_count(weekday_shapes(hourly))
     if count:
-        k_means = KMeans(k=kinds, seed=seed, initSteps=5, tol=1e-6, featuresCol="shape", predictionCol="cluster")
-        labelled = k_means.fit(shapes).transform(shapes)
+        vectors = shapes.withColumn("features", array_to_vector(shapes["shape"]))
+        labelled = KMeans(k=kinds, seed=seed, predictionCol="cluster").fit(vectors).transform(vectors).drop("features")
     else:
         labelled = shapes.selectExpr("*", "0 AS cluster")
 

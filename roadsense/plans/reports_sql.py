@@ -56,7 +56,7 @@ RETIRED_STATIONS = _lifecycle("NOT is_current", "next_date AS retired", "retired
 
 STATION_MAP_LAYER = f"""
 SELECT s.*, freeway_id, freeway_dir, type_id AS vdstype, district_id AS district, gid, x, y,
-       'POINT(' || x || ' ' || y || ')' AS wkt
+       CASE WHEN isfinite(x) AND isfinite(y) THEN 'POINT(' || x || ' ' || y || ')' END AS wkt
 FROM stations s, station_links l, {_POINTS} p WHERE l.vds_id = s.id AND p.gid = l.gid_4326 AND {_ALL_LINKS}
 """
 
