@@ -30,4 +30,5 @@ def is_weekend(day: str) -> str:
 def date_in_path(path: str) -> str:
     """The first ``YYYY_MM_DD`` in a path, folder names included; null if that is no calendar date."""
     digits = f"regexp_extract({path}, '[0-9]{{4}}_[0-9]{{2}}_[0-9]{{2}}', 0)"
-    return f"try_cast(replace({digits}, '_', '-') AS DATE)"
+    # Spark would accept the year 0, which no calendar has. Left with its underscores, it fails the cast.
+    return f"try_cast(regexp_replace({digits}, '^(?!0000)(.+)_(.+)_', '$1-$2-') AS DATE)"

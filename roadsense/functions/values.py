@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 
 def text_literal(text: str) -> str:
-    """``text`` as a SQL string literal, whatever quotes or backslashes it holds."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as a SQL string literal, safe from escapes and from Spark's ``${...}`` substitution."""
+    return "'" + re.sub(r"['\\{]", r"\\\g<0>", text) + "'"
 
 
 def zero_as_null(value: str) -> str:

@@ -32,7 +32,9 @@ def cluster_traffic_profiles(hourly: DataFrame, kinds: int = 4, seed: int = 0) -
     shapes, count = materialize_and_count(weekday_shapes(hourly))
     if count:
         vectors = shapes.withColumn("features", array_to_vector(shapes["shape"]))
-        labelled = KMeans(k=kinds, seed=seed, predictionCol="cluster").fit(vectors).transform(vectors).drop("features")
+        # The block solver fails when there are fewer different shapes than clusters.
+        k_means = KMeans(k=kinds, seed=seed, solver="row", predictionCol="cluster")
+        labelled = k_means.fit(vectors).transform(vectors).drop("features")
     else:
         labelled = shapes.selectExpr("*", "0 AS cluster")
 

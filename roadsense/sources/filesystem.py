@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def escape_globs(path: str) -> str:
+    """A path in the form in which Spark's readers take it literally."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
 

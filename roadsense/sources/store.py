@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from roadsense.schemas import TABLES
 from roadsense.sources.dataset import Dataset, Tables, empty_table
-from roadsense.sources.filesystem import Folder
+from roadsense.sources.filesystem import Folder, escape_globs
 from roadsense.sources.scratch import scratch_path, write_parquet
 
 
@@ -69,9 +69,8 @@ class Store(Tables):
         """A table's current rows. A declared table that nothing has written yet is empty."""
         if name not in self:
             return empty_table(self.spark, name)
-        reader = self.spark.read.schema(self.schema(name))
-        folders = self._tables[name]["folders"]
-        return reader.parquet(*(path if ":/" in path else f"{self.location}/{path}" for path in folders))
+        paths = (path if ":/" in path else f"{self.location}/{path}" for path in self._tables[name]["folders"])
+        return self.spark.read.schema(self.schema(name)).parquet(*map(escape_globs, paths))
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether a micro-batch is already in the tables, so that its replay must change nothing."""

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -14,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from roadsense.registry import REGISTRY_TABLES, Registry
 from roadsense.schemas import TABLES
 
 DATASET_TABLES = (
@@ -42,6 +45,27 @@ def table(spark: SparkSession, name: str, rows: Iterable[Mapping | tuple] = ())
     return spark.createDataFrame(arrow_table(name, rows), TABLES[name])
 
 
+def registry(spark: SparkSession, **tables: Iterable[Mapping | tuple]) -> Registry:
+    return Registry(*(table(spark, name, tables.get(name, ())) for name in REGISTRY_TABLES))
+
+
+def line(vdsid: int | None, **fields) -> dict:
+    """A valid snapshot line, but for the given fields."""
+    usual = {"fwy": 10, "dir": "E", "district": 7, "state_pm": "1", "abs_pm": 1.0, "type": "ML", "lanes": 3}
+    return {"vdsid": vdsid, "name": f"Site {vdsid}", **usual, **fields}
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    sizes = [row["count"] for row in rows.selectExpr("spark_partition_id() AS part").groupBy("part").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def plan_text(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def write_dataset(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
     """A dataset folder with the given rows. The other tables are empty."""
     folder.mkdir(exist_ok=True)
