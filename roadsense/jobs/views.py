@@ -22,12 +22,13 @@ def publish_reports(tables: Tables) -> list[str]:
     registry = tables.registry()
     _, versions, links, points = registry
     flat = tables.read("flat_stations")
+    current = stations.current_stations(registry)
     reports = {
-        "current_stations": stations.current_stations(registry),
+        "current_stations": current,
         "latest_stations": stations.latest_stations(registry),
-        "current_stations_export": stations.current_stations_export(registry),
-        "current_stations_ordered": stations.current_stations_ordered(registry),
-        "distinct_facilities": stations.distinct_facilities(registry),
+        "current_stations_export": stations.in_export_layout(current),
+        "current_stations_ordered": stations.with_travel_order(current),
+        "distinct_facilities": stations.distinct_facilities(current),
         "active_stations": stations.active_stations(registry),
         "retired_stations": stations.retired_stations(registry),
         "station_geoview": stations.station_geoview(flat, links, points),

@@ -10,11 +10,12 @@ hold no more rows than there are days, however large the network is.
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from roadsense.primitives.frames import aggregate
-from roadsense.primitives.joins import join_lookup, join_on
+from roadsense.primitives.joins import join_lookup, join_on, with_known_size
 
 _BY_STATION = "OVER (PARTITION BY id ORDER BY version)"
 _BY_DISTRICT = "OVER (PARTITION BY district ORDER BY version)"
@@ -72,7 +73,7 @@ def asof_versions(facts: DataFrame, versions: DataFrame, time: str, *, summarize
     )
     by_year = spans.selectExpr("*", f"explode(sequence({year('version')}, {year('_until')})) AS _year")
     dated = facts.selectExpr("*", f"date({time}) AS _day").selectExpr("*", f"{year('_day')} AS _year")
-    join = join_on if summarized else join_lookup
+    join = join_on if summarized else partial(join_lookup, spread_by=[time])
     in_force = "version <= _day AND (_until IS NULL OR _day < _until)"
     return join(dated, by_year, ["vds_id", "_year"], "left", where=in_force).drop("_day", "_year", "_until")
 
@@ -106,7 +107,7 @@ def service_spans(versions: DataFrame, links: DataFrame) -> DataFrame:
     linked = links.where("district_id IS NOT NULL").selectExpr(
         "vds_id AS id", "district_id AS district", "freeway_id", "freeway_dir", "type_id AS vdstype"
     )
-    calendar = district_calendar(versions, links)
+    calendar = with_known_size(district_calendar(versions, links))
     following = calendar.selectExpr("district", "version AS last_listed", "next_version AS retired")
     spans = join_lookup(linked.join(version_endpoints(versions), "id"), following, ["district", "last_listed"])
     return spans.selectExpr(
@@ -117,8 +118,9 @@ def service_spans(versions: DataFrame, links: DataFrame) -> DataFrame:
 
 def service_spells(versions: DataFrame, links: DataFrame) -> DataFrame:
     """Each station's unbroken runs of district snapshots, which show the pauses that ``service_spans`` hides."""
-    calendar = district_calendar(versions, links).drop("listed")
-    listings = join_lookup(with_district(versions.selectExpr("id", "version"), links), calendar, ["district", "version"])
+    calendar = with_known_size(district_calendar(versions, links))
+    listed = with_district(versions.selectExpr("id", "version"), links)
+    listings = join_lookup(listed, calendar, ["district", "version"])
     # Within a run, the station has missed the same number of its district's snapshots.
     runs = aggregate(
         listings.selectExpr("*", f"snapshot_no - row_number() {_BY_STATION} AS missed"),

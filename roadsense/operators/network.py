@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from roadsense.functions.values import is_finite
 from roadsense.operators.history import service_spans
-from roadsense.operators.stations import current_stations_ordered
+from roadsense.operators.stations import current_stations, with_travel_order
 from roadsense.primitives.frames import aggregate
 from roadsense.primitives.graph import follow_chains
 from roadsense.primitives.nearest import POSTMILE, nearest_within
@@ -74,4 +74,4 @@ def station_succession(registry: Registry, max_miles: float = 0.05) -> DataFrame
 
 
 def _current_mainline(registry: Registry) -> DataFrame:
-    return current_stations_ordered(registry).where("vdstype = 'ML' AND freeway_dir IS NOT NULL")
+    return with_travel_order(current_stations(registry)).where("vdstype = 'ML' AND freeway_dir IS NOT NULL")

@@ -19,9 +19,10 @@ def weekday_shapes(hourly: DataFrame) -> DataFrame:
     means = ", ".join(f"max(IF(hour_of_day = {hour}, mean_volume, NULL))" for hour in _HOURS)
     weekdays = hour_of_day_profile(hourly.where("n >= 0")).where("NOT weekend")
     stations = aggregate(weekdays, ["vds_id"], f"array({means}) AS means")
-    # Summed in a fixed order, equal days give exactly equal shapes. A missing hour makes the total null.
+    # A missing hour makes the total null.
     totals = stations.selectExpr("*", "aggregate(means, 0D, (total, mean) -> total + mean) AS total")
-    return totals.where("total > 0").selectExpr("vds_id", "transform(means, mean -> mean / total) AS shape")
+    # Without rounding, floating-point noise would tell apart stations whose days are in exact proportion.
+    return totals.where("total > 0").selectExpr("vds_id", "transform(means, mean -> round(mean / total, 13)) AS shape")
 
 
 def cluster_traffic_profiles(hourly: DataFrame, kinds: int = 4, seed: int = 0) -> DataFrame:
@@ -33,7 +34,7 @@ def cluster_traffic_profiles(hourly: DataFrame, kinds: int = 4, seed: int = 0) -
     if count:
         vectors = shapes.withColumn("features", array_to_vector(shapes["shape"]))
         # The block solver fails when there are fewer different shapes than clusters.
-        k_means = KMeans(k=kinds, seed=seed, solver="row", predictionCol="cluster")
+        k_means = KMeans(k=kinds, seed=seed, initSteps=4, solver="row", predictionCol="cluster")
         labelled = k_means.fit(vectors).transform(vectors).drop("features")
     else:
         labelled = shapes.selectExpr("*", "0 AS cluster")

@@ -9,7 +9,7 @@ from roadsense.functions.values import names_where
 from roadsense.operators.geometry import attach_points
 from roadsense.operators.history import latest_per_district, latest_per_station, service_spans
 from roadsense.primitives.frames import aggregate
-from roadsense.primitives.joins import join_lookup
+from roadsense.primitives.joins import join_lookup, with_known_size
 from roadsense.registry import Registry
 
 _STATION = ("id", "name", "cal_pm", "abs_pm", "latitude", "longitude")
@@ -60,23 +60,23 @@ def latest_stations(registry: Registry) -> DataFrame:
 
 def current_stations(registry: Registry) -> DataFrame:
     """The located stations that their district's newest snapshot lists."""
-    newest = latest_per_district(registry.versions, registry.links)
-    return join_lookup(latest_stations(registry), newest, ["district", "version"], "left_semi")
+    newest = with_known_size(latest_per_district(registry.versions, registry.links))
+    return join_lookup(latest_stations(registry), newest, ["district", "version"], "left_semi", spread_by=["id"])
 
 
-def current_stations_export(registry: Registry) -> DataFrame:
+def in_export_layout(current: DataFrame) -> DataFrame:
     """``current_stations`` for web frameworks that reserve a column named ``version`` for themselves."""
-    return current_stations(registry).withColumnRenamed("version", "version_ts").drop("cal_pm_numeric")
+    return current.withColumnRenamed("version", "version_ts").drop("cal_pm_numeric")
 
 
-def current_stations_ordered(registry: Registry) -> DataFrame:
-    """``current_stations`` with ``ord_pm``, which sorts a facility's stations in the direction of travel."""
-    return current_stations(registry).selectExpr("*", f"{travel_postmile('freeway_dir', 'abs_pm')} AS ord_pm")
+def with_travel_order(current: DataFrame) -> DataFrame:
+    """Add ``ord_pm``, which sorts a facility's stations in the direction of travel."""
+    return current.selectExpr("*", f"{travel_postmile('freeway_dir', 'abs_pm')} AS ord_pm")
 
 
-def distinct_facilities(registry: Registry) -> DataFrame:
-    """The pairs of freeway and direction that have a current station."""
-    return current_stations(registry).selectExpr("freeway_id", "freeway_dir").distinct()
+def distinct_facilities(current: DataFrame) -> DataFrame:
+    """The pairs of freeway and direction that the stations are on."""
+    return current.selectExpr("freeway_id", "freeway_dir").distinct()
 
 
 def active_stations(registry: Registry, corrected: bool = False) -> DataFrame:

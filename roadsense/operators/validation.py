@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame
 from roadsense.functions.postmiles import normalize_postmile
 from roadsense.functions.values import names_where, resolve_name, text_literal, zero_as_null
 from roadsense.primitives.frames import aggregate
-from roadsense.primitives.joins import join_lookup
+from roadsense.primitives.joins import join_lookup, with_known_size
 from roadsense.schemas import STATION_TYPES, TABLES
 
 # The registry's column constraints: what must be present, and how many characters fit.
 REQUIRED_FIELDS = ("name", "cal_pm", "abs_pm", "lanes", "version", "district", "fwy", "type")
 MAX_LENGTHS = {"name": 64, "cal_pm": 12, "dir": 2, "type": 4}
 
-_HAS_ID = "coalesce(vdsid, 0) != 0"
+_HAS_ID = "vdsid != 0"
+_NAME = resolve_name("name", "user_id_1", "user_id_2", "user_id_3", "user_id_4")
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ def clean_rows(rows: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
         "path",
         "line_no",
         "vdsid",
-        f"{resolve_name('name', 'user_id_1', 'user_id_2', 'user_id_3', 'user_id_4')} AS name",
+        f"{_NAME} AS name",
         f"{normalize_postmile('state_pm', rules.bare_fractions)} AS cal_pm",
         f"{zero_as_null('latitude')} AS latitude",
         f"{zero_as_null('longitude')} AS longitude",
@@ -67,15 +68,14 @@ def check_columns(rows: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFram
     A load stops at a file's first fault. This lists all of them, so that the sender can fix them in one go.
     """
     findings = ", ".join(f"'{field}', {problem}" for field, problem in _problems(rules).items())
-    cleaned = clean_rows(filter_valid_ids(rows), rules)
-    listed = cleaned.selectExpr("path", "line_no", f"explode(map({findings})) AS (field, problem)")
+    listed = filter_valid_ids(rows).selectExpr("path", "line_no", f"explode(map({findings})) AS (field, problem)")
     return listed.where("problem IS NOT NULL")
 
 
 def first_faults(rows: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     """Per file with a faulty row, the first one's ``fault_line`` and its ``fault_fields``."""
     fields = names_where({field: f"{problem} IS NOT NULL" for field, problem in _problems(rules).items()})
-    checked = clean_rows(filter_valid_ids(rows), rules).selectExpr("path", "line_no", f"{fields} AS fields")
+    checked = filter_valid_ids(rows).selectExpr("path", "line_no", f"{fields} AS fields")
     faulty = checked.where("fields IS NOT NULL")
     return aggregate(faulty, ["path"], "min(line_no) AS fault_line", "min_by(fields, line_no) AS fault_fields")
 
@@ -97,7 +97,7 @@ def triage_rows(rows: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     A row without an id is ``skipped`` and the file goes on. The first faulty row is ``rejected``, and since
     the file can no longer be trusted, the rest of it is ``abandoned``. All others are ``accepted``.
     """
-    return assign_status(join_lookup(rows, first_faults(rows, rules), ["path"], "left"))
+    return assign_status(join_lookup(rows, with_known_size(first_faults(rows, rules)), ["path"], "left"))
 
 
 def accepted_rows(triaged: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
@@ -111,11 +111,16 @@ def refused_rows(triaged: DataFrame) -> DataFrame:
 
 
 def _problems(rules: LoadRules) -> dict[str, str]:
-    """For each checked field of a cleaned row, an expression that names its problem or is null."""
+    """For each checked field, an expression over a raw row that names the problem of its cleaned value, if any."""
+    # Normalizing a postmile keeps nulls and adds at most one character, so only long ones need it here.
+    postmile = normalize_postmile("state_pm", rules.bare_fractions)
+    present = {"name": _NAME, "cal_pm": "state_pm"}
+    measured = {"name": _NAME, "cal_pm": f"IF(length(state_pm) >= {MAX_LENGTHS['cal_pm']}, {postmile}, '')"}
+
     cases = {field: [] for field in (*REQUIRED_FIELDS, *MAX_LENGTHS)}
     for field in REQUIRED_FIELDS:
-        cases[field].append(f"WHEN {field} IS NULL THEN 'missing'")
+        cases[field].append(f"WHEN {present.get(field, field)} IS NULL THEN 'missing'")
     for field, limit in MAX_LENGTHS.items():
-        cases[field].append(f"WHEN length({field}) > {limit} THEN 'too_long'")
+        cases[field].append(f"WHEN length({measured.get(field, field)}) > {limit} THEN 'too_long'")
     cases["type"].append(f"WHEN type NOT IN ({', '.join(map(text_literal, rules.known_types))}) THEN 'unknown'")
     return {field: f"CASE {' '.join(branches)} END" for field, branches in cases.items()}

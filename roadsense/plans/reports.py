@@ -21,17 +21,17 @@ def latest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_stations_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current stations in the column layout of the web application."""
-    return stations.current_stations_export(Dataset(spark, data_dir).registry())
+    return stations.in_export_layout(current_stations(spark, data_dir))
 
 
 def current_stations_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current stations with a key that sorts them in the direction of travel."""
-    return stations.current_stations_ordered(Dataset(spark, data_dir).registry())
+    return stations.with_travel_order(current_stations(spark, data_dir))
 
 
 def distinct_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of freeway and direction that have a current station."""
-    return stations.distinct_facilities(Dataset(spark, data_dir).registry())
+    return stations.distinct_facilities(current_stations(spark, data_dir))
 
 
 def active_stations(spark: SparkSession, data_dir: str, corrected: bool = False) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadsense.primitives.frames import aggregate
+from roadsense.sources.scratch import materialize
 
 # A key is hot if it alone fills this share of an average shuffle partition.
 HOT_SHARE = 0.5
@@ -24,6 +25,7 @@ def join_lookup(
     how: str = "inner",
     *,
     where: str | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Equi-join on ``keys`` without sending all rows of a hot key to one task.
 
@@ -36,6 +38,7 @@ def join_lookup(
         lookup: few rows per key, and no columns in common with ``rows`` but the keys, which have the same types.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         where: a further join condition on the columns of both sides.
+        spread_by: columns that vary among a key's rows. By default all count, and so none can be pruned.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched lookup rows of hot keys")
@@ -53,7 +56,7 @@ def join_lookup(
         return marked.selectExpr(*side.columns, f"{salt} AS _salt")
 
     # The partition id parts exact copies. Unlike a random salt, it is the same when a lost task runs again.
-    row_hash = f"xxhash64(spark_partition_id(), {', '.join(rows.columns)})"
+    row_hash = f"xxhash64(spark_partition_id(), {', '.join(spread_by or rows.columns)})"
     spread = salted(rows, f"IF(_slices IS NULL, 0L, pmod({row_hash}, _slices))")
     copied = salted(lookup, "explode(sequence(0L, coalesce(_slices, 1L) - 1))")
     return join_on(spread, copied, [*keys, "_salt"], how, where=where).drop("_salt")
@@ -87,6 +90,11 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size())) <= limit
 
 
+def with_known_size(lookup: DataFrame) -> DataFrame:
+    """Write out a lookup that is expected to be far smaller than its inputs, so that its own size is checked."""
+    return lookup if fits_broadcast(lookup) else materialize(lookup)
+
+
 def _hot_keys(rows: DataFrame, key_hash: str) -> pa.Table:
     """The number of slices for each hot key. There are fewer than ``partitions / HOT_SHARE`` such keys."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

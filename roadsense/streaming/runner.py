@@ -48,7 +48,7 @@ def start(
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{store.location}/streams/{name}")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _stream_defaults(stream.sparkSession):
+    with _state_defaults(stream.sparkSession, keeps_running=bool(interval)):
         return writer.foreachBatch(deliver).start()
 
 
@@ -75,12 +75,13 @@ def upsert_into(store: Store, table: str, key: Sequence[str]) -> Callable[[DataF
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession, keeps_running: bool) -> Iterator[None]:
     """Settings for a starting stream, which copies the session's. Those that the user has set stay."""
     defaults = {
         # State that never expires outgrows the heap.
         f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+        # Changelogs are folded into snapshots in the background. Short runs would replay them all at every start.
+        f"{_STATE}.rocksdb.changelogCheckpointing.enabled": str(keeps_running).lower(),
         f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
     }
     unset = [key for key in defaults if spark.conf.get(key, None) is None]

@@ -92,9 +92,10 @@ def test_links_to_other_coordinate_systems_are_refused(loaded):
 
 
 def test_current_stations_need_a_point_and_the_newest_date_of_their_district(loaded):
-    assert tuples(stations.current_stations_ordered(loaded), "id", "ord_pm") == [(701, 4.6), (801, -30.0)]
+    current = stations.current_stations(loaded)
+    assert tuples(stations.with_travel_order(current), "id", "ord_pm") == [(701, 4.6), (801, -30.0)]
     assert tuples(stations.latest_stations(loaded), "id") == [(701,), (702,), (801,)]
-    assert tuples(stations.distinct_facilities(loaded)) == [(10, "E"), (15, "S")]
+    assert tuples(stations.distinct_facilities(current)) == [(10, "E"), (15, "S")]
 
 
 @pytest.mark.parametrize(("corrected", "unlocated"), [(False, (None, None, 4)), (True, (5, "ML", 5))])
