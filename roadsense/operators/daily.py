@@ -107,6 +107,49 @@ def average_daily_traffic(daily: DataFrame) -> DataFrame:
     return years.where(f"day_count >= {MIN_DAYS_PER_YEAR}")
 
 
+def annualized_traffic(daily: DataFrame, versions: DataFrame) -> DataFrame:
+    """Annual average daily traffic (``aadt``) per station and year, and the vehicle miles of such a whole year.
+
+    Most stations are counted for a few weeks only, so sums of the feed fall far short of a year. Each day of the
+    week is averaged first and then the seven, so that it does not matter which were counted more often. A figure
+    needs all seven. Miles use the segment length in force on each counted day.
+    """
+    weekdays = aggregate(
+        asof_versions(station_days(daily), versions, "obs_day", summarized=True),
+        ["vds_id", "year(obs_day) AS obs_year", "weekday(obs_day)"],
+        "count(*) AS days",
+        "avg(volume) AS volume",
+        "avg(trucks) AS trucks",
+        f"avg({vehicle_miles('volume', 'segment_length')}) AS miles",
+    )
+    years = aggregate(
+        weekdays,
+        ["vds_id", "obs_year"],
+        "sum(days) AS day_count",
+        "IF(count(volume) = 7, avg(volume), NULL) AS aadt",
+        "IF(count(trucks) = 7, avg(trucks), NULL) AS truck_aadt",
+        "IF(count(miles) = 7, avg(miles), NULL) * dayofyear(make_date(obs_year, 12, 31)) AS annual_vmt",
+    )
+    return years.where("aadt IS NOT NULL")
+
+
+def continued_daily_series(daily: DataFrame, succession: DataFrame) -> DataFrame:
+    """Daily volumes joined up across replacements, under the ``series_id`` of the line's last station.
+
+    A station stands for its line until it retires. So each day goes to the reporting station that retires next,
+    ties to the smaller id, and to one that has retired only if no other reported.
+
+    Args:
+        succession: ``network.station_succession``.
+    """
+    days = station_days(daily).join(succession.selectExpr("id AS vds_id", "retired", "final_id"), "vds_id", "left")
+    precedence = "(retired <= obs_day) IS TRUE, retired IS NULL, abs(datediff(retired, obs_day)), vds_id"
+    series = aggregate(
+        days, ["coalesce(final_id, vds_id) AS series_id", "obs_day"], f"min(struct({precedence}, volume)) AS source"
+    )
+    return series.selectExpr("series_id", "obs_day", "source.vds_id", "source.volume")
+
+
 def traffic_growth(daily: DataFrame, links: DataFrame) -> DataFrame:
     """Growth per freeway over the year before. Only stations counted in both years enter, on both sides."""
     by_year = "OVER (PARTITION BY vds_id ORDER BY obs_year)"

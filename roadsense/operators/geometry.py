@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from roadsense.functions.geo import make_point, require_srid
 from roadsense.functions.values import zero_as_null
 from roadsense.primitives.frames import aggregate
-from roadsense.primitives.joins import join_lookup
+from roadsense.primitives.joins import join_lookup, with_known_size
 from roadsense.primitives.ordering import number_rows
 from roadsense.registry import Registry
 from roadsense.schemas import SRIDS, WGS84
@@ -138,8 +138,9 @@ def _waiting_coordinates(batch: DataFrame, accepted: DataFrame) -> DataFrame:
     """Where coordinates come one at a time: the last value of each before the first row with the other."""
     halves = accepted.where("(latitude IS NULL) != (longitude IS NULL)")
     positions = halves.selectExpr("vdsid AS id", "struct(path, line_no, latitude, longitude) AS position")
+    firsts = batch.selectExpr("id", "first_with_latitude", "first_with_longitude")
     return aggregate(
-        join_lookup(positions, batch.selectExpr("id", "first_with_latitude", "first_with_longitude"), ["id"]),
+        join_lookup(positions, with_known_size(firsts.where("first_with_latitude != first_with_longitude")), ["id"]),
         ["id"],
         "(max(position) FILTER (WHERE position < first_with_longitude)).latitude AS waiting_latitude",
         "(max(position) FILTER (WHERE position < first_with_latitude)).longitude AS waiting_longitude",

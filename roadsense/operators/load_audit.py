@@ -1,4 +1,4 @@
-"""What a load of accepted snapshot rows would do, and what it would lose, without doing it."""
+"""What a load of snapshot rows would do, and what it would lose, without doing it."""
 
 from __future__ import annotations
 
@@ -14,6 +14,17 @@ from roadsense.registry import Registry
 _UNVERSIONED_FIELDS = ("name", "cal_pm", "type", "district", "fwy", "dir")
 
 
+def file_report(triaged: DataFrame) -> DataFrame:
+    """Per file, how many rows get through and how many its first fault costs: what to take up with the sender."""
+    return aggregate(
+        triaged,
+        ["path"],
+        *(f"count_if(status = '{status}') AS {status}" for status in ("accepted", "skipped", "abandoned")),
+        "min(IF(status = 'rejected', line_no, NULL)) AS rejected_line",
+        "min(faulty_fields) AS faulty_fields",
+    )
+
+
 def preview_station_changes(accepted: DataFrame, stations: DataFrame, versions: DataFrame) -> DataFrame:
     """Per station in the rows: insert, update or no change, and the line that has the last word.
 

@@ -31,6 +31,11 @@ def triage_snapshot_rows(spark: SparkSession, data_dir: str, location: str | Non
     return triaged.selectExpr("path", "line_no", "vdsid", "status", "faulty_fields")
 
 
+def snapshot_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file, the rows that a load would accept, skip and abandon, and the fault at which it would stop."""
+    return load_audit.file_report(validation.triage_rows(Dataset(spark, data_dir).read("snapshot_rows")))
+
+
 def load_snapshot_rows(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Merge the rows into all registry tables, and return every station with its links and history."""
     data = Dataset(spark, data_dir)

@@ -52,6 +52,13 @@ fates AS (
 SELECT path, line_no, vdsid, status, CASE WHEN status = 'rejected' THEN fields END AS faulty_fields FROM fates
 """
 
+FILE_REPORT = f"""
+SELECT path, count(*) FILTER (status = 'accepted') AS accepted, count(*) FILTER (status = 'skipped') AS skipped,
+       count(*) FILTER (status = 'abandoned') AS abandoned,
+       any_value(line_no) FILTER (status = 'rejected') AS rejected_line, any_value(faulty_fields) AS faulty_fields
+FROM ({ROW_FATES}) GROUP BY path
+"""
+
 # Accepted rows, numbered in load order. Stored state takes the number 0.
 _ACCEPTED = f"""
 SELECT *, row_number() OVER (ORDER BY path, line_no) AS seq

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadsense.operators import daily
+from roadsense.operators.network import station_succession
 from roadsense.sources.dataset import Dataset
 
 
@@ -29,6 +30,17 @@ def versioned_vmt(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.versioned_vmt(*Dataset(spark, data_dir).read_all("daily_counts", "station_versions", "station_links"))
 
 
+def annualized_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual average daily traffic and whole-year vehicle miles, from the weeks in which a station was counted."""
+    return daily.annualized_traffic(*Dataset(spark, data_dir).read_all("daily_counts", "station_versions"))
+
+
+def continued_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One daily volume series per place, continued across the replacements of its station."""
+    data = Dataset(spark, data_dir)
+    return daily.continued_daily_series(data.read("daily_counts"), station_succession(data.registry()))
+
+
 def traffic_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-on-year growth per freeway, from the mainline stations counted in both years."""
     return daily.traffic_growth(*Dataset(spark, data_dir).read_all("daily_counts", "station_links"))

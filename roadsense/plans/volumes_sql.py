@@ -1,5 +1,6 @@
 """DuckDB SQL for ``volumes``."""
 
+from roadsense.plans.places_sql import STATION_SUCCESSION
 from roadsense.plans.reports_sql import STATION_GEOVIEW_FULL
 
 STATION_DAYS = """
@@ -43,6 +44,27 @@ FROM daily_counts ASOF LEFT JOIN station_versions ON id = vds_id AND obs_day >=
 WHERE obs_day IS NOT NULL AND vds_id IN (SELECT vds_id FROM station_links WHERE type_id = 'ML') GROUP BY ALL
 """
 
+ANNUALIZED_TRAFFIC = f"""
+WITH weekdays AS (
+    SELECT vds_id, year(obs_day)::INT AS obs_year, isodow(obs_day), count(*) AS days,
+           avg(volume) / 7 AS vehicles, avg(trucks) / 7 AS heavy, avg(volume * segment_length) / 7 AS miles
+    FROM ({STATION_DAYS}) ASOF LEFT JOIN station_versions ON id = vds_id AND obs_day >= version GROUP BY ALL
+)
+SELECT vds_id, obs_year, sum(days)::BIGINT AS day_count, sum(vehicles) AS aadt,
+       CASE WHEN bool_and(heavy IS NOT NULL) THEN sum(heavy) END AS truck_aadt,
+       CASE WHEN bool_and(miles IS NOT NULL) THEN sum(miles) END
+       * (make_date(obs_year + 1, 1, 1) - make_date(obs_year, 1, 1)) AS annual_vmt
+FROM weekdays GROUP BY vds_id, obs_year HAVING count(*) = 7
+"""
+
+CONTINUED_DAILY_SERIES = f"""
+SELECT coalesce(final_id, vds_id) AS series_id, obs_day, vds_id, volume
+FROM ({STATION_DAYS}) LEFT JOIN ({STATION_SUCCESSION}) ON id = vds_id
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY series_id, obs_day
+    ORDER BY CASE WHEN retired > obs_day THEN retired END NULLS LAST, retired DESC NULLS FIRST, vds_id)
+"""
+
 TRAFFIC_GROWTH = f"""
 WITH years AS ({_MAINLINE_YEARS})
 SELECT b.freeway_id, b.obs_year, count(*) AS station_count, sum(b.daily_average) AS volume,

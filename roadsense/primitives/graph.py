@@ -33,17 +33,16 @@ def connected_components(
     """
     edges, edge_count = materialize_and_count(edges)
     passes: list[DataFrame] = []
-    while edge_count > edges_per_task:
-        seed = len(passes)
-        ranges = edges.repartitionByRange(math.ceil(edge_count / edges_per_task), *nearby, "src", "dst")
-        merged = materialize(_merge_within_partitions(ranges, seed))
+    while True:
+        seed, tasks = len(passes), max(math.ceil(edge_count / edges_per_task), 1)
+        components = materialize(_merge_within_partitions(edges.repartitionByRange(tasks, *nearby, "src", "dst"), seed))
+        if tasks == 1:
+            break
         first_drawn = f"min_by(component, xxhash64(component, {seed})) AS component"
-        labels = materialize(aggregate(merged, ["node"], first_drawn))
-        passes.append(labels)
-        edges, edge_count = materialize_and_count(_contracted(merged, labels))
+        passes.append(materialize(aggregate(components, ["node"], first_drawn)))
+        edges, edge_count = materialize_and_count(_contracted(components, passes[-1]))
         nearby = ()
 
-    components = materialize(_merge_within_partitions(edges.coalesce(1), len(passes)))
     for labels in reversed(passes):
         later = components.selectExpr("node AS component", "component AS merged_into")
         joined = join_lookup(labels, later, ["component"], "left")

@@ -16,6 +16,9 @@ from roadsense.sources.scratch import materialize
 HOT_SHARE = 0.5
 # A hot key is cut into slices that each fill about this share of one.
 SLICE_SHARE = 0.125
+# Hot keys are looked for in this much input per shuffle partition: thousands of rows of a key that is just hot.
+SAMPLE_BYTES = 256 * 1024
+MIN_SAMPLE_FRACTION = 0.001
 
 
 def join_lookup(
@@ -29,9 +32,9 @@ def join_lookup(
 ) -> DataFrame:
     """Equi-join on ``keys`` without sending all rows of a hot key to one task.
 
-    A lookup that passes ``fits_broadcast`` is broadcast and the rows stay where they are. Otherwise one pass
-    over the key columns finds the hot keys, null included. Their rows are salted over several slices, and only
-    their lookup rows are copied to each slice.
+    A lookup that passes ``fits_broadcast`` is broadcast and the rows stay where they are. Otherwise a sample
+    of the key columns shows the hot keys, null included. Their rows are salted over several slices, and only their
+    lookup rows are copied to each slice. The sample decides where rows go, never which rows come out.
 
     Args:
         rows: any number of rows per key.
@@ -85,9 +88,7 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     """
     setting = lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    limit = int(number) * 1024 ** ["", *"kmgtp"].index(unit)
-    inputs = lookup._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size())) <= limit
+    return _input_bytes(lookup) <= int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
 def with_known_size(lookup: DataFrame) -> DataFrame:
@@ -95,10 +96,16 @@ def with_known_size(lookup: DataFrame) -> DataFrame:
     return lookup if fits_broadcast(lookup) else materialize(lookup)
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
+
+
 def _hot_keys(rows: DataFrame, key_hash: str) -> pa.Table:
     """The number of slices for each hot key. There are fewer than ``partitions / HOT_SHARE`` such keys."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = aggregate(rows, [key_hash], "count(*) AS row_count")
+    fraction = max(SAMPLE_BYTES * partitions / (_input_bytes(rows) + 1), MIN_SAMPLE_FRACTION)
+    counts = aggregate(rows.sample(min(fraction, 1.0), seed=0), [key_hash], "count(*) AS row_count")
     average = counts.selectExpr(f"sum(row_count) / {partitions}").scalar()
     shares = counts.withColumn("share", F.col("row_count") / average).where(f"share > {HOT_SHARE}")
     return shares.selectExpr("_key_hash", f"ceil(share / {SLICE_SHARE}) AS _slices").toArrow()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from roadsense.functions import geo
 from roadsense.primitives.frames import aggregate, union_all
 from roadsense.primitives.joins import join_lookup
-from roadsense.sources.scratch import materialize
+from roadsense.sources.scratch import materialize, materialize_and_count
 
 # The most targets that a probe meets in one cell.
 CELL_CAPACITY = 128
@@ -86,21 +86,22 @@ def nearest_within(
     targets = aggregate(targets, [*same, *labels, "target"], "min(target_id) AS target_id")
     side = 2 * (radius + metric.slack)
     visits = search.first_visits(probes, side)
-    pairs = []
-    while True:
+    pairs, open_visits = [], True
+    while open_visits:
         placed = targets.selectExpr("*", f"{search.cell(side)} AS cell")
         sizes = aggregate(placed, search.cell_keys, "count(*) AS size")
         crowded = sizes.where(f"size > {cell_capacity}").drop("size")
         if side < _SMALLEST_SIDE or crowded.isEmpty():
             pairs.append(search.compare(visits, placed))
-            return search.closest(union_all(pairs)).selectExpr(*per, "best.target_id", "best.distance")
+            break
 
         crowded = materialize(crowded.selectExpr("*", "true AS crowded"))
         placed = materialize(join_lookup(placed, crowded, search.cell_keys, "left"))
         pairs.append(search.compare(visits, placed.where("crowded IS NULL")))
         side /= _SPLIT
-        visits = materialize(search.descend(visits, placed.where("crowded"), side))
+        visits, open_visits = materialize_and_count(search.descend(visits, placed.where("crowded"), side))
         targets = placed.where("crowded").drop("cell", "crowded")
+    return search.closest(union_all(pairs)).selectExpr(*per, "best.target_id", "best.distance")
 
 
 @dataclass(frozen=True)

@@ -28,13 +28,6 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path())
 
-    def create_until_exit(self) -> None:
-        """Create the folder and have it removed when the application ends. It must be new."""
-        if self.holds(""):
-            raise FileExistsError(self.url)
-        self.create()
-        self._fs.deleteOnExit(self._path())
-
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
@@ -61,3 +54,17 @@ class Folder:
             raise FileExistsError(f"{self.url}/{new}")
         if not self._fs.rename(self._path(old), self._path(new)):
             raise OSError(f"cannot rename {old} to {new} in {self.url}")
+
+
+class TemporaryFolder(Folder):
+    """A new folder with a random name under ``parent``. No other kind of folder is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self.create()
+
+    def remove(self) -> None:
+        self._fs.delete(self._path(), True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path())

@@ -4,35 +4,34 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from roadsense.sources.filesystem import Folder
+from roadsense.sources.filesystem import TemporaryFolder, escape_globs
 
-_run_folders: dict[str, str] = {}
-
-
-def _shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return tempfile.gettempdir()
+_application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's own folder under ``spark.checkpoint.dir``.
+    """An unused path that lasts until the application ends, or until the enclosing ``scratch_scope`` does."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
-    That folder is made on first use and goes when the application ends.
-    """
-    root = _shared_root(spark)
-    if root not in _run_folders:
-        folder = Folder(spark, f"{root}/roadsense-{uuid.uuid4().hex}")
-        folder.create_until_exit()
-        _run_folders[root] = folder.url
-    return f"{_run_folders[root]}/{label}-{uuid.uuid4().hex}"
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread puts into scratch space during the block, so that long-lived jobs do not fill it."""
+    folder = TemporaryFolder(spark, _application_folder(spark), "scope")
+    token = _scope_folder.set(folder.url)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -50,7 +49,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     write_parquet(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(escape_globs(path))
 
 
 def materialize_and_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
@@ -58,3 +57,17 @@ def materialize_and_count(rows: DataFrame, condition: str = "true") -> tuple[Dat
     observation = Observation()
     written = materialize(rows.observe(observation, F.expr(f"count_if({condition}) AS matches")))
     return written, observation.get["matches"]
+
+
+def _application_folder(spark: SparkSession) -> str:
+    """This application's own folder under ``spark.checkpoint.dir``, which only a local session may leave unset."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        root = tempfile.gettempdir()
+    if root not in _application_folders:
+        folder = TemporaryFolder(spark, root, "roadsense")
+        folder.remove_at_exit()
+        _application_folders[root] = folder.url
+    return _application_folders[root]

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadsense.primitives.frames import aggregate
 from roadsense.schemas import TABLES
+from roadsense.sources.scratch import scratch_scope
 from roadsense.sources.store import Batch, Store
 
 _STATE = "spark.sql.streaming.stateStore"
@@ -44,7 +45,8 @@ def start(
             # A replay after a crash. Spark's own state still has to advance past it.
             rows.write.format("noop").mode("append").save()
         else:
-            apply(rows, batch)
+            with scratch_scope(store.spark):
+                apply(rows, batch)
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{store.location}/streams/{name}")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

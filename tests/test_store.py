@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from roadsense import Dataset, Store
-from roadsense.sources.scratch import materialize, scratch_path
+from roadsense.sources.scratch import materialize, scratch_path, scratch_scope
 from roadsense.sources.store import Batch
 from tests.support import table, tuples, write_dataset
 
@@ -63,6 +65,14 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert all(root.removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_only(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope(spark):
+        files = [Path(urlparse(url).path) for url in materialize(kept).inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files) and kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
