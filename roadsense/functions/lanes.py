@@ -5,7 +5,7 @@ Detectors report errors in band, as a negative count or a speed of 0 or 255.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from roadsense.schemas import LANES
 
@@ -51,14 +51,11 @@ def per_configured_lane(total: str, lanes: str) -> str:
     return f"try_divide(double({total}), {lanes})"
 
 
-def timed_vehicles(lanes: Iterable[int] = LANES) -> str:
-    """The vehicles in lanes with a plausible speed: the weight of a mean speed."""
-    return _total(f"IF(n{i} > 0 AND {plausible_speed(f's{i}')} IS NOT NULL, n{i}, 0L)" for i in lanes)
-
-
-def summed_speeds(lanes: Iterable[int] = LANES) -> str:
-    """The speeds of all ``timed_vehicles`` added up."""
-    return _total(f"coalesce(greatest(n{i}, 0) * {plausible_speed(f's{i}')}, 0D)" for i in lanes)
+def mean_speed(lanes: Sequence[int] = LANES) -> str:
+    """An aggregate: the mean speed of all vehicles counted in ``lanes`` while their speed was plausible."""
+    vehicles = _total(f"IF(n{i} > 0 AND {plausible_speed(f's{i}')} IS NOT NULL, n{i}, 0L)" for i in lanes)
+    speeds = _total(f"coalesce(greatest(n{i}, 0) * {plausible_speed(f's{i}')}, 0D)" for i in lanes)
+    return f"try_divide(sum({speeds}), sum({vehicles}))"
 
 
 def reading_fingerprint() -> str:

@@ -173,7 +173,9 @@ def busiest_stations(daily: DataFrame, links: DataFrame, top: int = 10) -> DataF
     mainline = links.where("type_id = 'ML' AND district_id IS NOT NULL")
     position = "row_number() OVER (PARTITION BY district_id, obs_year ORDER BY daily_average DESC, vds_id) AS position"
     averages = average_daily_traffic(daily).join(mainline, "vds_id")
-    ranked = averages.selectExpr("district_id AS district", "obs_year", position, "vds_id", "day_count", "daily_average")
+    ranked = averages.selectExpr(
+        "district_id AS district", "obs_year", position, "vds_id", "day_count", "daily_average"
+    )
     return ranked.where(f"position <= {top}")
 
 

@@ -44,7 +44,7 @@ def shift_to_wgs84(points: DataFrame, helmert: Helmert = NAD83_TO_WGS84) -> Data
     centred = sources.selectExpr("*", *_earth_centred(GRS80_FLATTENING))
     moved = centred.selectExpr("gid", "source_x", "source_y", *_transformed(helmert))
     shifted = moved.selectExpr("gid", "source_x", "source_y", f"{WGS84} AS srid", *_geodetic(WGS84_FLATTENING))
-    return shifted.selectExpr("*", f"IF(x IS NULL, NULL, {great_circle_m('source_x', 'source_y', 'x', 'y')}) AS shift_m")
+    return shifted.selectExpr("*", f"{great_circle_m('source_x', 'source_y', 'x', 'y')} AS shift_m")
 
 
 def _earth_centred(flattening: float) -> list[str]:

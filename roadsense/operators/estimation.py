@@ -94,9 +94,8 @@ def estimate_truck_counts(daily: DataFrame, links: DataFrame, train_before: date
     split = f"DATE '{train_before.isoformat()}'"
 
     training = days.where(f"obs_day < {split} AND trucks IS NOT NULL AND volume > 0")
-    by_station = materialize(
-        aggregate(training, ["vds_id", "road", "weekend"], "sum(least(trucks / volume, 1)) AS shares", "count(*) AS days")
-    )
+    shares = "sum(least(trucks / volume, 1)) AS shares"
+    by_station = materialize(aggregate(training, ["vds_id", "road", "weekend"], shares, "count(*) AS days"))
     by_road = aggregate(by_station, ["road", "weekend"], "sum(shares) AS road_shares", "sum(days) AS road_days")
     network = by_station.selectExpr(
         """struct(sum(shares) / sum(days) AS any_day,
@@ -119,13 +118,14 @@ def forecast_daily_volume(daily: DataFrame, start: date, min_history_days: int =
     highest and the lowest, so that one spike or outage does not echo. Lacking such days, it is the last volume.
     """
     earlier = "OVER (PARTITION BY vds_id ORDER BY obs_day)"
-    alike = f"OVER (PARTITION BY vds_id, weekend ORDER BY obs_day ROWS BETWEEN {FORECAST_DAYS} PRECEDING AND 1 PRECEDING)"
+    alike = f"""OVER (PARTITION BY vds_id, weekend ORDER BY obs_day
+                      ROWS BETWEEN {FORECAST_DAYS} PRECEDING AND 1 PRECEDING)"""
     days = station_days(daily).selectExpr(
         *("vds_id", "obs_day", "volume", f"{is_weekend('obs_day')} AS weekend"),
         f"row_number() {earlier} - 1 AS history",
         f"lag(volume) {earlier} AS latest",
     )
-    recent = days.selectExpr("*", *(f"{measure}(volume) {alike} AS _{measure}" for measure in ("count", "sum", "min", "max")))
+    recent = days.selectExpr("*", *(f"{name}(volume) {alike} AS _{name}" for name in ("count", "sum", "min", "max")))
     mean = "IF(_count > 2, (_sum - _min - _max) / (_count - 2), _min / 2 + _max / 2)"
     # Clamping to the values that went in keeps the forecast finite and non-negative under any rounding.
     forecast = f"coalesce(least(greatest({mean}, _min), _max), latest) AS forecast"

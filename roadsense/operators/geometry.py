@@ -60,7 +60,9 @@ def allocate_geometry_ids(stations: DataFrame, registry: Registry, order: Sequen
     """Add ``gid_4269`` and ``gid_4326``: consecutive pairs, in ``order``, above every id that the registry uses."""
     used = registry.points.selectExpr("gid").union(registry.links.selectExpr("greatest(gid_4269, gid_4326)"))
     numbered = number_rows(stations, order).withColumn("top", used.selectExpr("coalesce(max(gid), 0L)").scalar())
-    return numbered.selectExpr(*stations.columns, "top + 2 * position - 1 AS gid_4269", "top + 2 * position AS gid_4326")
+    return numbered.selectExpr(
+        *stations.columns, "top + 2 * position - 1 AS gid_4269", "top + 2 * position AS gid_4326"
+    )
 
 
 def make_points(placed: DataFrame, srids: Sequence[int] = SRIDS) -> DataFrame:
@@ -69,7 +71,7 @@ def make_points(placed: DataFrame, srids: Sequence[int] = SRIDS) -> DataFrame:
     Both systems get the same coordinates, which is the usual practice and good to about two metres.
     ``datum.shift_to_wgs84`` is the precise alternative.
     """
-    points = (f"named_struct('gid', gid_{srid}, 'srid', {srid}, 'geom', {make_point('x', 'y', srid)})" for srid in srids)
+    points = (f"struct(gid_{srid} AS gid, {srid} AS srid, {make_point('x', 'y', srid)} AS geom)" for srid in srids)
     return placed.selectExpr(f"inline(array({', '.join(points)}))")
 
 

@@ -172,16 +172,18 @@ def district_churn(versions: DataFrame, links: DataFrame) -> DataFrame:
 def configuration_periods(versions: DataFrame) -> DataFrame:
     """History condensed to the periods in which lanes and length did not change. ``valid_to`` is exclusive."""
     same = f"lanes <=> lag(lanes) {_BY_STATION} AND segment_length <=> lag(segment_length) {_BY_STATION}"
-    numbered = versions.selectExpr("*", f"{same} AS same").selectExpr("*", f"count_if(NOT same) {_BY_STATION} AS period")
+    compared = versions.selectExpr("*", f"{same} AS same")
     periods = aggregate(
-        numbered,
+        compared.selectExpr("*", f"count_if(NOT same) {_BY_STATION} AS period"),
         ["id", "period", "lanes", "segment_length"],
         "min(version) AS valid_from",
         "max(version) AS last_confirmed",
         "count(*) AS version_count",
     )
     valid_to = "lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to"
-    return periods.selectExpr("id", "valid_from", valid_to, "last_confirmed", "lanes", "segment_length", "version_count")
+    return periods.selectExpr(
+        "id", "valid_from", valid_to, "last_confirmed", "lanes", "segment_length", "version_count"
+    )
 
 
 def lane_miles_history(versions: DataFrame, links: DataFrame) -> DataFrame:

@@ -81,7 +81,9 @@ def peak_hours(hourly: DataFrame) -> DataFrame:
     return days.where("hours = 24").drop("hours").selectExpr("*", "try_divide(peak_volume, day_volume) AS peak_share")
 
 
-def corridor_performance(hourly: DataFrame, versions: DataFrame, links: DataFrame, free_flow_mph: int = 60) -> DataFrame:
+def corridor_performance(
+    hourly: DataFrame, versions: DataFrame, links: DataFrame, free_flow_mph: int = 60
+) -> DataFrame:
     """Vehicle miles, vehicle hours, travel time and delay per facility and hour, over its observed mainline."""
     mainline = links.where("type_id = 'ML' AND freeway_id IS NOT NULL AND freeway_dir IS NOT NULL")
     observed = station_hours(hourly).where("volume IS NOT NULL AND speed IS NOT NULL").join(mainline, "vds_id")
@@ -120,4 +122,5 @@ def data_completeness(
         "count(hours) AS reporting_stations",
         "coalesce(sum(hours), 0) AS observed_hours",
     )
-    return totals.selectExpr("*", "observed_hours / (expected_stations * day(last_day(month_start)) * 24) AS completeness")
+    expected_hours = "expected_stations * day(last_day(month_start)) * 24"
+    return totals.selectExpr("*", f"observed_hours / ({expected_hours}) AS completeness")

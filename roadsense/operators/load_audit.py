@@ -37,7 +37,7 @@ def preview_station_changes(accepted: DataFrame, stations: DataFrame, versions:
     joined = summarize_batch(accepted).join(stored, "id", "left").join(newest, "id", "left")
     return joined.selectExpr("*", f"IF(known, {changed}, NULL) AS changed_fields").selectExpr(
         "id",
-        "CASE WHEN known IS NULL THEN 'insert' WHEN changed_fields IS NULL THEN 'unchanged' ELSE 'update' END AS action",
+        "IF(known, IF(changed_fields IS NULL, 'unchanged', 'update'), 'insert') AS action",
         "changed_fields",
         "last_row.path AS source_path",
         "last_row.line_no AS source_line_no",

@@ -21,7 +21,8 @@ def speed_percentiles(readings: DataFrame, links: DataFrame) -> DataFrame:
     speeds = f"array({', '.join(f's{lane}' for lane in LANES)}) AS speeds"
     timed = readings.where(IS_IDENTIFIED).selectExpr("vds_id", "hour(ts) AS hour_of_day", speeds)
     districts = links.where("district_id IS NOT NULL").selectExpr("vds_id", "district_id AS district")
-    samples = join_lookup(timed, districts, ["vds_id"]).selectExpr("district", "hour_of_day", "explode(speeds) AS speed")
+    placed = join_lookup(timed, districts, ["vds_id"])
+    samples = placed.selectExpr("district", "hour_of_day", "explode(speeds) AS speed")
     groups = aggregate(
         samples.where(f"speed > 0 AND speed <= {TOP_SPEED}"),
         ["district", "hour_of_day"],

@@ -69,7 +69,7 @@ def rollup_readings(readings: DataFrame, versions: DataFrame, seconds: int = 300
         "count(*) AS reading_count",
         f"sum({measures.counted_vehicles()}) AS n",
         f"avg({measures.summed_occupancy()}) AS occupancy",
-        f"try_divide(sum({measures.summed_speeds()}), sum({measures.timed_vehicles()})) AS s",
+        f"{measures.mean_speed()} AS s",
         f"avg({measures.lanes_reporting()}) AS reporting",
     )
     timed = intervals.selectExpr("*", f"{slot_start('slot', seconds)} AS interval_start")
@@ -166,11 +166,13 @@ def readings_outside_service(readings: DataFrame, registry: Registry) -> DataFra
 
 def lane_shares(readings: DataFrame) -> DataFrame:
     """Each lane's share of its station's vehicles per year, and their mean speed."""
-    tallies = ", ".join(
-        f"""struct({lane} AS lane, count_if(n{lane} >= 0) AS sample_count, sum(greatest(n{lane}, 0)) AS vehicles,
-                   try_divide(sum(greatest(n{lane}, 0)), sum({measures.counted_vehicles()})) AS share,
-                   try_divide(sum({measures.summed_speeds([lane])}), sum({measures.timed_vehicles([lane])})) AS mean_speed)"""
-        for lane in LANES
-    )
-    years = aggregate(distinct_readings(readings), ["vds_id", "year(ts) AS yr"], f"array({tallies}) AS tallies")
+
+    def tally(lane: int) -> str:
+        vehicles = f"sum(greatest(n{lane}, 0))"
+        return f"""struct({lane} AS lane, count_if(n{lane} >= 0) AS sample_count, {vehicles} AS vehicles,
+                          try_divide({vehicles}, sum({measures.counted_vehicles()})) AS share,
+                          {measures.mean_speed([lane])} AS mean_speed)"""
+
+    tallies = f"array({', '.join(map(tally, LANES))}) AS tallies"
+    years = aggregate(distinct_readings(readings), ["vds_id", "year(ts) AS yr"], tallies)
     return years.selectExpr("vds_id", "yr", "inline(tallies)").where("sample_count > 0")

@@ -58,8 +58,8 @@ def colocated_sites(stations: DataFrame, radius_m: float = 100) -> DataFrame:
         raise ValueError(f"a site radius of {radius_m} m is outside the supported 11 m to 170 km")
     indexes = (f"floor({axis} / {side}D)" for axis in cartesian_m("place.x", "place.y"))
     patch = " + ".join(f"{index} * {2 ** (_INDEX_BITS * i)}L" for i, index in enumerate(indexes))
-    placed = stations.where(_HAS_POSITION).selectExpr("id", "struct(double(longitude) AS x, double(latitude) AS y) AS place")
-    patched = placed.selectExpr("*", f"{patch} AS patch")
+    place = "struct(double(longitude) AS x, double(latitude) AS y) AS place"
+    patched = stations.where(_HAS_POSITION).selectExpr("id", place).selectExpr("*", f"{patch} AS patch")
 
     places = aggregate(patched, ["patch", "place"], "min(id) AS id")
     probes = places.selectExpr("patch AS src", "place AS probe")

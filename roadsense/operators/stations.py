@@ -85,12 +85,16 @@ def active_stations(registry: Registry, corrected: bool = False) -> DataFrame:
     Consumers of this report expect two oddities: ``latest_lanes`` repeats the lanes at deployment, and a
     station without a point link shows no freeway or type. ``corrected`` gives the true values instead.
     """
-    return _lifecycle_report(registry, "retired IS NULL", "last_listed AS latest_update", "latest", corrected).sort("id")
+    active = _lifecycle_report(registry, corrected).where("retired IS NULL").drop("retired")
+    names = {"last_listed": "latest_update", "last_lanes": "latest_lanes", "last_length": "latest_length"}
+    return active.withColumnsRenamed(names).sort("id")
 
 
 def retired_stations(registry: Registry, corrected: bool = False) -> DataFrame:
     """Stations that dropped out of their district's snapshots, sorted by id. See ``active_stations``."""
-    return _lifecycle_report(registry, "retired IS NOT NULL", "retired", "retired", corrected).sort("id", "retired")
+    retired = _lifecycle_report(registry, corrected).where("retired IS NOT NULL").drop("last_listed")
+    names = {"last_lanes": "retired_lanes", "last_length": "retired_length"}
+    return retired.withColumnsRenamed(names).sort("id", "retired")
 
 
 def station_geoview(flat: DataFrame, links: DataFrame, points: DataFrame) -> DataFrame:
@@ -140,16 +144,15 @@ def reconcile_flat_stations(flat: DataFrame, stations: DataFrame, versions: Data
     return compared.selectExpr("id", status, "coalesce(flat_rows, 0) AS flat_rows", "differing_fields")
 
 
-def _lifecycle_report(registry: Registry, selection: str, end_date: str, end: str, corrected: bool) -> DataFrame:
-    spans = service_spans(registry.versions, registry.links).where(selection)
+def _lifecycle_report(registry: Registry, corrected: bool) -> DataFrame:
+    spans = service_spans(registry.versions, registry.links)
     located = attach_points(registry.links.selectExpr("vds_id AS id", "gid_4326"), registry.points, "left")
     shown = "true" if corrected else "gid_4326 IS NOT NULL"
     joined = registry.stations.join(located, "id").join(spans, "id")
     return joined.selectExpr(
         *_STATION,
         *(f"IF({shown}, {link}, NULL) AS {link}" for link in ("freeway_id", "freeway_dir", "vdstype")),
-        *("deployed", end_date, "deployed_lanes", "deployed_length"),
-        f"{'last_lanes' if corrected else 'deployed_lanes'} AS {end}_lanes",
-        f"last_length AS {end}_length",
-        *("district", *_POINT, _NUMERIC_POSTMILE),
+        *("deployed", "last_listed", "retired", "deployed_lanes", "deployed_length"),
+        "last_lanes" if corrected else "deployed_lanes AS last_lanes",
+        *("last_length", "district", *_POINT, _NUMERIC_POSTMILE),
     )

@@ -8,7 +8,9 @@ SELECT *, coalesce(list_sum(list_filter([n1, n2, n3, n4, n5, n6, n7, n8], lambda
 FROM lane_readings WHERE vds_id IS NOT NULL AND ts IS NOT NULL
 """
 
-ENRICHED_TOTALS = f"SELECT vds_id, ts, n, o, lane_counts, lanes, segment_length, version, pctobs FROM ({ENRICHED_READINGS})"
+ENRICHED_TOTALS = f"""
+SELECT vds_id, ts, n, o, lane_counts, lanes, segment_length, version, pctobs FROM ({ENRICHED_READINGS})
+"""
 
 DISTRICT_HOURS = f"""
 SELECT district_id AS district, date_trunc('hour', ts) AS hour_start, count(*) AS reading_count,

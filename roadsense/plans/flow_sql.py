@@ -3,7 +3,8 @@
 from roadsense.plans.places_sql import STATION_NEIGHBOURS
 
 STATION_HOURS = """
-SELECT vds_id, date_trunc('hour', ts) AS ts, max(n) FILTER (n >= 0) AS volume, min(s) FILTER (s > 0 AND s <= 120) AS speed
+SELECT vds_id, date_trunc('hour', ts) AS ts, max(n) FILTER (n >= 0) AS volume,
+       min(s) FILTER (s > 0 AND s <= 120) AS speed
 FROM hourly_observations WHERE vds_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2
 """
 
@@ -15,18 +16,21 @@ FROM hourly_observations GROUP BY ALL
 FILLED_HOURS = f"""
 WITH known AS (SELECT vds_id, ts, volume::DOUBLE AS volume FROM ({STATION_HOURS}) WHERE volume IS NOT NULL),
 missing AS (
-    SELECT vds_id, ts + to_hours(ahead) AS ts FROM known, range(1, 7) AS hours(ahead) EXCEPT SELECT vds_id, ts FROM known
+    SELECT vds_id, ts + to_hours(ahead) AS ts FROM known, range(1, 7) AS hours(ahead)
+    EXCEPT SELECT vds_id, ts FROM known
 )
 SELECT *, false AS filled FROM known
 UNION ALL
-SELECT m.vds_id, m.ts, a.volume + (b.volume - a.volume) * date_diff('hour', a.ts, m.ts) / date_diff('hour', a.ts, b.ts), true
+SELECT m.vds_id, m.ts,
+       a.volume + (b.volume - a.volume) * date_diff('hour', a.ts, m.ts) / date_diff('hour', a.ts, b.ts), true
 FROM missing m ASOF JOIN known a ON a.vds_id = m.vds_id AND m.ts > a.ts
                ASOF JOIN known b ON b.vds_id = m.vds_id AND m.ts < b.ts
 WHERE date_diff('hour', a.ts, b.ts) <= 7
 """
 
 HOUR_OF_DAY_PROFILE = f"""
-SELECT vds_id, isodow(ts) > 5 AS weekend, hour(ts)::INT AS hour_of_day, count(*) AS hour_count, avg(volume) AS mean_volume,
+SELECT vds_id, isodow(ts) > 5 AS weekend, hour(ts)::INT AS hour_of_day, count(*) AS hour_count,
+       avg(volume) AS mean_volume,
        sum(volume * speed) / nullif(sum(volume) FILTER (speed IS NOT NULL), 0) AS mean_speed
 FROM ({STATION_HOURS}) WHERE volume IS NOT NULL GROUP BY ALL
 """
@@ -39,15 +43,17 @@ FROM ({STATION_HOURS}) GROUP BY 1, 2 HAVING count(volume) = 24
 """
 
 DATA_COMPLETENESS = f"""
-WITH months AS (SELECT month::DATE AS month_start FROM range(DATE '2021-01-01', DATE '2024-01-01', INTERVAL 1 MONTH) t(month)),
-expected AS (
+WITH months AS (
+    SELECT month::DATE AS month_start FROM range(DATE '2021-01-01', DATE '2024-01-01', INTERVAL 1 MONTH) t(month)
+), expected AS (
     SELECT district_id AS district, month_start, id
     FROM station_versions JOIN station_links ON vds_id = id JOIN months ON version <= month_start
     WHERE district_id IS NOT NULL QUALIFY version = max(version) OVER (PARTITION BY district_id, month_start)
 )
 SELECT district, month_start, count(DISTINCT id) AS expected_stations, count(DISTINCT vds_id) AS reporting_stations,
        count(ts) AS observed_hours,
-       observed_hours / (expected_stations * date_diff('hour', month_start, month_start + INTERVAL 1 MONTH)) AS completeness
+       observed_hours / expected_stations
+       / date_diff('hour', month_start, month_start + INTERVAL 1 MONTH) AS completeness
 FROM expected LEFT JOIN (SELECT * FROM ({STATION_HOURS}) WHERE volume IS NOT NULL)
   ON vds_id = id AND date_trunc('month', ts) = month_start
 GROUP BY district, month_start

@@ -55,7 +55,8 @@ FROM states GROUP BY ALL
 SERVICE_SPANS = f"""
 WITH {_LISTINGS}, ends AS (SELECT id, min(version) AS deployed, max(version) AS last_listed FROM listed GROUP BY id)
 SELECT e.id, c.district, freeway_id, freeway_dir, type_id AS vdstype, deployed, last_listed, next_version AS retired,
-       a.lanes AS deployed_lanes, a.segment_length AS deployed_length, z.lanes AS last_lanes, z.segment_length AS last_length
+       a.lanes AS deployed_lanes, a.segment_length AS deployed_length,
+       z.lanes AS last_lanes, z.segment_length AS last_length
 FROM ends e JOIN station_links ON vds_id = e.id
 JOIN listed a ON a.id = e.id AND a.version = deployed
 JOIN listed z ON z.id = e.id AND z.version = last_listed

@@ -40,8 +40,9 @@ WHERE problem IS NOT NULL
 """
 
 ROW_FATES = f"""
-WITH faults AS (SELECT path, line_no, string_agg(field, ',' ORDER BY field) AS fields FROM ({REFUSED_VALUES}) GROUP BY ALL),
-fates AS (
+WITH faults AS (
+    SELECT path, line_no, string_agg(field, ',' ORDER BY field) AS fields FROM ({REFUSED_VALUES}) GROUP BY ALL
+), fates AS (
     SELECT path, line_no, vdsid, fields,
            CASE WHEN count(fields) OVER earlier > 0 THEN 'abandoned'
                 WHEN fields IS NOT NULL THEN 'rejected'
@@ -121,7 +122,8 @@ WITH steps AS (
     FROM located LEFT JOIN station_links ON vds_id = id
     WHERE gid_4269 IS NULL OR gid_4326 IS NULL OR (latitude + longitude IS NOT NULL AND lacked_one)
 )
-SELECT id AS vds_id, 4269 AS srid, even_gid - 1 AS gid, x::DOUBLE AS x, y::DOUBLE AS y, gid_4269 AS replaced_gid FROM due
+SELECT id AS vds_id, 4269 AS srid, even_gid - 1 AS gid, x::DOUBLE AS x, y::DOUBLE AS y, gid_4269 AS replaced_gid
+FROM due
 UNION ALL SELECT id, 4326, even_gid, x::DOUBLE, y::DOUBLE, gid_4326 FROM due
 """
 
@@ -149,7 +151,8 @@ STATION_CHANGES = f"""
 WITH versions AS ({MERGED_VERSIONS}),
 last_rows AS (SELECT * FROM ({_ACCEPTED}) QUALIFY seq = max(seq) OVER (PARTITION BY vdsid))
 SELECT m.id,
-       CASE WHEN s.id IS NULL THEN 'insert' WHEN concat({_CHANGED_FIELDS}) = '' THEN 'unchanged' ELSE 'update' END AS action,
+       CASE WHEN s.id IS NULL THEN 'insert' WHEN concat({_CHANGED_FIELDS}) = '' THEN 'unchanged'
+            ELSE 'update' END AS action,
        CASE WHEN action = 'update' THEN concat_ws(',', {_CHANGED_FIELDS}) END AS changed_fields,
        path AS source_path, line_no AS source_line_no,
        EXISTS (SELECT 1 FROM versions v WHERE v.id = m.id AND v.version > r.version) AS from_older_snapshot
@@ -170,7 +173,8 @@ WHERE district_ignored OR freeway_ignored OR configuration_ignored
 def _states(stations: str, versions: str, links: str) -> str:
     return f"""
     WITH listed AS (
-        SELECT id, version, district_id AS district FROM {versions} JOIN {links} ON vds_id = id WHERE district IS NOT NULL
+        SELECT id, version, district_id AS district
+        FROM {versions} JOIN {links} ON vds_id = id WHERE district IS NOT NULL
     ), lasts AS (SELECT id, district, max(version) AS version FROM listed SEMI JOIN {stations} USING (id) GROUP BY ALL)
     SELECT id, lasts.district, min(later.version) AS retired, IF(retired IS NULL, 'active', 'retired') AS state
     FROM lasts LEFT JOIN (SELECT DISTINCT district, version FROM listed) later
@@ -180,7 +184,8 @@ def _states(stations: str, versions: str, links: str) -> str:
 
 
 LIFECYCLE_IMPACT = f"""
-SELECT id, b.district, coalesce(a.state, 'absent') AS state_before, coalesce(b.state, 'absent') AS state_after, b.retired
+SELECT id, b.district, coalesce(a.state, 'absent') AS state_before,
+       coalesce(b.state, 'absent') AS state_after, b.retired
 FROM ({_states("stations", "station_versions", "station_links")}) a
 FULL JOIN ({_states(f"({MERGED_STATIONS})", f"({MERGED_VERSIONS})", f"({MERGED_LINKS})")}) b USING (id)
 WHERE state_before <> state_after

@@ -21,7 +21,8 @@ def impute_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_speeds(spark: SparkSession, data_dir: str, split: date = DEFAULT_SPLIT) -> DataFrame:
     """Speed from volume, occupancy and lanes, for detectors that cannot measure it."""
-    return estimation.estimate_speeds(*Dataset(spark, data_dir).read_all("hourly_observations", "station_versions"), split)
+    tables = Dataset(spark, data_dir).read_all("hourly_observations", "station_versions")
+    return estimation.estimate_speeds(*tables, split)
 
 
 def estimate_truck_counts(spark: SparkSession, data_dir: str, split: date = DEFAULT_SPLIT) -> DataFrame:

@@ -46,7 +46,8 @@ def retired_stations(spark: SparkSession, data_dir: str, corrected: bool = False
 
 def station_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fully linked station, whatever its history, with its point as well-known text for GIS tools."""
-    return stations.enrich_stations(Dataset(spark, data_dir).registry()).selectExpr("*", f"{point_text('x', 'y')} AS wkt")
+    located = stations.enrich_stations(Dataset(spark, data_dir).registry())
+    return located.selectExpr("*", f"{point_text('x', 'y')} AS wkt")
 
 
 def station_geoview(spark: SparkSession, data_dir: str) -> DataFrame:

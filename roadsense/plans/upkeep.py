@@ -31,7 +31,8 @@ def persist_registry(spark: SparkSession, data_dir: str, location: str | None =
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define the standard reports as SQL views, and count the rows that a client gets from each."""
     names = views.publish_reports(Dataset(spark, data_dir))
-    return spark.sql(" UNION ALL ".join(f"SELECT '{name}' AS view_name, count(*) AS row_count FROM {name}" for name in names))
+    counts = (f"SELECT '{name}' AS view_name, count(*) AS row_count FROM {name}" for name in names)
+    return spark.sql(" UNION ALL ".join(counts))
 
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,8 @@ WITH fixes AS (
         PARTITION BY id ORDER BY last_modified DESC NULLS LAST, latitude DESC NULLS LAST, longitude DESC NULLS LAST) = 1
 ), corrected AS (
     SELECT id, s.latitude AS old_latitude, s.longitude AS old_longitude,
-           IF(f.latitude <> 0, f.latitude, s.latitude) AS latitude, IF(f.longitude <> 0, f.longitude, s.longitude) AS longitude
+           IF(f.latitude <> 0, f.latitude, s.latitude) AS latitude,
+           IF(f.longitude <> 0, f.longitude, s.longitude) AS longitude
     FROM stations s JOIN fixes f USING (id)
 ), moved AS (
     SELECT *, coalesce(latitude <> 0 AND longitude <> 0, false) AS rebuilt,
@@ -103,7 +104,8 @@ FROM moved
 
 STATION_DELETES = """
 WITH asked AS (
-    SELECT id, CASE WHEN id IN (SELECT id FROM station_versions) THEN 'versions' WHEN freeway_id IS NOT NULL THEN 'freeway'
+    SELECT id, CASE WHEN id IN (SELECT id FROM station_versions) THEN 'versions'
+                    WHEN freeway_id IS NOT NULL THEN 'freeway'
                     WHEN gid_4269 IS NOT NULL OR gid_4326 IS NOT NULL THEN 'point' END AS blocked_by
     FROM stations LEFT JOIN station_links ON vds_id = id
     WHERE id NOT IN (SELECT id FROM station_versions WHERE version >= DATE '2023-01-01')
@@ -116,7 +118,8 @@ FROM asked
 
 GEOMETRY_DELETES = f"""
 WITH uses AS (
-    SELECT vds_id, gid_4269 AS gid, 4269 AS srid FROM station_links UNION ALL SELECT vds_id, gid_4326, 4326 FROM station_links
+    SELECT vds_id, gid_4269 AS gid, 4269 AS srid FROM station_links
+    UNION ALL SELECT vds_id, gid_4326, 4326 FROM station_links
 ), judged AS (
     SELECT gid, srid, vds_id, CASE WHEN gid IN (SELECT gid FROM ({POINT_PROBLEMS})) THEN 'invalid'
                                    WHEN count(vds_id) OVER (PARTITION BY gid) = 0 THEN 'unused' END AS reason

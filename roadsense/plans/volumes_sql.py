@@ -85,7 +85,8 @@ WITH changes AS (
     SELECT b.id, b.version, a.lanes AS old_lanes, b.lanes AS new_lanes
     FROM station_versions b ASOF JOIN station_versions a ON a.id = b.id AND b.version > a.version
 )
-SELECT changes.*, count(*) FILTER (obs_day < version) AS days_before, avg(volume) FILTER (obs_day < version) AS mean_before,
+SELECT changes.*,
+       count(*) FILTER (obs_day < version) AS days_before, avg(volume) FILTER (obs_day < version) AS mean_before,
        count(*) FILTER (obs_day >= version) AS days_after, avg(volume) FILTER (obs_day >= version) AS mean_after,
        mean_after / nullif(mean_before, 0) AS ratio
 FROM changes LEFT JOIN ({STATION_DAYS}) ON vds_id = id AND obs_day BETWEEN version - 28 AND version + 27

@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Percentile and distinct-count sketches have a few hundred groups; from 128 on Spark would sort their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # One load compiles more classes than the default of 100, so every micro-batch would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site costs a dozen JVM calls for each column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -30,7 +30,9 @@ def keep_enriched_readings(
     return runner.start(fold_lanes(readings, "vds_id", "ts"), store, "enriched_readings", append, interval=interval)
 
 
-def keep_district_hours(store: Store, readings: DataFrame, links: DataFrame, interval: str | None = None) -> StreamingQuery:
+def keep_district_hours(
+    store: Store, readings: DataFrame, links: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Keep readings, distinct stations and vehicles per district and hour in ``district_hours``.
 
     The state remembers every reading and every station-hour. Only those seen for the first time come through,

@@ -17,6 +17,8 @@ from roadsense.schemas import LANES, SNAPSHOT_FIELDS
 HOT_ID = 7_000_000_001
 IDS = [HOT_ID, *range(101, 190), 2**31 - 1, 2**31, -5]
 UNKNOWN_IDS = [900, 901]
+NEW_IDS = list(range(500, 530))
+ODD_POSTMILES = [".5", "R", "07.25L", "9.9996", "2.0625", "1e3", "-1.5", "5.", "Ü𝟙", "", "12345678901", "1.23456789012"]
 CALENDARS = {
     7: [date(2020, 1, 10) + timedelta(days=110 * step) for step in range(12)],
     8: [date(1969, 12, 1), date(2021, 3, 14), date(2022, 7, 1), date(2023, 1, 1)],
@@ -76,12 +78,12 @@ class _Maker(random.Random):
                 "id": id_,
                 "name": self.mostly(f"Site {id_}", "", " Site "),
                 "cal_pm": self.mostly("R4.5", ".5.", "10.", "-1.5", "1^2", "", "1.0005", "9" * 16, rate=0.4),
-                "abs_pm": self.mostly(self.choice([1, 3, 9]) + self.randrange(6) * 0.0126, 0.0, math.nan, math.inf, rate=0.05),
+                "abs_pm": self.mostly(postmile, 0.0, math.nan, math.inf, rate=0.05),
                 "longitude": self.mostly(x, None, 0, 200),
                 "latitude": self.mostly(y, None, 0, -118),
             }
             for id_ in IDS
-            for x, y in [self.place()]
+            for (x, y), postmile in [(self.place(), self.choice([1, 3, 9]) + self.randrange(6) * 0.0126)]
         ]
 
     def versions(self) -> list[dict]:
@@ -98,7 +100,8 @@ class _Maker(random.Random):
         return rows
 
     def links_and_points(self, stations: list[dict]) -> tuple[list[dict], list[dict]]:
-        links, points = [], [{"gid": 2, "srid": 4269}, {"gid": 9000, "srid": 3857, "geom": {"x": 1, "y": 1, "srid": 3857}}]
+        links = []
+        points = [{"gid": 2, "srid": 4269}, {"gid": 9000, "srid": 3857, "geom": {"x": 1, "y": 1, "srid": 3857}}]
         for number, station in enumerate(stations[:-8] + stations[-6:] + [{"id": UNKNOWN_IDS[0]}]):
             link = {
                 "vds_id": station["id"],
@@ -110,7 +113,8 @@ class _Maker(random.Random):
             for offset, srid in enumerate((4269, 4326), start=1):
                 link[f"gid_{srid}"] = self.mostly(2 * number + offset, offset, offset, None, 9500, rate=0.15)
                 x, y = self.mostly((station.get("longitude"), station.get("latitude")), self.place(), rate=0.2)
-                geom = {"x": self.mostly(x, math.nan, -math.inf, rate=0.04), "y": y, "srid": self.mostly(srid, None, 1, rate=0.04)}
+                x = self.mostly(x, math.nan, -math.inf, rate=0.04)
+                geom = {"x": x, "y": y, "srid": self.mostly(srid, None, 1, rate=0.04)}
                 points.append({"gid": 2 * number + offset, "srid": srid, "geom": self.mostly(geom, None, rate=0.04)})
             links.append(link)
         return links, points
@@ -118,11 +122,11 @@ class _Maker(random.Random):
     def snapshot_line(self, fault_rate: float) -> dict:
         x, y = self.place()
         row = {
-            "vdsid": self.mostly(self.choice(IDS + UNKNOWN_IDS + list(range(500, 530))), *[HOT_ID] * 8, 0, None, rate=0.4),
+            "vdsid": self.mostly(self.choice(IDS + UNKNOWN_IDS + NEW_IDS), *[HOT_ID] * 8, 0, None, rate=0.4),
             "fwy": self.mostly(10, 5, 99),
             "dir": self.mostly("N", "S", None, ""),
             "district": self.mostly(7, 8, 9),
-            "state_pm": self.mostly("R4.500", ".5", "R", "07.25L", "9.9996", "2.0625", "1e3", "-1.5", "5.", "Ü𝟙", "", rate=0.5),
+            "state_pm": self.mostly("R4.500", *ODD_POSTMILES, rate=0.5),
             "abs_pm": self.choice([1.0, 3.0, 2.5]),
             "latitude": self.mostly(y, None, 0, rate=0.45),
             "longitude": self.mostly(x, None, 0, rate=0.45),
@@ -134,7 +138,7 @@ class _Maker(random.Random):
             "user_id_4": self.choice(["0", "z4"]),
         }
         faults = [{"lanes": None}, {"type": "ml"}, {"type": "RAMPS", "dir": "NNE"}, {"name": "x" * 65, "fwy": None}]
-        faults += [{"state_pm": "REALIGNED12.345"}, {"state_pm": None, "abs_pm": None, "district": None}]
+        faults += [{"state_pm": "REALIGNED123"}, {"state_pm": None, "abs_pm": None, "district": None}]
         return row | self.mostly({}, *faults, rate=fault_rate)
 
     def snapshot_rows(self) -> list[dict]:
@@ -151,8 +155,7 @@ class _Maker(random.Random):
 
     def files_and_ledger(self) -> tuple[list[dict], list[dict]]:
         def text(fault_rate: float = 0, line_end: str = "\n") -> bytes:
-            lines = [self.snapshot_line(fault_rate) for _ in range(30)]
-            return snapshot_text([line | {"state_pm": "1"} if line["state_pm"] == "" else line for line in lines], line_end)
+            return snapshot_text([self.snapshot_line(fault_rate) for _ in range(30)], line_end)
 
         good, done, broken, retried, undated = text(), text(), text(0.15), text(line_end="\r\n"), text()
         contents = {
@@ -190,7 +193,7 @@ class _Maker(random.Random):
             station
             | {"freeway_dir": self.mostly("N", "S", None), "lanes": 3, "length": self.mostly(0.5, None, 0)}
             | {"last_modified": self.choice([None, datetime(2022, 1, 1), datetime(2023, 1, 1)])}
-            | self.mostly({}, dict(zip(("longitude", "latitude"), self.place())), {"latitude": 1}, {"longitude": 0}, rate=0.3)
+            | self.mostly({}, {"longitude": -117, "latitude": 33}, {"latitude": 1}, {"longitude": 0}, rate=0.3)
             for station in stations[:70] + stations[:15] + [{"id": id_} for id_ in UNKNOWN_IDS]
         ]
 

@@ -117,8 +117,9 @@ class SerialLoader:
         }
 
     def ledger_status(self) -> list[tuple]:
+        columns = ("digest", "filename", "file_date", "line_count")
         return [
-            (*map(entry.get, ("digest", "filename", "file_date", "line_count")), bool(entry["processed"]), bool(entry["broken_parse"]))
+            (*map(entry.get, columns), bool(entry["processed"]), bool(entry["broken_parse"]))
             for entry in self.ledger.values()
         ]
 

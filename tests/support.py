@@ -80,7 +80,8 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over a dataset's tables."""
-    with duckdb.connect() as connection:
+    # Parquet statistics leave out NaN, and DuckDB would drop the filters that they seem to make redundant.
+    with duckdb.connect(config={"disabled_optimizers": "statistics_propagation"}) as connection:
         for name in DATASET_TABLES:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
         return pa.table(connection.sql(sql))

@@ -15,7 +15,8 @@ from tests.support import table
 
 def evaluate(spark, expression: str, inputs, kind: str = "STRING") -> dict:
     """``expression`` for each input as the column ``v``."""
-    return dict(spark.createDataFrame([(value,) for value in inputs], f"v {kind}").selectExpr("v", expression).collect())
+    rows = spark.createDataFrame([(value,) for value in inputs], f"v {kind}")
+    return dict(rows.selectExpr("v", expression).collect())
 
 
 def test_postmiles_keep_their_prefix_and_dot(spark):

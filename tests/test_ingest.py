@@ -107,5 +107,6 @@ def test_the_command_line_loads_and_answers_sql(spark, landing, tmp_path, capsys
     location, output = str(tmp_path / "store"), str(tmp_path / "answer")
     assert cli.main(["ingest", location, str(landing)]) == 1
     assert "1 files loaded, 3 broken" in capsys.readouterr().out
-    assert cli.main(["sql", location, "SELECT id, point_text(x, y) AS wkt FROM retired_stations", "--output", output]) == 0
+    statement = "SELECT id, point_text(x, y) AS wkt FROM retired_stations"
+    assert cli.main(["sql", location, statement, "--output", output]) == 0
     assert tuples(spark.read.parquet(output)) == [(1, "POINT(-118.0 34.0)")]

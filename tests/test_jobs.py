@@ -32,18 +32,23 @@ def test_a_correction_moves_station_points_and_links_in_one_change(spark, store)
         station_links=[(1, 7, 10, "E", "ML", 1, 2)],
         geom_points=[point(1, 4269), point(2, 4326)],
     )
-    fixes = [{"id": 1, "latitude": 35, "longitude": 0}, {"id": 2, "latitude": 33}, {"id": 3, "longitude": -117}, {"id": 9}]
-    maintenance.correct_coordinates(store, table(spark, "flat_stations", fixes))
+    fixes = [{"id": 1, "latitude": 35, "longitude": 0}, {"id": 2, "latitude": 33}, {"id": 3, "longitude": -117}]
+    maintenance.correct_coordinates(store, table(spark, "flat_stations", [*fixes, {"id": 9, "latitude": 30}]))
 
     assert store.revision == 2
-    assert tuples(store.read("stations")) == [station(1, 35, -118), station(2, 33), station(3, 34, -117), station(4, 34, -118)]
+    moved = [station(1, 35, -118), station(2, 33), station(3, 34, -117)]
+    assert tuples(store.read("stations")) == [*moved, station(4, 34, -118)]
     assert tuples(store.read("station_links")) == [(1, 7, 10, "E", "ML", 3, 4), (3, None, None, None, None, 5, 6)]
     new_points = [point(3, 4269, y=35), point(4, 4326, y=35), point(5, 4269, x=-117), point(6, 4326, x=-117)]
     assert tuples(store.read("geom_points")) == [point(1, 4269), point(2, 4326), *new_points]
 
 
 def test_a_deleted_station_takes_its_facts_and_a_blocked_one_keeps_them(spark, store):
-    links = [{"vds_id": 2, "freeway_id": 10}, {"vds_id": 3, "gid_4326": 2}, {"vds_id": 4, "district_id": 7, "type_id": "ML"}]
+    links = [
+        {"vds_id": 2, "freeway_id": 10},
+        {"vds_id": 3, "gid_4326": 2},
+        {"vds_id": 4, "district_id": 7, "type_id": "ML"},
+    ]
     facts = [(1,), (4,), (4,), (None,)]
     fill(
         store,
@@ -139,4 +144,5 @@ def test_daily_sketches_replace_their_days_and_keep_the_others(spark, store):
     monday, tuesday = [(1, "2022-01-03"), (2, "2022-01-03")], [(2, "2022-01-04"), (3, "2022-01-04")]
     for rows in (monday, tuesday, tuesday):
         traffic.store_reporting_sketches(store, table(spark, "hourly_observations", rows))
-    assert ("month", date(2022, 1, 1), 4, 3) in tuples(monitoring.reporting_station_counts(store.read("reporting_sketches")))
+    counts = monitoring.reporting_station_counts(store.read("reporting_sketches"))
+    assert ("month", date(2022, 1, 1), 4, 3) in tuples(counts)

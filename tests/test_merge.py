@@ -58,8 +58,8 @@ def loaded(spark) -> Registry:
 
 def test_each_attribute_follows_its_own_rule(loaded):
     found = {row.id: row for row in stations.station_overview(loaded).collect()}
-    alder = (701, "Alder Blvd", "R4.6", 4.6, Decimal("34.05"), Decimal("-118.2"), 7, 10, "E", "HV", 3, date(2021, 3, 15), 1, 2)
-    assert tuple(found[701]) == alder
+    alder = (701, "Alder Blvd", "R4.6", 4.6, Decimal("34.05"), Decimal("-118.2"))
+    assert tuple(found[701]) == (*alder, 7, 10, "E", "HV", 3, date(2021, 3, 15), 1, 2)
     assert (found[702].name, found[702].cal_pm) == ("U702", "10.")
 
 
@@ -114,6 +114,7 @@ def test_a_version_holds_from_midnight_until_the_next_and_the_last_for_ever(spar
         "2021-01-01 00:00:00": (date(2020, 6, 1), 0.075, 0.5),
         "2999-01-01 00:00:00": (date(2021, 3, 15), 0.075, 0.5),
     }
-    readings = table(spark, "lane_readings", [{"vds_id": 701, "ts": ts, "n1": 4, "n2": 6, "o1": 0.1, "o2": 0.2} for ts in expected])
-    enriched = enrich_readings(readings, loaded.versions).selectExpr("string(ts)", "n", "lane_counts", "version", "o", "pctobs")
-    assert_same_rows(enriched, [(ts, 10, 2, *values) for ts, values in expected.items()])
+    readings = [{"vds_id": 701, "ts": ts, "n1": 4, "n2": 6, "o1": 0.1, "o2": 0.2} for ts in expected]
+    enriched = enrich_readings(table(spark, "lane_readings", readings), loaded.versions)
+    found = enriched.selectExpr("string(ts)", "n", "lane_counts", "version", "o", "pctobs")
+    assert_same_rows(found, [(ts, 10, 2, *values) for ts, values in expected.items()])

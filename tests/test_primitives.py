@@ -49,11 +49,12 @@ def test_outer_joins_are_refused(spark):
 
 def test_rows_are_numbered_across_ranges(as_if_large):
     rows = as_if_large.range(1000).selectExpr("string(id * 7919 % 1000) AS name")
-    assert tuples(number_rows(rows, ["name"])) == [(name, at) for at, name in enumerate(sorted(map(str, range(1000))), 1)]
+    assert tuples(number_rows(rows, ["name"])) == list(zip(sorted(map(str, range(1000))), range(1, 1001)))
 
 
 def test_windows_over_a_split_group_equal_plain_ones(as_if_large):
-    rows = as_if_large.range(900).selectExpr("id", "IF(id % 2 = 0, 20, id % 45) AS road", "id * 37 % 11 AS pm", "hash(id) AS v")
+    half_on_one_road = "IF(id % 2 = 0, 20, id % 45) AS road"
+    rows = as_if_large.range(900).selectExpr("id", half_on_one_road, "id * 37 % 11 AS pm", "hash(id) AS v")
     road = "PARTITION BY road ORDER BY pm, id"
     plain = rows.selectExpr("*", *(f"{f} OVER ({road})" for f in ("row_number()", "lag(id)", "lead(id)")))
     split = with_neighbours(rows, ["road"], ["pm", "id"])

@@ -49,7 +49,8 @@ def test_rows_of_another_shape_are_not_appended(spark, store):
 def test_applied_batches_are_remembered_per_stream(spark, store):
     store.commit({"a": spark.range(1)}, batch=Batch("feed", 3))
     reopened = Store(spark, store.location)
-    assert [reopened.has_applied(Batch(*batch)) for batch in [("feed", 3), ("feed", 4), ("other", 0)]] == [True, False, False]
+    assert reopened.has_applied(Batch("feed", 3))
+    assert not reopened.has_applied(Batch("feed", 4)) and not reopened.has_applied(Batch("other", 0))
 
 
 def test_a_dataset_is_taken_over_once_and_left_as_it_is(spark, tmp_path):

@@ -40,10 +40,12 @@ def deliver(spark, tmp_path):
 
 def test_a_late_sample_fuses_two_sessions(store, deliver):
     traffic.keep_reporting_sessions(store, deliver((0, 1), (600, 1), (900.5, 1))).awaitTermination()
-    assert tuples(traffic.reporting_sessions(store), "first_ts", "outage_seconds") == [(at(0), None), (at(600), 600), (at(900.5), 300)]
+    starts = tuples(traffic.reporting_sessions(store), "first_ts", "outage_seconds")
+    assert starts == [(at(0), None), (at(600), 600), (at(900.5), 300)]
 
     traffic.keep_reporting_sessions(store, deliver((300, 1), (600, 2))).awaitTermination()
-    assert tuples(traffic.reporting_sessions(store)) == [(1, at(0), at(600), 3, None), (1, at(900.5), at(900.5), 1, 300)]
+    sessions = tuples(traffic.reporting_sessions(store))
+    assert sessions == [(1, at(0), at(600), 3, None), (1, at(900.5), at(900.5), 1, 300)]
 
 
 def test_a_late_reading_does_not_displace_a_newer_one(store, deliver):
