@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from roadsense.operators import geometry, integrity
 from roadsense.primitives.frames import aggregate
-from roadsense.primitives.joins import join_lookup
+from roadsense.primitives.joins import join_lookup, with_known_size
 from roadsense.schemas import STATION_ID_COLUMNS
 from roadsense.sources.scratch import materialize
 from roadsense.sources.store import Store
@@ -51,7 +51,7 @@ def delete_stations(store: Store, requested: DataFrame, cascades: Mapping[str, s
     """
     registry = store.registry()
     decisions = materialize(integrity.station_delete_blockers(requested, registry.versions, registry.links))
-    deleted = decisions.where("blocked_by IS NULL")
+    deleted = with_known_size(decisions.where("blocked_by IS NULL"))
     before = {name: store.read(name) for name in ("stations", *cascades)}
     store.commit(
         {name: integrity.without_stations(rows, STATION_ID_COLUMNS[name], deleted) for name, rows in before.items()}
@@ -77,7 +77,7 @@ def delete_geometries(store: Store, gids: DataFrame) -> DataFrame:
     """
     points, links = store.read_all("geom_points", "station_links")
     key = ["gid", "srid"]
-    removed = materialize(join_lookup(points.drop("geom"), gids, ["gid"]))
+    removed = materialize(join_lookup(points.drop("geom"), with_known_size(gids), ["gid"]))
     cleared = join_lookup(geometry.point_links(links), removed, key)
     store.commit(
         {

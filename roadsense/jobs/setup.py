@@ -11,6 +11,7 @@ from roadsense.operators.normal_form import normalize
 from roadsense.operators.validation import MAX_LENGTHS
 from roadsense.registry import REGISTRY_TABLES
 from roadsense.schemas import STATION_TYPES
+from roadsense.sources.dataset import Tables
 from roadsense.sources.store import Store
 
 
@@ -21,14 +22,14 @@ def create_registry(store: Store) -> None:
     store.commit({name: rows for name, rows in initial.items() if name not in store})
 
 
-def freeways(store: Store) -> DataFrame:
-    """The freeway dimension. A registry that was taken over without one starts from its links."""
-    return store.read("freeways") if "freeways" in store else linked_freeways(store.read("station_links"))
+def freeways(tables: Tables) -> DataFrame:
+    """The freeway dimension. A registry that comes without one starts from its links."""
+    return tables.read("freeways") if "freeways" in tables else linked_freeways(tables.read("station_links"))
 
 
-def station_types(store: Store) -> DataFrame:
-    """The type dimension. A registry that was taken over without one has the standard types."""
-    return store.read("type_codes") if "type_codes" in store else seed_types(store.spark)
+def station_types(tables: Tables) -> DataFrame:
+    """The type dimension. A registry that comes without one has the standard types."""
+    return tables.read("type_codes") if "type_codes" in tables else seed_types(tables.spark)
 
 
 def known_type_codes(store: Store) -> tuple[str, ...]:
@@ -46,6 +47,6 @@ def add_station_types(store: Store, descriptions: Mapping[str, str] = STATION_TY
     store.commit({"type_codes": known.union(seed_types(store.spark, descriptions).join(known, "id", "left_anti"))})
 
 
-def export_normalized(store: Store, target: Store) -> None:
+def export_normalized(source: Tables, target: Store) -> None:
     """Write the registry to ``target`` as its twelve normalized tables, in place of any earlier export."""
-    target.commit(normalize(store.registry(), freeways(store), station_types(store)))
+    target.commit(normalize(source.registry(), freeways(source), station_types(source)))

@@ -91,8 +91,8 @@ def congestion_regions(hourly: DataFrame, neighbours: DataFrame) -> DataFrame:
         "min(min_speed) AS min_speed",
     )
     return regions.selectExpr(
-        *("origin.vds_id AS first_station", "origin.first_hour", "last_hour"),
-        *(*FACILITY, "cell_count", "station_count", "min_speed"),
+        "origin.vds_id AS first_station", "origin.first_hour", "last_hour",
+        *FACILITY, "cell_count", "station_count", "min_speed",
     )
 
 

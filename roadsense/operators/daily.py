@@ -43,9 +43,9 @@ def annual_mainline_vmt(daily: DataFrame, flat: DataFrame, links: DataFrame, poi
         "obs_year",
         f"{vehicle_miles('trucksum', 'length')} AS annual_truck_vmt",
         f"{vehicle_miles('vehsum', 'length')} AS annual_veh_vmt",
-        *("vds_id", "name", "type_id AS vdstype", "district_id AS district"),
+        "vds_id", "name", "type_id AS vdstype", "district_id AS district",
         f"{facility_label('freeway_id', 'freeway_dir')} AS facility",
-        *("lanes", "cal_pm", "abs_pm", "length", "latitude", "longitude", "gid", "x", "y"),
+        "lanes", "cal_pm", "abs_pm", "length", "latitude", "longitude", "gid", "x", "y",
     )
 
 

@@ -17,7 +17,7 @@ from roadsense.operators.history import asof_versions
 from roadsense.operators.hourly import hourly_volumes
 from roadsense.operators.readings import IS_IDENTIFIED
 from roadsense.primitives.frames import aggregate
-from roadsense.primitives.joins import join_lookup
+from roadsense.primitives.joins import join_lookup, with_known_size
 from roadsense.sources.scratch import materialize
 
 # A group's mean is blended with that of its parent group, which counts as this many observations.
@@ -46,7 +46,7 @@ def impute_from_neighbours(hourly: DataFrame, neighbours: DataFrame, min_trainin
         f"min({trained_on}) {station} < max({trained_on}) {station} AS varies",
     )
     return fitted.where(f"volume IS NULL AND varies AND training_hours >= {min_training_hours}").selectExpr(
-        *("id", "ts", "upstream_id", "training_hours", "slope", "intercept"),
+        "id", "ts", "upstream_id", "training_hours", "slope", "intercept",
         "greatest(intercept + slope * upstream, 0D) AS volume_estimate",
     )
 
@@ -104,11 +104,11 @@ def estimate_truck_counts(daily: DataFrame, links: DataFrame, train_before: date
     )
 
     wanted = days.where(f"obs_day >= {split}").join(by_station.drop("road"), ["vds_id", "weekend"], "left")
-    matched = join_lookup(wanted, by_road, ["road", "weekend"], "left").withColumn("network", network.scalar())
+    matched = join_lookup(wanted, with_known_size(by_road), ["road", "weekend"], "left")
     network_share = "coalesce(IF(weekend, network.weekends, network.weekdays), network.any_day)"
     share = _blend("shares", "days", _blend("road_shares", "road_days", network_share))
     estimate = f"IF(network.any_day IS NULL, NULL, volume * least({share}, 1)) AS truck_estimate"
-    return matched.selectExpr("vds_id", "obs_day", "volume", "trucks", estimate)
+    return matched.withColumn("network", network.scalar()).selectExpr("vds_id", "obs_day", "volume", "trucks", estimate)
 
 
 def forecast_daily_volume(daily: DataFrame, start: date, min_history_days: int = 7) -> DataFrame:
@@ -121,7 +121,7 @@ def forecast_daily_volume(daily: DataFrame, start: date, min_history_days: int =
     alike = f"""OVER (PARTITION BY vds_id, weekend ORDER BY obs_day
                       ROWS BETWEEN {FORECAST_DAYS} PRECEDING AND 1 PRECEDING)"""
     days = station_days(daily).selectExpr(
-        *("vds_id", "obs_day", "volume", f"{is_weekend('obs_day')} AS weekend"),
+        "vds_id", "obs_day", "volume", f"{is_weekend('obs_day')} AS weekend",
         f"row_number() {earlier} - 1 AS history",
         f"lag(volume) {earlier} AS latest",
     )

@@ -112,7 +112,7 @@ def service_spans(versions: DataFrame, links: DataFrame) -> DataFrame:
     spans = join_lookup(linked.join(version_endpoints(versions), "id"), following, ["district", "last_listed"])
     return spans.selectExpr(
         *linked.columns,
-        *("deployed", "last_listed", "retired", "deployed_lanes", "deployed_length", "last_lanes", "last_length"),
+        "deployed", "last_listed", "retired", "deployed_lanes", "deployed_length", "last_lanes", "last_length",
     )
 
 
@@ -162,7 +162,7 @@ def district_churn(versions: DataFrame, links: DataFrame) -> DataFrame:
     )
     stayed = "IF(latest_origin = previous_version, from_latest_origin, 0)"
     return compared.selectExpr(
-        *("district", "version", "previous_version", "listed", "added"),
+        "district", "version", "previous_version", "listed", "added",
         f"listed - added - {stayed} AS returned",
         f"listed_before - {stayed} AS dropped",
         "retired",

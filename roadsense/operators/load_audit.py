@@ -55,7 +55,7 @@ def ignored_values(accepted: DataFrame, versions: DataFrame, links: DataFrame) -
     )
     kept = kept_versions.join(kept_links, "vdsid")
     flagged = join_lookup(accepted, kept, ["vdsid", "version"]).selectExpr(
-        *("path", "line_no", "vdsid"),
+        "path", "line_no", "vdsid",
         "NOT district <=> district_id AS district_ignored",
         "NOT (fwy <=> freeway_id AND dir <=> freeway_dir) AS freeway_ignored",
         "NOT (lanes <=> kept_lanes AND segment_length <=> kept_length) AS configuration_ignored",

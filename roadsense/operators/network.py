@@ -21,7 +21,7 @@ def station_neighbours(registry: Registry) -> DataFrame:
     """Current mainline stations in travel order along each facility, with the stations before and after."""
     mainline = _current_mainline(registry).selectExpr("id", *FACILITY, "ord_pm")
     return with_neighbours(mainline, FACILITY, ["ord_pm", "id"]).selectExpr(
-        *("id", *FACILITY, "position"),
+        "id", *FACILITY, "position",
         "before.id AS upstream_id",
         "after.id AS downstream_id",
         "after.ord_pm - ord_pm AS gap_miles",
@@ -35,7 +35,7 @@ def segment_coverage(registry: Registry) -> DataFrame:
     """
     measured = _current_mainline(registry).where(f"segment_length > 0 AND {is_finite('abs_pm')}")
     segments = measured.selectExpr(
-        *("id", *FACILITY, "segment_length"),
+        "id", *FACILITY, "segment_length",
         "abs_pm - double(segment_length) / 2 AS from_pm",
         "abs_pm + double(segment_length) / 2 AS to_pm",
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadsense.operators.hourly import hour_of_day_profile
 from roadsense.primitives.frames import aggregate
-from roadsense.sources.scratch import materialize_and_count
+from roadsense.sources.scratch import materialize
 
 _HOURS = range(24)
 
@@ -30,21 +30,21 @@ def cluster_traffic_profiles(hourly: DataFrame, kinds: int = 4, seed: int = 0) -
 
     All labels are used as long as there are that many different shapes.
     """
-    shapes, count = materialize_and_count(weekday_shapes(hourly))
-    if count:
-        vectors = shapes.withColumn("features", array_to_vector(shapes["shape"]))
-        # The block solver fails when there are fewer different shapes than clusters.
-        k_means = KMeans(k=kinds, seed=seed, initSteps=4, solver="row", predictionCol="cluster")
-        labelled = k_means.fit(vectors).transform(vectors).drop("features")
-    else:
-        labelled = shapes.selectExpr("*", "0 AS cluster")
-
+    shapes = materialize(weekday_shapes(hourly))
+    labelled = shapes.selectExpr("*", "0 AS cluster") if shapes.isEmpty() else _k_means(shapes, kinds, seed)
     used = {row.cluster for row in labelled.selectExpr("cluster").distinct().collect()}
     for spare in sorted(set(range(kinds)) - used):
         labelled = _split_off_farthest(labelled, spare)
     return _with_distance(labelled).selectExpr("vds_id", "array_max(shape) AS peak_share", "cluster", "distance")
 
 
+def _k_means(shapes: DataFrame, kinds: int, seed: int) -> DataFrame:
+    vectors = shapes.withColumn("features", array_to_vector(shapes["shape"]))
+    # The block solver fails when there are fewer different shapes than clusters.
+    model = KMeans(k=kinds, seed=seed, initSteps=4, solver="row", predictionCol="cluster").fit(vectors)
+    return model.transform(vectors).drop("features")
+
+
 def _with_distance(labelled: DataFrame) -> DataFrame:
     centre = f"array({', '.join(f'avg(shape[{hour}])' for hour in _HOURS)}) AS centre"
     # One row per cluster.

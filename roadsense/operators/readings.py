@@ -75,7 +75,7 @@ def rollup_readings(readings: DataFrame, versions: DataFrame, seconds: int = 300
     timed = intervals.selectExpr("*", f"{slot_start('slot', seconds)} AS interval_start")
     # Versions start at midnight, so one configuration holds for a whole interval.
     return asof_versions(timed, versions, "interval_start", summarized=True).selectExpr(
-        *("vds_id", "interval_start", "reading_count", "n"),
+        "vds_id", "interval_start", "reading_count", "n",
         f"{measures.per_configured_lane('occupancy', 'lanes')} AS o",
         "s",
         f"{measures.per_configured_lane('reporting', 'lanes')} AS pctobs",

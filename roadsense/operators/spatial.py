@@ -38,12 +38,14 @@ def nearest_mainline_station(registry: Registry, radius_m: float = 1000) -> Data
     )
     sides, mainline = mapped.where("vdstype != 'ML'"), mapped.where("vdstype = 'ML'")
     probes = sides.selectExpr("id", "place AS probe")
-    targets = mainline.selectExpr("id AS target_id", "place AS target")
+    targets = mainline.selectExpr("struct(id, facility) AS target_id", "place AS target")
     nearest = nearest_within(probes, targets, GREAT_CIRCLE, radius_m, per=["id"])
-    matches = join_lookup(nearest, mainline.selectExpr("id AS target_id", "facility AS target_facility"), ["target_id"])
-    return sides.join(matches, "id", "left").selectExpr(
-        *("id", "vdstype", "target_id AS mainline_id", "distance AS distance_m"),
-        "facility = target_facility AS same_facility",
+    return sides.join(nearest, "id", "left").selectExpr(
+        "id",
+        "vdstype",
+        "target_id.id AS mainline_id",
+        "distance AS distance_m",
+        "facility = target_id.facility AS same_facility",
     )
 
 

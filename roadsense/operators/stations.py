@@ -43,7 +43,7 @@ def station_overview(registry: Registry) -> DataFrame:
         "IF(freeway_id IS NULL, NULL, freeway_dir) AS freeway_dir",
         "type_id AS vdstype",
         "coalesce(versions, 0) AS version_count",
-        *("last_version", "gid_4269", "gid_4326"),
+        "last_version", "gid_4269", "gid_4326",
     )
 
 
@@ -52,7 +52,7 @@ def latest_stations(registry: Registry) -> DataFrame:
     versioned = enrich_stations(registry).join(latest_per_station(registry.versions), "id")
     return versioned.selectExpr(
         *_STATION,
-        *("lanes", "segment_length", "version", "freeway_id", "freeway_dir", "vdstype", "district"),
+        "lanes", "segment_length", "version", "freeway_id", "freeway_dir", "vdstype", "district",
         *_POINT,
         _NUMERIC_POSTMILE,
     )
@@ -106,8 +106,8 @@ def station_geoview_full(flat: DataFrame, links: DataFrame, points: DataFrame) -
     """``station_geoview`` with type, freeway and district. The direction stays the flat list's own."""
     linked = fully_linked(links, points).selectExpr("vds_id AS id", "freeway_id", "type_id", "district_id", *_POINT)
     return join_lookup(flat, linked, ["id"]).selectExpr(
-        *("id", "name", "freeway_id", "freeway_dir", "lanes", "length", "cal_pm", "abs_pm"),
-        *("latitude", "longitude", "last_modified", *_POINT, "id AS vds_id", "type_id", "district_id"),
+        "id", "name", "freeway_id", "freeway_dir", "lanes", "length", "cal_pm", "abs_pm",
+        "latitude", "longitude", "last_modified", *_POINT, "id AS vds_id", "type_id", "district_id",
     )
 
 
@@ -115,8 +115,8 @@ def stations_with_data(flat: DataFrame, available: DataFrame, links: DataFrame,
     """The located rows of the flat list whose id is among the ``available`` ones, however often."""
     with_data = links.join(available.distinct(), "vds_id", "left_semi")
     return station_geoview_full(flat, with_data, points).selectExpr(
-        *("id", "name", "type_id", "district_id", "freeway_dir", "lanes", "cal_pm", "abs_pm", "length"),
-        *("latitude", "longitude", "last_modified", *_POINT),
+        "id", "name", "type_id", "district_id", "freeway_dir", "lanes", "cal_pm", "abs_pm", "length",
+        "latitude", "longitude", "last_modified", *_POINT,
     )
 
 
@@ -152,7 +152,7 @@ def _lifecycle_report(registry: Registry, corrected: bool) -> DataFrame:
     return joined.selectExpr(
         *_STATION,
         *(f"IF({shown}, {link}, NULL) AS {link}" for link in ("freeway_id", "freeway_dir", "vdstype")),
-        *("deployed", "last_listed", "retired", "deployed_lanes", "deployed_length"),
+        "deployed", "last_listed", "retired", "deployed_lanes", "deployed_length",
         "last_lanes" if corrected else "deployed_lanes AS last_lanes",
-        *("last_length", "district", *_POINT, _NUMERIC_POSTMILE),
+        "last_length", "district", *_POINT, _NUMERIC_POSTMILE,
     )

@@ -58,7 +58,7 @@ def clean_rows(rows: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
         f"{zero_as_null('latitude')} AS latitude",
         f"{zero_as_null('longitude')} AS longitude",
         f"{zero_as_null('length')} AS segment_length",
-        *("abs_pm", "lanes", "version", "district", "fwy", "dir", "type"),
+        "abs_pm", "lanes", "version", "district", "fwy", "dir", "type",
     )
 
 

@@ -1,4 +1,4 @@
-"""The traffic streams, backfilled from a dataset. Each query returns the table that its stream keeps."""
+"""The traffic streams, replayed over a dataset. Each query returns the table that its stream keeps."""
 
 from __future__ import annotations
 

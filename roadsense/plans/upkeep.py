@@ -18,7 +18,7 @@ from roadsense.sources.store import Store
 def persist_registry(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the registry as twelve normalized tables, publish them to SQL, and count their rows and stations."""
     target = Store(spark, location)
-    setup.export_normalized(Store.starting_from(Dataset(spark, data_dir), *REGISTRY_TABLES), target)
+    setup.export_normalized(Dataset(spark, data_dir), target)
     views.publish_tables(target, NORMALIZED_TABLES)
 
     def census(name: str) -> str:

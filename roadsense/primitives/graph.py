@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from roadsense.primitives.frames import aggregate
 from roadsense.primitives.joins import join_lookup
-from roadsense.sources.scratch import materialize, materialize_and_count
+from roadsense.sources.scratch import materialize
 
 # About 100 MB of task memory.
 EDGES_PER_TASK = 500_000
@@ -31,17 +31,16 @@ def connected_components(
         edges: undirected, between the non-null 64-bit nodes ``src`` and ``dst``.
         nearby: columns in whose order connected edges tend to lie close together. They only save passes.
     """
-    edges, edge_count = materialize_and_count(edges)
     passes: list[DataFrame] = []
     while True:
-        seed, tasks = len(passes), max(math.ceil(edge_count / edges_per_task), 1)
+        edges = materialize(edges)
+        seed, tasks = len(passes), max(math.ceil(edges.count() / edges_per_task), 1)
         components = materialize(_merge_within_partitions(edges.repartitionByRange(tasks, *nearby, "src", "dst"), seed))
         if tasks == 1:
             break
         first_drawn = f"min_by(component, xxhash64(component, {seed})) AS component"
         passes.append(materialize(aggregate(components, ["node"], first_drawn)))
-        edges, edge_count = materialize_and_count(_contracted(components, passes[-1]))
-        nearby = ()
+        edges, nearby = _contracted(components, passes[-1]), ()
 
     for labels in reversed(passes):
         later = components.selectExpr("node AS component", "component AS merged_into")
@@ -55,15 +54,14 @@ def follow_chains(steps: DataFrame) -> DataFrame:
 
     Every pass doubles the distance that a pointer covers. The steps must hold no cycle.
     """
-    chains, unfinished = materialize_and_count(steps.selectExpr("id", "next_id", "next_id AS final_id", "1 AS hops"))
+    chains = materialize(steps.selectExpr("id", "next_id", "next_id AS final_id", "1 AS hops"))
     reach = 1
-    while unfinished:
+    while not chains.where(f"hops = {reach}").isEmpty():
         onward = chains.selectExpr("id AS final_id", "final_id AS further_id", "hops AS further_hops")
         longer = join_lookup(chains, onward, ["final_id"], "left").selectExpr(
             "id", "next_id", "coalesce(further_id, final_id) AS final_id", "hops + coalesce(further_hops, 0) AS hops"
         )
-        reach *= 2
-        chains, unfinished = materialize_and_count(longer, f"hops = {reach}")
+        chains, reach = materialize(longer), 2 * reach
     return chains
 
 

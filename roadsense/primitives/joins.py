@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadsense.primitives.frames import aggregate
+from roadsense.primitives.frames import aggregate, input_bytes
 from roadsense.sources.scratch import materialize
 
 # A key is hot if it alone fills this share of an average shuffle partition.
@@ -88,7 +88,7 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     """
     setting = lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return _input_bytes(lookup) <= int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+    return input_bytes(lookup) <= int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
 def with_known_size(lookup: DataFrame) -> DataFrame:
@@ -96,15 +96,10 @@ def with_known_size(lookup: DataFrame) -> DataFrame:
     return lookup if fits_broadcast(lookup) else materialize(lookup)
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
-
-
 def _hot_keys(rows: DataFrame, key_hash: str) -> pa.Table:
     """The number of slices for each hot key. There are fewer than ``partitions / HOT_SHARE`` such keys."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fraction = max(SAMPLE_BYTES * partitions / (_input_bytes(rows) + 1), MIN_SAMPLE_FRACTION)
+    fraction = max(SAMPLE_BYTES * partitions / (input_bytes(rows) + 1), MIN_SAMPLE_FRACTION)
     counts = aggregate(rows.sample(min(fraction, 1.0), seed=0), [key_hash], "count(*) AS row_count")
     average = counts.selectExpr(f"sum(row_count) / {partitions}").scalar()
     shares = counts.withColumn("share", F.col("row_count") / average).where(f"share > {HOT_SHARE}")

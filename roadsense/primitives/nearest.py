@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from roadsense.functions import geo
 from roadsense.primitives.frames import aggregate, union_all
 from roadsense.primitives.joins import join_lookup
-from roadsense.sources.scratch import materialize, materialize_and_count
+from roadsense.sources.scratch import materialize
 
 # The most targets that a probe meets in one cell.
 CELL_CAPACITY = 128
@@ -76,7 +76,7 @@ def nearest_within(
 
     Args:
         probes: rows with a place in ``probe``.
-        targets: rows with a place in ``target`` and a ``target_id``.
+        targets: rows with a place in ``target`` and a ``target_id``, which may be a struct that carries more.
         per: columns of either side. The probe's id asks for each probe's nearest target.
         same: columns of both sides on which a pair must agree.
         where: a condition on the ``per`` columns that a pair must meet.
@@ -86,8 +86,8 @@ def nearest_within(
     targets = aggregate(targets, [*same, *labels, "target"], "min(target_id) AS target_id")
     side = 2 * (radius + metric.slack)
     visits = search.first_visits(probes, side)
-    pairs, open_visits = [], True
-    while open_visits:
+    pairs = []
+    while not (pairs and visits.isEmpty()):
         placed = targets.selectExpr("*", f"{search.cell(side)} AS cell")
         sizes = aggregate(placed, search.cell_keys, "count(*) AS size")
         crowded = sizes.where(f"size > {cell_capacity}").drop("size")
@@ -99,7 +99,7 @@ def nearest_within(
         placed = materialize(join_lookup(placed, crowded, search.cell_keys, "left"))
         pairs.append(search.compare(visits, placed.where("crowded IS NULL")))
         side /= _SPLIT
-        visits, open_visits = materialize_and_count(search.descend(visits, placed.where("crowded"), side))
+        visits = materialize(search.descend(visits, placed.where("crowded"), side))
         targets = placed.where("crowded").drop("cell", "crowded")
     return search.closest(union_all(pairs)).selectExpr(*per, "best.target_id", "best.distance")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadsense.registry import REGISTRY_TABLES, Registry
 from roadsense.schemas import TABLES
+from roadsense.sources.filesystem import Folder, escape_globs
 
 
 class Tables(ABC):
@@ -15,6 +16,10 @@ class Tables(ABC):
 
     spark: SparkSession
 
+    @abstractmethod
+    def __contains__(self, name: str) -> bool:
+        """Whether the table exists."""
+
     @abstractmethod
     def read(self, name: str) -> DataFrame:
         """One table."""
@@ -34,11 +39,14 @@ class Dataset(Tables):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    def __contains__(self, name: str) -> bool:
+        return Folder(self.spark, self.folder).holds(f"{name}.parquet")
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        return self.spark.read.schema(TABLES[name]).parquet(escape_globs(self.path(name)))
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Backfilling a stream's table and state from stored history."""
+"""Running a stream over stored history, to see what it would have made of it."""
 
 from __future__ import annotations
 
@@ -7,11 +7,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from roadsense.primitives.frames import input_bytes
+from roadsense.session import overridden
 from roadsense.sources.dataset import Tables
 from roadsense.sources.filesystem import Folder
 from roadsense.sources.scratch import scratch_path, write_parquet
 from roadsense.streaming.runner import read_feed
 
+BYTES_PER_STATE_PARTITION = 64 * 1024**2
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def replay(tables: Tables, name: str, start: Callable[[DataFrame], StreamingQuery], deliveries: int = 3) -> None:
     """Send every row of a stored table through a stream, unchanged, in several deliveries of equal size.
@@ -20,11 +26,21 @@ def replay(tables: Tables, name: str, start: Callable[[DataFrame], StreamingQuer
     """
     spark = tables.spark
     folder = Folder(spark, scratch_path(spark, "replay"))
-    dealt = tables.read(name).selectExpr("*", f"pmod(monotonically_increasing_id(), {deliveries}) AS delivery")
+    rows = tables.read(name)
+    dealt = rows.selectExpr("*", f"pmod(monotonically_increasing_id(), {deliveries}) AS delivery")
     write_parquet(dealt, f"{folder.url}/waiting", ("delivery",))
     feed = Folder(spark, f"{folder.url}/feed")
     feed.create()
     for number in range(deliveries):
         if folder.holds(f"waiting/delivery={number}"):
             folder.rename(f"waiting/delivery={number}", f"feed/{number}")
-            start(read_feed(spark, feed.url, name)).awaitTermination()
+            with overridden(spark, {_PARTITIONS: str(_state_partitions(rows))}):
+                stream = start(read_feed(spark, feed.url, name))
+            stream.awaitTermination()
+
+
+def _state_partitions(rows: DataFrame) -> int:
+    """Spark cannot coalesce state partitions, and each costs a commit per batch, so a small table gets few."""
+    spark = rows.sparkSession
+    needed = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // BYTES_PER_STATE_PARTITION)
+    return min(needed, int(spark.conf.get(_PARTITIONS)))

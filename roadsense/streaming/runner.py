@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roadsense.primitives.frames import aggregate
 from roadsense.schemas import TABLES
+from roadsense.session import overridden
 from roadsense.sources.scratch import scratch_scope
 from roadsense.sources.store import Batch, Store
 
@@ -50,7 +50,7 @@ def start(
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{store.location}/streams/{name}")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _state_defaults(stream.sparkSession, keeps_running=bool(interval)):
+    with overridden(stream.sparkSession, _state_defaults(keeps_running=bool(interval)), unless_set=True):
         return writer.foreachBatch(deliver).start()
 
 
@@ -76,21 +76,12 @@ def upsert_into(store: Store, table: str, key: Sequence[str]) -> Callable[[DataF
     return upsert
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession, keeps_running: bool) -> Iterator[None]:
-    """Settings for a starting stream, which copies the session's. Those that the user has set stay."""
-    defaults = {
+def _state_defaults(keeps_running: bool) -> dict[str, str]:
+    return {
         # State that never expires outgrows the heap.
         f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         # Changelogs are folded into snapshots in the background. Short runs would replay them all at every start.
         f"{_STATE}.rocksdb.changelogCheckpointing.enabled": str(keeps_running).lower(),
+        # Counting the rows in the state costs a lookup for each one written.
         f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
     }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -20,9 +20,9 @@ from roadsense.registry import REGISTRY_TABLES, Registry
 from roadsense.schemas import TABLES
 
 DATASET_TABLES = (
-    *("snapshot_files", "ingest_ledger", "snapshot_rows"),
-    *("stations", "station_versions", "station_links", "geom_points"),
-    *("flat_stations", "five_minute_stations", "lane_readings", "hourly_observations", "daily_counts"),
+    "snapshot_files", "ingest_ledger", "snapshot_rows",
+    "stations", "station_versions", "station_links", "geom_points",
+    "flat_stations", "five_minute_stations", "lane_readings", "hourly_observations", "daily_counts",
 )
 
 
