@@ -38,7 +38,7 @@ def join_lookup(
 
     Args:
         rows: any number of rows per key.
-        lookup: few rows per key, and no columns in common with ``rows`` but the keys, which have the same types.
+        lookup: few rows per key, and no columns in common with ``rows`` but the keys.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         where: a further join condition on the columns of both sides.
         spread_by: columns that vary among a key's rows. By default all count, and so none can be pruned.
@@ -48,7 +48,9 @@ def join_lookup(
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how, where=where)
 
-    key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
+    # Equal numbers of different widths hash differently, so both sides hash their keys in the rows' types.
+    types = dict(rows.dtypes)
+    key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)}) AS _key_hash"
     hot_keys = _hot_keys(rows, key_hash)
     if not hot_keys.num_rows:
         return join_on(rows, lookup, keys, how, where=where)

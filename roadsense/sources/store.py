@@ -118,7 +118,7 @@ class Store(Tables):
             return
         with self._publishing:
             tables = {**self._tables, **changed}
-            batches = {**self._batches, **dict([batch] if batch else [])}
+            batches = {**self._batches, batch.stream: batch.number} if batch else self._batches
             manifest = json.dumps({"tables": tables, "batches": batches})
             try:
                 self._manifests.publish_text(f"{self.revision + 1}.json", manifest)

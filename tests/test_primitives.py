@@ -29,6 +29,12 @@ def test_a_salted_join_equals_a_plain_one(as_if_large, how):
     assert_same_rows(joined, rows.join(lookup, "key", how))
 
 
+def test_hot_keys_match_across_integer_widths(as_if_large):
+    rows = skewed_rows(as_if_large).selectExpr("int(key) AS key", "value")
+    lookup = as_if_large.sql("SELECT explode(array(7L, 7000000001L)) AS key")
+    assert_same_rows(join_lookup(rows, lookup, ["key"]), rows.where("key = 7"))
+
+
 def test_salting_spreads_copies_and_null_keys(as_if_large):
     rows, lookup = skewed_rows(as_if_large), as_if_large.range(300).selectExpr("id AS key", "id AS label")
     assert largest_partition_share(rows.join(lookup, "key", "left")) > 0.33

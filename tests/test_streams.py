@@ -20,6 +20,14 @@ def at(seconds: float) -> datetime:
     return NOON + timedelta(seconds=seconds)
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    """Two state partitions show as much as eight, and commit faster."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Adds readings of station 1, as seconds after noon and vehicles, to a feed, and returns the feed."""
