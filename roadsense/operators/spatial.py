@@ -66,7 +66,9 @@ def colocated_sites(stations: DataFrame, radius_m: float = 100) -> DataFrame:
     places = aggregate(patched, ["patch", "place"], "min(id) AS id")
     probes = places.selectExpr("patch AS src", "place AS probe")
     targets = places.selectExpr("patch AS dst", "place AS target", "id AS target_id")
-    touching = nearest_within(probes, targets, GREAT_CIRCLE, radius_m, per=["src", "dst"], where="src < dst")
+    touching = nearest_within(
+        probes, targets, GREAT_CIRCLE, radius_m, per=["src", "dst"], where="src < dst", any_match=True
+    )
     components = connected_components(touching.selectExpr("src", "dst")).withColumnRenamed("node", "patch")
 
     labelled = join_lookup(patched.drop("place"), components, ["patch"], "left")

@@ -19,6 +19,8 @@ SLICE_SHARE = 0.125
 # Hot keys are looked for in this much input per shuffle partition: thousands of rows of a key that is just hot.
 SAMPLE_BYTES = 256 * 1024
 MIN_SAMPLE_FRACTION = 0.001
+# The most compressed lookup input that one task keeps in a hash table.
+HASHED_BYTES = 2 * 1024**2
 
 
 def join_lookup(
@@ -48,23 +50,21 @@ def join_lookup(
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how, where=where)
 
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A merge join sorts the large side too. That is needless if each task can hash its share of the lookup.
+    hashable = input_bytes(lookup) <= HASHED_BYTES * partitions
     # Equal numbers of different widths hash differently, so both sides hash their keys in the rows' types.
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)}) AS _key_hash"
-    hot_keys = _hot_keys(rows, key_hash)
-    if not hot_keys.num_rows:
-        return join_on(rows, lookup, keys, how, where=where)
-    slices = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.selectExpr("*", key_hash).join(slices, "_key_hash", "left")
-        return marked.selectExpr(*side.columns, f"{salt} AS _salt")
-
-    # The partition id parts exact copies. Unlike a random salt, it is the same when a lost task runs again.
-    row_hash = f"xxhash64(spark_partition_id(), {', '.join(spread_by or rows.columns)})"
-    spread = salted(rows, f"IF(_slices IS NULL, 0L, pmod({row_hash}, _slices))")
-    copied = salted(lookup, "explode(sequence(0L, coalesce(_slices, 1L) - 1))")
-    return join_on(spread, copied, [*keys, "_salt"], how, where=where).drop("_salt")
+    hot_keys = _hot_keys(rows, key_hash, partitions)
+    if hot_keys.num_rows:
+        slices = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
+        # The partition id parts exact copies. Unlike a random salt, it is the same when a lost task runs again.
+        row_hash = f"xxhash64(spark_partition_id(), {', '.join(spread_by or rows.columns)})"
+        rows = _salted(rows, key_hash, slices, f"IF(_slices IS NULL, 0L, pmod({row_hash}, _slices))")
+        lookup = _salted(lookup, key_hash, slices, "explode(sequence(0L, coalesce(_slices, 1L) - 1))")
+        keys = [*keys, "_salt"]
+    return join_on(rows, lookup.hint("shuffle_hash") if hashable else lookup, keys, how, where=where).drop("_salt")
 
 
 def join_on(
@@ -98,11 +98,15 @@ def with_known_size(lookup: DataFrame) -> DataFrame:
     return lookup if fits_broadcast(lookup) else materialize(lookup)
 
 
-def _hot_keys(rows: DataFrame, key_hash: str) -> pa.Table:
+def _hot_keys(rows: DataFrame, key_hash: str, partitions: int) -> pa.Table:
     """The number of slices for each hot key. There are fewer than ``partitions / HOT_SHARE`` such keys."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fraction = max(SAMPLE_BYTES * partitions / (input_bytes(rows) + 1), MIN_SAMPLE_FRACTION)
     counts = aggregate(rows.sample(min(fraction, 1.0), seed=0), [key_hash], "count(*) AS row_count")
     average = counts.selectExpr(f"sum(row_count) / {partitions}").scalar()
     shares = counts.withColumn("share", F.col("row_count") / average).where(f"share > {HOT_SHARE}")
     return shares.selectExpr("_key_hash", f"ceil(share / {SLICE_SHARE}) AS _slices").toArrow()
+
+
+def _salted(side: DataFrame, key_hash: str, slices: DataFrame, salt: str) -> DataFrame:
+    marked = side.selectExpr("*", key_hash).join(slices, "_key_hash", "left")
+    return marked.selectExpr(*side.columns, f"{salt} AS _salt")

@@ -68,6 +68,7 @@ def nearest_within(
     per: Sequence[str],
     same: Sequence[str] = (),
     where: str = "true",
+    any_match: bool = False,
     cell_capacity: int = CELL_CAPACITY,
 ) -> DataFrame:
     """For each value of ``per``, the ``target_id`` and ``distance`` of its closest pair within ``radius``.
@@ -80,6 +81,7 @@ def nearest_within(
         per: columns of either side. The probe's id asks for each probe's nearest target.
         same: columns of both sides on which a pair must agree.
         where: a condition on the ``per`` columns that a pair must meet.
+        any_match: any pair within the radius will do, which ends the search of a crowd much sooner.
     """
     labels = [name for name in per if name in targets.columns and name not in same]
     search = _Search(metric, float(radius), list(per), list(same), labels, where)
@@ -99,7 +101,9 @@ def nearest_within(
         placed = materialize(join_lookup(placed, crowded, search.cell_keys, "left"))
         pairs.append(search.compare(visits, placed.where("crowded IS NULL")))
         side /= _SPLIT
-        visits = materialize(search.descend(visits, placed.where("crowded"), side))
+        offers = materialize(search.offers(visits, placed.where("crowded"), side))
+        pairs.append(offers.where(search.in_reach).selectExpr(*per, "target_id", "distance"))
+        visits = materialize(search.hopeful(offers, any_match).selectExpr(*visits.columns).distinct())
         targets = placed.where("crowded").drop("cell", "crowded")
     return search.closest(union_all(pairs)).selectExpr(*per, "best.target_id", "best.distance")
 
@@ -119,6 +123,10 @@ class _Search:
     def cell_keys(self) -> list[str]:
         return [*self.same, "cell"]
 
+    @property
+    def in_reach(self) -> str:
+        return f"distance <= {self.radius!r}D"
+
     def cell(self, side: float) -> str:
         return f"array({', '.join(f'floor({axis} / {side!r}D)' for axis in self.metric.axes('target'))})"
 
@@ -133,15 +141,15 @@ class _Search:
     def compare(self, visits: DataFrame, targets: DataFrame) -> DataFrame:
         pairs = join_lookup(visits, targets, self.cell_keys, where=self.where)
         measured = pairs.selectExpr(*self.per, "target_id", f"{self.metric.distance('probe', 'target')} AS distance")
-        return measured.where(f"distance <= {self.radius!r}D")
+        return measured.where(self.in_reach)
 
     def closest(self, pairs: DataFrame) -> DataFrame:
         return aggregate(pairs, self.per, "min(struct(distance, target_id)) AS best")
 
-    def descend(self, visits: DataFrame, crowds: DataFrame, side: float) -> DataFrame:
-        """Replace visits to crowded cells by visits to those of their parts that may hold the best match.
+    def offers(self, visits: DataFrame, crowds: DataFrame, side: float) -> DataFrame:
+        """Turn visits to crowded cells into visits to their parts within reach.
 
-        A part's bounding box and least id bound what it can offer, and its target with that id is an offer.
+        Each part offers its target with the least id. Its bounding box tells how far the others are ``at_least``.
         """
         axes = list(enumerate(self.metric.axes("target")))
         parts = aggregate(
@@ -157,14 +165,19 @@ class _Search:
             for i, axis in enumerate(self.metric.axes("probe"))
         )
         offers = join_lookup(visits, parts, self.cell_keys, where=self.where).selectExpr(
-            *visits.columns,
+            *(name for name in visits.columns if name != "cell"),
             *self.target_labels,
-            "part",
+            "part AS cell",
             "target_id",
             f"{self.metric.distance('probe', 'target')} AS distance",
             f"{self.metric.at_least('sqrt(' + ' + '.join(squares) + ')')} AS at_least",
         )
-        offers = materialize(offers.where(f"at_least <= {self.radius!r}D"))
-        may_win = "at_least < best.distance OR at_least = best.distance AND target_id <= best.target_id"
-        hopeful = join_lookup(offers, self.closest(offers), self.per, "left_semi", where=may_win)
-        return hopeful.selectExpr(*(name for name in visits.columns if name != "cell"), "part AS cell").distinct()
+        return offers.where(f"at_least <= {self.radius!r}D")
+
+    def hopeful(self, offers: DataFrame, any_match: bool) -> DataFrame:
+        """The offers from parts that may hold a better match than the best offer to their group."""
+        if any_match:
+            may_win = f"best.distance > {self.radius!r}D"
+        else:
+            may_win = "at_least < best.distance OR at_least = best.distance AND target_id < best.target_id"
+        return join_lookup(offers, self.closest(offers), self.per, "left_semi", where=may_win)
