@@ -11,12 +11,12 @@ from roadsense.sources.store import Store
 
 
 def enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading with the configuration then in force, its total volume, mean occupancy and lane coverage."""
+    """Make raw readings comparable across stations and years, by totalling their lanes against the right version."""
     return readings.enrich_readings(*_readings_and_versions(spark, data_dir))
 
 
 def five_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, occupancy, speed and coverage per station and five minutes."""
+    """The usual working resolution of traffic data: five-minute figures, cleared of resent rows and error codes."""
     return readings.rollup_readings(*_readings_and_versions(spark, data_dir), seconds=300)
 
 
@@ -36,33 +36,33 @@ def archive_readings(spark: SparkSession, data_dir: str, location: str | None =
 
 
 def lane_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each configured lane's detector diagnosed per day as good, silent, erratic or stuck."""
+    """A work list for maintenance: per station, day and lane, the tallies of suspect samples and a verdict."""
     return readings.lane_health_daily(*_readings_and_versions(spark, data_dir))
 
 
 def lane_configuration_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station versions whose lane count disagrees with what the detectors report."""
+    """Versions that probably have the wrong number of lanes, which skews their occupancy and coverage."""
     return readings.lane_configuration_mismatch(*_readings_and_versions(spark, data_dir))
 
 
 def readings_outside_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of readings from unknown stations, from before deployment and from after retirement."""
+    """Traffic data that the registry cannot account for, by station and by the way in which it falls outside."""
     data = Dataset(spark, data_dir)
     return readings.readings_outside_service(data.read("lane_readings"), data.registry())
 
 
 def lane_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How traffic and speed spread over each station's lanes, per year."""
+    """Lane use: the part of a station's yearly vehicles that each lane carries, and how fast they go."""
     return readings.lane_shares(Dataset(spark, data_dir).read("lane_readings"))
 
 
 def speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate 15th, 50th and 85th percentile lane speeds per district and hour of the day."""
+    """The slow, typical and fast speed (15th, 50th and 85th percentile) in each district around the clock."""
     return monitoring.speed_percentiles(*Dataset(spark, data_dir).read_all("lane_readings", "station_links"))
 
 
 def dominant_reporters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station ids that flood the feed, a sign of misconfigured controllers."""
+    """Ids with 1% or more of all readings. In a large network, that means several controllers share the id."""
     return monitoring.dominant_reporters(Dataset(spark, data_dir).read("lane_readings"))
 
 

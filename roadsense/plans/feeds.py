@@ -11,7 +11,7 @@ from roadsense.streaming.replay import replay
 
 
 def stream_enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings enriched on arrival with the configuration in force at their own time."""
+    """``enrich_readings`` as a stream. A reading that is months late still meets the version of its day."""
     data, store = Dataset(spark, data_dir), Store(spark)
     versions = data.read("station_versions")
     replay(data, "lane_readings", lambda feed: traffic.keep_enriched_readings(store, feed, versions))
@@ -19,7 +19,7 @@ def stream_enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly totals per district, kept right despite resent and late readings."""
+    """A live count of readings, stations and vehicles per district and hour, in which nothing counts twice."""
     data, store = Dataset(spark, data_dir), Store(spark)
     links = data.read("station_links")
     replay(data, "lane_readings", lambda feed: traffic.keep_district_hours(store, feed, links))
@@ -27,21 +27,21 @@ def stream_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's newest reading and the last time it saw a vehicle."""
+    """A live status board. A station that still reports but has seen no vehicle for long is likely stuck."""
     store = Store(spark)
     replay(Dataset(spark, data_dir), "lane_readings", lambda feed: traffic.keep_station_status(store, feed))
     return store.read("station_status")
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's spells of continuous reporting and the outages between them."""
+    """An uptime log: stretches in which a station never fell silent for over five minutes, and the gaps."""
     store = Store(spark)
     replay(Dataset(spark, data_dir), "lane_readings", lambda feed: traffic.keep_reporting_sessions(store, feed))
     return traffic.reporting_sessions(store)
 
 
 def stream_annual_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly truck and vehicle sums behind the vehicle-miles report, updated as daily counts arrive."""
+    """``annual_counts`` as a stream, so that a late day corrects its year without a pass over all counts."""
     store = Store(spark)
     replay(Dataset(spark, data_dir), "daily_counts", lambda feed: traffic.keep_annual_counts(store, feed))
     return store.read("annual_counts")

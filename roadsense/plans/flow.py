@@ -14,29 +14,29 @@ from roadsense.sources.store import Store
 
 
 def yearly_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly volume, mean occupancy and mean speed per station."""
+    """Which stations have hourly data in which years, with the year's total volume and average conditions."""
     return hourly.yearly_observations(_observations(spark, data_dir))
 
 
 def fill_hourly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly volume series made regular by interpolating over short outages."""
+    """Hourly volumes with outages of up to six hours bridged by a straight line, and marked as ``filled``."""
     return hourly.fill_hourly_gaps(_observations(spark, data_dir))
 
 
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's typical volume and speed by hour of the day, on weekdays and weekends."""
+    """The daily curve of each station, once for working days and once for weekends."""
     return hourly.hour_of_day_profile(_observations(spark, data_dir))
 
 
 def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The busiest hour of each fully observed station-day, and its share of the day's traffic."""
+    """When each complete day peaked and how sharply, the figure by which roads are dimensioned."""
     return hourly.peak_hours(_observations(spark, data_dir))
 
 
 def data_completeness(
     spark: SparkSession, data_dir: str, first_month: date = date(2021, 1, 1), last_month: date = date(2023, 12, 1)
 ) -> DataFrame:
-    """Per district and month, how much of the hourly data expected from listed stations arrived."""
+    """How far a month's figures can be trusted: the fraction of a district's station-hours that have a count."""
     tables = Dataset(spark, data_dir).read_all("hourly_observations", "station_versions", "station_links")
     return hourly.data_completeness(*tables, first_month, last_month)
 
@@ -49,24 +49,24 @@ def reporting_station_counts(spark: SparkSession, data_dir: str, location: str |
 
 
 def corridor_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly vehicle miles, vehicle hours, delay and travel time of each facility's observed mainline."""
+    """How each facility performed hour by hour: distance and time travelled, and the time lost below 60 mph."""
     tables = Dataset(spark, data_dir).read_all("hourly_observations", "station_versions", "station_links")
     return hourly.corridor_performance(*tables)
 
 
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unbroken stretches of slow traffic at each station."""
+    """When and for how many hours in a row each station measured under 35 mph."""
     return congestion.congestion_episodes(_observations(spark, data_dir))
 
 
 def bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where queues begin: stations that are slow while their downstream neighbour flows freely."""
+    """Candidates for road works: places where traffic is jammed at one station and clear at the next."""
     data = Dataset(spark, data_dir)
     return congestion.bottlenecks(data.read("hourly_observations"), station_neighbours(data.registry()))
 
 
 def congestion_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole traffic jams, as they spread along a freeway and through time."""
+    """One row per jam, however many stations and hours it took in, with its origin and extent."""
     data = Dataset(spark, data_dir)
     return congestion.congestion_regions(data.read("hourly_observations"), station_neighbours(data.registry()))
 

@@ -11,12 +11,12 @@ from roadsense.sources.dataset import Dataset
 
 
 def versions_at(spark: SparkSession, data_dir: str, instant: datetime = datetime(2022, 6, 30, 12)) -> DataFrame:
-    """Each station's lanes and length as they stood at ``instant``."""
+    """Turn the registry back to ``instant``: the configuration that each station had then."""
     return history.versions_at(Dataset(spark, data_dir).read("station_versions"), instant)
 
 
 def configuration_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which a station's lanes and length did not change."""
+    """History without its repeats: one row for each stretch of time with the same configuration."""
     return history.configuration_periods(Dataset(spark, data_dir).read("station_versions"))
 
 
@@ -31,22 +31,22 @@ def latest_per_district(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def district_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stations added, returned, dropped and retired on each of a district's snapshot dates."""
+    """How each snapshot changed its district's stock of stations. An incomplete one shows as a dip and a rebound."""
     return history.district_churn(*_versions_and_links(spark, data_dir))
 
 
 def service_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One lifecycle row per station, active or retired, with its true last configuration and all its links."""
+    """First and last listing of every station side by side, free of the quirks of the active and retired reports."""
     return history.service_spans(*_versions_and_links(spark, data_dir))
 
 
 def service_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's life split into unbroken spells of service."""
+    """When each station was listed without interruption, to tell an outage of service from one of data."""
     return history.service_spells(*_versions_and_links(spark, data_dir))
 
 
 def lane_miles_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitored mainline miles and lane-miles per district and freeway at every snapshot date."""
+    """How the monitored length of each freeway has grown, which puts changes in vehicle miles into proportion."""
     return history.lane_miles_history(*_versions_and_links(spark, data_dir))
 
 

@@ -19,7 +19,7 @@ def clean_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_snapshot_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every value that the registry would refuse: missing, too long or an unknown type."""
+    """A fault list for the senders: one row per line and field that breaks a column constraint."""
     return validation.check_columns(Dataset(spark, data_dir).read("snapshot_rows"))
 
 
@@ -99,25 +99,25 @@ def build_geometries(spark: SparkSession, data_dir: str, location: str | None =
 
 
 def preview_station_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run: which stations the rows would insert or update, from which line, and how stale that line is."""
+    """Review a batch before loading it: each station's change, the line behind it, and whether that is outdated."""
     data = Dataset(spark, data_dir)
     return load_audit.preview_station_changes(_accepted(data), *data.read_all("stations", "station_versions"))
 
 
 def ignored_snapshot_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows whose district, freeway or configuration the first-wins rules would silently discard."""
+    """Rows that load without error but lose to an earlier value, so that a real change can be made by hand."""
     data = Dataset(spark, data_dir)
     return load_audit.ignored_values(materialize(_accepted(data)), *data.read_all("station_versions", "station_links"))
 
 
 def load_lifecycle_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stations that the rows would deploy, retire or bring back."""
+    """How the active and retired lists would change. Many retirements at once point to an incomplete batch."""
     data = Dataset(spark, data_dir)
     return load_audit.lifecycle_impact(materialize(_accepted(data)), data.registry())
 
 
 def attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dated changes of name, postmile, type, district and freeway, which the registry does not keep."""
+    """When stations were renamed, moved or reassigned. Only snapshots show it; the registry holds one value each."""
     return load_audit.attribute_history(_accepted(Dataset(spark, data_dir)))
 
 

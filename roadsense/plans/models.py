@@ -14,27 +14,27 @@ DEFAULT_SPLIT = date(2023, 1, 1)
 
 
 def impute_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A mainline station's missing hourly volumes, estimated from its upstream neighbour."""
+    """Fill outages of any length from the station upstream, which sees nearly the same vehicles."""
     data = Dataset(spark, data_dir)
     return estimation.impute_from_neighbours(data.read("hourly_observations"), station_neighbours(data.registry()))
 
 
 def estimate_speeds(spark: SparkSession, data_dir: str, split: date = DEFAULT_SPLIT) -> DataFrame:
-    """Speed from volume, occupancy and lanes, for detectors that cannot measure it."""
+    """Give single-loop detectors, which only count and time their occupancy, a speed for every hour."""
     tables = Dataset(spark, data_dir).read_all("hourly_observations", "station_versions")
     return estimation.estimate_speeds(*tables, split)
 
 
 def estimate_truck_counts(spark: SparkSession, data_dir: str, split: date = DEFAULT_SPLIT) -> DataFrame:
-    """Daily truck counts from total traffic, so that days without one can enter truck miles."""
+    """Give every counted day a number of trucks, from the truck share that is usual at that place."""
     return estimation.estimate_truck_counts(*Dataset(spark, data_dir).read_all("daily_counts", "station_links"), split)
 
 
 def forecast_daily_volume(spark: SparkSession, data_dir: str, split: date = DEFAULT_SPLIT) -> DataFrame:
-    """Each station's daily traffic beside the forecast made from the days before."""
+    """Backtest the day-ahead forecast: each observed volume next to what was expected the evening before."""
     return estimation.forecast_daily_volume(Dataset(spark, data_dir).read("daily_counts"), split)
 
 
 def cluster_traffic_profiles(spark: SparkSession, data_dir: str, kinds: int = 4) -> DataFrame:
-    """Stations grouped by the shape of their weekday traffic, whatever its size."""
+    """Sort stations into ``kinds`` with a similar daily rhythm, such as morning-heavy and evening-heavy ones."""
     return profiles.cluster_traffic_profiles(Dataset(spark, data_dir).read("hourly_observations"), kinds)

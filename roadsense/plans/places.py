@@ -9,32 +9,32 @@ from roadsense.sources.dataset import Dataset
 
 
 def station_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current mainline stations in travel order, with their upstream and downstream neighbours."""
+    """Chain the mainline stations of each facility: who comes before and after, and how far ahead the next is."""
     return network.station_neighbours(Dataset(spark, data_dir).registry())
 
 
 def segment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each facility its mainline segments really cover."""
+    """Check the lengths behind vehicle miles: per facility, their sum against the road that they actually cover."""
     return network.segment_coverage(Dataset(spark, data_dir).registry())
 
 
 def station_succession(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each retired station followed through its replacements, so that traffic series can be joined up."""
+    """Which station took over from a retired one, and which stands in its place after all later swaps."""
     return network.station_succession(Dataset(spark, data_dir).registry())
 
 
 def nearest_mainline_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ramp or other side station with the nearest mainline station within a kilometre."""
+    """Tie ramps, connectors and HOV lanes to the mainline: the closest mainline station within a kilometre."""
     return spatial.nearest_mainline_station(Dataset(spark, data_dir).registry())
 
 
 def colocated_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stations that stand together, such as both directions, ramps and replacements, grouped into sites."""
+    """The physical sites that a crew would visit: stations chained together by steps of at most 100 metres."""
     return spatial.colocated_sites(Dataset(spark, data_dir).read("stations"))
 
 
 def stale_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stations whose map point stayed behind when their coordinates moved."""
+    """Map points that need rebuilding, because later snapshots put their station more than 10 metres away."""
     return spatial.stale_points(*Dataset(spark, data_dir).read_all("stations", "station_links", "geom_points"))
 
 

@@ -10,37 +10,37 @@ from roadsense.sources.dataset import Dataset
 
 
 def current_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Located stations in their district's newest snapshot, with their present lanes and length."""
+    """The network as it stands: one row per mapped station that its district still lists."""
     return stations.current_stations(Dataset(spark, data_dir).registry())
 
 
 def latest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every located station at its own newest version, retired ones included."""
+    """The last known state of each mapped station, in service or not, for labelling historical traffic."""
     return stations.latest_stations(Dataset(spark, data_dir).registry())
 
 
 def current_stations_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current stations in the column layout of the web application."""
+    """``current_stations`` as the map application expects it: with ``version_ts`` and no numeric postmile."""
     return stations.in_export_layout(current_stations(spark, data_dir))
 
 
 def current_stations_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current stations with a key that sorts them in the direction of travel."""
+    """``current_stations`` plus ``ord_pm``. Sorted by it, a facility reads in the order in which traffic passes."""
     return stations.with_travel_order(current_stations(spark, data_dir))
 
 
 def distinct_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of freeway and direction that have a current station."""
+    """Which freeways are monitored today, in which directions; for example to fill a selection list."""
     return stations.distinct_facilities(current_stations(spark, data_dir))
 
 
 def active_stations(spark: SparkSession, data_dir: str, corrected: bool = False) -> DataFrame:
-    """Stations in service, located or not, with their deployment date and first and latest configuration."""
+    """The inventory of working stations: since when, and with what lanes and length then and now."""
     return stations.active_stations(Dataset(spark, data_dir).registry(), corrected)
 
 
 def retired_stations(spark: SparkSession, data_dir: str, corrected: bool = False) -> DataFrame:
-    """Stations that dropped out of their district's snapshots, with deployment and retirement dates."""
+    """The counterpart of ``active_stations``: those no longer listed, and the date on which they were first missed."""
     return stations.retired_stations(Dataset(spark, data_dir).registry(), corrected)
 
 
@@ -51,23 +51,23 @@ def station_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_geoview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat station list with each station's map point."""
+    """Put the older, unversioned station list on the map, for the systems that still read it."""
     return stations.station_geoview(*Dataset(spark, data_dir).read_all("flat_stations", "station_links", "geom_points"))
 
 
 def station_geoview_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat station list with map point, type, freeway and district."""
+    """``station_geoview`` with the registry's links, so that it can be filtered by type, freeway or district."""
     tables = Dataset(spark, data_dir).read_all("flat_stations", "station_links", "geom_points")
     return stations.station_geoview_full(*tables)
 
 
 def stations_with_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The located stations of the flat list for which five-minute data exists."""
+    """Where a study can draw on five-minute data: the mapped rows of the flat list that have any."""
     tables = Dataset(spark, data_dir).read_all("flat_stations", "five_minute_stations", "station_links", "geom_points")
     return stations.stations_with_data(*tables)
 
 
 def reconcile_flat_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the flat station list and the registry disagree."""
+    """Compare the two station lists id by id, and name the fields in which they have drifted apart."""
     tables = Dataset(spark, data_dir).read_all("flat_stations", "stations", "station_versions")
     return stations.reconcile_flat_stations(*tables)

@@ -16,7 +16,7 @@ from roadsense.sources.store import Store
 
 
 def persist_registry(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store the registry as twelve normalized tables, publish them to SQL, and count their rows and stations."""
+    """Export the registry in normal form and open it to SQL. Returns each table's size as read back."""
     target = Store(spark, location)
     setup.export_normalized(Dataset(spark, data_dir), target)
     views.publish_tables(target, NORMALIZED_TABLES)
@@ -36,17 +36,17 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated and null keys in the registry and the traffic tables, with plain repeats told from conflicts."""
+    """Find the key values that would multiply rows in a join, and whether their rows at least agree."""
     return integrity.check_keys(_audited_tables(spark, data_dir))
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station and geometry ids that other tables use but the registry lacks."""
+    """Find the ids that would vanish in a join to the registry, and how many rows each would take along."""
     return integrity.check_references(_audited_tables(spark, data_dir))
 
 
 def check_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored geometries that are no valid points of their coordinate system."""
+    """Find the geometries that a map cannot draw: incomplete, off the globe or filed under the wrong system."""
     return integrity.check_points(Dataset(spark, data_dir).read("geom_points"))
 
 

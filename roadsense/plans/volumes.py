@@ -15,18 +15,18 @@ def annual_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def annual_mainline_vmt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly truck and vehicle miles at each located mainline station, by its length in the flat list."""
+    """The vehicle-miles report: a year's counts at each mapped mainline station times its length in the flat list."""
     tables = Dataset(spark, data_dir).read_all("daily_counts", "flat_stations", "station_links", "geom_points")
     return daily.annual_mainline_vmt(*tables)
 
 
 def vmt_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly vehicle miles and truck share by facility, with district and network subtotals."""
+    """The vehicle-miles report summed for publication, at the levels of facility, district and year."""
     return daily.vmt_rollup(annual_mainline_vmt(spark, data_dir))
 
 
 def versioned_vmt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly vehicle miles per mainline station, by the segment length in force on each day."""
+    """Vehicle miles that stay right when a segment is lengthened or shortened in the course of a year."""
     return daily.versioned_vmt(*Dataset(spark, data_dir).read_all("daily_counts", "station_versions", "station_links"))
 
 
@@ -42,20 +42,20 @@ def continued_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Year-on-year growth per freeway, from the mainline stations counted in both years."""
+    """Each freeway's growth factor over the year before, on a matched set of stations so that new ones add none."""
     return daily.traffic_growth(*Dataset(spark, data_dir).read_all("daily_counts", "station_links"))
 
 
 def busiest_stations(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """The mainline stations with the highest average daily traffic in each district and year."""
+    """The league table of each district and year: its ``top`` mainline stations by mean daily volume."""
     return daily.busiest_stations(*Dataset(spark, data_dir).read_all("daily_counts", "station_links"), top)
 
 
 def lane_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily traffic in the four weeks before and after each change in a station's lane count."""
+    """Whether adding or closing a lane moved traffic: mean volumes over 28 days on either side of the change."""
     return daily.lane_change_effect(*Dataset(spark, data_dir).read_all("station_versions", "daily_counts"))
 
 
 def daily_count_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily counts so far from a station's usual level that they would distort its yearly totals."""
+    """Spikes and dips to review before reporting, found by the median and the median absolute deviation."""
     return daily.daily_count_outliers(Dataset(spark, data_dir).read("daily_counts"))
