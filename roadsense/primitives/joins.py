@@ -53,17 +53,8 @@ def join_lookup(
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # A merge join sorts the large side too. That is needless if each task can hash its share of the lookup.
     hashable = input_bytes(lookup) <= HASHED_BYTES * partitions
-    # Equal numbers of different widths hash differently, so both sides hash their keys in the rows' types.
-    types = dict(rows.dtypes)
-    key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)}) AS _key_hash"
-    hot_keys = _hot_keys(rows, key_hash, partitions)
-    if hot_keys.num_rows:
-        slices = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
-        # The partition id parts exact copies. Unlike a random salt, it is the same when a lost task runs again.
-        row_hash = f"xxhash64(spark_partition_id(), {', '.join(spread_by or rows.columns)})"
-        rows = _salted(rows, key_hash, slices, f"IF(_slices IS NULL, 0L, pmod({row_hash}, _slices))")
-        lookup = _salted(lookup, key_hash, slices, "explode(sequence(0L, coalesce(_slices, 1L) - 1))")
-        keys = [*keys, "_salt"]
+    if salted := _salt_hot_keys(rows, lookup, keys, spread_by or rows.columns, partitions):
+        (rows, lookup), keys = salted, [*keys, "_salt"]
     return join_on(rows, lookup.hint("shuffle_hash") if hashable else lookup, keys, how, where=where).drop("_salt")
 
 
@@ -98,15 +89,45 @@ def with_known_size(lookup: DataFrame) -> DataFrame:
     return lookup if fits_broadcast(lookup) else materialize(lookup)
 
 
-def _hot_keys(rows: DataFrame, key_hash: str, partitions: int) -> pa.Table:
-    """The number of slices for each hot key. There are fewer than ``partitions / HOT_SHARE`` such keys."""
+def _salt_hot_keys(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], partitions: int
+) -> tuple[DataFrame, DataFrame] | None:
+    """Both sides with a ``_salt`` that spreads the hot keys, or nothing if no key is hot."""
+    # Equal numbers of different widths hash differently, so both sides hash their keys in the rows' types.
+    types = dict(rows.dtypes)
+    key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)}) AS _key_hash"
+    row_hash = f"xxhash64({', '.join(spread_by)})"
+    hot_keys = _sample_hot_keys(rows, key_hash, row_hash, partitions)
+    if not hot_keys.num_rows:
+        return None
+    if any(hot_keys["has_copies"].to_pylist()):
+        # The partition id parts exact copies, and unlike a random salt it is the same when a lost task runs again.
+        # It is used only when needed, because Spark moves no filter past it.
+        row_hash = f"xxhash64({row_hash}, spark_partition_id())"
+    slices = F.broadcast(rows.sparkSession.createDataFrame(hot_keys.drop_columns("has_copies")))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.selectExpr("*", key_hash).join(slices, "_key_hash", "left")
+        return marked.selectExpr(*side.columns, f"{salt} AS _salt")
+
+    return (
+        salted(rows, f"IF(_slices IS NULL, 0L, pmod({row_hash}, _slices))"),
+        salted(lookup, "explode(sequence(0L, coalesce(_slices, 1L) - 1))"),
+    )
+
+
+def _sample_hot_keys(rows: DataFrame, key_hash: str, row_hash: str, partitions: int) -> pa.Table:
+    """Each hot key's number of slices, and whether it has too many equal rows for the row hash to spread them.
+
+    Shares add up to ``partitions``, so there are fewer than ``partitions / HOT_SHARE`` hot keys.
+    """
     fraction = max(SAMPLE_BYTES * partitions / (input_bytes(rows) + 1), MIN_SAMPLE_FRACTION)
-    counts = aggregate(rows.sample(min(fraction, 1.0), seed=0), [key_hash], "count(*) AS row_count")
-    average = counts.selectExpr(f"sum(row_count) / {partitions}").scalar()
-    shares = counts.withColumn("share", F.col("row_count") / average).where(f"share > {HOT_SHARE}")
-    return shares.selectExpr("_key_hash", f"ceil(share / {SLICE_SHARE}) AS _slices").toArrow()
-
-
-def _salted(side: DataFrame, key_hash: str, slices: DataFrame, salt: str) -> DataFrame:
-    marked = side.selectExpr("*", key_hash).join(slices, "_key_hash", "left")
-    return marked.selectExpr(*side.columns, f"{salt} AS _salt")
+    variants = aggregate(rows.sample(min(fraction, 1.0), seed=0), [key_hash, row_hash], "count(*) AS copies")
+    counts = aggregate(variants, ["_key_hash"], "sum(copies) AS row_count", "max(copies) AS copies")
+    compared = counts.withColumn("average", counts.selectExpr(f"sum(row_count) / {partitions}").scalar())
+    hot = compared.where(f"row_count > {HOT_SHARE} * average")
+    return hot.selectExpr(
+        "_key_hash",
+        f"ceil(row_count / average / {SLICE_SHARE}) AS _slices",
+        f"copies > {SLICE_SHARE} * average AS has_copies",
+    ).toArrow()

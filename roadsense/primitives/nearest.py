@@ -89,7 +89,7 @@ def nearest_within(
     side = 2 * (radius + metric.slack)
     visits = search.first_visits(probes, side)
     pairs = []
-    while not (pairs and visits.isEmpty()):
+    while True:
         placed = targets.selectExpr("*", f"{search.cell(side)} AS cell")
         sizes = aggregate(placed, search.cell_keys, "count(*) AS size")
         crowded = sizes.where(f"size > {cell_capacity}").drop("size")
@@ -105,6 +105,8 @@ def nearest_within(
         pairs.append(offers.where(search.in_reach).selectExpr(*per, "target_id", "distance"))
         visits = materialize(search.hopeful(offers, any_match).selectExpr(*visits.columns).distinct())
         targets = placed.where("crowded").drop("cell", "crowded")
+        if visits.isEmpty():
+            break
     return search.closest(union_all(pairs)).selectExpr(*per, "best.target_id", "best.distance")
 
 
