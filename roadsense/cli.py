@@ -10,7 +10,7 @@ from roadsense.jobs import ingest, setup, views
 from roadsense.operators.validation import LoadRules
 from roadsense.schemas import TABLES
 from roadsense.session import create_session
-from roadsense.sources.landing import SNAPSHOT_PATTERN
+from roadsense.sources.landing import SNAPSHOT_PATTERN, batched_listing
 from roadsense.sources.store import Store
 from roadsense.streaming.snapshots import ingest_stream
 
@@ -38,8 +38,10 @@ def _ingest(store: Store, arguments: argparse.Namespace) -> int:
 
 def _watch(store: Store, arguments: argparse.Namespace) -> int:
     setup.create_registry(store)
-    stream = ingest_stream(store, arguments.root, arguments.pattern, rules=_rules(arguments), interval=arguments.every)
-    stream.awaitTermination()
+    with batched_listing(store.spark):
+        ingest_stream(
+            store, arguments.root, arguments.pattern, rules=_rules(arguments), interval=arguments.every
+        ).awaitTermination()
     return 0
 
 

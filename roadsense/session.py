@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -23,8 +22,6 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-_overriding = threading.RLock()
-
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` out under ``spark-submit``."""
@@ -36,17 +33,16 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str], unless_set: bool = False) -> Iterator[None]:
-    """Change session settings for a short block, such as the start of a stream, which takes a copy of them."""
-    with _overriding:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        changed = [key for key in settings if before[key] is None or not unless_set]
+    """Change session settings for a block. With ``unless_set``, those that the user has chosen stay."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    changed = [key for key in settings if before[key] is None or not unless_set]
+    for key in changed:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
         for key in changed:
-            spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in changed:
-                if before[key] is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, before[key])
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])

@@ -12,7 +12,7 @@ from roadsense.session import overridden
 from roadsense.sources.dataset import Tables
 from roadsense.sources.filesystem import Folder
 from roadsense.sources.scratch import scratch_path, write_parquet
-from roadsense.streaming.runner import read_feed
+from roadsense.streaming.runner import STARTING, read_feed
 
 BYTES_PER_STATE_PARTITION = 64 * 1024**2
 
@@ -34,7 +34,7 @@ def replay(tables: Tables, name: str, start: Callable[[DataFrame], StreamingQuer
     for number in range(deliveries):
         if folder.holds(f"waiting/delivery={number}"):
             folder.rename(f"waiting/delivery={number}", f"feed/{number}")
-            with overridden(spark, {_PARTITIONS: str(_state_partitions(rows))}):
+            with STARTING, overridden(spark, {_PARTITIONS: str(_state_partitions(rows))}):
                 stream = start(read_feed(spark, feed.url, name))
             stream.awaitTermination()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,9 @@ from roadsense.session import overridden
 from roadsense.sources.scratch import scratch_scope
 from roadsense.sources.store import Batch, Store
 
+# A starting stream copies its session's settings. Hold this while overriding some for it.
+STARTING = threading.RLock()
+
 _STATE = "spark.sql.streaming.stateStore"
 
 
@@ -50,7 +54,7 @@ def start(
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{store.location}/streams/{name}")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with overridden(stream.sparkSession, _state_defaults(keeps_running=bool(interval)), unless_set=True):
+    with STARTING, overridden(stream.sparkSession, _state_defaults(keeps_running=bool(interval)), unless_set=True):
         return writer.foreachBatch(deliver).start()
 
 
