@@ -100,5 +100,5 @@ def widen_station_ids(store: Store, id_columns: Mapping[str, str] = STATION_ID_C
         for name, column in id_columns.items()
         if name in store and store.schema(name)[column].dataType in (T.IntegerType(), T.ShortType())
     }
-    store.widen(widened)
+    store.redeclare(widened)
     return list(widened)

@@ -16,13 +16,18 @@ from roadsense.sources.store import Store
 ARCHIVE_BUCKETS = 13
 
 
-def merge_hourly_observations(store: Store, readings: DataFrame) -> None:
+def merge_hourly_observations(store: Store, readings: DataFrame) -> DataFrame:
     """Upsert the well-observed hours of ``readings`` into the hourly table.
 
-    The table gains an ``action`` column that tells what the latest merge did to each row.
+    Returns:
+        The table as written, with the ``action`` that this merge took on each row. Other readers do not see that.
     """
+    name = "hourly_observations"
     hours = materialize(well_observed_hours(readings, store.read("station_versions")))
-    store.commit({"hourly_observations": upsert_hours(store.read("hourly_observations").drop("action"), hours)})
+    store.commit({name: upsert_hours(store.read(name).drop("action"), hours)})
+    merged = store.read(name)
+    store.redeclare({name: TABLES[name]})
+    return merged
 
 
 def archive_readings(store: Store, readings: DataFrame, buckets: int = ARCHIVE_BUCKETS) -> None:

@@ -65,6 +65,7 @@ def estimate_speeds(hourly: DataFrame, versions: DataFrame, train_before: date)
     def banded(rows: DataFrame) -> DataFrame:
         configured = asof_versions(rows, versions, "ts").drop("segment_length", "version").distinct()
         ratios = configured.selectExpr(*hourly.columns, "IF(lanes > 0, least(n / lanes / o, 1e9), NULL) AS ratio")
+        # Bands are 2 points of occupancy and 5% of the ratio wide, so the model has a fixed greatest size.
         return ratios.selectExpr(
             "*", "floor(o * 50) AS occupancy_band", "coalesce(floor(ln(1 + ratio) * 20), -1) AS ratio_band"
         )

@@ -24,8 +24,7 @@ def merge_hourly_observations(spark: SparkSession, data_dir: str, location: str
     """Roll the readings up to hours, upsert the well-observed ones, and return the hourly table."""
     data = Dataset(spark, data_dir)
     store = Store.starting_from(data, "station_versions", "hourly_observations", location=location)
-    traffic.merge_hourly_observations(store, data.read("lane_readings"))
-    return store.read("hourly_observations")
+    return traffic.merge_hourly_observations(store, data.read("lane_readings"))
 
 
 def archive_readings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -105,8 +105,8 @@ class Store(Tables):
             writes = [pool.submit(inheritable_thread_target(self.spark)(write), name) for name in names]
         self._publish({name: done.result() for name, done in zip(names, writes)}, batch)
 
-    def widen(self, schemas: Mapping[str, StructType]) -> None:
-        """Give tables wider column types. Spark widens Parquet values as it reads, so no file is rewritten."""
+    def redeclare(self, schemas: Mapping[str, StructType]) -> None:
+        """Give tables wider types or fewer columns. Spark applies both as it reads, so no file is rewritten."""
         self._publish({name: _entry(schema, self._tables[name]["folders"]) for name, schema in schemas.items()})
 
     def compact(self, *names: str) -> None:

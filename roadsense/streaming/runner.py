@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadsense.primitives.frames import aggregate
 from roadsense.schemas import TABLES
 from roadsense.session import overridden
+from roadsense.sources.filesystem import escape_globs
 from roadsense.sources.scratch import scratch_scope
 from roadsense.sources.store import Batch, Store
 
@@ -25,7 +26,7 @@ def read_feed(spark: SparkSession, folder: str, table: str, bytes_per_batch: int
     reader = spark.readStream.schema(TABLES[table]).options(recursiveFileLookup=True, maxFileAge="36500d")
     if bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(escape_globs(folder))
 
 
 def start(

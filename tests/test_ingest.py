@@ -28,10 +28,11 @@ def landing(tmp_path) -> Path:
         "d07_text_meta_2020_02_30.txt": snapshot_text([]),
         "d07_text_meta_2020_03_01.txt.gz": gzip.compress(snapshot_text([line(5)]))[:-4],
     }
-    (tmp_path / "landing").mkdir()
+    root = tmp_path / "landing [2019_01_01]"
+    root.mkdir()
     for name, content in files.items():
-        (tmp_path / "landing" / name).write_bytes(content)
-    return tmp_path / "landing"
+        (root / name).write_bytes(content)
+    return root
 
 
 def test_broken_files_are_recorded_and_retried_until_they_load(store, landing):

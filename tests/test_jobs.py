@@ -121,9 +121,9 @@ def test_merging_the_same_readings_twice_doubles_nothing(spark, store):
     readings = table(spark, "lane_readings", hour(eight, 80) + hour(nine, 59) * 2 + hour(ten, 60))
     kept = [(None, 8, "kept"), (nine, 7, "kept"), (nine, 7, "kept")]
     for action in ("inserted", "updated"):
-        traffic.merge_hourly_observations(store, readings)
-        merged = store.read("hourly_observations").select("ts", "n", "action")
-        assert_same_rows(merged, [*kept, (eight, 2, "updated"), (ten, 2, action)])
+        merged = traffic.merge_hourly_observations(store, readings)
+        assert_same_rows(merged.select("ts", "n", "action"), [*kept, (eight, 2, "updated"), (ten, 2, action)])
+        assert_same_rows(store.read("hourly_observations"), merged.drop("action"))
 
 
 def test_the_archive_loses_nothing_and_serves_one_station_year(spark, store, messy_dir):

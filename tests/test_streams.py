@@ -31,7 +31,7 @@ def spark(spark):
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Adds readings of station 1, as seconds after noon and vehicles, to a feed, and returns the feed."""
-    folder = tmp_path / "feed"
+    folder = tmp_path / "feed [1]"
     folder.mkdir()
 
     def add(*readings: tuple[float, int]):
