@@ -11,6 +11,9 @@ from roadsense.operators.hourly import hour_of_day_profile
 from roadsense.primitives.frames import aggregate
 from roadsense.sources.scratch import materialize
 
+# Now and then a start ends with two kinds merged and another split, so the best of a few is kept.
+K_MEANS_STARTS = 3
+
 _HOURS = range(24)
 
 
@@ -41,8 +44,9 @@ def cluster_traffic_profiles(hourly: DataFrame, kinds: int = 4, seed: int = 0) -
 def _k_means(shapes: DataFrame, kinds: int, seed: int) -> DataFrame:
     vectors = shapes.withColumn("features", array_to_vector(shapes["shape"]))
     # The block solver fails when there are fewer different shapes than clusters.
-    model = KMeans(k=kinds, seed=seed, initSteps=4, solver="row", predictionCol="cluster").fit(vectors)
-    return model.transform(vectors).drop("features")
+    k_means = KMeans(k=kinds, solver="row", predictionCol="cluster")
+    models = [k_means.setSeed(seed + start).fit(vectors) for start in range(K_MEANS_STARTS)]
+    return min(models, key=lambda model: model.summary.trainingCost).transform(vectors).drop("features")
 
 
 def _with_distance(labelled: DataFrame) -> DataFrame:
