@@ -35,7 +35,8 @@ def connected_components(
     while True:
         edges = materialize(edges)
         seed, tasks = len(passes), max(math.ceil(edges.count() / edges_per_task), 1)
-        components = materialize(_merge_within_partitions(edges.repartitionByRange(tasks, *nearby, "src", "dst"), seed))
+        ranges = edges.repartitionByRange(tasks, *nearby, "src", "dst") if tasks > 1 else edges.coalesce(1)
+        components = materialize(_merge_within_partitions(ranges, seed))
         if tasks == 1:
             break
         first_drawn = f"min_by(component, xxhash64(component, {seed})) AS component"
