@@ -1,16 +1,19 @@
-"""The command line: load a landing folder, watch one, or query a store."""
+"""The command line: load snapshots and readings into a store, and query it."""
 
 from __future__ import annotations
 
 import argparse
+import time
 from collections.abc import Sequence
+from datetime import date
 
 from roadsense.functions.catalog import register_functions
-from roadsense.jobs import ingest, setup, views
+from roadsense.jobs import ingest, setup, traffic, views
 from roadsense.operators.validation import LoadRules
 from roadsense.schemas import TABLES
 from roadsense.session import create_session
-from roadsense.sources.landing import SNAPSHOT_PATTERN, batched_listing
+from roadsense.sources.filesystem import escape_globs
+from roadsense.sources.landing import SNAPSHOT_PATTERN
 from roadsense.sources.store import Store
 from roadsense.streaming.snapshots import ingest_stream
 
@@ -28,7 +31,7 @@ def _ingest(store: Store, arguments: argparse.Namespace) -> int:
         arguments.root,
         arguments.pattern,
         arguments.reparse,
-        include_hidden=arguments.include_hidden,
+        skip_uploads=arguments.skip_uploads,
         rules=_rules(arguments),
     )
     attempted, broken = attempts.selectExpr("count(*)", "count(error)").first()
@@ -38,17 +41,44 @@ def _ingest(store: Store, arguments: argparse.Namespace) -> int:
 
 def _watch(store: Store, arguments: argparse.Namespace) -> int:
     setup.create_registry(store)
-    with batched_listing(store.spark):
+    while True:
         ingest_stream(
-            store, arguments.root, arguments.pattern, rules=_rules(arguments), interval=arguments.every
+            store, arguments.root, arguments.pattern, skip_uploads=arguments.skip_uploads, rules=_rules(arguments)
         ).awaitTermination()
+        if arguments.every is None:
+            return 0
+        time.sleep(arguments.every)
+
+
+def _load_file(store: Store, arguments: argparse.Namespace) -> int:
+    setup.create_registry(store)
+    error = ingest.load_file(store, arguments.file, arguments.date, _rules(arguments))
+    print(error or "loaded")
+    return 1 if error else 0
+
+
+def _import(store: Store, arguments: argparse.Namespace) -> int:
+    setup.import_normalized(store, arguments.folder)
+    return 0
+
+
+def _readings(store: Store, arguments: argparse.Namespace) -> int:
+    readings = store.spark.read.schema(TABLES["lane_readings"]).parquet(escape_globs(arguments.path))
+    print("loaded" if traffic.ingest_readings(store, readings, arguments.name) else "already loaded")
+    return 0
+
+
+def _superseded(store: Store, arguments: argparse.Namespace) -> int:
+    for folder in store.superseded_folders():
+        print(folder)
     return 0
 
 
 def _sql(store: Store, arguments: argparse.Namespace) -> int:
     register_functions(store.spark)
     views.publish_tables(store, [name for name in TABLES if name in store])
-    views.publish_reports(store)
+    for name, report in views.standard_reports(store).items():
+        report.createOrReplaceTempView(name)
     result = store.spark.sql(arguments.statement)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -64,24 +94,42 @@ def _rules(arguments: argparse.Namespace) -> LoadRules:
 def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("store", help="the folder that holds the tables")
-    loading = argparse.ArgumentParser(add_help=False, parents=[stored])
+    merging = argparse.ArgumentParser(add_help=False, parents=[stored])
+    merging.add_argument("--bare-fractions", action="store_true", help="read a postmile like .5 as 0.5")
+    merging.add_argument("--follow-moves", action="store_true", help="give a station new points when it moves")
+    loading = argparse.ArgumentParser(add_help=False, parents=[merging])
     loading.add_argument("root", help="the landing folder")
     loading.add_argument("--pattern", default=SNAPSHOT_PATTERN, help="a regular expression for snapshot paths")
-    loading.add_argument("--bare-fractions", action="store_true", help="read a postmile like .5 as 0.5")
-    loading.add_argument("--follow-moves", action="store_true", help="give a station new points when it moves")
+    loading.add_argument("--skip-uploads", action="store_true", help="leave empty files and names starting with _ or .")
 
     parser = argparse.ArgumentParser(prog="roadsense", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
     load = commands.add_parser("ingest", parents=[loading], help="load the unprocessed snapshot files")
     load.add_argument("--reparse", action="store_true", help="load processed files too")
-    load.add_argument("--include-hidden", action="store_true", help="take empty files and names that begin with _ or .")
     load.set_defaults(run=_ingest)
 
     watch = commands.add_parser("watch", parents=[loading], help="load snapshot files as they land")
-    watch.add_argument("--every", help="keep running and look this often, such as '1 minute'")
+    watch.add_argument("--every", type=float, metavar="SECONDS", help="keep running, and wait this long between looks")
     watch.set_defaults(run=_watch)
 
+    single = commands.add_parser("load-file", parents=[merging], help="load one file as the snapshot of a given date")
+    single.add_argument("file")
+    single.add_argument("date", type=date.fromisoformat)
+    single.set_defaults(run=_load_file)
+
+    adopt = commands.add_parser("import", parents=[stored], help="start a registry from twelve normalized tables")
+    adopt.add_argument("folder", help="holds each table as <name>.parquet")
+    adopt.set_defaults(run=_import)
+
+    delivery = commands.add_parser("readings", parents=[stored], help="load a delivery of raw lane readings")
+    delivery.add_argument("path", help="a Parquet file or folder")
+    delivery.add_argument("--name", help="identifies the delivery; by default a checksum of its rows does")
+    delivery.set_defaults(run=_readings)
+
+    unused = commands.add_parser("superseded", parents=[stored], help="list the folders that only old revisions use")
+    unused.set_defaults(run=_superseded)
+
     query = commands.add_parser("sql", parents=[stored], help="run SQL over the tables and reports")
     query.add_argument("statement")
     query.add_argument("--output", help="a new folder for the whole result as Parquet; without, its top is shown")

@@ -7,9 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from roadsense.jobs import setup
 from roadsense.operators import geometry, integrity
 from roadsense.primitives.frames import aggregate
-from roadsense.primitives.joins import join_lookup, with_known_size
+from roadsense.primitives.joins import join_lookup
 from roadsense.schemas import STATION_ID_COLUMNS
 from roadsense.sources.scratch import materialize
 from roadsense.sources.store import Store
@@ -30,7 +31,7 @@ def correct_coordinates(store: Store, corrections: DataFrame) -> DataFrame:
     registry = store.registry()
     changes = materialize(geometry.coordinate_changes(registry.stations, corrections))
     rebuilt = changes.where("rebuilt").selectExpr("id AS vds_id", "longitude AS x", "latitude AS y")
-    placed = geometry.allocate_geometry_ids(rebuilt, registry, ["vds_id"])
+    placed = geometry.allocate_geometry_ids(rebuilt, registry, ["vds_id"], setup.last_reserved_gid(store))
     store.commit(
         replace={
             "stations": geometry.move_stations(registry.stations, changes),
@@ -44,25 +45,28 @@ def correct_coordinates(store: Store, corrections: DataFrame) -> DataFrame:
 def delete_stations(store: Store, requested: DataFrame, cascades: Mapping[str, str] = CASCADES) -> DataFrame:
     """Delete the ``requested`` station ids that have no history, freeway or point, along with their facts.
 
-    District and type links neither block a delete nor go with it.
+    District and type links neither block a delete nor go with it. Only the parts of tables that lose rows are
+    rewritten.
 
     Returns:
         Each requested id: whether it was ``deleted``, what it was ``blocked_by``, and how many rows went with it.
     """
     registry = store.registry()
     decisions = materialize(integrity.station_delete_blockers(requested, registry.versions, registry.links))
-    deleted = with_known_size(decisions.where("blocked_by IS NULL"))
-    before = {name: store.read(name) for name in ("stations", *cascades)}
-    store.commit(
-        {name: integrity.without_stations(rows, STATION_ID_COLUMNS[name], deleted) for name, rows in before.items()}
-    )
+    deleted = decisions.where("blocked_by IS NULL")
+    lost, parts, kept = {}, {}, {}
+    for name in ("stations", *cascades):
+        column = STATION_ID_COLUMNS[name]
+        ids = deleted.selectExpr(f"id AS {column}")
+        lost[name] = materialize(join_lookup(store.read(name), ids, [column], "left_semi"))
+        parts[name] = store.parts_of(name, lost[name])
+        kept[name] = join_lookup(store.read(name, parts[name]), ids, [column], "left_anti")
+    store.commit(kept, parts=parts)
 
     report = decisions.selectExpr("id", "blocked_by IS NULL AS deleted", "blocked_by")
     for name, counter in cascades.items():
-        counts = aggregate(before[name], [f"{STATION_ID_COLUMNS[name]} AS id"], "count(*) AS held")
-        report = report.join(counts, "id", "left").selectExpr(
-            *report.columns, f"IF(deleted, coalesce(held, 0), 0) AS {counter}"
-        )
+        counts = aggregate(lost[name], [f"{STATION_ID_COLUMNS[name]} AS id"], f"count(*) AS {counter}")
+        report = report.join(counts, "id", "left").fillna({counter: 0})
     return report
 
 
@@ -77,7 +81,7 @@ def delete_geometries(store: Store, gids: DataFrame) -> DataFrame:
     """
     points, links = store.read_all("geom_points", "station_links")
     key = ["gid", "srid"]
-    removed = materialize(join_lookup(points.drop("geom"), with_known_size(gids), ["gid"]))
+    removed = materialize(join_lookup(points.drop("geom"), gids, ["gid"]))
     cleared = join_lookup(geometry.point_links(links), removed, key)
     store.commit(
         {

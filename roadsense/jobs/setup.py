@@ -1,4 +1,4 @@
-"""Setting up a registry, keeping its dimensions and exporting it."""
+"""Setting up a registry, keeping its dimensions, and importing and exporting it."""
 
 from __future__ import annotations
 
@@ -7,12 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from roadsense.operators.dimensions import linked_freeways, seed_types
-from roadsense.operators.normal_form import normalize
+from roadsense.operators.normal_form import NORMALIZED_TABLES, broken_constraints, denormalize, normalize
 from roadsense.operators.validation import MAX_LENGTHS
 from roadsense.registry import REGISTRY_TABLES
-from roadsense.schemas import STATION_TYPES
-from roadsense.sources.dataset import Tables
-from roadsense.sources.store import Store
+from roadsense.schemas import STATION_TYPES, TABLES
+from roadsense.sources.dataset import Dataset, Tables
+from roadsense.sources.store import Batch, Store
 
 
 def create_registry(store: Store) -> None:
@@ -33,7 +33,7 @@ def station_types(tables: Tables) -> DataFrame:
 
 
 def known_type_codes(store: Store) -> tuple[str, ...]:
-    """The codes that a load accepts. Only ``add_station_types`` adds any, so their number does not grow with data."""
+    """The codes that a load accepts. No load adds any, so their number does not grow with the data."""
     if "type_codes" not in store:
         return tuple(STATION_TYPES)
     return tuple(sorted(row.id for row in store.read("type_codes").collect()))
@@ -49,4 +49,32 @@ def add_station_types(store: Store, descriptions: Mapping[str, str] = STATION_TY
 
 def export_normalized(source: Tables, target: Store) -> None:
     """Write the registry to ``target`` as its twelve normalized tables, in place of any earlier export."""
-    target.commit(normalize(source.registry(), freeways(source), station_types(source)))
+    tables = normalize(source.registry(), freeways(source), station_types(source))
+    if "geom_ids" in source:
+        tables["geom_ids"] = tables["geom_ids"].union(source.read("geom_ids")).distinct()
+    target.commit(tables)
+
+
+def import_normalized(store: Store, folder: str) -> None:
+    """Start a registry from the twelve normalized tables that ``folder`` holds as ``<name>.parquet``.
+
+    Nothing is cleaned or renumbered, and references may dangle. A repeated key or a missing required value refuses
+    the whole import. Importing the same folder again changes nothing, so later loads are never undone.
+    """
+    done = Batch(f"import: {folder}", 0)
+    if store.has_applied(done):
+        return
+    if any(name in store and not store.read(name).isEmpty() for name in REGISTRY_TABLES):
+        raise ValueError(f"{store.location} already holds a registry")
+    tables = dict(zip(NORMALIZED_TABLES, Dataset(store.spark, folder).read_all(*NORMALIZED_TABLES)))
+    if fault := broken_constraints(tables).first():
+        raise ValueError(f"cannot import {folder}: the key {fault.key} of {fault.table_name} {fault.problem}")
+    registry = {name: rows.to(TABLES[name]) for name, rows in zip(REGISTRY_TABLES, denormalize(tables))}
+    reserved = tables["geom_ids"].join(registry["geom_points"], "gid", "left_anti")
+    dimensions = {"freeways": tables["freeways"], "type_codes": tables["type_codes"], "geom_ids": reserved}
+    store.commit(registry | dimensions, batch=done)
+
+
+def last_reserved_gid(store: Store) -> int:
+    """The greatest geometry id that an imported database gave out without a point, or 0."""
+    return (store.read("geom_ids").selectExpr("max(gid)").first()[0] or 0) if "geom_ids" in store else 0

@@ -1,75 +1,92 @@
-"""Jobs that keep the traffic tables."""
+"""Jobs that keep the traffic tables. Each rewrites only the months that its input touches.
+
+A delivery is recorded together with its rows, so one that is sent again changes nothing. It is known by the name
+that the caller gives it, or else by a checksum of its rows, which costs one more pass over them.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from roadsense.functions.clock import slot_number, slot_start
 from roadsense.operators.monitoring import daily_reporting_sketches
-from roadsense.operators.readings import IS_IDENTIFIED, upsert_hours, well_observed_hours
+from roadsense.operators.readings import IS_IDENTIFIED, compare_hours, rollup_readings, well_observed_hours
 from roadsense.primitives.frames import aggregate
-from roadsense.schemas import TABLES
+from roadsense.primitives.joins import join_lookup, upsert
+from roadsense.schemas import archive_part
 from roadsense.sources.scratch import materialize
-from roadsense.sources.store import Store
+from roadsense.sources.store import Batch, Store
 
-# Folders per archive year. Station ids often share their last digits, so a prime spreads them best.
-ARCHIVE_BUCKETS = 13
+INTERVAL_SECONDS = 300
 
 
 def merge_hourly_observations(store: Store, readings: DataFrame) -> DataFrame:
-    """Upsert the well-observed hours of ``readings`` into the hourly table.
+    """Upsert the well-observed hours of ``readings`` into the hourly table. Hours that it already has cost no write.
 
     Returns:
         The table as written, with the ``action`` that this merge took on each row. Other readers do not see that.
     """
-    name = "hourly_observations"
+    name, key = "hourly_observations", ["vds_id", "ts"]
     hours = materialize(well_observed_hours(readings, store.read("station_versions")))
-    store.commit({name: upsert_hours(store.read(name).drop("action"), hours)})
-    merged = store.read(name)
-    store.redeclare({name: TABLES[name]})
-    return merged
+    compared = materialize(compare_hours(store.read(name, store.parts_of(name, hours)), hours))
+    changes = compared.where("differs").select(hours.columns)
+    months = store.parts_of(name, changes)
+    store.commit({name: upsert(store.read(name, months), changes, key)}, parts={name: months})
+    return join_lookup(store.read(name), compared.select(*key, "action"), key, "left").fillna({"action": "kept"})
 
 
-def archive_readings(store: Store, readings: DataFrame, buckets: int = ARCHIVE_BUCKETS) -> None:
-    """Rewrite readings from arrival order into ``reading_archive``, ordered by year, station and time.
+def ingest_readings(store: Store, readings: DataFrame, delivery: str | None = None) -> bool:
+    """Take a delivery into the archive, ``five_minute_rollup`` and ``five_minute_stations``, as one change.
 
-    A folder per station would mean millions of small files. Instead each year has a folder per bucket of
-    stations, whose files cover disjoint ranges of ids, so Parquet statistics do the rest of the pruning. Rows
-    without a station or a time go to ``unidentified_readings``.
+    The intervals that it touches are summed again with their archived readings. Returns whether it was new.
     """
-    filed = readings.where(IS_IDENTIFIED).selectExpr(
-        "*", "year(ts) AS yr", f"{buckets} AS buckets", f"int(pmod(vds_id, {buckets})) AS bucket"
-    )
-    folders, order = ("yr", "buckets", "bucket"), ("vds_id", "ts")
-    # Ranges cut a flooding station by time, and its exact copies by the partition that they come from.
-    ranges = filed.repartitionByRange(*folders, *order, F.spark_partition_id())
+    batch = _delivery("reading_archive", readings, delivery)
+    if store.has_applied(batch):
+        return False
+    name, key = "five_minute_rollup", ["vds_id", "interval_start"]
+    identified = readings.where(IS_IDENTIFIED)
+    complete = identified.unionByName(_archived_in_same_intervals(store, identified))
+    intervals = materialize(rollup_readings(complete, store.read("station_versions"), INTERVAL_SECONDS))
+    months = store.parts_of(name, intervals)
+    newcomers = intervals.select("vds_id").subtract(store.read("five_minute_stations").distinct())
     store.commit(
-        {
-            "reading_archive": ranges.sortWithinPartitions(*folders, *order),
-            "unidentified_readings": readings.where(f"NOT ({IS_IDENTIFIED})"),
-        },
-        partition_by={"reading_archive": folders},
+        replace={name: upsert(store.read(name, months), intervals, key)},
+        append={**_archive_additions(readings), "five_minute_stations": newcomers},
+        parts={name: months},
+        batch=batch,
     )
+    return True
+
+
+def archive_readings(store: Store, readings: DataFrame, delivery: str | None = None) -> None:
+    """Add a delivery to ``reading_archive``. Rows without a station or a time go to ``unidentified_readings``.
+
+    A folder per station would mean millions of small files. Instead each year has a folder per bucket of
+    stations, whose files are sorted by station and time, so Parquet statistics do the rest of the pruning.
+    """
+    batch = _delivery("reading_archive", readings, delivery)
+    if not store.has_applied(batch):
+        store.commit(append=_archive_additions(readings), batch=batch)
 
 
 def archived_station_year(store: Store, vds_id: int, year: int) -> DataFrame:
-    """One station's readings of one year. Only one folder of the archive is opened."""
-    wanted = f"yr = {year:d} AND bucket = pmod({vds_id:d}, buckets) AND vds_id = {vds_id:d}"
-    return store.read("reading_archive").where(wanted).selectExpr(*TABLES["lane_readings"].names)
+    """One station's readings of one year. Only one part of the archive is opened."""
+    part = store.spark.sql(f"SELECT {archive_part(f'{vds_id:d}', f'{year:d}')}").first()[0]
+    return store.read("reading_archive", [part]).where(f"vds_id = {vds_id:d}")
 
 
 def archive_manifest(store: Store) -> DataFrame:
     """What the archive holds for each station and year."""
     days = aggregate(
         store.read("reading_archive"),
-        ["vds_id", "yr", "date(ts)"],
+        ["vds_id", "date(ts) AS day"],
         "count(*) AS readings",
         "min(ts) AS first_ts",
         "max(ts) AS last_ts",
     )
     return aggregate(
         days,
-        ["vds_id", "yr"],
+        ["vds_id", "year(day) AS yr"],
         "sum(readings) AS row_count",
         "count(*) AS day_count",
         "min(first_ts) AS first_ts",
@@ -77,8 +94,35 @@ def archive_manifest(store: Store) -> DataFrame:
     )
 
 
-def store_reporting_sketches(store: Store, hourly: DataFrame) -> None:
-    """Summarize observations in ``reporting_sketches``. The days that they cover are replaced and others stay."""
-    fresh = materialize(daily_reporting_sketches(hourly))
-    other_days = store.read("reporting_sketches").join(fresh, "obs_day", "left_anti")
-    store.commit({"reporting_sketches": fresh.unionByName(other_days)})
+def store_reporting_sketches(store: Store, hourly: DataFrame, delivery: str | None = None) -> None:
+    """Add a delivery of observations to ``reporting_sketches``. A day that comes in pieces has a sketch of each."""
+    batch = _delivery("reporting_sketches", hourly, delivery)
+    if not store.has_applied(batch):
+        store.commit(append={"reporting_sketches": daily_reporting_sketches(hourly)}, batch=batch)
+
+
+def _delivery(table: str, rows: DataFrame, name: str | None) -> Batch:
+    if name is None:
+        count, checksum = rows.selectExpr("count(*)", "sum(CAST(xxhash64(string(struct(*))) AS DECIMAL(28)))").first()
+        name = f"{count} rows, checksum {checksum}"
+    return Batch(f"{table}: {name}", 0)
+
+
+def _archive_additions(readings: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "reading_archive": readings.where(IS_IDENTIFIED),
+        "unidentified_readings": readings.where(f"NOT ({IS_IDENTIFIED})"),
+    }
+
+
+def _archived_in_same_intervals(store: Store, readings: DataFrame) -> DataFrame:
+    """Only the parts of the archive that the readings fall into are opened, and only for their span of time."""
+    start = slot_start(slot_number("ts", INTERVAL_SECONDS), INTERVAL_SECONDS)
+    touched = materialize(readings.selectExpr("vds_id", f"{start} AS ts").distinct())
+    archived = store.read("reading_archive", store.parts_of("reading_archive", touched))
+    first, last = touched.selectExpr("string(min(ts))", "string(max(ts))").first()
+    if first:
+        end = f"TIMESTAMP_NTZ '{last}' + INTERVAL {INTERVAL_SECONDS} SECONDS"
+        archived = archived.where(f"ts >= TIMESTAMP_NTZ '{first}' AND ts < {end}")
+    timed = archived.selectExpr("*", f"{start} AS start")
+    return join_lookup(timed, touched.toDF("vds_id", "start"), ["vds_id", "start"], "left_semi").drop("start")

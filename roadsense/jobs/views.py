@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from roadsense.operators import daily, hourly, readings, stations
+from roadsense.registry import REGISTRY_TABLES
 from roadsense.sources.dataset import Tables
+from roadsense.sources.store import Store
+
+REPORTED_TABLES = (
+    *REGISTRY_TABLES,
+    "flat_stations", "five_minute_stations", "lane_readings", "hourly_observations", "daily_counts",
+)
 
 
 def publish_tables(tables: Tables, names: Iterable[str]) -> None:
@@ -15,15 +24,35 @@ def publish_tables(tables: Tables, names: Iterable[str]) -> None:
 
 
 def publish_reports(tables: Tables) -> list[str]:
-    """Define the standard reports as temporary views, in place of earlier definitions, and return their names.
+    """Define the standard reports as views, in place of earlier definitions, and return their names.
 
-    A view is computed when it is queried, from the tables as they were when it was published.
+    A view is computed when it is queried. A store also records the publication, for ``connect``.
     """
+    reports = standard_reports(tables)
+    Store.watchers.pop(tables.spark, None)
+    if isinstance(tables, Store):
+        tables.commit({"published_reports": tables.spark.sql(f"SELECT explode(array{tuple(reports)}) AS name")})
+        _follow(tables, list(reports))
+    _define(reports, reports)
+    return list(reports)
+
+
+def connect(spark: SparkSession, location: str) -> Store:
+    """Open a store, and give the session the views that were published from it, in whichever session."""
+    store = Store(spark, location)
+    names = [row.name for row in store.read("published_reports").collect()]
+    _follow(store, names)
+    _define(standard_reports(store), names)
+    return store
+
+
+def standard_reports(tables: Tables) -> dict[str, DataFrame]:
+    """The thirteen station and traffic reports by name. Building them runs no query."""
     registry = tables.registry()
     _, versions, links, points = registry
     flat = tables.read("flat_stations")
     current = stations.current_stations(registry)
-    reports = {
+    return {
         "current_stations": current,
         "latest_stations": stations.latest_stations(registry),
         "current_stations_export": stations.in_export_layout(current),
@@ -38,6 +67,23 @@ def publish_reports(tables: Tables) -> list[str]:
         "enrich_readings": readings.enrich_readings(tables.read("lane_readings"), versions),
         "yearly_observations": hourly.yearly_observations(tables.read("hourly_observations")),
     }
-    for name, report in reports.items():
-        report.createOrReplaceTempView(name)
-    return list(reports)
+
+
+def _define(reports: dict[str, DataFrame], names: Iterable[str]) -> None:
+    for name in names:
+        reports[name].createOrReplaceTempView(name)
+
+
+def _follow(store: Store, names: list[str]) -> None:
+    """Let the session's views follow every commit of this application to the store, through whichever object.
+
+    A commit by another application shows at the next ``connect``.
+    """
+    spark, location = store.spark, store.location
+
+    def redefine(writer: Store, changed: Collection[str]) -> None:
+        is_ours = writer.location == location and writer.spark.sparkContext is spark.sparkContext
+        if is_ours and any(name in changed for name in REPORTED_TABLES):
+            _define(standard_reports(Store(spark, location)), names)
+
+    Store.watchers[spark] = redefine

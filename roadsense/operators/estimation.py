@@ -17,7 +17,7 @@ from roadsense.operators.history import asof_versions
 from roadsense.operators.hourly import hourly_volumes
 from roadsense.operators.readings import IS_IDENTIFIED
 from roadsense.primitives.frames import aggregate
-from roadsense.primitives.joins import join_lookup, with_known_size
+from roadsense.primitives.joins import join_lookup
 from roadsense.sources.scratch import materialize
 
 # A group's mean is blended with that of its parent group, which counts as this many observations.
@@ -105,7 +105,7 @@ def estimate_truck_counts(daily: DataFrame, links: DataFrame, train_before: date
     )
 
     wanted = days.where(f"obs_day >= {split}").join(by_station.drop("road"), ["vds_id", "weekend"], "left")
-    matched = join_lookup(wanted, with_known_size(by_road), ["road", "weekend"], "left")
+    matched = join_lookup(wanted, by_road, ["road", "weekend"], "left")
     network_share = "coalesce(IF(weekend, network.weekends, network.weekdays), network.any_day)"
     share = _blend("shares", "days", _blend("road_shares", "road_days", network_share))
     estimate = f"IF(network.any_day IS NULL, NULL, volume * least({share}, 1)) AS truck_estimate"

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from roadsense.functions.geo import make_point, require_srid
 from roadsense.functions.values import zero_as_null
 from roadsense.primitives.frames import aggregate
-from roadsense.primitives.joins import join_lookup, with_known_size
+from roadsense.primitives.joins import join_lookup
 from roadsense.primitives.ordering import number_rows
 from roadsense.registry import Registry
 from roadsense.schemas import SRIDS, WGS84
+from roadsense.sources.scratch import materialize
 
 
 def newly_located(registry: Registry, batch: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -38,12 +39,12 @@ def newly_located(registry: Registry, batch: DataFrame, accepted: DataFrame) ->
         """NOT linked OR (located.latitude IS NOT NULL AND located.longitude IS NOT NULL
                           AND (latitude IS NULL OR longitude IS NULL))"""
     )
+
+    def then(axis: str) -> str:
+        return f"double(coalesce(located.{axis}, IF(waiting_{axis} <= located, waiting_{axis}.{axis}, NULL), {axis}))"
+
     return due.join(_waiting_coordinates(batch, accepted), "id", "left").selectExpr(
-        "id AS vds_id",
-        "located.path",
-        "located.line_no",
-        "double(coalesce(located.longitude, waiting_longitude, longitude)) AS x",
-        "double(coalesce(located.latitude, waiting_latitude, latitude)) AS y",
+        "id AS vds_id", "located.path", "located.line_no", f"{then('longitude')} AS x", f"{then('latitude')} AS y"
     )
 
 
@@ -56,10 +57,15 @@ def located_or_moved(registry: Registry, batch: DataFrame) -> DataFrame:
     return due.selectExpr("id AS vds_id", "last_row.path", "last_row.line_no", "double(x) AS x", "double(y) AS y")
 
 
-def allocate_geometry_ids(stations: DataFrame, registry: Registry, order: Sequence[str]) -> DataFrame:
-    """Add ``gid_4269`` and ``gid_4326``: consecutive pairs, in ``order``, above every id that the registry uses."""
+def allocate_geometry_ids(stations: DataFrame, registry: Registry, order: Sequence[str], above: int = 0) -> DataFrame:
+    """Add ``gid_4269`` and ``gid_4326``: consecutive pairs, in ``order``, after every id that the registry uses.
+
+    A positive ``above`` reserves the ids up to it as well.
+    """
     used = registry.points.selectExpr("gid").union(registry.links.selectExpr("greatest(gid_4269, gid_4326)"))
-    numbered = number_rows(stations, order).withColumn("top", used.selectExpr("coalesce(max(gid), 0L)").scalar())
+    top = used.selectExpr(f"coalesce(greatest(max(gid), nullif({above}L, 0)), 0L)").scalar()
+    # Numbering reads its input twice, first to sample the bounds of its ranges.
+    numbered = number_rows(materialize(stations), order).withColumn("top", top)
     return numbered.selectExpr(
         *stations.columns, "top + 2 * position - 1 AS gid_4269", "top + 2 * position AS gid_4326"
     )
@@ -137,13 +143,13 @@ def _with_stored_position(batch: DataFrame, registry: Registry) -> DataFrame:
 
 
 def _waiting_coordinates(batch: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Where coordinates come one at a time: the last value of each before the first row with the other."""
+    """Where coordinates come one at a time: the last row with each before the first row with the other."""
     halves = accepted.where("(latitude IS NULL) != (longitude IS NULL)")
     positions = halves.selectExpr("vdsid AS id", "struct(path, line_no, latitude, longitude) AS position")
     firsts = batch.selectExpr("id", "first_with_latitude", "first_with_longitude")
     return aggregate(
-        join_lookup(positions, with_known_size(firsts.where("first_with_latitude != first_with_longitude")), ["id"]),
+        join_lookup(positions, firsts.where("first_with_latitude != first_with_longitude"), ["id"]),
         ["id"],
-        "(max(position) FILTER (WHERE position < first_with_longitude)).latitude AS waiting_latitude",
-        "(max(position) FILTER (WHERE position < first_with_latitude)).longitude AS waiting_longitude",
+        "max(position) FILTER (WHERE position < first_with_longitude) AS waiting_latitude",
+        "max(position) FILTER (WHERE position < first_with_latitude) AS waiting_longitude",
     )

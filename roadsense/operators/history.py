@@ -9,16 +9,17 @@ hold no more rows than there are days, however large the network is.
 
 from __future__ import annotations
 
-from datetime import date, datetime
-from functools import partial
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadsense.primitives.frames import aggregate
-from roadsense.primitives.joins import join_lookup, join_on, with_known_size
+from roadsense.primitives.joins import join_lookup, join_on, of_unknown_size
 
 _BY_STATION = "OVER (PARTITION BY id ORDER BY version)"
 _BY_DISTRICT = "OVER (PARTITION BY district ORDER BY version)"
+_YEARS = range(1990, 2100)
 
 
 def latest_per_station(versions: DataFrame) -> DataFrame:
@@ -56,26 +57,29 @@ def asof_versions(facts: DataFrame, versions: DataFrame, time: str, *, summarize
 
     Every fact stays, with nulls if no version precedes it. The last version never expires.
 
-    A version is listed under each year in which it holds, and facts join on station and year. So the facts are
-    not sorted by time, and each is tested against one year's versions rather than the station's whole history.
+    A version is listed under each month in which it holds, and facts join on station and month. So each fact is
+    tested against one month's versions rather than the station's whole history, and a flooding station is spread
+    over its months. All times after the newest version share one month.
 
     Args:
         time: a date or timestamp expression.
         summarized: the facts have one row per station and clock interval, so no key can be hot.
     """
 
-    def year(day: str) -> str:
+    def month(day: str) -> str:
         # Clamping keeps a mistyped year from multiplying rows; the dates themselves decide the match.
-        return f"greatest(least(year({day}), {date.today().year}), 1990)"
+        return f"greatest(least(12 * year({day}) + month({day}), {12 * _YEARS.stop}), {12 * _YEARS.start})"
 
+    newest = versions.sort(F.desc("version")).limit(1).selectExpr(month("version")).scalar()
     spans = versions.selectExpr(
         "id AS vds_id", "lanes", "segment_length", "version", f"lead(version) {_BY_STATION} AS _until"
     )
-    by_year = spans.selectExpr("*", f"explode(sequence({year('version')}, {year('_until')})) AS _year")
-    dated = facts.selectExpr("*", f"date({time}) AS _day").selectExpr("*", f"{year('_day')} AS _year")
-    join = join_on if summarized else partial(join_lookup, spread_by=[time])
+    months = F.sequence(F.expr(month("version")), F.least(F.expr(month("_until")), newest))
+    by_month = of_unknown_size(spans.withColumn("_month", F.explode(months)))
+    dated = facts.selectExpr("*", f"date({time}) AS _day").withColumn("_month", F.least(F.expr(month("_day")), newest))
+    join = join_on if summarized else join_lookup
     in_force = "version <= _day AND (_until IS NULL OR _day < _until)"
-    return join(dated, by_year, ["vds_id", "_year"], "left", where=in_force).drop("_day", "_year", "_until")
+    return join(dated, by_month, ["vds_id", "_month"], "left", where=in_force).drop("_day", "_month", "_until")
 
 
 def with_district(versions: DataFrame, links: DataFrame) -> DataFrame:
@@ -107,9 +111,10 @@ def service_spans(versions: DataFrame, links: DataFrame) -> DataFrame:
     linked = links.where("district_id IS NOT NULL").selectExpr(
         "vds_id AS id", "district_id AS district", "freeway_id", "freeway_dir", "type_id AS vdstype"
     )
-    calendar = with_known_size(district_calendar(versions, links))
+    calendar = district_calendar(versions, links)
     following = calendar.selectExpr("district", "version AS last_listed", "next_version AS retired")
-    spans = join_lookup(linked.join(version_endpoints(versions), "id"), following, ["district", "last_listed"])
+    lives = linked.join(version_endpoints(versions), "id")
+    spans = join_lookup(lives, following, ["district", "last_listed"], spread_by=["id"])
     return spans.selectExpr(
         *linked.columns,
         "deployed", "last_listed", "retired", "deployed_lanes", "deployed_length", "last_lanes", "last_length",
@@ -118,9 +123,9 @@ def service_spans(versions: DataFrame, links: DataFrame) -> DataFrame:
 
 def service_spells(versions: DataFrame, links: DataFrame) -> DataFrame:
     """Each station's unbroken runs of district snapshots, which show the pauses that ``service_spans`` hides."""
-    calendar = with_known_size(district_calendar(versions, links))
+    calendar = district_calendar(versions, links)
     listed = with_district(versions.selectExpr("id", "version"), links)
-    listings = join_lookup(listed, calendar, ["district", "version"])
+    listings = join_lookup(listed, calendar, ["district", "version"], spread_by=["id"])
     # Within a run, the station has missed the same number of its district's snapshots.
     runs = aggregate(
         listings.selectExpr("*", f"snapshot_no - row_number() {_BY_STATION} AS missed"),

@@ -15,7 +15,7 @@ from roadsense.functions.lanes import plausible_speed
 from roadsense.operators.history import asof_versions, district_calendar, with_district
 from roadsense.operators.readings import IS_IDENTIFIED
 from roadsense.primitives.frames import aggregate
-from roadsense.primitives.joins import join_lookup, with_known_size
+from roadsense.primitives.joins import join_lookup
 
 
 def station_hours(hourly: DataFrame) -> DataFrame:
@@ -108,8 +108,9 @@ def data_completeness(
     months = f"""
         filter(sequence({first}, {last}, INTERVAL 1 MONTH),
                month -> version <= month AND (next_version IS NULL OR month < next_version)) AS months"""
-    in_force = with_known_size(district_calendar(versions, links)).selectExpr("district", "version", months)
-    listed = join_lookup(with_district(versions.selectExpr("id", "version"), links), in_force, ["district", "version"])
+    in_force = district_calendar(versions, links).selectExpr("district", "version", months)
+    listings = with_district(versions.selectExpr("id", "version"), links)
+    listed = join_lookup(listings, in_force, ["district", "version"], spread_by=["id"])
     expected = listed.selectExpr("id AS vds_id", "district", "explode(months) AS month_start")
 
     in_range = f"ts >= CAST({first} AS TIMESTAMP_NTZ) AND ts < CAST(add_months({last}, 1) AS TIMESTAMP_NTZ)"

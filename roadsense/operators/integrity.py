@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from roadsense.functions.values import is_finite
 from roadsense.operators.geometry import point_links
 from roadsense.primitives.frames import aggregate, union_all
-from roadsense.primitives.joins import join_lookup, join_on
+from roadsense.primitives.joins import join_on
 from roadsense.schemas import SRIDS, STATION_ID_COLUMNS
 
 # Each audited table's key: an id column, and a time column if it has one.
@@ -105,11 +105,6 @@ def station_delete_blockers(requested: DataFrame, versions: DataFrame, links: Da
     return asked.join(links.withColumnRenamed("vds_id", "id"), "id", "left").selectExpr("id", blocker)
 
 
-def without_stations(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    """The rows whose station id, in ``column``, is not among the distinct ``ids``."""
-    return join_lookup(rows, ids.selectExpr(f"id AS {column}"), [column], "left_anti")
-
-
 def obsolete_geometries(points: DataFrame, links: DataFrame) -> DataFrame:
     """The geometry ids worth deleting, with the ``reason``: one of their points is invalid, or none is linked."""
     linked = points.join(point_links(links).selectExpr("gid", "srid").distinct(), ["gid", "srid"], "left_semi")

@@ -46,14 +46,16 @@ def load_snapshots(registry: Registry, rows: DataFrame, rules: LoadRules = DEFAU
     return Registry(update.stations, versions, update.links, points), refused_rows(triaged)
 
 
-def plan_update(registry: Registry, accepted: DataFrame, rules: LoadRules = DEFAULT_RULES) -> RegistryUpdate:
+def plan_update(
+    registry: Registry, accepted: DataFrame, rules: LoadRules = DEFAULT_RULES, last_reserved_gid: int = 0
+) -> RegistryUpdate:
     """Apply all merge rules. Planning the same rows against the updated registry changes nothing more."""
     batch = materialize(summarize_batch(accepted))
     if rules.follow_moves:
         due = geometry.located_or_moved(registry, batch)
     else:
         due = geometry.newly_located(registry, batch, accepted)
-    placed = geometry.allocate_geometry_ids(due, registry, ["path", "line_no"])
+    placed = geometry.allocate_geometry_ids(due, registry, ["path", "line_no"], last_reserved_gid)
     return RegistryUpdate(
         stations=upsert_stations(registry.stations, batch),
         links=geometry.link_points(assign_links(registry.links, batch), placed),

@@ -10,24 +10,26 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from roadsense.primitives.frames import union_all
+from roadsense.primitives.frames import aggregate, union_all
 from roadsense.registry import Registry
 from roadsense.schemas import SRIDS, TABLES
 
-NORMALIZED_TABLES = (
-    "stations",
-    "station_versions",
-    "station_districts",
-    "station_freeways",
-    "station_types",
-    "station_points_4269",
-    "station_points_4326",
-    "points_4269",
-    "points_4326",
-    "geom_ids",
-    "freeways",
-    "type_codes",
-)
+# Each table's key, and its other required columns.
+CONSTRAINTS = {
+    "stations": (["id"], ["name", "cal_pm", "abs_pm"]),
+    "station_versions": (["id", "version"], ["lanes"]),
+    "station_districts": (["vds_id"], ["district_id"]),
+    "station_freeways": (["vds_id"], ["freeway_id"]),
+    "station_types": (["vds_id"], ["type_id"]),
+    "station_points_4269": (["vds_id"], ["gid"]),
+    "station_points_4326": (["vds_id"], ["gid"]),
+    "points_4269": (["gid"], []),
+    "points_4326": (["gid"], []),
+    "geom_ids": (["gid"], []),
+    "freeways": (["id"], []),
+    "type_codes": (["id"], ["description"]),
+}
+NORMALIZED_TABLES = tuple(CONSTRAINTS)
 
 
 def normalize(registry: Registry, freeways: DataFrame, types: DataFrame) -> dict[str, DataFrame]:
@@ -58,3 +60,17 @@ def denormalize(tables: Mapping[str, DataFrame]) -> Registry:
         links = links.join(tables[f"station_points_{srid}"].withColumnRenamed("gid", f"gid_{srid}"), "vds_id", "full")
     points = union_all(tables[f"points_{srid}"].selectExpr("gid", f"{srid} AS srid", "geom") for srid in SRIDS)
     return Registry(tables["stations"], tables["station_versions"], links, points)
+
+
+def broken_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each ``key`` of a normalized table that is repeated or has a null in a required column, with that ``problem``."""
+
+    def check(name: str) -> DataFrame:
+        key, required = CONSTRAINTS[name]
+        has_null = " OR ".join(f"{column} IS NULL" for column in (*key, *required))
+        problem = f"""CASE WHEN bool_or({has_null}) THEN 'lacks a required value'
+                           WHEN count(*) > 1 THEN 'is repeated' END"""
+        keys = aggregate(tables[name], key, f"{problem} AS problem").where("problem IS NOT NULL")
+        return keys.selectExpr(f"'{name}' AS table_name", f"string(struct({', '.join(key)})) AS key", "problem")
+
+    return union_all(map(check, NORMALIZED_TABLES))

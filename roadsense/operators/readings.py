@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roadsense.functions import lanes as measures
 from roadsense.functions.clock import HOUR_SECONDS, slot_number, slot_start
 from roadsense.operators.history import asof_versions, service_spans
-from roadsense.primitives.frames import aggregate
+from roadsense.primitives.frames import aggregate, union_all
 from roadsense.primitives.joins import join_lookup
 from roadsense.registry import Registry
 from roadsense.schemas import LANES
@@ -22,11 +22,23 @@ IS_IDENTIFIED = "vds_id IS NOT NULL AND ts IS NOT NULL"
 READINGS_PER_HOUR = 120
 # A loop that is covered for longer than this share of a sample is more likely stuck than under a queue.
 HIGH_OCCUPANCY = 0.7
+# An id floods the feed if it has more readings than one station sends in thirty years.
+FLOOD_READINGS = 30 * 365 * 24 * READINGS_PER_HOUR
+MAX_FLOODING_IDS = 10_000
 
 
-def distinct_readings(readings: DataFrame) -> DataFrame:
-    """Readings with a station and a time, resent ones once. Rows that differ in any value all count."""
-    return readings.where(IS_IDENTIFIED).distinct()
+def summarize_distinct(readings: DataFrame, period: str, name: str, *totals: str) -> DataFrame:
+    """Aggregate readings per station and ``period``, resent ones once. Rows that differ in any value all count.
+
+    One shuffle by station and period serves both steps. A flooding id could overfill a task that way, so its
+    rows are first thinned out and spread by all their values. Adaptive execution drops that branch if it is empty.
+    """
+    timed = readings.where(IS_IDENTIFIED).selectExpr("*", f"{period} AS {name}")
+    counts = aggregate(readings, ["vds_id"], "count(*) AS readings").where(f"readings > {FLOOD_READINGS}")
+    flooding = F.broadcast(counts.sort(F.desc("readings"), "vds_id").limit(MAX_FLOODING_IDS).select("vds_id"))
+    calm = timed.join(flooding, "vds_id", "left_anti").repartition("vds_id", name)
+    floods = timed.join(flooding, "vds_id", "left_semi")
+    return union_all(aggregate(rows.distinct(), ["vds_id", name], *totals) for rows in (calm, floods))
 
 
 def enrich_readings(readings: DataFrame, versions: DataFrame) -> DataFrame:
@@ -63,9 +75,10 @@ def rollup_readings(readings: DataFrame, versions: DataFrame, seconds: int = 300
     """
     if seconds <= 0 or 24 * HOUR_SECONDS % seconds:
         raise ValueError(f"intervals of {seconds} seconds do not divide a day")
-    intervals = aggregate(
-        distinct_readings(readings),
-        ["vds_id", f"{slot_number('ts', seconds)} AS slot"],
+    intervals = summarize_distinct(
+        readings,
+        slot_number("ts", seconds),
+        "slot",
         "count(*) AS reading_count",
         f"sum({measures.counted_vehicles()}) AS n",
         f"avg({measures.summed_occupancy()}) AS occupancy",
@@ -89,13 +102,16 @@ def well_observed_hours(readings: DataFrame, versions: DataFrame) -> DataFrame:
     return hours.selectExpr("vds_id", "interval_start AS ts", f"{rounded_half_up} AS n", "o", "s")
 
 
-def upsert_hours(hourly: DataFrame, hours: DataFrame) -> DataFrame:
-    """The hourly table with ``hours`` in place of all rows of the same station and time, and each row's ``action``."""
+def compare_hours(hourly: DataFrame, hours: DataFrame) -> DataFrame:
+    """Add to ``hours`` the ``action`` that an upsert into ``hourly`` takes, and whether the table then ``differs``."""
     key = ["vds_id", "ts"]
-    kept = join_lookup(hourly, hours.selectExpr(*key), key, "left_anti").selectExpr("*", "'kept' AS action")
-    replaced = join_lookup(hourly.selectExpr(*key), hours.selectExpr(*key), key, "left_semi").distinct()
-    marked = hours.join(replaced.selectExpr("*", "'updated' AS action"), key, "left")
-    return kept.unionByName(marked.fillna({"action": "inserted"}))
+    replaced = join_lookup(hourly, hours.select(*key), key, "left_semi")
+    stored = aggregate(replaced, key, "count(*) AS copies", "min(struct(n, o, s)) AS stored")
+    return hours.join(stored, key, "left").selectExpr(
+        *hours.columns,
+        "IF(copies IS NULL, 'inserted', 'updated') AS action",
+        "(copies = 1 AND stored = struct(n, o, s)) IS NOT TRUE AS differs",
+    )
 
 
 def lane_health_daily(readings: DataFrame, versions: DataFrame) -> DataFrame:
@@ -106,7 +122,7 @@ def lane_health_daily(readings: DataFrame, versions: DataFrame) -> DataFrame:
                    count_if(o{lane} > {HIGH_OCCUPANCY}) AS high_occupancy)"""
         for lane in LANES
     )
-    days = aggregate(distinct_readings(readings), ["vds_id", "date(ts) AS obs_day"], f"array({tallies}) AS tallies")
+    days = summarize_distinct(readings, "date(ts)", "obs_day", f"array({tallies}) AS tallies")
     configured = asof_versions(days, versions, "obs_day", summarized=True)
     per_lane = configured.selectExpr("vds_id", "obs_day", "lanes", "inline(tallies)").where("lane <= lanes")
     status = """
@@ -174,5 +190,5 @@ def lane_shares(readings: DataFrame) -> DataFrame:
                           {measures.mean_speed([lane])} AS mean_speed)"""
 
     tallies = f"array({', '.join(map(tally, LANES))}) AS tallies"
-    years = aggregate(distinct_readings(readings), ["vds_id", "year(ts) AS yr"], tallies)
+    years = summarize_distinct(readings, "year(ts)", "yr", tallies)
     return years.selectExpr("vds_id", "yr", "inline(tallies)").where("sample_count > 0")

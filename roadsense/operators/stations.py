@@ -9,8 +9,9 @@ from roadsense.functions.values import names_where
 from roadsense.operators.geometry import attach_points
 from roadsense.operators.history import latest_per_district, latest_per_station, service_spans
 from roadsense.primitives.frames import aggregate
-from roadsense.primitives.joins import join_lookup, with_known_size
+from roadsense.primitives.joins import join_lookup
 from roadsense.registry import Registry
+from roadsense.schemas import SRIDS
 
 _STATION = ("id", "name", "cal_pm", "abs_pm", "latitude", "longitude")
 _POINT = ("gid", "x", "y")
@@ -47,6 +48,17 @@ def station_overview(registry: Registry) -> DataFrame:
     )
 
 
+def registry_contents(registry: Registry) -> DataFrame:
+    """``station_overview`` of every id that any table names, with the coordinates of both its linked points."""
+    ids = registry.stations.select("id").union(registry.versions.select("id")).union(registry.links.select("vds_id"))
+    rows = station_overview(registry._replace(stations=ids.distinct().join(registry.stations, "id", "left")))
+    for srid in SRIDS:
+        names = [f"{name}_{srid}" for name in _POINT]
+        points = registry.points.where(f"srid = {srid}").select("gid", "geom.x", "geom.y").toDF(*names)
+        rows = join_lookup(rows, points, names[:1], "left").select(*rows.drop(*names).columns, *names)
+    return rows
+
+
 def latest_stations(registry: Registry) -> DataFrame:
     """Every located station at its own newest version, retired ones included."""
     versioned = enrich_stations(registry).join(latest_per_station(registry.versions), "id")
@@ -60,7 +72,7 @@ def latest_stations(registry: Registry) -> DataFrame:
 
 def current_stations(registry: Registry) -> DataFrame:
     """The located stations that their district's newest snapshot lists."""
-    newest = with_known_size(latest_per_district(registry.versions, registry.links))
+    newest = latest_per_district(registry.versions, registry.links)
     return join_lookup(latest_stations(registry), newest, ["district", "version"], "left_semi", spread_by=["id"])
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from roadsense.functions.postmiles import normalize_postmile
 from roadsense.functions.values import names_where, resolve_name, text_literal, zero_as_null
 from roadsense.primitives.frames import aggregate
-from roadsense.primitives.joins import join_lookup, with_known_size
+from roadsense.primitives.joins import join_lookup
 from roadsense.schemas import STATION_TYPES, TABLES
 
 # The registry's column constraints: what must be present, and how many characters fit.
@@ -97,7 +97,7 @@ def triage_rows(rows: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     A row without an id is ``skipped`` and the file goes on. The first faulty row is ``rejected``, and since
     the file can no longer be trusted, the rest of it is ``abandoned``. All others are ``accepted``.
     """
-    return assign_status(join_lookup(rows, with_known_size(first_faults(rows, rules)), ["path"], "left"))
+    return assign_status(join_lookup(rows, first_faults(rows, rules), ["path"], "left"))
 
 
 def accepted_rows(triaged: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
@@ -110,6 +110,12 @@ def refused_rows(triaged: DataFrame) -> DataFrame:
     return triaged.where("status != 'accepted'")
 
 
+def update_quarantine(quarantine: DataFrame, triaged: DataFrame, attempted: DataFrame) -> DataFrame:
+    """The quarantine after a load. The rows of each ``attempted`` path give way to those that it refuses now."""
+    others = join_lookup(quarantine, attempted.select("path").distinct(), ["path"], "left_anti")
+    return others.unionByName(refused_rows(triaged))
+
+
 def _problems(rules: LoadRules) -> dict[str, str]:
     """For each checked field, an expression over a raw row that names the problem of its cleaned value, if any."""
     # Normalizing a postmile keeps nulls and adds at most one character, so only long ones need it here.

@@ -27,7 +27,7 @@ def triage_snapshot_rows(spark: SparkSession, data_dir: str, location: str | Non
     """Decide each row's fate, and put those that are not accepted into quarantine."""
     triaged = validation.triage_rows(Dataset(spark, data_dir).read("snapshot_rows"))
     store = Store(spark, location)
-    store.commit(append={"quarantine": ingest.newly_refused(store, triaged)})
+    store.commit({"quarantine": validation.update_quarantine(store.read("quarantine"), triaged, triaged)})
     return triaged.selectExpr("path", "line_no", "vdsid", "status", "faulty_fields")
 
 
@@ -90,7 +90,7 @@ def build_geometries(spark: SparkSession, data_dir: str, location: str | None =
     store = Store.starting_from(data, "stations", "station_links", "geom_points", location=location)
     before, accepted = store.registry(), _accepted(data)
     due = geometry.newly_located(before, materialize(merge.summarize_batch(accepted)), accepted)
-    placed = geometry.allocate_geometry_ids(due, before, ["path", "line_no"])
+    placed = geometry.allocate_geometry_ids(due, before, ["path", "line_no"], setup.last_reserved_gid(store))
     store.commit(
         replace={"station_links": geometry.link_points(before.links, placed)},
         append={"geom_points": geometry.make_points(placed)},

@@ -6,12 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadsense.jobs import maintenance, setup, views
+from roadsense.jobs import ingest, maintenance, setup, views
 from roadsense.operators import integrity
 from roadsense.operators.normal_form import NORMALIZED_TABLES
+from roadsense.primitives.frames import aggregate, union_all
 from roadsense.registry import REGISTRY_TABLES
 from roadsense.schemas import STATION_ID_COLUMNS
 from roadsense.sources.dataset import Dataset
+from roadsense.sources.scratch import materialize
 from roadsense.sources.store import Store
 
 
@@ -35,6 +37,24 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(" UNION ALL ".join(counts))
 
 
+def live_reports(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """What SQL clients see of each station, through views that were published once, before and after a load."""
+    data = Dataset(spark, data_dir)
+    store = Store.starting_from(data, *views.REPORTED_TABLES, location=location)
+    names = views.publish_reports(store)
+
+    def census(stage: str, name: str) -> DataFrame:
+        view = spark.table(name)
+        station = next((column for column in ("id", "vds_id") if column in view.columns), "bigint(NULL)")
+        dates = (column for column in ("version", "version_ts", "latest_update", "retired") if column in view.columns)
+        keys = [f"'{stage}' AS stage", f"'{name}' AS view_name", f"{station} AS station_id"]
+        return aggregate(view, keys, "count(*) AS row_count", f"max({next(dates, 'date(NULL)')}) AS newest_date")
+
+    before = materialize(union_all(census("before", name) for name in names))
+    ingest.load_rows(store, data.read("snapshot_rows"))
+    return union_all([before, *(census("after", name) for name in names)])
+
+
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the key values that would multiply rows in a join, and whether their rows at least agree."""
     return integrity.check_keys(_audited_tables(spark, data_dir))

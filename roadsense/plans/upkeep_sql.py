@@ -39,6 +39,17 @@ _REPORTS = {
     "yearly_observations": flow_sql.YEARLY_OBSERVATIONS,
 }
 
+# The columns that may name a report's station or date. Each report has only some of them.
+_ABSENT = "NULL::BIGINT AS id, NULL::BIGINT AS vds_id, " + ", ".join(
+    f"NULL::DATE AS {name}" for name in ("version", "version_ts", "latest_update", "retired")
+)
+REPORT_ROWS_PER_STATION = " UNION ALL ".join(
+    f"""SELECT '{name}' AS view_name, coalesce(id, vds_id) AS station_id, count(*) AS row_count,
+               max(coalesce(version, version_ts, latest_update, retired)) AS newest_date
+        FROM (SELECT * FROM ({sql}) UNION ALL BY NAME SELECT {_ABSENT} WHERE false) GROUP BY ALL"""
+    for name, sql in _REPORTS.items()
+)
+
 REPORT_SIZES = " UNION ALL ".join(
     f"SELECT '{name}' AS view_name, count(*) AS row_count FROM ({report})" for name, report in _REPORTS.items()
 )

@@ -16,9 +16,3 @@ def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The total size of the tables that a DataFrame reads, without running it. An unknown size counts as huge."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))

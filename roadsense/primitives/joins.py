@@ -1,26 +1,13 @@
-"""Joining rows whose keys may be badly skewed to a lookup table of any size."""
+"""Joining rows whose keys may be badly skewed to a lookup table of any size. Nothing here runs a job."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadsense.primitives.frames import aggregate, input_bytes
-from roadsense.sources.scratch import materialize
-
-# A key is hot if it alone fills this share of an average shuffle partition.
-HOT_SHARE = 0.5
-# A hot key is cut into slices that each fill about this share of one.
-SLICE_SHARE = 0.125
-# Hot keys are looked for in this much input per shuffle partition: thousands of rows of a key that is just hot.
-SAMPLE_BYTES = 256 * 1024
-MIN_SAMPLE_FRACTION = 0.001
-# The most compressed lookup input that one task keeps in a hash table.
-HASHED_BYTES = 2 * 1024**2
+SLICES = 32
 
 
 def join_lookup(
@@ -32,30 +19,28 @@ def join_lookup(
     where: str | None = None,
     spread_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Equi-join on ``keys`` without sending all rows of a hot key to one task.
+    """Equi-join on ``keys`` without sending all rows of a hot key to one task. Spark picks the strategy.
 
-    A lookup that passes ``fits_broadcast`` is broadcast and the rows stay where they are. Otherwise a sample
-    of the key columns shows the hot keys, null included. Their rows are salted over several slices, and only their
-    lookup rows are copied to each slice. The sample decides where rows go, never which rows come out.
+    Adaptive execution splits a hot partition only if both sides were shuffled for the join and nothing after it
+    relies on that shuffle. A salt as one more join key makes sure of both.
 
     Args:
         rows: any number of rows per key.
         lookup: few rows per key, and no columns in common with ``rows`` but the keys.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         where: a further join condition on the columns of both sides.
-        spread_by: columns that vary among a key's rows. By default all count, and so none can be pruned.
+        spread_by: for a small lookup all of whose keys are hot, such as districts, expressions that vary among
+            a key's rows. Every key is then cut into ``SLICES`` from the start, and the lookup is copied to each.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched lookup rows of hot keys")
-    if fits_broadcast(lookup):
-        return join_on(rows, F.broadcast(lookup), keys, how, where=where)
-
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # A merge join sorts the large side too. That is needless if each task can hash its share of the lookup.
-    hashable = input_bytes(lookup) <= HASHED_BYTES * partitions
-    if salted := _salt_hot_keys(rows, lookup, keys, spread_by or rows.columns, partitions):
-        (rows, lookup), keys = salted, [*keys, "_salt"]
-    return join_on(rows, lookup.hint("shuffle_hash") if hashable else lookup, keys, how, where=where).drop("_salt")
+    if spread_by:
+        row_salt, lookup_salt = f"pmod(hash({', '.join(spread_by)}), {SLICES})", f"explode(sequence(0, {SLICES - 1}))"
+    else:
+        # Equal numbers of different widths hash differently, so both sides hash the key in the rows' type.
+        row_salt = lookup_salt = f"hash(try_cast({keys[0]} AS {dict(rows.dtypes)[keys[0]]}))"
+    rows, lookup = rows.selectExpr("*", f"{row_salt} AS _salt"), lookup.selectExpr("*", f"{lookup_salt} AS _salt")
+    return join_on(rows, lookup, [*keys, "_salt"], how, where=where).drop("_salt")
 
 
 def join_on(
@@ -66,68 +51,22 @@ def join_on(
     *,
     where: str | None = None,
 ) -> DataFrame:
-    """``join_lookup`` for rows that are known to have no hot key. Spark picks the strategy."""
+    """``join_lookup`` for rows that are known to have no hot key."""
     renamed = lookup.withColumnsRenamed({key: f"_lookup_{key}" for key in keys})
     conditions = [f"{key} = _lookup_{key}" for key in keys] + ([f"({where})"] if where else [])
     return rows.join(renamed, F.expr(" AND ".join(conditions)), how).drop(*(f"_lookup_{key}" for key in keys))
 
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether all tables that ``lookup`` reads together stay within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    Lookups are made by filters, aggregates and joins on unique keys, so their inputs bound their size. Spark's
-    own estimate multiplies the sides of a join and would rule out most of them. An input of unknown size
-    counts as too large.
-    """
-    setting = lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return input_bytes(lookup) <= int(number) * 1024 ** ["", *"kmgtp"].index(unit)
-
-
-def with_known_size(lookup: DataFrame) -> DataFrame:
-    """Write out a lookup that is expected to be far smaller than its inputs, so that its own size is checked."""
-    return lookup if fits_broadcast(lookup) else materialize(lookup)
-
-
-def _salt_hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], partitions: int
-) -> tuple[DataFrame, DataFrame] | None:
-    """Both sides with a ``_salt`` that spreads the hot keys, or nothing if no key is hot."""
-    # Equal numbers of different widths hash differently, so both sides hash their keys in the rows' types.
-    types = dict(rows.dtypes)
-    key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)}) AS _key_hash"
-    row_hash = f"xxhash64({', '.join(spread_by)})"
-    hot_keys = _sample_hot_keys(rows, key_hash, row_hash, partitions)
-    if not hot_keys.num_rows:
-        return None
-    if any(hot_keys["has_copies"].to_pylist()):
-        # The partition id parts exact copies, and unlike a random salt it is the same when a lost task runs again.
-        # It is used only when needed, because Spark moves no filter past it.
-        row_hash = f"xxhash64({row_hash}, spark_partition_id())"
-    slices = F.broadcast(rows.sparkSession.createDataFrame(hot_keys.drop_columns("has_copies")))
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.selectExpr("*", key_hash).join(slices, "_key_hash", "left")
-        return marked.selectExpr(*side.columns, f"{salt} AS _salt")
-
-    return (
-        salted(rows, f"IF(_slices IS NULL, 0L, pmod({row_hash}, _slices))"),
-        salted(lookup, "explode(sequence(0L, coalesce(_slices, 1L) - 1))"),
-    )
+def upsert(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``rows`` with ``changes`` in place of all those that have the same non-null ``key``."""
+    return join_lookup(rows, changes.select(*key), key, "left_anti").unionByName(changes)
 
 
-def _sample_hot_keys(rows: DataFrame, key_hash: str, row_hash: str, partitions: int) -> pa.Table:
-    """Each hot key's number of slices, and whether it has too many equal rows for the row hash to spread them.
+def of_unknown_size(lookup: DataFrame) -> DataFrame:
+    """The same rows, for a lookup that can be far larger than the compressed files from which Spark estimates it.
 
-    Shares add up to ``partitions``, so there are fewer than ``partitions / HOT_SHARE`` hot keys.
+    Spark takes a join to be as large as the product of its sides, so the empty one that is added here voids the
+    estimate. The lookup is then broadcast only if adaptive execution has measured it to be small.
     """
-    fraction = max(SAMPLE_BYTES * partitions / (input_bytes(rows) + 1), MIN_SAMPLE_FRACTION)
-    variants = aggregate(rows.sample(min(fraction, 1.0), seed=0), [key_hash, row_hash], "count(*) AS copies")
-    counts = aggregate(variants, ["_key_hash"], "sum(copies) AS row_count", "max(copies) AS copies")
-    compared = counts.withColumn("average", counts.selectExpr(f"sum(row_count) / {partitions}").scalar())
-    hot = compared.where(f"row_count > {HOT_SHARE} * average")
-    return hot.selectExpr(
-        "_key_hash",
-        f"ceil(row_count / average / {SLICE_SHARE}) AS _slices",
-        f"copies > {SLICE_SHARE} * average AS has_copies",
-    ).toArrow()
+    evens, odds = (lookup.sparkSession.range(start, 2**16, 2, numPartitions=1) for start in (0, 1))
+    return lookup.unionByName(evens.join(odds, "id").drop("id"), allowMissingColumns=True)

@@ -6,6 +6,8 @@ coordinates in degrees. ``id``, ``vds_id`` and ``vdsid`` all hold the id of a ve
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import types as T
 
 INT = T.IntegerType()
@@ -65,9 +67,18 @@ SNAPSHOT_FIELDS = {
 
 POINT = _struct(x=DOUBLE, y=DOUBLE, srid=INT)
 
+READING = _struct(
+    vds_id=LONG,
+    ts=TIME,
+    **{f"n{lane}": INT for lane in LANES},
+    **{f"o{lane}": OCCUPANCY for lane in LANES},
+    **{f"s{lane}": DOUBLE for lane in LANES},
+)
+
 TABLES = {
     # Snapshots on their way in.
     "snapshot_files": _struct(path=STRING, modified_at=TIME, content=T.BinaryType()),
+    "landed_files": _struct(path=STRING, size_bytes=LONG),
     "snapshot_rows": _struct(path=STRING, line_no=LONG, version=DATE, **SNAPSHOT_FIELDS),
     "quarantine": _struct(
         path=STRING, line_no=LONG, version=DATE, **SNAPSHOT_FIELDS, status=STRING, faulty_fields=STRING
@@ -95,6 +106,7 @@ TABLES = {
     "geom_points": _struct(gid=LONG, srid=INT, geom=POINT),
     "freeways": _struct(id=INT, name=STRING),
     "type_codes": _struct(id=STRING, description=STRING),
+    "published_reports": _struct(name=STRING),
     # Links and points in normalized form.
     "station_districts": _struct(vds_id=LONG, district_id=INT),
     "station_freeways": _struct(vds_id=LONG, freeway_id=INT, freeway_dir=STRING),
@@ -118,16 +130,15 @@ TABLES = {
         last_modified=TIME,
     ),
     "five_minute_stations": _struct(vds_id=LONG),
-    "lane_readings": _struct(
-        vds_id=LONG,
-        ts=TIME,
-        **{f"n{lane}": INT for lane in LANES},
-        **{f"o{lane}": OCCUPANCY for lane in LANES},
-        **{f"s{lane}": DOUBLE for lane in LANES},
-    ),
+    "lane_readings": READING,
     "hourly_observations": _struct(vds_id=LONG, ts=TIME, n=LONG, o=DOUBLE, s=DOUBLE),
     "daily_counts": _struct(vds_id=LONG, obs_day=DATE, truckcnt=DOUBLE, vehcnt=DOUBLE),
     # Tables that the traffic jobs and streams keep.
+    "reading_archive": READING,
+    "unidentified_readings": READING,
+    "five_minute_rollup": _struct(
+        vds_id=LONG, interval_start=TIME, reading_count=LONG, n=LONG, o=DOUBLE, s=DOUBLE, pctobs=DOUBLE
+    ),
     "reporting_sketches": _struct(obs_day=DATE, row_count=LONG, stations=T.BinaryType()),
     "enriched_readings": _struct(
         vds_id=LONG,
@@ -155,3 +166,31 @@ STATION_ID_COLUMNS = {
     "flat_stations": "id",
     **{name: "vds_id" for name, schema in TABLES.items() if "vds_id" in schema.names},
 }
+
+# Station ids often share their last digits, so a prime spreads them best.
+STATION_BUCKETS = 13
+
+
+class Layout(NamedTuple):
+    """How a store files a table: an integer expression for each row's ``part``, and the ``order`` within files."""
+
+    part: str
+    order: tuple[str, ...]
+
+
+def archive_part(vds_id: str, year: str) -> str:
+    return f"{year} * 100 + pmod({vds_id}, {STATION_BUCKETS})"
+
+
+def _by_month(key: str, time: str) -> Layout:
+    return Layout(f"year({time}) * 100 + month({time})", (key, time))
+
+
+LAYOUTS = {
+    "reading_archive": Layout(archive_part("vds_id", "year(ts)"), ("vds_id", "ts")),
+    "five_minute_rollup": _by_month("vds_id", "interval_start"),
+    "hourly_observations": _by_month("vds_id", "ts"),
+    "district_hours": _by_month("district", "hour_start"),
+    "station_status": Layout(f"pmod(vds_id, {STATION_BUCKETS})", ("vds_id",)),
+    "annual_counts": Layout("obs_year", ("vds_id",)),
+}

@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even if the following aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash the smaller side of a join instead of sorting both, once each of its partitions is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Percentile and distinct-count sketches have a few hundred groups; from 128 on Spark would sort their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # One load compiles more classes than the default of 100, so every micro-batch would compile them all again.

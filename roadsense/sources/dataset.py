@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from roadsense.registry import REGISTRY_TABLES, Registry
 from roadsense.schemas import TABLES
@@ -49,7 +50,7 @@ class Dataset(Tables):
         return self.spark.read.schema(TABLES[name]).parquet(escape_globs(self.path(name)))
 
 
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    """A table with its declared schema and no rows, which the optimizer knows to be empty."""
-    columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in TABLES[name])
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimizer knows to be empty."""
+    columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
     return spark.sql(f"SELECT {', '.join(columns)} WHERE false")

@@ -31,6 +31,9 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
+    def subfolders(self) -> list[str]:
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path()) if entry.isDirectory()]
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:
@@ -57,14 +60,14 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A new folder with a random name under ``parent``. No other kind of folder is ever removed."""
+    """A folder with a new, random name under ``parent``. No other kind of folder is ever removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
-        self.create()
 
-    def remove(self) -> None:
-        self._fs.delete(self._path(), True)
+    def remove(self, subfolder: str = "") -> None:
+        self._fs.delete(self._path(subfolder), True)
 
     def remove_at_exit(self) -> None:
+        self.create()
         self._fs.deleteOnExit(self._path())

@@ -7,14 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from roadsense.primitives.frames import input_bytes
 from roadsense.session import overridden
 from roadsense.sources.dataset import Tables
 from roadsense.sources.filesystem import Folder
 from roadsense.sources.scratch import scratch_path, write_parquet
 from roadsense.streaming.runner import STARTING, read_feed
 
-BYTES_PER_STATE_PARTITION = 64 * 1024**2
+ROWS_PER_STATE_PARTITION = 4_000_000
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -31,10 +30,11 @@ def replay(tables: Tables, name: str, start: Callable[[DataFrame], StreamingQuer
     write_parquet(dealt, f"{folder.url}/waiting", ("delivery",))
     feed = Folder(spark, f"{folder.url}/feed")
     feed.create()
+    settings = {_PARTITIONS: str(_state_partitions(rows))}
     for number in range(deliveries):
         if folder.holds(f"waiting/delivery={number}"):
             folder.rename(f"waiting/delivery={number}", f"feed/{number}")
-            with STARTING, overridden(spark, {_PARTITIONS: str(_state_partitions(rows))}):
+            with STARTING, overridden(spark, settings):
                 stream = start(read_feed(spark, feed.url, name))
             stream.awaitTermination()
 
@@ -42,5 +42,5 @@ def replay(tables: Tables, name: str, start: Callable[[DataFrame], StreamingQuer
 def _state_partitions(rows: DataFrame) -> int:
     """Spark cannot coalesce state partitions, and each costs a commit per batch, so a small table gets few."""
     spark = rows.sparkSession
-    needed = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // BYTES_PER_STATE_PARTITION)
+    needed = max(spark.sparkContext.defaultParallelism, rows.count() // ROWS_PER_STATE_PARTITION)
     return min(needed, int(spark.conf.get(_PARTITIONS)))

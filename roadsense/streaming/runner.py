@@ -4,20 +4,25 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roadsense.primitives.frames import aggregate
+from roadsense.primitives.joins import upsert
 from roadsense.schemas import TABLES
 from roadsense.session import overridden
 from roadsense.sources.filesystem import escape_globs
-from roadsense.sources.scratch import scratch_scope
+from roadsense.sources.scratch import materialize, scratch_scope
 from roadsense.sources.store import Batch, Store
 
 # A starting stream copies its session's settings. Hold this while overriding some for it.
 STARTING = threading.RLock()
 
+# A stream removes the folders that it has superseded, but only after this many commits, for readers to finish.
+KEPT_REVISIONS = 20
+
 _STATE = "spark.sql.streaming.stateStore"
 
 
@@ -52,6 +57,7 @@ def start(
         else:
             with scratch_scope(store.spark):
                 apply(rows, batch)
+            store.reclaim(KEPT_REVISIONS)
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{store.location}/streams/{name}")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
@@ -63,22 +69,27 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the micro-batch that first brings it. Run it in update mode.
 
     ``dropDuplicates`` shuffles every copy of a row to one task. An aggregation combines them beforehand: a row
-    is new if the first and the last batch that held it are the same.
+    is new if the first and the last batch that held it are the same. Batches are told apart by a random number,
+    which a subquery draws once for each.
     """
-    stamped = stream.selectExpr("*", "current_timestamp() AS _batch_time")
-    sightings = aggregate(stamped, stream.columns, "min(_batch_time) = max(_batch_time) AS _is_new")
+    drawn = "(SELECT max(drawn) FROM (SELECT xxhash64(reflect('java.util.UUID', 'randomUUID')) AS drawn))"
+    stamped = stream.selectExpr("*", f"{drawn} AS _batch")
+    sightings = aggregate(stamped, stream.columns, "min(_batch) = max(_batch) AS _is_new")
     return sightings.where("_is_new").drop("_is_new")
 
 
-def upsert_into(store: Store, table: str, key: Sequence[str]) -> Callable[[DataFrame, Batch], None]:
-    """A batch handler that replaces a table's rows by changed ones with the same non-null ``key``."""
+def merge_into(
+    store: Store, table: str, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch
+) -> None:
+    """Rewrite the parts of a table that ``changes`` fall into, as ``merge`` of their rows and the changes."""
+    changes = materialize(changes)
+    parts = store.parts_of(table, changes)
+    store.commit({table: merge(store.read(table, parts), changes)}, parts={table: parts}, batch=batch)
 
-    def upsert(changes: DataFrame, batch: Batch) -> None:
-        stored = store.read(table).selectExpr(*key, "struct(*) AS stored")
-        both = stored.join(changes.selectExpr(*key, "struct(*) AS changed"), list(key), "full")
-        store.commit({table: both.selectExpr("coalesce(changed, stored) AS row").selectExpr("row.*")}, batch=batch)
 
-    return upsert
+def upsert_into(store: Store, table: str, key: Sequence[str]) -> Callable[[DataFrame, Batch], None]:
+    """A batch handler that replaces a table's rows by changed ones with the same non-null ``key``."""
+    return lambda changes, batch: merge_into(store, table, changes, partial(upsert, key=key), batch)
 
 
 def _state_defaults(keeps_running: bool) -> dict[str, str]:

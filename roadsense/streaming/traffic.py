@@ -44,6 +44,10 @@ def keep_district_hours(
     seen = readings.where(IS_IDENTIFIED).selectExpr("vds_id", f"{slot_number('ts')} AS hour_no", entries)
     districts = links.selectExpr("vds_id", "district_id AS district")
 
+    def totals(stored: DataFrame, increments: DataFrame) -> DataFrame:
+        sums = (f"sum({figure}) AS {figure}" for figure in ("reading_count", "station_count", "vehicles"))
+        return aggregate(stored.unionByName(increments), ["district", "hour_start"], *sums)
+
     def add(news: DataFrame, batch: Batch) -> None:
         per_station = aggregate(
             news,
@@ -53,9 +57,7 @@ def keep_district_hours(
             "sum(vehicles) AS vehicles",
         )
         increments = districts.join(per_station, "vds_id", "right").drop("vds_id")
-        sums = (f"sum({figure}) AS {figure}" for figure in ("reading_count", "station_count", "vehicles"))
-        totals = aggregate(store.read("district_hours").unionByName(increments), ["district", "hour_start"], *sums)
-        store.commit({"district_hours": totals}, batch=batch)
+        runner.merge_into(store, "district_hours", increments, totals, batch)
 
     return runner.start(runner.first_sightings(seen), store, "district_hours", add, mode="update", interval=interval)
 

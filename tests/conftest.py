@@ -13,6 +13,22 @@ from roadsense import Store, create_session
 from tests.messy_data import messy_tables
 from tests.support import write_dataset
 
+# Nothing fits a broadcast, partitions stay apart, and a few kilobytes are worth splitting.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
+
+def new_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -35,15 +51,14 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def as_if_large(spark) -> SparkSession:
-    """A session that plans as it would for large tables: nothing fits a broadcast and partitions stay apart."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return session
+    """A session that plans as it would for large tables."""
+    return new_session(spark, AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -75,7 +90,7 @@ def result(running_queries, query, dataset) -> pa.Table:
 
 
 @pytest.fixture(scope="module")
-def running_queries(request, spark, as_if_large) -> Iterator[dict]:
+def running_queries(request, spark) -> Iterator[dict]:
     """The queries of a module's selected tests, started together, since small jobs mostly wait for one another."""
 
     def run(query, session: SparkSession, folder: str) -> pa.Table:
@@ -86,7 +101,7 @@ def running_queries(request, spark, as_if_large) -> Iterator[dict]:
     pool = ThreadPoolExecutor(max_workers=6)
     started = {}
     for query, dataset in wanted:
-        session = as_if_large if dataset == "messy" else spark
+        session = new_session(spark, AS_IF_LARGE if dataset == "messy" else {})
         started[query, dataset] = pool.submit(run, query, session, request.getfixturevalue(f"{dataset}_dir"))
     yield started
     pool.shutdown(cancel_futures=True)

@@ -174,6 +174,7 @@ class _Maker(random.Random):
             "é/d08_text_meta_2023_11_03.txt": snapshot_text([]),
             "é/d08_text_meta_2023_11_04.txt": b"",
             "é/D08_TEXT_META_2023_11_05.txt": text(),
+            **{f"{start}d07_text_meta_2023_12_01.txt": text() for start in ("_old/", "b/.", "c/_", "d/10:30_")},
             "notes.txt": b"no snapshot",
         }
         files = [

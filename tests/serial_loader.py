@@ -8,6 +8,8 @@ import re
 from collections import defaultdict
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import types as T
 
@@ -58,6 +60,8 @@ class SerialLoader:
         self.links = {row["vds_id"]: row for row in stored("station_links")}
         self.points = stored("geom_points")
         self.ledger = {row["digest"]: row for row in stored("ingest_ledger")}
+        self.known_types = set(STATION_TYPES)
+        self.quarantine: dict[str, list[tuple[dict, str]]] = {}
         linked = [link[gid] or 0 for link in self.links.values() for gid in ("gid_4269", "gid_4326")]
         self.last_gid = max([0, *linked, *(point["gid"] for point in self.points)])
 
@@ -68,12 +72,28 @@ class SerialLoader:
             if entry.get("processed") and not reparse:
                 continue
             day, lines = file_date(file["path"]), file_lines(file)
-            whole = all(map(self.load_row, file_rows(file))) and day is not None and lines is not None
+            whole = self.load_file(file["path"], file_rows(file)) and day is not None and lines is not None
             entry.update(filename=file["path"], file_date=day, processed=whole, broken_parse="" if whole else "failed")
             if whole:
                 entry["line_count"] = len(lines)
         return self
 
+    def load_rows(self, rows: list[dict]) -> SerialLoader:
+        for path, lines in groupby(sorted(rows, key=itemgetter("path", "line_no")), itemgetter("path")):
+            self.load_file(path, list(lines))
+        return self
+
+    def load_file(self, path: str, rows: list[dict]) -> bool:
+        """Merge a file's rows up to its first fault, and return whether it has none."""
+        refused = self.quarantine[path] = []
+        for done, row in enumerate(rows, 1):
+            if not self.load_row(row):
+                refused += [(row, "rejected"), *((later, "abandoned") for later in rows[done:])]
+                return False
+            if not row["vdsid"]:
+                refused.append((row, "skipped"))
+        return True
+
     def load_row(self, row: dict) -> bool:
         """Merge one row, and return whether its file may go on."""
         if not (id_ := row["vdsid"]):
@@ -83,7 +103,7 @@ class SerialLoader:
         cal_pm = _postmile(row["state_pm"])
         if None in (name, cal_pm, *(row[field] for field in ("abs_pm", "lanes", "version", "district", "fwy"))):
             return False
-        if len(name) > 64 or len(cal_pm) > 12 or len(row["dir"] or "") > 2 or row["type"] not in STATION_TYPES:
+        if len(name) > 64 or len(cal_pm) > 12 or len(row["dir"] or "") > 2 or row["type"] not in self.known_types:
             return False
 
         station = self.stations.setdefault(id_, {"id": id_, "latitude": None, "longitude": None})

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
@@ -66,6 +67,16 @@ def plan_text(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def jobs_run_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    group, context = uuid.uuid4().hex, spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def write_dataset(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
     """A dataset folder with the given rows. The other tables are empty."""
     folder.mkdir(exist_ok=True)

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import gzip
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from roadsense import Dataset, Store, cli
 from roadsense.jobs import ingest, setup
+from roadsense.operators.ledger import ledger_trace
 from roadsense.registry import REGISTRY_TABLES
+from roadsense.sources import scratch
+from roadsense.sources.landing import Landing
+from roadsense.sources.snapshots import stamp_version
 from roadsense.streaming.snapshots import ingest_stream
 from tests.messy_data import snapshot_text
 from tests.serial_loader import SerialLoader
-from tests.support import arrow_table, assert_same_rows, line, read_rows, tuples
+from tests.support import arrow_table, assert_same_rows, line, plan_text, read_rows, tuples
 
 
 def contents(store: Store) -> dict[str, list[tuple]]:
@@ -62,6 +67,41 @@ def test_broken_files_are_recorded_and_retried_until_they_load(store, landing):
     ingest.ingest_directory(store, str(landing))
     assert tuples(store.read("stations"), "id") == [(1,), (2,), (3,), (4,)]
     assert tuples(store.read("freeways")) == [(5, "5"), (10, "10")]
+    assert tuples(store.read("quarantine"), "vdsid", "status") == [(None, "skipped")]
+    assert tuples(store.read("ingest_ledger").where("processed"), "broken_parse") == [("",), ("",)]
+
+
+def test_a_run_that_dies_leaves_its_files_due_for_a_retry(store, landing, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(ingest, "plan_update", lambda *arguments: 1 / 0)
+        ingest.ingest_directory(store, str(landing))
+
+    reopened, folder = Store(store.spark, store.location), Landing(store.spark, str(landing))
+    trace = ledger_trace(reopened.read("ingest_ledger"), stamp_version(folder.digest_files(folder.discover_files())))
+    assert tuples(trace, "state", "next_status") == [("unfinished", "retry")] * 4 and "stations" not in reopened
+
+
+def test_processed_content_is_neither_written_nor_shuffled(as_if_large, landing, monkeypatch):
+    store = Store(as_if_large)
+    ingest.ingest_directory(store, str(landing))
+    written, write = [], scratch.write_parquet
+    monkeypatch.setattr(scratch, "write_parquet", lambda rows, path: written.append(rows) or write(rows, path))
+    ingest.ingest_directory(store, str(landing))
+
+    steps = [step for rows in written for step in plan_text(rows).split("\n\n")]
+    assert not any(") Exchange" in step and "content#" in step for step in steps)
+    assert not any("content" in rows.columns for rows in written)
+    [lines] = [rows for rows in written if {"line_no", "line_count"} <= {*rows.columns}]
+    assert lines.where("version = DATE '2020-01-01'").isEmpty()
+
+
+def test_a_file_loads_under_a_given_date_without_the_ledger(store, tmp_path):
+    file = tmp_path / "_stations 10:30 2019_01_01.tsv"
+    file.write_bytes(snapshot_text([line(6_000_010_092), line(2, lanes=None)]))
+    assert ingest.load_file(store, str(file), date(2012, 2, 25)) == "line 3 refused: lanes"
+    assert ingest.load_file(store, str(tmp_path / "absent"), date(2012, 2, 26)) == "no such file"
+    assert tuples(store.read("station_versions"), "id", "version") == [(6_000_010_092, date(2012, 2, 25))]
+    assert "ingest_ledger" not in store
 
 
 def test_files_are_marked_processed_only_after_their_rows_are_stored(store, landing, monkeypatch):
@@ -75,11 +115,7 @@ def test_files_are_marked_processed_only_after_their_rows_are_stored(store, land
 
 
 def test_batches_of_files_and_reloads_leave_every_table_as_one_serial_load_would(spark, messy_dir):
-    loader = SerialLoader(messy_dir)
-    rows = sorted(read_rows(messy_dir, "snapshot_rows"), key=lambda row: (row["path"], row["line_no"]))
-    for path in sorted({row["path"] for row in rows}):
-        all(loader.load_row(row) for row in rows if row["path"] == path)
-
+    loader = SerialLoader(messy_dir).load_rows(read_rows(messy_dir, "snapshot_rows"))
     data = Dataset(spark, messy_dir)
     store = Store.starting_from(data, *REGISTRY_TABLES)
     for files in ("path < 'a/b'", "path >= 'a/b'", "true"):

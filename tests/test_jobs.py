@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
 
 from roadsense import Dataset, Store
-from roadsense.jobs import maintenance, setup, traffic, views
-from roadsense.operators import integrity, monitoring
+from roadsense.jobs import ingest, maintenance, setup, traffic, views
+from roadsense.operators import integrity
 from roadsense.operators.normal_form import NORMALIZED_TABLES, denormalize
 from roadsense.registry import REGISTRY_TABLES
 from roadsense.schemas import TABLES
-from tests.support import assert_same_rows, plan_text, table, tuples
+from tests.support import arrow_table, assert_same_rows, line, table, tuples
 
 
 def fill(store: Store, **tables) -> None:
@@ -105,6 +109,41 @@ def test_the_normalized_export_reads_back_as_the_same_registry(spark, store, sam
         assert_same_rows(restored, expected)
 
 
+def database(folder: Path, **tables) -> str:
+    folder.mkdir()
+    for name in NORMALIZED_TABLES:
+        pq.write_table(arrow_table(name, tables.get(name, ())), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def test_an_imported_registry_takes_further_loads_and_is_imported_once(spark, store, tmp_path):
+    tables = {"stations": [station(1)], "geom_ids": [(40,)], "freeways": [(99, "Old")], "type_codes": [("XR", "Own")]}
+    folder = database(tmp_path / "database", **tables)
+    setup.import_normalized(store, folder)
+    row = {"path": "a", "line_no": 2, "version": "2020-01-01", **line(2, type="XR", latitude=34, longitude=-118)}
+    ingest.load_rows(store, table(spark, "snapshot_rows", [row]))
+    setup.import_normalized(store, folder)
+
+    assert tuples(store.read("stations"), "id") == [(1,), (2,)]
+    assert tuples(store.read("geom_points"), "gid") == [(41,), (42,)]
+    assert tuples(store.read("freeways")) == [(10, "10"), (99, "Old")]
+    with pytest.raises(ValueError, match="already holds a registry"):
+        setup.import_normalized(store, database(tmp_path / "other"))
+
+
+@pytest.mark.parametrize(
+    ("tables", "message"),
+    [
+        ({"station_types": [(1, "ML"), (1, "ML")]}, "station_types is repeated"),
+        ({"station_versions": [(1, None, None, "2020-01-01")]}, "station_versions lacks a required value"),
+    ],
+)
+def test_a_source_that_breaks_a_constraint_is_refused_whole(store, tmp_path, tables, message):
+    with pytest.raises(ValueError, match=message):
+        setup.import_normalized(store, database(tmp_path / "database", **tables))
+    assert store.revision == 0
+
+
 def test_publishing_again_replaces_the_views(spark, sample_dir, empty_dir):
     session = spark.newSession()
     for folder, has_rows in ((sample_dir, True), (empty_dir, False)):
@@ -124,25 +163,3 @@ def test_merging_the_same_readings_twice_doubles_nothing(spark, store):
         merged = traffic.merge_hourly_observations(store, readings)
         assert_same_rows(merged.select("ts", "n", "action"), [*kept, (eight, 2, "updated"), (ten, 2, action)])
         assert_same_rows(store.read("hourly_observations"), merged.drop("action"))
-
-
-def test_the_archive_loses_nothing_and_serves_one_station_year(spark, store, messy_dir):
-    readings = Dataset(spark, messy_dir).read("lane_readings")
-    for buckets in (3, 5):
-        traffic.archive_readings(store, readings, buckets)
-    archived = store.read("reading_archive").select(readings.columns)
-    assert_same_rows(archived.union(store.read("unidentified_readings")), readings)
-
-    vds_id, year, row_count = tuples(traffic.archive_manifest(store), "vds_id", "yr", "row_count")[-1]
-    one = traffic.archived_station_year(store, vds_id, year)
-    assert one.count() == row_count
-    [pruning] = [text for text in plan_text(one).splitlines() if text.startswith("PartitionFilters")]
-    assert "yr" in pruning and "pmod" in pruning
-
-
-def test_daily_sketches_replace_their_days_and_keep_the_others(spark, store):
-    monday, tuesday = [(1, "2022-01-03"), (2, "2022-01-03")], [(2, "2022-01-04"), (3, "2022-01-04")]
-    for rows in (monday, tuesday, tuesday):
-        traffic.store_reporting_sketches(store, table(spark, "hourly_observations", rows))
-    counts = monitoring.reporting_station_counts(store.read("reporting_sketches"))
-    assert ("month", date(2022, 1, 1), 4, 3) in tuples(counts)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import itertools
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
+from roadsense import Dataset
 from roadsense.operators import geometry, stations
 from roadsense.operators.merge import load_snapshots
 from roadsense.operators.readings import enrich_readings
 from roadsense.operators.validation import LoadRules
 from roadsense.registry import Registry
 from roadsense.sources.scratch import materialize
-from tests.support import assert_same_rows, line, registry, table, tuples
+from tests.serial_loader import SerialLoader
+from tests.support import arrow_table, assert_same_rows, line, read_rows, registry, table, tuples, write_dataset
 
 LONG_ID = 7_000_000_003
 MOVED = {"fwy": 110, "dir": "N", "district": 8, "state_pm": "R4.6", "abs_pm": 4.6}
@@ -118,3 +121,23 @@ def test_a_version_holds_from_midnight_until_the_next_and_the_last_for_ever(spar
     enriched = enrich_readings(table(spark, "lane_readings", readings), loaded.versions)
     found = enriched.selectExpr("string(ts)", "n", "lane_counts", "version", "o", "pctobs")
     assert_same_rows(found, [(ts, 10, 2, *values) for ts, values in expected.items()])
+
+
+def test_points_match_the_serial_loader_for_every_short_sequence_of_coordinates(spark, tmp_path):
+    present = list(itertools.product([False, True], repeat=2))
+    sequences = [rows for length in range(1, 5) for rows in itertools.product(present, repeat=length)]
+    tables = {"stations": [], "station_links": [], "snapshot_rows": []}
+    for id_, (stored, linked, rows) in enumerate(itertools.product([None, *present], present, sequences), 1):
+        if stored:
+            tables["stations"].append((id_, "Old", "1.", 1.0, 34 if stored[0] else None, -118 if stored[1] else None))
+        tables["station_links"].append((id_, 7, 10, "E", "ML", 1 if linked[0] else None, 2 if linked[1] else None))
+        for line_no, (latitude, longitude) in enumerate(rows, 1):
+            position = line(id_, latitude=latitude * (34 + line_no), longitude=longitude * (-118 - line_no))
+            tables["snapshot_rows"].append({"path": f"{line_no}", "line_no": id_, "version": "2020-01-01", **position})
+
+    data_dir = write_dataset(tmp_path, **tables)
+    data = Dataset(spark, data_dir)
+    loaded, _ = load_snapshots(data.registry(), data.read("snapshot_rows"))
+    expected = SerialLoader(data_dir).load_rows(read_rows(data_dir, "snapshot_rows")).tables()
+    assert_same_rows(loaded.points, arrow_table("geom_points", expected["geom_points"]))
+    assert_same_rows(loaded.links, arrow_table("station_links", expected["station_links"]))

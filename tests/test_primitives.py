@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
 from roadsense.primitives.graph import connected_components, follow_chains
-from roadsense.primitives.joins import fits_broadcast, join_lookup
+from roadsense.primitives.joins import join_lookup
 from roadsense.primitives.nearest import GREAT_CIRCLE, POSTMILE, nearest_within
 from roadsense.primitives.ordering import number_rows, with_earlier_max, with_neighbours
+from tests.conftest import AS_IF_LARGE, new_session
 from tests.support import assert_same_rows, largest_partition_share, plan_text, tuples
 
 
@@ -21,10 +22,11 @@ def skewed_rows(session):
     return session.range(0, 9000, numPartitions=32).selectExpr(key, "IF(id % 3 = 0, 0, id) AS value")
 
 
+@pytest.mark.parametrize("spread_by", [[], ["value"]])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(as_if_large, how):
+def test_a_salted_join_equals_a_plain_one(as_if_large, how, spread_by):
     rows, lookup = skewed_rows(as_if_large), as_if_large.range(600).selectExpr("id DIV 2 AS key", "id AS label")
-    joined = join_lookup(rows, lookup, ["key"], how)
+    joined = join_lookup(rows, lookup, ["key"], how, spread_by=spread_by)
     assert "_salt" in plan_text(joined)
     assert_same_rows(joined, rows.join(lookup, "key", how))
 
@@ -36,16 +38,23 @@ def test_hot_keys_match_across_integer_widths(as_if_large):
 
 
 def test_salting_spreads_copies_and_null_keys(as_if_large):
-    rows, lookup = skewed_rows(as_if_large), as_if_large.range(300).selectExpr("id AS key", "id AS label")
+    session = new_session(as_if_large, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"})
+    rows, lookup = skewed_rows(session), session.range(300).selectExpr("id AS key", "id AS label")
     assert largest_partition_share(rows.join(lookup, "key", "left")) > 0.33
-    assert largest_partition_share(join_lookup(rows, lookup, ["key"], "left")) < 0.25
+    salted = join_lookup(rows, lookup, ["key"], "left", spread_by=["value", "spark_partition_id()"])
+    assert largest_partition_share(salted) < 0.25
 
 
-def test_only_a_lookup_of_checked_size_is_broadcast(spark):
-    small, large = spark.range(100), spark.range(10**9)
-    assert fits_broadcast(small.join(small, "id"))
-    assert not fits_broadcast(small.join(large, "id"))
-    assert not fits_broadcast(spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "id LONG"))
+def test_hot_keys_are_split_even_if_the_lookup_is_already_partitioned(as_if_large):
+    rows = skewed_rows(as_if_large).selectExpr("key", "sha2(string(monotonically_increasing_id()), 256) AS payload")
+    lookup = as_if_large.range(900).selectExpr("id % 300 AS key").groupBy("key").count()
+
+    def largest_task_share(joined) -> float:
+        tasks = Counter(task for task, *_ in tuples(joined.selectExpr("spark_partition_id()", "*")))
+        return max(tasks.values()) / tasks.total()
+
+    assert largest_task_share(rows.join(lookup, "key", "left")) > 0.33
+    assert largest_task_share(join_lookup(rows, lookup, ["key"], "left")) < 0.25
 
 
 def test_outer_joins_are_refused(spark):

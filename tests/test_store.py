@@ -61,6 +61,29 @@ def test_a_dataset_is_taken_over_once_and_left_as_it_is(spark, tmp_path):
     assert tuples(data.read(name)) == [(1,)]
 
 
+def test_parts_of_a_table_that_was_taken_over_change_without_a_copy_of_the_rest(spark, tmp_path):
+    name = "hourly_observations"
+    hours = [(1, "2022-01-01"), (2, "2022-02-01"), (3, "2022-03-01"), (4, None)]
+    store = Store.starting_from(Dataset(spark, write_dataset(tmp_path, hourly_observations=hours)), name)
+    store.commit({name: table(spark, name, [(5, "2022-02-02")])}, parts={name: [202202, 202203]})
+    store.commit(append={name: table(spark, name, [(6, "2022-01-02"), (7, "2022-03-02")])})
+
+    assert tuples(store.read(name), "vds_id") == [(1,), (4,), (5,), (6,), (7,)]
+    assert tuples(store.read(name, [202201, 202203]), "vds_id") == [(1,), (6,), (7,)]
+    assert spark.read.parquet(f"{store.location}/{name}", recursiveFileLookup=True).count() == 3
+
+
+def test_a_store_reclaims_only_the_superseded_folders_that_it_wrote_itself(spark, store):
+    store.commit({"a": spark.range(1)})
+    later = Store(spark, store.location)
+    for size in (2, 3, 4):
+        later.commit({"a": spark.range(size)})
+    for kept_revisions, left in ((9, 3), (1, 2), (0, 1)):
+        later.reclaim(kept_revisions)
+        assert len(later.superseded_folders()) == left
+    assert (store.read("a").count(), later.read("a").count()) == (1, 4)
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(root.removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
