@@ -107,7 +107,7 @@ def scan_text(text: bytes, automaton: ahocorasick.Automaton, earlier: dict | Non
 
 
 def _scan(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
-    """Each ``doc`` with what was ``found`` in it. Passes are stored apart, so a worker holds one automaton at a time."""
+    """Each ``doc`` with what was ``found`` in it. Passes are stored apart, so a worker needs one automaton only."""
     scanned = docs.select(F.struct("*").alias("doc"), F.lit(None).cast(from_arrow_type(_FINDING)).alias("found"))
     for number, passages in enumerate(_passages_by_pass(benchmark)):
         automaton = docs.sparkSession.sparkContext.broadcast(build_automaton(passages, benchmark.window_words))

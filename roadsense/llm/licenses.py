@@ -18,7 +18,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadsense.llm.expressions import BARE_WORD, TEXT, ascii_lower, constant, constant_table, indices, let, quoted, words
+from roadsense.llm.expressions import (
+    BARE_WORD,
+    TEXT,
+    ascii_lower,
+    constant,
+    constant_table,
+    indices,
+    let,
+    quoted,
+    words,
+)
 from roadsense.llm.license_templates import PHRASES, TEMPLATES, Template
 from roadsense.primitives.frames import aggregate
 from roadsense.sources.scratch import materialize
@@ -70,7 +80,8 @@ def split_words(text: str) -> list[str]:
 
 def matching_blocks(docs: DataFrame, search: LicenseSearch = LicenseSearch()) -> DataFrame:
     """Each pair of a block, named by its first word, and a template, named by its index, that meets the threshold."""
-    return _join_templates(_digest(docs, search), search).select("doc_id", "block_start", "template", "label", "containment")
+    matches = _join_templates(_digest(docs, search), search)
+    return matches.select("doc_id", "block_start", "template", "label", "containment")
 
 
 def scan_licenses(docs: DataFrame, search: LicenseSearch = LicenseSearch()) -> DataFrame:
@@ -83,7 +94,8 @@ def scan_licenses(docs: DataFrame, search: LicenseSearch = LicenseSearch()) -> D
     digest = _digest(docs, search)
     in_block = "collect_list(template) OVER (PARTITION BY row_id, block_start)"
     matches = _join_templates(digest, search).selectExpr("*", f"arrays_overlap(wider, {in_block}) AS outdone")
-    found = aggregate(matches, ["row_id"], "collect_set(IF(outdone, NULL, label)) AS labels", "max(containment) AS score")
+    totals = ("collect_set(IF(outdone, NULL, label)) AS labels", "max(containment) AS score")
+    found = aggregate(matches, ["row_id"], *totals)
     return digest.join(found, "row_id", "left").selectExpr(
         "doc_id",
         "n_words",
@@ -97,7 +109,8 @@ def _digest(docs: DataFrame, search: LicenseSearch) -> DataFrame:
     """Read the texts once. Of each block, only the words that some template has are stored."""
     vocabulary = sorted({word for template in search.templates for word in split_words(template.text)})
     known = f"transform(tokens, word -> IF(word IN ({', '.join(map(quoted, vocabulary))}), word, NULL))"
-    block = f"struct(i AS block_start, array_compact(array_distinct(slice(known, i + 1, {search.block_words}))) AS held)"
+    held = f"array_compact(array_distinct(slice(known, i + 1, {search.block_words})))"
+    block = f"struct(i AS block_start, {held} AS held)"
     summary = let(
         f"""struct(
             bigint(size(tokens)) AS n_words,
@@ -146,7 +159,8 @@ def _join_templates(digest: DataFrame, search: LicenseSearch) -> DataFrame:
     candidates = probes.join(F.broadcast(index), "token").where(f"{long_enough} AND {enough_left} AND {first_shared}")
     shared = "size(array_intersect(tokens, template_tokens))"
     return candidates.where(f"{shared} >= needed").selectExpr(
-        "row_id", "doc_id", "block_start", "template", "label", "wider", f"{shared} / size(template_tokens) AS containment"
+        "row_id", "doc_id", "block_start", "template", "label", "wider",
+        f"{shared} / size(template_tokens) AS containment",
     )
 
 

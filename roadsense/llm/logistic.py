@@ -66,7 +66,10 @@ def fit_logistic(examples: DataFrame, n_features: int, penalty: float, max_passe
 
 
 def minimize(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, max_passes: int, tolerance: float = 1e-4
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    point: np.ndarray,
+    max_passes: int,
+    tolerance: float = 1e-4,
 ) -> np.ndarray:
     """L-BFGS with step halving, for a strictly convex ``objective`` that is evaluated at most ``max_passes`` times."""
     value, gradient = objective(point)

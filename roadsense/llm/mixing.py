@@ -76,7 +76,9 @@ def count_repetitions(docs: DataFrame, mix: Mix) -> DataFrame:
     """
     sizes = _sizes(docs, mix)
     planned = join_groups(sizes, _plan(sizes, mix), "origin", "n_docs")
-    return planned.selectExpr("doc_id", "origin.source", "size", "source_size", "weight", "target", f"{_COPIES} AS copies")
+    return planned.selectExpr(
+        "doc_id", "origin.source", "size", "source_size", "weight", "target", f"{_COPIES} AS copies"
+    )
 
 
 def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
@@ -97,7 +99,10 @@ def fill_targets(sources: DataFrame, volume: float, max_epochs: float) -> DataFr
     while True:
         clamped = f"{level}D * weight > {limit}"
         total, count, taken, open_weight = sources.selectExpr(
-            "sum(source_size)", f"count_if({clamped})", f"sum(IF({clamped}, {limit}, 0))", f"sum(IF({clamped}, 0, weight))"
+            "sum(source_size)",
+            f"count_if({clamped})",
+            f"sum(IF({clamped}, {limit}, 0))",
+            f"sum(IF({clamped}, 0, weight))",
         ).first()
         if count <= n_clamped or not open_weight:
             return sources.selectExpr("*", f"least({level}D * weight, {limit}) AS target")

@@ -73,7 +73,8 @@ def _whole(turns: DataFrame) -> DataFrame:
 
 def _in_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
     numbered = with_neighbours(turns.distinct(), ["pair", "side"], ["turn", "role", "text"])
-    parts = materialize(_side_by_side(numbered.selectExpr(*turns.columns, f"(position - 1) DIV {turns_per_row} AS part")))
+    part = f"(position - 1) DIV {turns_per_row} AS part"
+    parts = materialize(_side_by_side(numbered.selectExpr(*turns.columns, part)))
     forks = materialize(aggregate(parts, ["pair"], "min(IF(chosen = rejected, NULL, part)) AS fork"))
     joined = parts.join(broadcast_if_small(forks), "pair")
     return joined.selectExpr(*parts.columns, "coalesce(fork < part, false) AS forked_earlier")
@@ -82,7 +83,8 @@ def _in_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
 def _side_by_side(turns: DataFrame) -> DataFrame:
     """Each side's roles and texts in order. A turn that both sides have is listed in both."""
     ordered = "sort_array(collect_set(IF(side = '{}', struct(turn, role, text), NULL)))"
-    sides = (f"transform({ordered.format(side)}, t -> struct(t.role AS role, t.text AS text)) AS {side}" for side in SIDES)
+    spoken = "t -> struct(t.role AS role, t.text AS text)"
+    sides = (f"transform({ordered.format(side)}, {spoken}) AS {side}" for side in SIDES)
     return aggregate(turns, ["pair", "part"], *sides)
 
 
@@ -97,20 +99,22 @@ def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
         *(f"slice({side}, shared + 1, size({side}) - shared) AS {side}_turns" for side in SIDES),
     )
     markers = [f"contains(t.role || t.text, {quoted(marker)})" for marker in (template.start, template.end) if marker]
+    forged = " OR ".join(markers) or "false"
     rendered = split.selectExpr(
         "conv_id",
         "part",
         *(f"{_text(f'{name}_turns', template)} AS {name}" for name in ("prompt", *SIDES)),
         *(f"{_mask(f'{side}_turns', template)} AS {side}_mask" for side in SIDES),
         *(f"size({name}_turns) AS n_{name}_turns" for name in ("prompt", *SIDES)),
-        f"exists(concat(prompt_turns, chosen_turns, rejected_turns), t -> {' OR '.join(markers) or 'false'}) AS has_marker",
+        f"exists(concat(prompt_turns, chosen_turns, rejected_turns), t -> {forged}) AS has_marker",
     )
     return rendered.selectExpr("*", "size(chosen_mask) > 0 AND size(rejected_mask) > 0 AS trainable")
 
 
 def _text(turns: str, template: ChatTemplate) -> str:
     opening = f"{quoted(template.start)}, t.role, {quoted(template.after_role)}"
-    return f"concat_ws('', transform({turns}, t -> concat({opening}, t.text, {quoted(template.end + template.after_end)})))"
+    closing = quoted(template.end + template.after_end)
+    return f"concat_ws('', transform({turns}, t -> concat({opening}, t.text, {closing})))"
 
 
 def _mask(turns: str, template: ChatTemplate) -> str:

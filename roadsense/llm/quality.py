@@ -65,7 +65,9 @@ def judge_documents(docs: DataFrame, policy: QualityPolicy = QualityPolicy(), ho
     ``host`` is a column or SQL expression. Documents without one form a host together. Null and empty texts
     measure zero and fail as too short. Repeated rows each count towards their host.
     """
-    measured = docs.selectExpr("doc_id", ROW_KEY, f"struct({host} AS name) AS host", f"{text_measures(TEXT)} AS measures")
+    measured = docs.selectExpr(
+        "doc_id", ROW_KEY, f"struct({host} AS name) AS host", f"{text_measures(TEXT)} AS measures"
+    )
     tested = materialize(
         measured.select("doc_id", "row_key", "host", "measures.*").selectExpr(
             "*",
@@ -143,7 +145,8 @@ def text_measures(text: str) -> str:
 def _repeat_words(tokens: str) -> str:
     """Windows are sorted as numbers, their hash above their start. Only those with equal hashes are compared."""
     window_hash = f"hash({', '.join(f'{tokens}[i + {offset}]' for offset in range(WINDOW_WORDS))})"
-    packed = f"transform({indices(f'size({tokens}) - {WINDOW_WORDS - 1}')}, i -> shiftleft(bigint({window_hash}), 32) + i)"
+    windows = indices(f"size({tokens}) - {WINDOW_WORDS - 1}")
+    packed = f"transform({windows}, i -> shiftleft(bigint({window_hash}), 32) + i)"
     start = f"int(x & {2**32 - 1})"
     spelled = f"struct(concat_ws(' ', slice({tokens}, {start} + 1, {WINDOW_WORDS})) AS phrase, {start} AS start)"
     newly_covered = f"transform(starts, (x, k) -> least({WINDOW_WORDS}, x - get(starts, k - 1)))"

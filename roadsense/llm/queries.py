@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadsense.llm import decontamination, language_model, licenses, mixing, ngrams, quality, secret_scan, sharding, simhash, urls
+from roadsense.llm import (
+    decontamination,
+    language_model,
+    licenses,
+    mixing,
+    ngrams,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+    urls,
+)
 from roadsense.llm.expressions import TEXT
 from roadsense.sources.dataset import Dataset
 from roadsense.sources.filesystem import escape_globs
@@ -91,7 +102,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     counts = ngrams.count_ngrams(docs.where(f"NOT ({HELD_OUT})"))
     return language_model.score_documents(docs, counts).selectExpr(
-        "doc_id", f"{HELD_OUT} AS held_out", "n_tokens", "n_known", f"{counts.n_tokens}L AS train_tokens", "base_score", "score"
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "n_tokens",
+        "n_known",
+        f"{counts.n_tokens}L AS train_tokens",
+        "base_score",
+        "score",
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from roadsense.llm.expressions import constant, constant_table
 from roadsense.primitives.frames import aggregate
-from roadsense.primitives.ordering import with_neighbours
+from roadsense.primitives.ordering import number_rows
 from roadsense.sources.scratch import materialize
 
 CIRCLE = 2**64
@@ -82,7 +82,8 @@ def assign_shards(docs: DataFrame, ring: Ring) -> DataFrame:
     counts = dict(aggregate(placed, ["point"], "count(*)").collect())
     runs, loads = plan_runs(counts, ring)
     schema = "point INT, start BIGINT, stop BIGINT, shard INT, ahead BIGINT, hops INT"
-    joined = _rank_at_points(placed, counts, ring).join(F.broadcast(constant_table(docs.sparkSession, runs, schema)), "point")
+    plan = F.broadcast(constant_table(docs.sparkSession, runs, schema))
+    joined = _rank_at_points(placed, counts, ring).join(plan, "point")
 
     # Copies of a document enter a shard in a row. Stepping through the slots by a coprime stride parts them.
     load, stride = (constant(values, "ARRAY<BIGINT>")[F.col("shard")] for values in (loads, [*map(_stride, loads)]))
@@ -127,15 +128,16 @@ def plan_runs(counts: Mapping[int, int], ring: Ring) -> tuple[list[Run], list[in
 def _rank_at_points(placed: DataFrame, counts: Mapping[int, int], ring: Ring) -> DataFrame:
     """Number each point's rows from 0, by their content, so that a task that runs again numbers them alike."""
     limit = max(CROWDED_ROWS, CROWDED_FACTOR * sum(counts.values()) / ring.points)
-    crowded = [point for point, rows in counts.items() if rows > limit]
+    crowded = sorted(point for point, rows in counts.items() if rows > limit)
     hashed = placed.selectExpr("*", "xxhash64(CAST(doc AS STRING)) AS content")
     rank = "row_number() OVER (PARTITION BY point ORDER BY content) - 1L AS rank"
     ranked = hashed.where(~F.col("point").isin(crowded)).selectExpr("doc", "point", rank)
     if not crowded:
         return ranked
     crowds = materialize(hashed.where(F.col("point").isin(crowded)).withColumn("copy", F.monotonically_increasing_id()))
-    numbered = with_neighbours(crowds, ["point"], ["content", "copy"])
-    return ranked.unionByName(numbered.selectExpr("doc", "point", "position - 1 AS rank"))
+    firsts = dict(zip(crowded, itertools.accumulate((counts[point] for point in crowded), initial=1)))
+    rank = F.col("position") - constant(firsts, "MAP<STRING, BIGINT>")[F.expr("string(point)")]
+    return ranked.union(number_rows(crowds, ["point", "content", "copy"]).select("doc", "point", rank))
 
 
 def _stride(slots: int) -> int:

@@ -26,6 +26,8 @@ BITS = 64
 # Shuffling a row costs about as much as this many comparisons.
 COMPARISONS_PER_ROW = 64
 
+_OWN_COMPONENT = "coalesce(component, fingerprint) AS component"
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -52,7 +54,8 @@ def group_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     prints = materialize(fingerprints(docs, settings.shingle_words))
     copies = _copies_by_component(prints, settings)
     totals = ("min(first.row_key.doc_id) AS component_id", "sum(copies) AS component_size", "count(*) AS members")
-    named = materialize(join_groups(copies, materialize(aggregate(copies, ["component"], *totals)), "component", "members"))
+    components = materialize(aggregate(copies, ["component"], *totals))
+    named = materialize(join_groups(copies, components, "component", "members"))
     groups = named.select("fingerprint", "copies", "component_id", "component_size")
     joined = join_groups(prints.select("doc_id", "fingerprint"), groups, "fingerprint", "copies")
     return joined.select("doc_id", "fingerprint", "component_id", "component_size")
@@ -109,8 +112,9 @@ def link_fingerprints(distinct: DataFrame, settings: SimHash = SimHash()) -> Dat
     tiles = aggregate(tiled, ["bucket", "tile"], "collect_list(fingerprint) AS members")
     components = connected_components(_verified_links(tiles, settings.max_distance))
     if not crowded.isEmpty():
-        crowds = placed.join(crowded, "bucket", "left_semi").join(components.toDF("fingerprint", "component"), "fingerprint", "left")
-        crowds = materialize(crowds.selectExpr("bucket", "fingerprint", "coalesce(component, fingerprint) AS component"))
+        known = components.toDF("fingerprint", "component")
+        members = placed.join(crowded, "bucket", "left_semi").join(known, "fingerprint", "left")
+        crowds = materialize(members.selectExpr("bucket", "fingerprint", _OWN_COMPONENT))
         further = _verified_links(_open_tile_pairs(crowds, settings.tile_size), settings.max_distance)
         components = connected_components(components.toDF("src", "dst").union(further))
     return components.toDF("fingerprint", "component")
@@ -121,7 +125,7 @@ def _copies_by_component(prints: DataFrame, settings: SimHash) -> DataFrame:
     first = "min(struct(doc_id IS NULL AS unnamed, row_key)) AS first"
     copies = materialize(aggregate(prints, ["fingerprint"], "count(*) AS copies", first))
     linked = copies.join(link_fingerprints(copies.select("fingerprint"), settings), "fingerprint", "left")
-    return linked.selectExpr(*copies.columns, "coalesce(component, fingerprint) AS component")
+    return linked.selectExpr(*copies.columns, _OWN_COMPONENT)
 
 
 def _open_tile_pairs(crowds: DataFrame, tile_size: int) -> DataFrame:
@@ -139,10 +143,13 @@ def _open_tile_pairs(crowds: DataFrame, tile_size: int) -> DataFrame:
         f"ceil((sum(size) - max(size)) / {tile_size}) AS open_tiles",
     )
     tile = f"IF(component = largest, open_tiles + {_tile('joined_tiles')}, {_tile('open_tiles')}) AS tile"
-    tiled = crowds.join(broadcast_if_small(materialize(layouts.where("open_tiles > 0"))), "bucket").selectExpr("*", tile)
+    unfinished = broadcast_if_small(materialize(layouts.where("open_tiles > 0")))
+    tiled = crowds.join(unfinished, "bucket").selectExpr("*", tile)
     tiles = materialize(aggregate(tiled, ["bucket", "open_tiles", "tile"], "collect_list(fingerprint) AS members"))
-    visitors = tiles.selectExpr("bucket", "members AS visitors", "explode(sequence(0L, least(tile, open_tiles - 1))) AS tile")
-    return visitors.join(tiles.hint("merge"), ["bucket", "tile"]).selectExpr("array_union(members, visitors) AS members")
+    visited = "explode(sequence(0L, least(tile, open_tiles - 1))) AS tile"
+    visitors = tiles.selectExpr("bucket", "members AS visitors", visited)
+    meetings = visitors.join(tiles.hint("merge"), ["bucket", "tile"])
+    return meetings.selectExpr("array_union(members, visitors) AS members")
 
 
 def _tile(tiles: str) -> str:
