@@ -69,4 +69,6 @@ def of_unknown_size(lookup: DataFrame) -> DataFrame:
     estimate. The lookup is then broadcast only if adaptive execution has measured it to be small.
     """
     evens, odds = (lookup.sparkSession.range(start, 2**16, 2, numPartitions=1) for start in (0, 1))
-    return lookup.unionByName(evens.join(odds, "id").drop("id"), allowMissingColumns=True)
+    # With constants for columns, the optimizer would see that they match nothing and remove the join.
+    columns = (f"try_cast(string(id) AS {kind})" for _, kind in lookup.dtypes)
+    return lookup.union(evens.join(F.broadcast(odds), "id").selectExpr(*columns))
