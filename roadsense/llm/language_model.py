@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from roadsense.llm.ngrams import WORD_HASHES, NgramCounts, NgramLayout, in_chunks, unpack, unpack_block
+from roadsense.llm.rows import materialize_in_batches
 from roadsense.sources.scratch import materialize
 
 # Every Python worker holds its own copy of a broadcast model.
@@ -51,7 +52,8 @@ def score_documents(
     """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", WORD_HASHES)
     scorer = _Scorer(counts.layout, counts.n_tokens + counts.n_words + 1, smoothing)
-    return (_score_in_place if counts.n_bytes <= broadcast_bytes else _score_by_shuffle)(texts, counts, scorer)
+    score = _score_in_place if counts.n_bytes <= broadcast_bytes else _score_by_shuffle
+    return materialize_in_batches(score(texts, counts, scorer), SCORED_TOKENS)
 
 
 @dataclass(frozen=True)
@@ -118,7 +120,8 @@ def _score_by_shuffle(texts: DataFrame, counts: NgramCounts, scorer: _Scorer) ->
                 if chunk is None:
                     current = {block: unpack_block(row)}
                     continue
-                levels, exact = layout.look_up(current.get(block, nothing), np.frombuffer(row["keys"], np.uint64), block)
+                keys = np.frombuffer(row["keys"], np.uint64)
+                levels, exact = layout.look_up(current.get(block, nothing), keys, block)
                 answers.append({"chunk": chunk, "block": block, "levels": levels.tobytes(), "exact": exact.tobytes()})
             if answers:
                 yield pa.RecordBatch.from_pylist(answers)
@@ -128,7 +131,8 @@ def _score_by_shuffle(texts: DataFrame, counts: NgramCounts, scorer: _Scorer) ->
         found = unpack(answers["levels"], np.uint16), unpack(answers["exact"], np.int64)
         return pa.table(scorer.score(_one_batch(chunk), lambda keys: found))
 
-    chunks = materialize(texts.mapInArrow(number_chunks, "doc_id BIGINT, word_hashes ARRAY<BIGINT>, chunk BIGINT"))
+    numbered = texts.mapInArrow(number_chunks, "doc_id BIGINT, word_hashes ARRAY<BIGINT>, chunk BIGINT")
+    chunks = materialize_in_batches(numbered, SCORED_TOKENS)
     questions = chunks.groupBy("chunk").applyInArrow(ask, "block INT, keys BINARY, chunk BIGINT")
     mixed = questions.unionByName(counts.blocks.select("block", "filter", "words", "counts"), allowMissingColumns=True)
     ordered = mixed.repartition("block").sortWithinPartitions("block", "chunk")

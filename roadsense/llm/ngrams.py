@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from roadsense.llm.bloom import LogFrequencyCoding, scramble
 from roadsense.llm.expressions import TEXT, ascii_lower, words
-from roadsense.sources.scratch import materialize
+from roadsense.llm.rows import materialize_in_batches
 
 WORD_HASHES = f"transform({words(ascii_lower(TEXT))}, word -> xxhash64(word)) AS word_hashes"
 END_OF_TEXT = np.uint64(1)
@@ -25,7 +25,7 @@ END_OF_TEXT = np.uint64(1)
 # Text bytes times the order. A block then takes about two million n-grams to build and a megabyte to keep.
 BLOCK_LOAD = 16 * 1024**2
 # A task adds up the n-grams of this many tokens before it hands them to the shuffle.
-COUNTED_TOKENS = 2**21
+COUNTED_TOKENS = 2**20
 
 _BLOCK_SCHEMA = "block INT, filter BINARY, words BINARY, counts BINARY, n_bytes BIGINT, n_words BIGINT, n_tokens BIGINT"
 
@@ -138,7 +138,7 @@ def count_ngrams(
         return pa.table({"block": partial["block"][:1], **{k: [v.tobytes()] for k, v in arrays.items()}, **totals})
 
     partials = docs.selectExpr(WORD_HASHES).mapInArrow(count_chunks, "block INT, keys BINARY, counts BINARY")
-    blocks = materialize(partials.groupBy("block").applyInArrow(build_block, _BLOCK_SCHEMA))
+    blocks = materialize_in_batches(partials.groupBy("block").applyInArrow(build_block, _BLOCK_SCHEMA), COUNTED_TOKENS)
     totals = blocks.selectExpr("sum(n_tokens)", "sum(n_words)", "sum(n_bytes + 16 * n_words)").first()
     return NgramCounts(blocks, layout, *(total or 0 for total in totals))
 
@@ -146,8 +146,8 @@ def count_ngrams(
 def in_chunks(batches: Iterable[pa.RecordBatch], tokens: int) -> Iterator[pa.RecordBatch]:
     """Cut batches of whole texts into slices that exceed ``tokens`` by one text at most."""
     for batch in batches:
-        ends = np.cumsum(batch["word_hashes"].value_lengths().to_numpy() + 1)
-        starts = np.flatnonzero(np.diff(ends // tokens, prepend=-1))
+        lengths = batch["word_hashes"].value_lengths().to_numpy() + 1
+        starts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // tokens, prepend=-1))
         for start, stop in itertools.pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, stop - start)
 

@@ -7,6 +7,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadsense.session import overridden
+from roadsense.sources.scratch import materialize
+
 # Tells documents apart even where ids are null or used twice. Structs with null fields compare as equal.
 ROW_KEY = "struct(doc_id, xxhash64(text) AS text_hash) AS row_key"
 
@@ -53,6 +56,16 @@ def keep_rows(docs: DataFrame, keys: DataFrame, once: bool = False) -> DataFrame
     return kept.select("doc.*")
 
 
+def materialize_in_batches(rows: DataFrame, hashes: int) -> DataFrame:
+    """``materialize`` a plan that hands arrays of 64-bit hashes to Python, about this many at a time.
+
+    Spark's default batches take hundreds of megabytes outside the heap, on both sides, once texts are long.
+    """
+    settings = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * hashes)}
+    with overridden(rows.sparkSession, settings, unless_set=True):
+        return materialize(rows)
+
+
 def _is_small(table: DataFrame) -> bool:
     """Judged by the rows themselves, since the size of compressed files bounds nothing."""
     if table.count() > BROADCAST_ROWS:
