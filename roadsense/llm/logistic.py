@@ -29,9 +29,12 @@ class LogisticModel:
     bias: float
 
     def margin(self) -> Column:
-        weights = constant(list(self.weights), "ARRAY<DOUBLE>")
-        total = F.aggregate("features", F.lit(0.0), lambda partial, feature: partial + weights[feature])
-        return total * F.expr(_SCALE) + self.bias
+        def total(weights: Column) -> Column:
+            return F.aggregate("features", F.lit(0.0), lambda partial, feature: partial + weights[feature])
+
+        # Spark computes an in-memory table before it folds constants, so the weights must stay out of the loop.
+        bound = F.transform(constant([list(self.weights)], "ARRAY<ARRAY<DOUBLE>>"), total)[0]
+        return bound * F.expr(_SCALE) + self.bias
 
     def probability(self) -> Column:
         return 1 / (1 + F.exp(-self.margin()))

@@ -48,7 +48,7 @@ def odd_documents() -> list[tuple]:
     rows = [(9000 + number, text, [None, "odd"][number % 2]) for number, text in enumerate(ODD_TEXTS)]
     twice = (9100, prose(91, 70), "odd")
     unnamed = [(None, prose(seed, 60), None) for seed in (92, 93)]
-    return [*rows, twice, twice, (9100, "short", "odd"), *unnamed, (-(2**63), prose(94, 120_000, 80), "long")]
+    return [*rows, twice, twice, (9100, "short", "odd"), *unnamed, (-(2**63), prose(94, 120_000, 150), "long")]
 
 
 def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:
