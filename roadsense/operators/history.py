@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadsense.primitives.frames import aggregate
-from roadsense.primitives.joins import join_lookup, join_on, of_unknown_size
+from roadsense.primitives.joins import join_lookup, of_unknown_size
 
 _BY_STATION = "OVER (PARTITION BY id ORDER BY version)"
 _BY_DISTRICT = "OVER (PARTITION BY district ORDER BY version)"
@@ -63,8 +63,11 @@ def asof_versions(facts: DataFrame, versions: DataFrame, time: str, *, summarize
 
     Args:
         time: a date or timestamp expression.
-        summarized: the facts have one row per station and clock interval, so no key can be hot.
+        summarized: the facts have one row per station and clock interval, so the calendar bounds a station's
+            rows. They are then merged with its versions in one sort instead.
     """
+    if summarized:
+        return _carry_versions_forward(facts, versions, time)
 
     def month(day: str) -> str:
         # Clamping keeps a mistyped year from multiplying rows; the dates themselves decide the match.
@@ -77,9 +80,17 @@ def asof_versions(facts: DataFrame, versions: DataFrame, time: str, *, summarize
     months = F.sequence(F.expr(month("version")), F.least(F.expr(month("_until")), newest))
     by_month = of_unknown_size(spans.withColumn("_month", F.explode(months)))
     dated = facts.selectExpr("*", f"date({time}) AS _day").withColumn("_month", F.least(F.expr(month("_day")), newest))
-    join = join_on if summarized else join_lookup
     in_force = "version <= _day AND (_until IS NULL OR _day < _until)"
-    return join(dated, by_month, ["vds_id", "_month"], "left", where=in_force).drop("_day", "_month", "_until")
+    return join_lookup(dated, by_month, ["vds_id", "_month"], "left", where=in_force).drop("_day", "_month", "_until")
+
+
+def _carry_versions_forward(facts: DataFrame, versions: DataFrame, time: str) -> DataFrame:
+    change = "struct(lanes, segment_length, version) AS _change"
+    changes = versions.selectExpr("id AS vds_id", "version AS _day", change)
+    events = facts.selectExpr("*", f"date({time}) AS _day").unionByName(changes, allowMissingColumns=True)
+    so_far = "OVER (PARTITION BY vds_id ORDER BY _day, _change IS NULL ROWS UNBOUNDED PRECEDING)"
+    carried = events.selectExpr("*", f"last(_change) IGNORE NULLS {so_far} AS _in_force")
+    return carried.where("_change IS NULL").select(*facts.columns, "_in_force.*")
 
 
 def with_district(versions: DataFrame, links: DataFrame) -> DataFrame:
