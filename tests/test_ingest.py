@@ -147,3 +147,23 @@ def test_the_command_line_loads_and_answers_sql(spark, landing, tmp_path, capsys
     statement = "SELECT id, point_text(x, y) AS wkt FROM retired_stations"
     assert cli.main(["sql", location, statement, "--output", output]) == 0
     assert tuples(spark.read.parquet(output)) == [(1, "POINT(-118.0 34.0)")]
+
+
+def test_the_command_line_takes_odd_names_single_files_and_readings(spark, tmp_path, messy_dir, capsys):
+    location, root = str(tmp_path / "store"), tmp_path / "landing"
+    (root / "_old").mkdir(parents=True)
+    for id_, start in enumerate(("_old/", ".", "_", "10:30_"), 1):
+        (root / f"{start}d07_text_meta_2020_01_01.txt").write_bytes(snapshot_text([line(id_)]))
+    (root / "d07_text_meta_2020_01_02.txt").touch()
+    (root / "by hand.tsv").write_bytes(snapshot_text([line(5)]))
+
+    assert cli.main(["watch", location, str(root)]) == 0
+    assert cli.main(["load-file", location, str(root / "by hand.tsv"), "2020-02-02"]) == 0
+    for _ in range(2):
+        assert cli.main(["readings", location, f"{messy_dir}/lane_readings.parquet", "--name", "monday"]) == 0
+    assert cli.main(["superseded", location]) == 0
+
+    store, printed = Store(spark, location), capsys.readouterr().out.splitlines()
+    assert printed == ["loaded", "loaded", "already loaded", *store.superseded_folders()] and len(printed) > 3
+    assert tuples(store.read("stations"), "id") == [(1,), (2,), (3,), (4,), (5,)]
+    assert tuples(store.read("ingest_ledger"), "line_count", "processed") == [(0, True), *[(2, True)] * 4]
