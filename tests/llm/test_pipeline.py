@@ -20,13 +20,15 @@ OTHER_QUERIES = [
 
 
 def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
-    clean = [(number, prose(number, 600), f"source{number % 4}") for number in range(80)]
+    # The sources of the odd documents get clean ones too, or else they would be blocked.
+    sources = ["source0", "source0", "source0", "source1", "odd", None]
+    clean = [(number, prose(number, 600), sources[number % 6]) for number in range(80)]
     question = prose(500, 20)
     planted = [
         (100, "buy now " * 100, "source0"),
         (101, prose(101, 80).replace(" ", " | "), "source1"),
-        (102, clean[2][1].upper(), "source2"),
-        (103, f"{clean[3][1]} thanks", "source3"),
+        (102, clean[2][1].upper(), "source0"),
+        (103, f"{clean[3][1]} thanks", "source1"),
         (104, f"{prose(104, 90)}\n{question.title()}?", "source0"),
     ]
     data_dir = write_tables(tmp_path, documents=clean + planted + odd_documents(), benchmark=[(1, question)])
