@@ -11,7 +11,8 @@ from roadsense.session import overridden
 from roadsense.sources.scratch import materialize
 
 # Tells documents apart even where ids are null or used twice. Structs with null fields compare as equal.
-ROW_KEY = "struct(doc_id, xxhash64(text) AS text_hash) AS row_key"
+# The cast gives the key the type that it has when read back, so a join on it leaves a partitioning that can be reused.
+ROW_KEY = "CAST(struct(doc_id, xxhash64(text)) AS STRUCT<doc_id: BIGINT, text_hash: BIGINT>) AS row_key"
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 16 * 1024**2
