@@ -10,14 +10,15 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from roadsense.llm.ngrams import WORD_HASHES, NgramCounts, NgramLayout, in_chunks, unpack, unpack_block
+from roadsense.llm.expressions import TEXT
+from roadsense.llm.ngrams import NgramCounts, NgramLayout, in_chunks, unpack, unpack_block
 from roadsense.llm.rows import materialize_in_batches
 from roadsense.sources.scratch import materialize
 
 # Every Python worker holds its own copy of a broadcast model.
 BROADCAST_BYTES = 192 * 1024**2
-# An n-gram is looked up once for this many tokens, however often they hold it.
-SCORED_TOKENS = 2**18
+# An n-gram is looked up once for this much text, however often it occurs there.
+SCORED_BYTES = 1536 * 1024
 
 _SCORE_SCHEMA = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
 
@@ -50,10 +51,10 @@ def score_documents(
     A model of at most ``broadcast_bytes`` is broadcast, and the texts are not shuffled. For a larger one the
     n-grams travel to their blocks and the answers back. Both ways give the same numbers.
     """
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", WORD_HASHES)
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
     scorer = _Scorer(counts.layout, counts.n_tokens + counts.n_words + 1, smoothing)
     score = _score_in_place if counts.n_bytes <= broadcast_bytes else _score_by_shuffle
-    return materialize_in_batches(score(texts, counts, scorer), SCORED_TOKENS)
+    return materialize_in_batches(score(texts, counts, scorer), SCORED_BYTES)
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,7 @@ def _score_in_place(texts: DataFrame, counts: NgramCounts, scorer: _Scorer) -> D
     model = texts.sparkSession.sparkContext.broadcast(counts.gather())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, SCORED_TOKENS):
+        for chunk in in_chunks(batches, SCORED_BYTES):
             yield scorer.score(chunk, lambda keys: scorer.layout.look_up(model.value, keys))
 
     return texts.mapInArrow(score, _SCORE_SCHEMA)
@@ -102,7 +103,7 @@ def _score_by_shuffle(texts: DataFrame, counts: NgramCounts, scorer: _Scorer) ->
     layout = scorer.layout
 
     def number_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, chunk in enumerate(in_chunks(batches, SCORED_TOKENS), TaskContext.get().partitionId() << 32):
+        for number, chunk in enumerate(in_chunks(batches, SCORED_BYTES), TaskContext.get().partitionId() << 32):
             yield chunk.append_column("chunk", pa.array(np.full(chunk.num_rows, number)))
 
     def ask(chunk: pa.Table) -> pa.Table:
@@ -131,8 +132,8 @@ def _score_by_shuffle(texts: DataFrame, counts: NgramCounts, scorer: _Scorer) ->
         found = unpack(answers["levels"], np.uint16), unpack(answers["exact"], np.int64)
         return pa.table(scorer.score(_one_batch(chunk), lambda keys: found))
 
-    numbered = texts.mapInArrow(number_chunks, "doc_id BIGINT, word_hashes ARRAY<BIGINT>, chunk BIGINT")
-    chunks = materialize_in_batches(numbered, SCORED_TOKENS)
+    numbered = texts.mapInArrow(number_chunks, "doc_id BIGINT, text STRING, chunk BIGINT")
+    chunks = materialize_in_batches(numbered, SCORED_BYTES)
     questions = chunks.groupBy("chunk").applyInArrow(ask, "block INT, keys BINARY, chunk BIGINT")
     mixed = questions.unionByName(counts.blocks.select("block", "filter", "words", "counts"), allowMissingColumns=True)
     ordered = mixed.repartition("block").sortWithinPartitions("block", "chunk")

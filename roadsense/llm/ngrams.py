@@ -13,19 +13,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 
 from roadsense.llm.bloom import LogFrequencyCoding, scramble
-from roadsense.llm.expressions import TEXT, ascii_lower, words
+from roadsense.llm.expressions import TEXT
 from roadsense.llm.rows import materialize_in_batches
 
-WORD_HASHES = f"transform({words(ascii_lower(TEXT))}, word -> xxhash64(word)) AS word_hashes"
 END_OF_TEXT = np.uint64(1)
 
 # Text bytes times the order. A block then takes about two million n-grams to build and a megabyte to keep.
 BLOCK_LOAD = 16 * 1024**2
-# A task adds up the n-grams of this many tokens before it hands them to the shuffle.
-COUNTED_TOKENS = 2**20
+# A task adds up the n-grams of this much text before it hands them to the shuffle.
+COUNTED_BYTES = 6 * 1024**2
 
 _BLOCK_SCHEMA = "block INT, filter BINARY, words BINARY, counts BINARY, n_bytes BIGINT, n_words BIGINT, n_tokens BIGINT"
 
@@ -44,8 +45,7 @@ class NgramLayout:
         Every text closes with an end token, which is also the history of its first word. An n-gram that would
         reach further back has the key 0.
         """
-        lengths = chunk["word_hashes"].value_lengths().to_numpy().astype(np.int64)
-        hashes = chunk["word_hashes"].flatten().to_numpy().view(np.uint64)
+        hashes, lengths = hash_words(chunk["text"])
         tokens = np.insert(hashes | np.uint64(1), np.cumsum(lengths), END_OF_TEXT)
         firsts = np.cumsum(lengths + 1) - lengths - 1
         depth = np.arange(len(tokens)) - np.repeat(firsts, lengths + 1)
@@ -124,7 +124,7 @@ def count_ngrams(
     layout = NgramLayout(order, text_bytes * order // block_load + 1, coding)
 
     def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, COUNTED_TOKENS):
+        for chunk in in_chunks(batches, COUNTED_BYTES):
             for keys in layout.keys(chunk)[0]:
                 distinct, counts = np.unique(keys[keys != 0], return_counts=True)
                 yield pa.record_batch(layout.by_block(distinct, counts=counts.astype(np.uint32)))
@@ -137,17 +137,30 @@ def count_ngrams(
         totals = {"n_bytes": [len(bits)], "n_words": [int(single.sum())], "n_tokens": [int(counts[single].sum())]}
         return pa.table({"block": partial["block"][:1], **{k: [v.tobytes()] for k, v in arrays.items()}, **totals})
 
-    partials = docs.selectExpr(WORD_HASHES).mapInArrow(count_chunks, "block INT, keys BINARY, counts BINARY")
-    blocks = materialize_in_batches(partials.groupBy("block").applyInArrow(build_block, _BLOCK_SCHEMA), COUNTED_TOKENS)
+    partials = docs.selectExpr(f"{TEXT} AS text").mapInArrow(count_chunks, "block INT, keys BINARY, counts BINARY")
+    blocks = materialize_in_batches(partials.groupBy("block").applyInArrow(build_block, _BLOCK_SCHEMA), COUNTED_BYTES)
     totals = blocks.selectExpr("sum(n_tokens)", "sum(n_words)", "sum(n_bytes + 16 * n_words)").first()
     return NgramCounts(blocks, layout, *(total or 0 for total in totals))
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch], tokens: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches of whole texts into slices that exceed ``tokens`` by one text at most."""
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words of all texts in a row, and each text's number of words. Equal words are hashed once."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    pieces = split.flatten()
+    # Empty texts, and white space at either end of a text, leave empty pieces.
+    is_word = pc.binary_length(pieces).to_numpy() > 0
+    coded = pieces.dictionary_encode()
+    distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))
+    owners = split.value_parent_indices().to_numpy()[is_word]
+    return hashes[coded.indices.to_numpy()[is_word]], np.bincount(owners, minlength=len(texts))
+
+
+def in_chunks(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches of whole texts into slices that exceed ``text_bytes`` by one text at most."""
     for batch in batches:
-        lengths = batch["word_hashes"].value_lengths().to_numpy() + 1
-        starts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // tokens, prepend=-1))
+        lengths = pc.binary_length(batch["text"]).to_numpy() + 1
+        starts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // text_bytes, prepend=-1))
         for start, stop in itertools.pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, stop - start)
 

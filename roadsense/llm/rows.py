@@ -57,12 +57,12 @@ def keep_rows(docs: DataFrame, keys: DataFrame, once: bool = False) -> DataFrame
     return kept.select("doc.*")
 
 
-def materialize_in_batches(rows: DataFrame, hashes: int) -> DataFrame:
-    """``materialize`` a plan that hands arrays of 64-bit hashes to Python, about this many at a time.
+def materialize_in_batches(rows: DataFrame, batch_bytes: int) -> DataFrame:
+    """``materialize`` a plan that hands texts to Python, about ``batch_bytes`` at a time.
 
     Spark's default batches take hundreds of megabytes outside the heap, on both sides, once texts are long.
     """
-    settings = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * hashes)}
+    settings = {"spark.sql.execution.arrow.maxBytesPerBatch": str(batch_bytes)}
     with overridden(rows.sparkSession, settings, unless_set=True):
         return materialize(rows)
 

@@ -8,12 +8,16 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from roadsense.llm import queries
 from roadsense.llm.bloom import LogFrequencyCoding
 from roadsense.llm.language_model import Smoothing, score_documents
-from roadsense.llm.ngrams import count_ngrams
+from roadsense.llm.ngrams import count_ngrams, hash_words
 from tests.llm.support import ascii_lower, frame, odd_documents, prose, spaced_words
 from tests.support import assert_same_rows, tuples
 
@@ -30,6 +34,15 @@ def grams_ending_at_each_token(text: str | None, order: int) -> list[list[tuple]
     return [[tuple(padded[stop - n : stop]) for n in range(1, min(order, stop) + 1)] for stop in stops]
 
 
+@given(st.lists(st.text("aAzZÉé😀 \t\n\x0b\x0c\r\x00\x1c\x85\xa0\u2003", max_size=12), min_size=2, max_size=6))
+@settings(deadline=None, database=None)
+def test_words_part_at_ascii_white_space_only(texts):
+    expected = [spaced_words(ascii_lower(text)) for text in texts[1:]]
+    hashes, lengths = hash_words(pa.array(texts)[1:])
+    assert lengths.tolist() == [len(words) for words in expected]
+    assert hashes.tolist() == [xxhash.xxh64_intdigest(word.encode()) for words in expected for word in words]
+
+
 def test_counts_are_never_read_too_low_and_seldom_too_high():
     coding, draw = LogFrequencyCoding(), np.random.default_rng(0)
     keys = draw.integers(0, 2**64, 200_000, np.uint64)
@@ -98,7 +111,7 @@ def test_held_out_text_beats_its_own_words_in_another_order(spark):
 
 @pytest.mark.parametrize("training_rows", [3, 100])
 def test_a_model_too_large_to_broadcast_gives_the_same_scores(as_if_large, monkeypatch, training_rows):
-    monkeypatch.setattr("roadsense.llm.language_model.SCORED_TOKENS", 500)
+    monkeypatch.setattr("roadsense.llm.language_model.SCORED_BYTES", 2000)
     rows = [(number, prose(number, 2 * number), "a") for number in range(100)]
     model = count_ngrams(frame(as_if_large, rows[:training_rows]), order=3, block_load=training_rows**2)
     docs = frame(as_if_large, rows + odd_documents()).repartition(3)
