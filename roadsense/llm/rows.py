@@ -48,13 +48,21 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     return salted.join(copied.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
-def keep_rows(docs: DataFrame, keys: DataFrame, once: bool = False) -> DataFrame:
-    """The documents whose ``row_key`` is in ``keys``, with all their columns. ``once`` drops repeats of a key."""
-    kept = docs.selectExpr("struct(*) AS doc", ROW_KEY).join(keys.select("row_key"), "row_key", "left_semi")
-    if once:
-        place = "row_number() OVER (PARTITION BY row_key ORDER BY xxhash64(CAST(doc AS STRING))) AS place"
-        kept = kept.selectExpr("doc", place).where("place = 1")
-    return kept.select("doc.*")
+def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose ``row_key`` is in ``keys``, with all their columns."""
+    keyed = docs.selectExpr("struct(*) AS doc", ROW_KEY)
+    return keyed.join(keys.select("row_key"), "row_key", "left_semi").select("doc.*")
+
+
+def keep_one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One document for each of the distinct ``row_key`` in ``keys``, with all its columns.
+
+    Each task drops its own repeats before the only shuffle, so a much repeated row crowds no task. The join is an
+    inner one because Spark would move a semi join ahead of that step.
+    """
+    place = "row_number() OVER (PARTITION BY row_key ORDER BY xxhash64(CAST(doc AS STRING))) AS place"
+    firsts = docs.selectExpr("struct(*) AS doc", ROW_KEY).selectExpr("*", place).where("place = 1")
+    return firsts.join(keys.select("row_key"), "row_key").select("doc.*")
 
 
 def materialize_in_batches(rows: DataFrame, batch_bytes: int) -> DataFrame:

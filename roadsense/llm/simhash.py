@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from roadsense.llm.expressions import TEXT, ascii_lower, indices, let, words
-from roadsense.llm.rows import ROW_KEY, broadcast_if_small, join_groups, keep_rows
+from roadsense.llm.rows import ROW_KEY, broadcast_if_small, join_groups, keep_one_row_each
 from roadsense.primitives.frames import aggregate
 from roadsense.primitives.graph import connected_components
 from roadsense.sources.scratch import materialize
@@ -64,7 +64,7 @@ def group_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Exactly one row of each component, unchanged: that with the least id, null last."""
     copies = _copies_by_component(fingerprints(docs, settings.shingle_words), settings)
-    return keep_rows(docs, aggregate(copies, ["component"], "min(first).row_key AS row_key"), once=True)
+    return keep_one_row_each(docs, aggregate(copies, ["component"], "min(first).row_key AS row_key"))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:

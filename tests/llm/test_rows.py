@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from roadsense.llm import rows
@@ -19,6 +21,16 @@ def test_a_group_with_a_third_of_the_rows_is_spread(as_if_large, nothing_is_smal
     assert largest_partition_share(joined) < 0.25
 
 
+def test_a_much_repeated_row_is_thinned_out_before_the_only_shuffle_of_texts(as_if_large):
+    docs = materialize(as_if_large.range(900).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id", "'same' AS text"))
+    keys = materialize(docs.where("doc_id IS NULL OR doc_id = 1").selectExpr(rows.ROW_KEY).distinct())
+    kept = rows.keep_one_row_each(docs, keys)
+    tree = plan_text(kept).partition("\n\n")[0]
+    assert re.findall("WindowGroupLimit|Exchange", tree) == ["WindowGroupLimit", "Exchange"] * 2
+    assert "row_number(), 1, Partial" in plan_text(kept)
+    assert_same_rows(kept, [(None, "same"), (1, "same")])
+
+
 def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark):
     wide = materialize(spark.range(2000).selectExpr("id", "repeat('x', 10000) AS filler"))
     assert "Broadcast" not in plan_text(spark.range(10**9).join(rows.broadcast_if_small(wide), "id"))
