@@ -11,6 +11,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -20,7 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from roadsense.llm.expressions import BARE_WORD
+from roadsense.llm.expressions import BARE_WORD, TEXT
+from roadsense.llm.rows import broadcast_if_small
+from roadsense.primitives.frames import aggregate, union_all
 from roadsense.sources.scratch import materialize
 
 _SPAN = pa.struct([(name, pa.int64()) for name in ("first_word", "n_words", "start", "end")])
@@ -40,7 +43,7 @@ class Benchmark:
         fields: the columns with questions, answers and the like. A window never spans two of them.
         window_words: how many words in a row make a leak. A field with fewer, but at least one, is one window.
         automaton_bytes: the text that goes into one automaton, which takes some 400 times as much memory in
-            each Python worker. A larger benchmark is searched in several passes, with the same result.
+            each Python worker. A larger benchmark takes several passes over the texts, with the same result.
     """
 
     items: DataFrame
@@ -55,12 +58,23 @@ def find_contamination(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
     Item ids are sorted strings. A span is a longest run of hit words, with its ``first_word`` and ``n_words``,
     and its ``start`` and exclusive ``end`` in code points of the original. Null and empty texts have no words.
     """
-    return _scan(docs.select("doc_id", "text"), benchmark).select("doc.doc_id", "found.*")
+    scanned, further = _scan(docs.select("doc_id", "text"), benchmark)
+    findings = scanned.select("doc.doc_id", "digest", "found")
+    if further:
+        hits = materialize(aggregate(union_all(further), ["digest"], "collect_set(found) AS further"))
+        merged = _merged(F.expr("concat(array(found), coalesce(further, array()))"))
+        findings = findings.join(broadcast_if_small(hits), "digest", "left").withColumn("found", merged)
+    return findings.select("doc_id", "found.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
-    """The rows of ``docs`` that hold no window, unchanged. Nothing is shuffled."""
-    return _scan(docs, benchmark).where("found.n_hit = 0").select("doc.*")
+    """The rows of ``docs`` that hold no window, unchanged. With one automaton, nothing is shuffled."""
+    scanned, further = _scan(docs, benchmark)
+    clean = scanned.where("found.n_hit = 0").select("doc", "digest")
+    if further:
+        hits = materialize(union_all(further).select("digest").distinct())
+        clean = clean.join(broadcast_if_small(hits), "digest", "left_anti")
+    return clean.select("doc.*")
 
 
 def build_automaton(passages: Iterable[tuple[str, bytes]], window_words: int) -> ahocorasick.Automaton:
@@ -77,14 +91,13 @@ def build_automaton(passages: Iterable[tuple[str, bytes]], window_words: int) ->
     return automaton
 
 
-def scan_text(text: bytes, automaton: ahocorasick.Automaton, earlier: dict | None = None) -> dict:
-    """What the automaton finds in one UTF-8 text, together with what an ``earlier`` one found."""
+def scan_text(text: bytes, automaton: ahocorasick.Automaton) -> dict:
+    """What the automaton finds in one UTF-8 text."""
     blanked = text.translate(_NORMALISED)
     tokens = blanked.split()
     matches = list(automaton.iter(_spaced(tokens))) if len(automaton) else []
-    finding = earlier or {"n_words": len(tokens), "n_hit": 0, "item_ids": [], "spans": []}
     if not matches:
-        return finding
+        return {"n_words": len(tokens), "n_hit": 0, "item_ids": [], "spans": []}
 
     starts, ends = _runs(np.frombuffer(blanked, np.uint8) != ord(" "))
     # A match ends on the space after its last word.
@@ -92,8 +105,6 @@ def scan_text(text: bytes, automaton: ahocorasick.Automaton, earlier: dict | Non
     hit = np.zeros(len(tokens), bool)
     for stop, (_, (n_words, _)) in zip(stops, matches):
         hit[stop - n_words : stop] = True
-    for span in finding["spans"]:
-        hit[span["first_word"] : span["first_word"] + span["n_words"]] = True
 
     first, after = _runs(hit)
     character_starts = np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 != 0x80)
@@ -101,26 +112,54 @@ def scan_text(text: bytes, automaton: ahocorasick.Automaton, earlier: dict | Non
     return {
         "n_words": len(tokens),
         "n_hit": int(hit.sum()),
-        "item_ids": sorted(set(finding["item_ids"]).union(*{item_ids for _, (_, item_ids) in matches})),
+        "item_ids": sorted(set().union(*{item_ids for _, (_, item_ids) in matches})),
         "spans": [dict(zip(_SPAN.names, span)) for span in spans.T.tolist()],
     }
 
 
-def _scan(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
-    """Each ``doc`` with what was ``found`` in it. Passes are stored apart, so a worker needs one automaton only."""
-    scanned = docs.select(F.struct("*").alias("doc"), F.lit(None).cast(from_arrow_type(_FINDING)).alias("found"))
-    for number, passages in enumerate(_passages_by_pass(benchmark)):
-        automaton = docs.sparkSession.sparkContext.broadcast(build_automaton(passages, benchmark.window_words))
-        scanned = (materialize(scanned) if number else scanned).withColumn("found", _found_by(automaton))
-    return scanned
+def merge_findings(findings: Sequence[dict]) -> dict:
+    """What several automata found in one text, as if a single one had. Spans that overlap or touch become one."""
+    runs: list[dict] = []
+    for span in sorted((span for finding in findings for span in finding["spans"]), key=itemgetter("first_word")):
+        if not runs or span["first_word"] > runs[-1]["first_word"] + runs[-1]["n_words"]:
+            runs.append(dict(span))
+        elif span["end"] > runs[-1]["end"]:
+            runs[-1].update(n_words=span["first_word"] + span["n_words"] - runs[-1]["first_word"], end=span["end"])
+    return {
+        "n_words": findings[0]["n_words"],
+        "n_hit": sum(run["n_words"] for run in runs),
+        "item_ids": sorted({item_id for finding in findings for item_id in finding["item_ids"]}),
+        "spans": runs,
+    }
+
+
+def _scan(docs: DataFrame, benchmark: Benchmark) -> tuple[DataFrame, list[DataFrame]]:
+    """Each ``doc`` with what the first automaton ``found`` in it, and a table of hits for each further automaton.
+
+    Those passes run one by one, so a worker needs one automaton only. They store no text, only its ``digest``.
+    """
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    automata = (broadcast(build_automaton(lot, benchmark.window_words)) for lot in _passages_by_pass(benchmark))
+    rows = docs.selectExpr("struct(*) AS doc", f"unhex(sha2({TEXT}, 256)) AS digest")
+    scanned, further = rows.withColumn("found", _found_by(next(automata))), []
+    for automaton in automata:
+        further.append(materialize(rows.select("digest", _found_by(automaton).alias("found")).where("found.n_hit > 0")))
+        automaton.destroy()
+    return scanned, further
 
 
 def _found_by(automaton: Broadcast) -> Column:
-    def scan(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        found = (scan_text(text.as_py() or b"", automaton.value, old.as_py()) for text, old in zip(texts, earlier))
-        return pa.array(found, _FINDING)
+    def scan(texts: pa.Array) -> pa.Array:
+        return pa.array((scan_text(text.as_py() or b"", automaton.value) for text in texts), _FINDING)
+
+    return F.arrow_udf(scan, from_arrow_type(_FINDING))(F.col("doc.text").cast("binary"))
+
+
+def _merged(findings: Column) -> Column:
+    def merge(lists: pa.Array) -> pa.Array:
+        return pa.array(map(merge_findings, lists.to_pylist()), _FINDING)
 
-    return F.arrow_udf(scan, from_arrow_type(_FINDING))(F.col("doc.text").cast("binary"), "found")
+    return F.arrow_udf(merge, from_arrow_type(_FINDING))(findings)
 
 
 def _passages_by_pass(benchmark: Benchmark) -> Iterator[list[tuple[str, bytes]]]:

@@ -5,8 +5,12 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 
-from roadsense.llm import queries
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from roadsense.llm import decontamination, queries
 from roadsense.llm.decontamination import Benchmark, drop_contaminated, find_contamination
+from roadsense.sources.scratch import materialize
 from tests.llm.support import bare_words, frame, prose, windows
 from tests.support import assert_same_rows, plan_text, tuples
 
@@ -58,6 +62,33 @@ def test_a_benchmark_too_large_for_one_automaton_gives_the_same(spark):
     assert tuples(find_contamination(docs, Benchmark(items, automaton_bytes=1))) == whole
 
 
+PASSAGES = st.lists(st.sampled_from(["a", "B,", "é", "-"]), max_size=12).map(lambda words: " ".join(words).encode())
+
+
+@given(PASSAGES, st.lists(st.tuples(st.sampled_from("123"), PASSAGES), min_size=1, max_size=4))
+@settings(deadline=None, database=None, max_examples=300)
+def test_merged_findings_equal_those_of_one_automaton(text, passages):
+    def found_with(*lot: tuple[str, bytes]) -> dict:
+        return decontamination.scan_text(text, decontamination.build_automaton(lot, window_words=3))
+
+    assert decontamination.merge_findings([*map(found_with, passages)]) == found_with(*passages)
+
+
+def test_further_passes_drop_their_leaks_and_store_no_text(as_if_large, nothing_is_small, monkeypatch):
+    stored = set()
+
+    def spy(rows):
+        stored.update(rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr(decontamination, "materialize", spy)
+    items = frame(as_if_large, [(seed, prose(seed, 12)) for seed in (1, 2)], "benchmark")
+    clean = [(1, prose(3, 30), "a"), (None, None, None), (None, None, None)]
+    docs = frame(as_if_large, [*clean, (1, prose(1, 30), "a"), *[(None, prose(2, 30), "b")] * 3])
+    assert_same_rows(drop_contaminated(docs, Benchmark(items, automaton_bytes=1)), clean)
+    assert stored == {"digest", "found"}
+
+
 def test_dropping_scans_once_and_shuffles_nothing(spark, corpus_dir):
     docs = queries.read_table(spark, corpus_dir, "documents")
     kept = drop_contaminated(docs, Benchmark(frame(spark, [], "benchmark")))
