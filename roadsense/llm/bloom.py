@@ -3,16 +3,24 @@
 A count is quantised to a level on a logarithmic scale, and its key is inserted once for every level up to that.
 It is read by probing level after level until one is absent. So a count is never read too low, and the chance of
 reading it k levels too high falls exponentially with k.
+
+All bits of an entry lie in one cache line (Putze, Sanders and Singler, 2007), so a probe waits for memory once
+and not once per bit.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-_LOW_HALF = np.uint64(2**32 - 1)
+_PLACE_BITS = 9
+LINE_BYTES = 2**_PLACE_BITS // 8
+# The lines of this many keys stay in the processor's cache from their first bit to their last.
+_KEYS_AT_ONCE = 8192
 
 
 def scramble(keys: np.ndarray) -> np.ndarray:
@@ -55,36 +63,43 @@ class LogFrequencyCoding:
     def encode(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The bytes of a filter that is just large enough for these distinct keys."""
         levels = np.searchsorted(self.thresholds(), counts, side="right")
-        bits = np.zeros(64 * (int(levels.sum()) * self.bits_per_entry // 64 + 8), bool)
+        n_lines = int(levels.sum()) * self.bits_per_entry // (8 * LINE_BYTES) + 1
+        bits = np.zeros(8 * LINE_BYTES * n_lines, bool)
         for level in range(1, levels.max(initial=0) + 1):
             reached = levels >= level
             keys, levels = keys[reached], levels[reached]
-            entries = _entries(keys, level)
-            for number in range(self.hashes):
-                bits[_bit(entries, number, np.uint64(len(bits)))] = True
+            for some in _slices(len(keys)):
+                lines, places = self._addresses(keys[some], level, np.uint64(n_lines))
+                bits[8 * LINE_BYTES * lines + places] = True
         return np.packbits(bits, bitorder="little")
 
     def read_levels(self, filters: np.ndarray, keys: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Each key's level. Its filter is the ``sizes`` bytes from ``starts`` on in ``filters``."""
         levels = np.zeros(len(keys), np.uint16)
-        present, widths = np.arange(len(keys)), (8 * sizes).astype(np.uint64)
+        present, n_lines = np.arange(len(keys)), (sizes // LINE_BYTES).astype(np.uint64)
+
+        def those_with(level: int, asked: np.ndarray) -> np.ndarray:
+            lines, places = self._addresses(keys[asked], level, n_lines[asked])
+            held = filters.take(starts[asked] + LINE_BYTES * lines + (places >> 3))
+            return asked[np.flatnonzero(np.bitwise_and.reduce(held >> (places.astype(np.uint8) & 7)) & 1)]
+
         for level in range(1, len(self.thresholds()) + 1):
-            entries, found = _entries(keys, level), np.ones(len(keys), np.uint8)
-            for number in range(self.hashes):
-                bit = _bit(entries, number, widths)
-                found &= filters[starts + (bit >> 3)] >> (bit & 7).astype(np.uint8)
-            hits = np.flatnonzero(found)
-            if not hits.size:
+            if not present.size:
                 break
-            present, keys, starts, widths = present[hits], keys[hits], starts[hits], widths[hits]
+            present = np.concatenate([those_with(level, present[some]) for some in _slices(len(present))])
             levels[present] = level
         return levels
 
+    def _addresses(self, keys: np.ndarray, level: int, n_lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The line of each key's entry for a level, and one row per hash with its bit in that line."""
+        entries = scramble(keys + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
+        lines = (((entries >> 32) * n_lines) >> 32).view(np.int64)
+        return lines, (self._multipliers * entries.astype(np.uint32)) >> (32 - _PLACE_BITS)
 
-def _entries(keys: np.ndarray, level: int) -> np.ndarray:
-    return scramble(keys + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
+    @cached_property
+    def _multipliers(self) -> np.ndarray:
+        return scramble(np.arange(1, self.hashes + 1, dtype=np.uint64)).astype(np.uint32)[:, None] | 1
 
 
-def _bit(entries: np.ndarray, number: int, width: np.ndarray) -> np.ndarray:
-    """Double hashing on the halves of an entry, scaled to a filter of ``width`` bits."""
-    return ((((entries + number * (entries >> 32)) & _LOW_HALF) * width) >> 32).view(np.int64)
+def _slices(length: int) -> Iterator[slice]:
+    return (slice(start, start + _KEYS_AT_ONCE) for start in range(0, length, _KEYS_AT_ONCE))

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from roadsense.llm.bloom import LINE_BYTES
 from roadsense.llm.expressions import TEXT
 from roadsense.llm.ngrams import NgramCounts, NgramLayout, in_chunks, unpack, unpack_block
 from roadsense.llm.rows import materialize_in_batches
@@ -112,7 +113,7 @@ def _score_by_shuffle(texts: DataFrame, counts: NgramCounts, scorer: _Scorer) ->
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Reads each block and then the questions to it."""
-        nothing = unpack_block({"filter": b"\0", "words": b"", "counts": b""})
+        nothing = unpack_block({"filter": bytes(LINE_BYTES), "words": b"", "counts": b""})
         current = {}
         for batch in batches:
             answers = []

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from roadsense.llm.bloom import LogFrequencyCoding, scramble
+from roadsense.llm.bloom import LINE_BYTES, LogFrequencyCoding, scramble
 from roadsense.llm.expressions import TEXT
 from roadsense.llm.rows import materialize_in_batches
 
@@ -95,8 +95,8 @@ class NgramCounts:
         sizes = np.zeros((self.layout.n_blocks + 1, 2), np.int64)
         for block, *size in self.blocks.select("block", "n_bytes", "n_words").collect():
             sizes[block + 1] = size
-        # A block that no n-gram fell into is a single empty byte.
-        sizes[1:, 0] = sizes[1:, 0].clip(min=1)
+        # A block that no n-gram fell into is a single empty line.
+        sizes[1:, 0] = sizes[1:, 0].clip(min=LINE_BYTES)
         starts, word_starts = sizes.cumsum(axis=0).T.copy()
         held = {
             "filter": np.zeros(starts[-1], np.uint8),
