@@ -71,6 +71,14 @@ def test_broken_files_are_recorded_and_retried_until_they_load(store, landing):
     assert tuples(store.read("ingest_ledger").where("processed"), "broken_parse") == [("",), ("",)]
 
 
+def test_a_run_with_nothing_to_load_leaves_the_store_untouched(store, landing):
+    loaded = ingest.ingest_directory(store, str(landing), "2020_01_01")
+    revision = store.revision
+    idle = ingest.ingest_directory(store, str(landing), "2020_01_01")
+    assert (loaded.count(), idle.count()) == (1, 0) and idle.dtypes == loaded.dtypes
+    assert Store(store.spark, store.location).revision == revision
+
+
 def test_a_run_that_dies_leaves_its_files_due_for_a_retry(store, landing, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(ingest, "plan_update", lambda *arguments: 1 / 0)
