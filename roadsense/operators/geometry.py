@@ -65,7 +65,7 @@ def allocate_geometry_ids(stations: DataFrame, registry: Registry, order: Sequen
     used = registry.points.selectExpr("gid").union(registry.links.selectExpr("greatest(gid_4269, gid_4326)"))
     top = used.selectExpr(f"coalesce(greatest(max(gid), nullif({above}L, 0)), 0L)").scalar()
     # Numbering reads its input twice, first to sample the bounds of its ranges.
-    numbered = number_rows(materialize(stations), order).withColumn("top", top)
+    numbered = number_rows(materialize(stations.withColumn("top", top)), order)
     return numbered.selectExpr(
         *stations.columns, "top + 2 * position - 1 AS gid_4269", "top + 2 * position AS gid_4326"
     )
