@@ -14,15 +14,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 
-from roadsense.llm.expressions import TEXT, ascii_lower, indices, let, words
+from roadsense.llm.expressions import TEXT
 from roadsense.llm.rows import ROW_KEY, broadcast_if_small, join_groups, keep_one_row_each
 from roadsense.primitives.frames import aggregate
 from roadsense.primitives.graph import connected_components
 from roadsense.sources.scratch import materialize
 
 BITS = 64
+# That of Spark's ``xxhash64``, so SQL can reproduce a shingle's hash.
+HASH_SEED = 42
 # Shuffling a row costs about as much as this many comparisons.
 COMPARISONS_PER_ROW = 64
 
@@ -68,19 +71,28 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Each row's ``fingerprint``: the bits that are set in more than half of the XXH64 hashes of its shingles.
+    """Each row's ``doc_id``, ``row_key`` and ``fingerprint``. The texts go no further than the task that reads them."""
+    texts = docs.selectExpr("doc_id", ROW_KEY, f"binary({TEXT}) AS text")
 
-    A to Z are lower-cased, repeated shingles count each time, and a text shorter than a shingle is one shingle.
-    """
-    starts = indices(f"least(size(tokens), greatest(size(tokens) - {shingle_words - 1}, 1))")
-    shingles = f"transform({starts}, i -> xxhash64(concat_ws(' ', slice(tokens, i + 1, {shingle_words}))))"
-    hashed = docs.selectExpr("doc_id", ROW_KEY, f"{let(shingles, tokens=words(ascii_lower(TEXT)))} AS hashes")
-
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.drop_columns("hashes").append_column("fingerprint", pa.array(_majority_bits(batch["hashes"])))
+            prints = pa.array([text_fingerprint(text.as_py(), shingle_words) for text in batch["text"]], pa.int64())
+            yield batch.drop_columns("text").append_column("fingerprint", prints)
+
+    return texts.mapInArrow(condense, texts.drop("text").schema.add("fingerprint", "long"))
+
 
-    return hashed.mapInArrow(vote, hashed.drop("hashes").schema.add("fingerprint", "long"))
+def text_fingerprint(text: bytes, shingle_words: int) -> int:
+    """The bits that are set in more than half of the XXH64 hashes of a UTF-8 text's shingles, as a signed number.
+
+    A to Z are lower-cased, ASCII white space separates words, repeated shingles count each time, and a text
+    shorter than a shingle is one shingle.
+    """
+    tokens = text.lower().split()
+    shingles = map(b" ".join, zip(*(tokens[offset:] for offset in range(min(shingle_words, len(tokens))))))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(HASH_SEED)), "<u8")
+    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+    return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little", signed=True)
 
 
 def bucket_masks(count: int, max_distance: int) -> list[int]:
@@ -181,15 +193,3 @@ def _spanning_forest(tiles: pa.ListArray, max_distance: int) -> pa.RecordBatch:
             ends = root[ends]
     linked = nodes != nodes[root]
     return pa.record_batch({"src": nodes[linked], "dst": nodes[root][linked]})
-
-
-def _majority_bits(hashes: pa.ListArray) -> np.ndarray:
-    """Votes are counted a byte at a time: how often each text has each byte value, times that value's bits."""
-    lengths = hashes.value_lengths().to_numpy()
-    owners = np.repeat(256 * np.arange(len(lengths)), lengths)
-    bits_of_value = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
-    votes = [
-        np.bincount(owners + values, minlength=256 * len(lengths)).reshape(-1, 256) @ bits_of_value
-        for values in hashes.flatten().to_numpy().view(np.uint8).reshape(-1, 8).T
-    ]
-    return np.packbits(2 * np.hstack(votes) > lengths[:, None], axis=1).view(np.int64).ravel()

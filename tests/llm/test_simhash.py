@@ -12,7 +12,14 @@ import pytest
 import xxhash
 
 from roadsense.llm import queries
-from roadsense.llm.simhash import SimHash, bucket_masks, drop_near_duplicates, group_near_duplicates, link_fingerprints
+from roadsense.llm.simhash import (
+    SimHash,
+    bucket_masks,
+    drop_near_duplicates,
+    fingerprints,
+    group_near_duplicates,
+    link_fingerprints,
+)
 from tests.llm.support import ascii_lower, frame, prose, spaced_words, windows
 from tests.support import assert_same_rows, tuples
 
@@ -52,6 +59,16 @@ def test_groups_match_comparing_all_pairs(spark, corpus_dir, documents):
     assert_same_rows(queries.near_duplicate_groups(spark, corpus_dir), expected_groups(documents))
 
 
+def test_a_single_shingle_is_its_own_fingerprint_and_only_ascii_is_normalised(spark):
+    shingles = {"\tOne\x0bTWO\x0c\r\nthree ": "one two three", "É\u00a0A\x1cB\x85C\x00": "É\u00a0a\x1cb\x85c\x00"}
+    texts, normalised = (
+        frame(spark, [(number, text, "a") for number, text in enumerate(column)])
+        for column in (shingles.keys(), shingles.values())
+    )
+    expected = normalised.selectExpr("doc_id", "xxhash64(text)")
+    assert_same_rows(fingerprints(texts, 4).select("doc_id", "fingerprint"), expected)
+
+
 def test_crowds_of_copies_and_near_copies(as_if_large, nothing_is_small):
     near = [(number, f"{prose(1, 150)} {prose(number, number % 9)}") for number in range(150)]
     rows = near + [(number, prose(2, 30) if number % 2 else prose(number, 30)) for number in range(150, 450)]
