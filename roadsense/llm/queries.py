@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from roadsense.llm import (
     decontamination,
+    hard_negatives,
     language_model,
+    lexical_search,
     licenses,
     mixing,
     ngrams,
@@ -15,6 +17,7 @@ from roadsense.llm import (
     secret_scan,
     sharding,
     simhash,
+    token_counts,
     urls,
 )
 from roadsense.llm.expressions import TEXT
@@ -35,6 +38,12 @@ URL_RULES = (
     urls.UrlRule("block", "net", "/es/"),
     urls.UrlRule("block", "net", "/fr/"),
 )
+TOKENIZER = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4096
+ANCHORS = "id % 100 = 0"
+MINING = hard_negatives.Mining(positives=5, negatives=5, window_percent=(80, 100), scale=256)
+RANKING = lexical_search.Bm25(saturation_tenths=20, length_percent=50)
+DOCUMENTS_PER_ITEM = 50
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -156,3 +165,21 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{listed.format('spans')} AS spans",
         "blob",
     )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's size in bytes and in tokens, and whether it is too long for a context of 4,096 tokens."""
+    vocabulary = token_counts.load_vocabulary(TOKENIZER, tokenizer_dir)
+    counts = token_counts.count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
+    return counts.selectExpr("*", f"n_tokens > {CONTEXT_TOKENS} AS over_limit")
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth id, its five best positives, each with five negatives that score up to a fifth lower."""
+    return hard_negatives.mine_hard_negatives(embeddings, ANCHORS, MINING)
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best by BM25, to review for reworded leaks."""
+    index = lexical_search.build_index(read_table(spark, data_dir, "documents"), RANKING)
+    return lexical_search.search(index, read_table(spark, data_dir, "benchmark"), DOCUMENTS_PER_ITEM)

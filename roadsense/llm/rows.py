@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadsense.session import overridden
@@ -65,13 +66,22 @@ def keep_one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return firsts.join(keys.select("row_key"), "row_key").select("doc.*")
 
 
-def materialize_in_batches(rows: DataFrame, batch_bytes: int) -> DataFrame:
-    """``materialize`` a plan that hands texts to Python, about ``batch_bytes`` at a time.
+def small_batches(spark: SparkSession, batch_bytes: int) -> AbstractContextManager:
+    """Hand rows to Python about ``batch_bytes`` at a time.
 
     Spark's default batches take hundreds of megabytes outside the heap, on both sides, once texts are long.
     """
-    settings = {"spark.sql.execution.arrow.maxBytesPerBatch": str(batch_bytes)}
-    with overridden(rows.sparkSession, settings, unless_set=True):
+    return overridden(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(batch_bytes)}, unless_set=True)
+
+
+def packed_rows(spark: SparkSession) -> AbstractContextManager:
+    """Read Parquet a few rows at a time, for tables whose rows hold megabytes each."""
+    return overridden(spark, {"spark.sql.parquet.columnarReaderBatchSize": "8"})
+
+
+def materialize_in_batches(rows: DataFrame, batch_bytes: int) -> DataFrame:
+    """``materialize`` a plan that hands texts to Python, in ``small_batches``."""
+    with small_batches(rows.sparkSession, batch_bytes):
         return materialize(rows)
 
 

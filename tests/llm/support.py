@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterable
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +18,14 @@ SCHEMAS = {
     "pages": pa.schema({"page_id": pa.int64(), "url": pa.string()}),
     "conversations": pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}),
     "labelled": pa.schema({"url": pa.string(), "blocked": pa.bool_()}),
+    "embeddings": pa.schema({"vec_id": pa.int64(), "label": pa.int32(), "embedding": pa.list_(pa.float32())}),
 }
 
 # Names that the operators use for results and for steps on the way, and two that need quoting.
 CLASHING_NAMES = (
     "doc", "row_key", "host", "path", "kept", "n_words", "size", "shard", "slot", "point", "rank", "score", "labels",
     "fingerprint", "origin", "draw", "copies", "found", "blob", "place", "tokens", "features", "pair", "side", "part",
-    "law", "_salt", "a.b", "two words",
+    "law", "id", "vector", "term", "query", "block", "hit", "n_tokens", "_salt", "a.b", "two words",
 )
 
 ODD_TEXTS = (
@@ -72,6 +74,14 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def corpus_sql(data_dir: str, sql: str) -> pa.Table:
+    """The result of DuckDB SQL over a dataset's corpus tables."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark", "embeddings"):
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        return pa.table(connection.sql(sql))
+
+
 def ascii_lower(text: str | None) -> str:
     return re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
 
