@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from roadsense.llm.expressions import SPACED_WORD, TEXT, indices, let, quoted, words
-from roadsense.llm.rows import ROW_KEY, join_groups, keep_rows
+from roadsense.llm.rows import join_groups
 from roadsense.primitives.frames import aggregate
 from roadsense.sources.scratch import materialize
 
@@ -63,37 +63,42 @@ def judge_documents(docs: DataFrame, policy: QualityPolicy = QualityPolicy(), ho
     """Each document's measures, ``failed_rules``, ``base_failed``, its host's rate and verdict, and ``kept``.
 
     ``host`` is a column or SQL expression. Documents without one form a host together. Null and empty texts
-    measure zero and fail as too short. Repeated rows each count towards their host.
+    measure zero and fail as too short, and very long ones are measured whole. A measure or rate that equals its limit
+    does not exceed it. Repeated rows and null ids each get their row and count towards their host. Other columns are
+    ignored, and an empty table gives an empty result.
     """
-    measured = docs.selectExpr(
-        "doc_id", ROW_KEY, f"struct({host} AS name) AS host", f"{text_measures(TEXT)} AS measures"
-    )
-    tested = materialize(
-        measured.select("doc_id", "row_key", "host", "measures.*").selectExpr(
-            "*",
-            f"size({_failed(policy.base_rules)}) > 0 AS base_failed",
-            f"{_failed({**policy.base_rules, **policy.soft_rules})} AS failed_rules",
-        )
-    )
-    allowed = "host_verdict = 'trusted' OR host_verdict = 'screened' AND size(failed_rules) = 0"
-    return join_groups(tested, judge_hosts(tested, policy), "host", "host_docs").selectExpr(
-        "doc_id",
+    return _judge(docs, "doc_id", policy, host).selectExpr(
+        "doc AS doc_id",
         *MEASURES,
         "base_failed",
-        f"NOT base_failed AND ({allowed}) AS kept",
+        "kept",
         "failed_rules",
         "host.name AS host",
         "host_docs",
         "host_failures",
         "host_rate",
         "host_verdict",
-        "row_key",
     )
 
 
 def drop_low_quality(docs: DataFrame, policy: QualityPolicy = QualityPolicy(), host: str = "source") -> DataFrame:
-    """The rows of ``docs`` that ``judge_documents`` keeps, unchanged."""
-    return keep_rows(docs, judge_documents(docs, policy, host).where("kept"))
+    """The rows of ``docs`` that ``judge_documents`` keeps, unchanged and with all their columns."""
+    return _judge(docs, "struct(*)", policy, host).where("kept").select("doc.*")
+
+
+def _judge(docs: DataFrame, carried: str, policy: QualityPolicy, host: str) -> DataFrame:
+    """The measures are stored beside what is ``carried`` as ``doc``, so only the hosts' verdicts need a join."""
+    measured = docs.selectExpr(f"{carried} AS doc", f"struct({host} AS name) AS host", f"{text_measures(TEXT)} AS m")
+    tested = materialize(
+        measured.select("doc", "host", "m.*").selectExpr(
+            "*",
+            f"size({_failed(policy.base_rules)}) > 0 AS base_failed",
+            f"{_failed({**policy.base_rules, **policy.soft_rules})} AS failed_rules",
+        )
+    )
+    allowed = "host_verdict = 'trusted' OR host_verdict = 'screened' AND size(failed_rules) = 0"
+    joined = join_groups(tested, judge_hosts(tested, policy), "host", "host_docs")
+    return joined.selectExpr("*", f"NOT base_failed AND ({allowed}) AS kept")
 
 
 def judge_hosts(tested: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:

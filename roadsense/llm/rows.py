@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import pickle
 from contextlib import AbstractContextManager
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,12 +51,6 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     return salted.join(copied.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
-def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents whose ``row_key`` is in ``keys``, with all their columns."""
-    keyed = docs.selectExpr("struct(*) AS doc", ROW_KEY)
-    return keyed.join(keys.select("row_key"), "row_key", "left_semi").select("doc.*")
-
-
 def keep_one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One document for each of the distinct ``row_key`` in ``keys``, with all its columns.
 
@@ -66,6 +62,16 @@ def keep_one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return firsts.join(keys.select("row_key"), "row_key").select("doc.*")
 
 
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package together with its class, which executors need not have installed."""
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def small_batches(spark: SparkSession, batch_bytes: int) -> AbstractContextManager:
     """Hand rows to Python about ``batch_bytes`` at a time.
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 
 from roadsense.llm.arrays import cut_bytes, in_chunks, offsets_of, spaced_bytes
 from roadsense.llm.expressions import TEXT
-from roadsense.llm.rows import materialize_in_batches
+from roadsense.llm.rows import broadcast_with_code, materialize_in_batches
 
 # How byte-level vocabularies in the style of GPT-2 cut a text before merging.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -163,7 +163,7 @@ class ByteVocabulary(Vocabulary):
 
 
 def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
-    """Read a ``.model`` or ``.tiktoken`` file from ``folder``, by default ``$TOKENIZER_DIR``. Executors need neither."""
+    """Read a ``.model`` or ``.tiktoken`` file from ``folder``, by default ``$TOKENIZER_DIR``."""
     path = Path(folder or os.environ.get("TOKENIZER_DIR", "")) / name
     formats = {".model": PieceVocabulary, ".tiktoken": ByteVocabulary}
     if path.suffix not in formats:
@@ -181,7 +181,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     leftmost merges first. Repeated rows and null ids each get their row, other columns are ignored, and an empty
     table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = broadcast_with_code(docs.sparkSession, vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, COUNTED_BYTES):

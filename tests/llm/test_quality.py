@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import statistics
 from collections import Counter
 
 import pytest
@@ -69,6 +70,31 @@ def test_hosts_are_judged_by_their_shrunk_rates(as_if_large, nothing_is_small):
     assert [kept[host] for host in ("spam", "unlucky", "fine", None)] == [0, 1, 300, 34]
 
 
+def test_rates_and_fates_match_a_plain_calculation(spark):
+    draw = random.Random(5)
+    faults = {"clean": "{}", "short": "too short", "symbols": "{} " + "$$$ " * 5, "lines": "{}" + "\nagain" * 5}
+    risks = {None: 0.2, "spam": 0.9, "fine": 0.004, **{f"usual{number}": 0.15 for number in range(8)}}
+    hosts = {
+        host: draw.choices([*faults], [3 - 3 * risk, risk, risk, risk], k=400 if host == "fine" else 30) + ["lines"]
+        for host, risk in risks.items()
+    }
+    failures = {host: len(kinds) - kinds.count("clean") for host, kinds in hosts.items()}
+    raw = [failures[host] / len(kinds) for host, kinds in hosts.items()]
+    mean, noise = statistics.mean(raw), statistics.mean(1 / len(kinds) for kinds in hosts.values())
+    strength = max((1 - noise) / (statistics.variance(raw) / (mean * (1 - mean)) - noise) - 1, 2)
+
+    rows, expected = [], []
+    for host, kinds in hosts.items():
+        rate = (failures[host] + mean * strength) / (len(kinds) + strength)
+        blocked = rate > max(0.5, mean + 2 * (rate * (1 - rate) / (len(kinds) + strength + 1)) ** 0.5)
+        for kind in kinds:
+            expected.append((len(rows), rate, not blocked and (kind == "clean" or kind != "short" and rate < 0.02)))
+            rows.append((len(rows), faults[kind].format(prose(len(rows), 60)), host))
+    judged = quality.judge_documents(frame(spark, rows)).toArrow()
+    assert_same_rows(judged.select(["doc_id", "host_rate", "kept"]), expected)
+    assert set(judged["host_verdict"].to_pylist()) == {"blocked", "screened", "trusted"}
+
+
 def test_the_prior_that_made_the_hosts_is_found_again(spark):
     draw = random.Random(0)
     sizes = [draw.choice([1, 3, 10, 100]) for _ in range(5000)] + [10**6]
