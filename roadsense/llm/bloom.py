@@ -73,14 +73,14 @@ class LogFrequencyCoding:
                 bits[8 * LINE_BYTES * lines + places] = True
         return np.packbits(bits, bitorder="little")
 
-    def read_levels(self, filters: np.ndarray, keys: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Each key's level. Its filter is the ``sizes`` bytes from ``starts`` on in ``filters``."""
+    def read_levels(self, bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Each key's level in the filter of these bytes."""
         levels = np.zeros(len(keys), np.uint16)
-        present, n_lines = np.arange(len(keys)), (sizes // LINE_BYTES).astype(np.uint64)
+        present, n_lines = np.arange(len(keys)), np.uint64(len(bits) // LINE_BYTES)
 
         def those_with(level: int, asked: np.ndarray) -> np.ndarray:
-            lines, places = self._addresses(keys[asked], level, n_lines[asked])
-            held = filters.take(starts[asked] + LINE_BYTES * lines + (places >> 3))
+            lines, places = self._addresses(keys[asked], level, n_lines)
+            held = bits.take(LINE_BYTES * lines + (places >> 3))
             return asked[np.flatnonzero(np.bitwise_and.reduce(held >> (places.astype(np.uint8) & 7)) & 1)]
 
         for level in range(1, len(self.thresholds()) + 1):

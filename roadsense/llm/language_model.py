@@ -1,26 +1,34 @@
-"""Scoring texts with a smoothed n-gram model whose counts are read from a log-frequency Bloom filter."""
+"""Scoring texts with a smoothed n-gram model whose counts are read from log-frequency Bloom filters.
+
+The filter of the frequent n-grams is broadcast and probed where the texts are. The rare ones need a sixth of a byte
+for each byte of the corpus, which no worker could hold, so their keys travel to their blocks and the levels come
+back. Every corpus takes both ways, and since frequent n-grams never travel, no block is crowded.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from roadsense.llm.bloom import LINE_BYTES
+from roadsense.llm.arrays import equal_runs, in_chunks, in_groups, offsets_of
 from roadsense.llm.expressions import TEXT
-from roadsense.llm.ngrams import NgramCounts, NgramLayout, in_chunks, unpack, unpack_block
-from roadsense.llm.rows import materialize_in_batches
-from roadsense.sources.scratch import materialize
+from roadsense.llm.ngrams import Block, NgramCounts, NgramLayout, is_single, pack, tasks_for, unpack
+from roadsense.llm.rows import broadcast_with_code, materialize_in_batches, packed_rows
 
-# Every Python worker holds its own copy of a broadcast model.
-BROADCAST_BYTES = 192 * 1024**2
 # An n-gram is looked up once for this much text, however often it occurs there.
-SCORED_BYTES = 1536 * 1024
+SCORED_BYTES = 2 * 1024**2
+# A model is copied until it has a block for this many chunks of the scored text.
+CHUNKS_PER_BLOCK = 8
 
+# Stands for the broadcast filter among the numbers of the blocks.
+_BROADCAST = -1
+_ANSWER_SCHEMA = "chunk BIGINT, block INT, levels BINARY, exact BINARY"
 _SCORE_SCHEMA = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
 
 
@@ -41,21 +49,44 @@ class Smoothing:
         return self.weight * longer + (1 - self.weight) * shorter
 
 
-def score_documents(
-    docs: DataFrame, counts: NgramCounts, smoothing: Smoothing = Smoothing(), broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
+def score_documents(docs: DataFrame, counts: NgramCounts, smoothing: Smoothing = Smoothing()) -> DataFrame:
     """Each row's ``n_tokens``, how many of them are ``n_known``, and two log10 probabilities of its whole text.
 
     ``score`` is the n-gram model's. ``base_score`` is that of exact add-one unigrams, as a yardstick. A null or
-    empty text is the end token alone. A model that has seen nothing scores every text 0.
-
-    A model of at most ``broadcast_bytes`` is broadcast, and the texts are not shuffled. For a larger one the
-    n-grams travel to their blocks and the answers back. Both ways give the same numbers.
+    empty text is the end token alone, and a very long one is scored whole. Repeated rows and null ids each get their
+    row, and equal texts get equal scores. Other columns are ignored. An empty table gives an empty result, and a
+    model that has seen nothing scores every text 0.
     """
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
     scorer = _Scorer(counts.layout, counts.n_tokens + counts.n_words + 1, smoothing)
-    score = _score_in_place if counts.n_bytes <= broadcast_bytes else _score_by_shuffle
-    return materialize_in_batches(score(texts, counts, scorer), SCORED_BYTES)
+    frequent = broadcast_with_code(docs.sparkSession, counts.frequent)
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
+    # Questions and scores must see the same chunks even if a task runs again, so those are written down.
+    chunks = materialize_in_batches(texts.mapInArrow(_compress_chunks, "chunk BIGINT, texts BINARY"), SCORED_BYTES)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, compressed in zip(batch["chunk"], batch["texts"]):
+                yield from scorer.ask(number, _expand(compressed), frequent.value)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in in_groups(batches, "copy"):
+            yield from scorer.answer(group)
+
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        return pa.table(scorer.score(_expand(chunk["texts"][0]), answers.sort_by("block")))
+
+    copies = chunks.count() // (CHUNKS_PER_BLOCK * counts.layout.n_blocks) + 1
+    copy = f"IF(block = {_BROADCAST}, -1 - chunk, block * {copies}L + pmod(hash(chunk), {copies})) AS copy"
+    questions = chunks.mapInArrow(ask, f"{_ANSWER_SCHEMA}, keys BINARY").selectExpr("*", copy)
+    blocks = counts.blocks.selectExpr("*", f"explode(sequence(block * {copies}L, (block + 1) * {copies}L - 1)) AS copy")
+    mixed = questions.unionByName(blocks, allowMissingColumns=True)
+    met = mixed.repartition(tasks_for(docs, copies * counts.layout.n_blocks), "copy")
+    answers = met.sortWithinPartitions("copy", "chunk").mapInArrow(answer, _ANSWER_SCHEMA)
+    scored = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, _SCORE_SCHEMA)
+    with packed_rows(docs.sparkSession):
+        stored = materialize_in_batches(scored, SCORED_BYTES)
+    frequent.destroy()
+    return stored
 
 
 @dataclass(frozen=True)
@@ -64,12 +95,43 @@ class _Scorer:
     denominator: int
     smoothing: Smoothing
 
-    def score(self, chunk: pa.RecordBatch, look_up: Callable[[np.ndarray], tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        """``look_up`` answers for the chunk's distinct keys, which it is given in order."""
+    def ask(self, number: pa.Scalar, chunk: pa.RecordBatch, frequent: Block) -> Iterator[pa.RecordBatch]:
+        """What the broadcast filter says of a chunk's distinct keys, and for each block those that it leaves at 0."""
+        keys = np.sort(self.layout.keys(chunk)[0], axis=None)
+        keys = keys[equal_runs(keys)[:-1]]
+        levels, exact = frequent.look_up(self.layout.coding, keys)
+        is_rare = levels < self.layout.frequent_level
+        is_rare[is_single(keys)] = exact == 0
+        levels[is_rare] = 0
+
+        known = {"block": pa.array([_BROADCAST], pa.int32()), "levels": pack(levels), "exact": pack(exact)}
+        for columns in (known, self.layout.by_block(keys[is_rare])):
+            size = len(columns["block"])
+            blank = dict.fromkeys(("block", "levels", "exact", "keys"), pa.nulls(size, pa.binary()))
+            yield pa.record_batch({"chunk": pa.repeat(number, size), **blank, **columns})
+
+    def answer(self, group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Read a block, unless no n-gram fell into it, and then probe it once for each batch of questions."""
+        block = Block.of(self.layout.coding, np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        for rows in group:
+            if rows["block"][0].as_py() == _BROADCAST:
+                yield rows.select(["chunk", "block", "levels", "exact"])
+                continue
+            if rows["filter"][0].is_valid:
+                block, rows = Block.from_row(rows[:1]), rows[1:]
+            keys = unpack(rows["keys"], np.uint64)
+            levels, exact = block.look_up(self.layout.coding, keys)
+            offsets = offsets_of(pc.binary_length(rows["keys"]).to_numpy() // keys.itemsize)
+            found = {"levels": pack(levels, offsets), "exact": pack(exact, offsets_of(is_single(keys))[offsets])}
+            yield pa.record_batch({"chunk": rows["chunk"], "block": rows["block"], **found})
+
+    def score(self, chunk: pa.RecordBatch, answers: pa.Table) -> pa.RecordBatch:
+        """``answers`` are those of the broadcast filter and then, in order, of the blocks that fill its gaps."""
         keys, firsts = self.layout.keys(chunk)
         distinct, places = np.unique(keys, return_inverse=True)
         places = places.reshape(keys.shape)
-        levels, exact = look_up(distinct)
+        levels, exact = _filled(answers["levels"], np.uint16), np.zeros(len(distinct), np.int64)
+        exact[is_single(distinct)] = _filled(answers["exact"], np.int64)
         seen, exact = self.layout.coding.level_counts()[levels[places]], exact[places[0]]
 
         probability = np.minimum((seen[0] + 1) / self.denominator, 1)
@@ -89,58 +151,20 @@ class _Scorer:
         return pa.record_batch({"doc_id": chunk["doc_id"], **totals})
 
 
-def _score_in_place(texts: DataFrame, counts: NgramCounts, scorer: _Scorer) -> DataFrame:
-    model = texts.sparkSession.sparkContext.broadcast(counts.gather())
+def _filled(answers: pa.ChunkedArray, kind: type) -> np.ndarray:
+    values = unpack(answers[:1], kind).copy()
+    values[values == 0] = unpack(answers[1:], kind)
+    return values
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, SCORED_BYTES):
-            yield scorer.score(chunk, lambda keys: scorer.layout.look_up(model.value, keys))
-
-    return texts.mapInArrow(score, _SCORE_SCHEMA)
-
-
-def _score_by_shuffle(texts: DataFrame, counts: NgramCounts, scorer: _Scorer) -> DataFrame:
-    """A chunk asks each block once for all its n-grams, so frequent ones do not crowd a task."""
-    layout = scorer.layout
-
-    def number_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, chunk in enumerate(in_chunks(batches, SCORED_BYTES), TaskContext.get().partitionId() << 32):
-            yield chunk.append_column("chunk", pa.array(np.full(chunk.num_rows, number)))
-
-    def ask(chunk: pa.Table) -> pa.Table:
-        questions = layout.by_block(np.unique(layout.keys(_one_batch(chunk))[0]))
-        return pa.table({**questions, "chunk": pa.repeat(chunk["chunk"][0], len(questions["block"]))})
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Reads each block and then the questions to it."""
-        nothing = unpack_block({"filter": bytes(LINE_BYTES), "words": b"", "counts": b""})
-        current = {}
-        for batch in batches:
-            answers = []
-            for row in batch.to_pylist():
-                block, chunk = row["block"], row["chunk"]
-                if chunk is None:
-                    current = {block: unpack_block(row)}
-                    continue
-                keys = np.frombuffer(row["keys"], np.uint64)
-                levels, exact = layout.look_up(current.get(block, nothing), keys, block)
-                answers.append({"chunk": chunk, "block": block, "levels": levels.tobytes(), "exact": exact.tobytes()})
-            if answers:
-                yield pa.RecordBatch.from_pylist(answers)
-
-    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("block")
-        found = unpack(answers["levels"], np.uint16), unpack(answers["exact"], np.int64)
-        return pa.table(scorer.score(_one_batch(chunk), lambda keys: found))
 
-    numbered = texts.mapInArrow(number_chunks, "doc_id BIGINT, text STRING, chunk BIGINT")
-    chunks = materialize_in_batches(numbered, SCORED_BYTES)
-    questions = chunks.groupBy("chunk").applyInArrow(ask, "block INT, keys BINARY, chunk BIGINT")
-    mixed = questions.unionByName(counts.blocks.select("block", "filter", "words", "counts"), allowMissingColumns=True)
-    ordered = mixed.repartition("block").sortWithinPartitions("block", "chunk")
-    answers = ordered.mapInArrow(answer, "chunk BIGINT, block BIGINT, levels BINARY, exact BINARY")
-    return chunks.groupBy("chunk").cogroup(materialize(answers).groupBy("chunk")).applyInArrow(score, _SCORE_SCHEMA)
+def _compress_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for number, chunk in enumerate(in_chunks(batches, SCORED_BYTES), TaskContext.get().partitionId() << 32):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, chunk.schema, options=options) as writer:
+            writer.write_batch(chunk)
+        yield pa.record_batch({"chunk": [number], "texts": [sink.getvalue().to_pybytes()]})
 
 
-def _one_batch(table: pa.Table) -> pa.RecordBatch:
-    return table.combine_chunks().to_batches()[0]
+def _expand(compressed: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(compressed.as_py()).read_next_batch()

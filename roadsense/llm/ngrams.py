@@ -1,15 +1,15 @@
-"""N-gram counts of a whole corpus, kept in blocks of a log-frequency Bloom filter.
+"""N-gram counts of a whole corpus, kept in log-frequency Bloom filters.
 
 An n-gram is a 64-bit key, odd for a single token and even for a longer one. Its high bits choose its block, so
 sorted keys are already grouped by block. The number of blocks grows with the corpus and their size does not.
-Beside its filter, a block keeps the exact counts of its single tokens.
+The frequent n-grams, whose number has a fixed bound, are kept together in one more block, for broadcast.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,11 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from roadsense.llm.bloom import LINE_BYTES, LogFrequencyCoding, scramble
+from roadsense.llm.arrays import cut_bytes, equal_runs, in_chunks, in_groups, offsets_of
+from roadsense.llm.bloom import LogFrequencyCoding, scramble
 from roadsense.llm.expressions import TEXT
 from roadsense.llm.rows import materialize_in_batches
+from roadsense.session import overridden
 
 END_OF_TEXT = np.uint64(1)
 
@@ -27,17 +29,52 @@ END_OF_TEXT = np.uint64(1)
 BLOCK_LOAD = 16 * 1024**2
 # A task adds up the n-grams of this much text before it hands them to the shuffle.
 COUNTED_BYTES = 6 * 1024**2
+# A block's partial counts are added up whenever this many have arrived.
+PARTIAL_COUNTS = 2_000_000
+MAX_FREQUENT = 2**23
+# Each block is probed with this many keys that it does not hold, to measure its error.
+TRIAL_PROBES = 10_000
 
-_BLOCK_SCHEMA = "block INT, filter BINARY, words BINARY, counts BINARY, n_bytes BIGINT, n_words BIGINT, n_tokens BIGINT"
+_BLOCK_SCHEMA = """
+    block INT, filter BINARY, words BINARY, counts BINARY, frequent_keys BINARY, frequent_counts BINARY,
+    n_bytes BIGINT, n_words BIGINT, n_tokens BIGINT, false_positive_rate DOUBLE"""
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+class Block(NamedTuple):
+    """A filter of some n-grams, and the exact ``counts`` of the single tokens among them, which are sorted."""
+
+    filter: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, coding: LogFrequencyCoding, sorted_keys: np.ndarray, counts: np.ndarray) -> Block:
+        single = is_single(sorted_keys)
+        return cls(coding.encode(sorted_keys, counts), sorted_keys[single], counts[single])
+
+    @classmethod
+    def from_row(cls, row: pa.RecordBatch) -> Block:
+        return cls(unpack(row["filter"], np.uint8), unpack(row["words"], np.uint64), unpack(row["counts"], np.int64))
+
+    def look_up(self, coding: LogFrequencyCoding, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The level of each key, and the exact count of each that is a single token."""
+        tokens = keys[is_single(keys)]
+        exact = np.zeros(len(tokens), np.int64)
+        if self.words.size:
+            places = np.searchsorted(self.words, tokens).clip(max=self.words.size - 1)
+            exact = np.where(self.words[places] == tokens, self.counts[places], 0)
+        return coding.read_levels(self.filter, keys), exact
 
 
 @dataclass(frozen=True)
 class NgramLayout:
-    """What a task must know to write or read blocks."""
+    """What a task must know to write or read blocks. An n-gram is frequent from ``frequent_level`` on."""
 
     order: int
     n_blocks: int
     coding: LogFrequencyCoding
+    frequent_level: int
 
     def keys(self, chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """For each length and token the key of the n-gram that ends there, and each text's first token.
@@ -55,73 +92,51 @@ class NgramLayout:
             keys.append(np.where(depth + 1 >= history, longer, 0))
         return np.stack(keys), firsts
 
-    def block_of(self, keys: np.ndarray) -> np.ndarray:
-        return (((keys >> 32) * np.uint64(self.n_blocks)) >> 32).view(np.int64)
-
     def by_block(self, sorted_keys: np.ndarray, **values: np.ndarray) -> dict[str, pa.Array]:
         """Columns with one row per block, which packs the block's ``keys`` and their ``values``."""
-        blocks = self.block_of(sorted_keys)
-        starts = np.flatnonzero(np.diff(blocks, prepend=-1))
-        bounds = [*itertools.pairwise([*starts, len(blocks)])]
-        packed = {
-            name: pa.array([column[start:stop].tobytes() for start, stop in bounds], pa.binary())
-            for name, column in {"keys": sorted_keys, **values}.items()
-        }
-        return {"block": pa.array(blocks[starts], pa.int32()), **packed}
-
-    def look_up(self, held: Mapping[str, np.ndarray], keys: np.ndarray, first_block: int = 0) -> tuple[np.ndarray, ...]:
-        """The level of each key, and its exact count if it is a known token, from consecutive blocks in memory."""
-        blocks = self.block_of(keys) - first_block
-        levels = self.coding.read_levels(held["filter"], keys, held["starts"][blocks], np.diff(held["starts"])[blocks])
-        exact, tokens = np.zeros(len(keys), np.int64), np.flatnonzero(keys & np.uint64(1))
-        if held["words"].size:
-            places = np.searchsorted(held["words"], keys[tokens]).clip(max=held["words"].size - 1)
-            exact[tokens] = np.where(held["words"][places] == keys[tokens], held["counts"][places], 0)
-        return levels, exact
+        blocks = (((sorted_keys >> 32) * np.uint64(self.n_blocks)) >> 32).astype(np.int32)
+        offsets = equal_runs(blocks)
+        packed = {name: pack(column, offsets) for name, column in {"keys": sorted_keys, **values}.items()}
+        return {"block": pa.array(blocks[offsets[:-1]]), **packed}
 
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """A stored table of blocks, with the totals of the tokens that it was counted from."""
+    """A stored table of ``blocks`` and the block of the ``frequent`` n-grams, with totals.
+
+    Attributes:
+        n_bytes: the size of all filters.
+        false_positive_rate: the measured share of probes that find a level which is not there.
+    """
 
     blocks: DataFrame
+    frequent: Block
     layout: NgramLayout
     n_tokens: int
     n_words: int
     n_bytes: int
-
-    def gather(self) -> dict[str, np.ndarray]:
-        """All blocks in the form that ``look_up`` reads. It takes ``n_bytes`` of memory and one partition more."""
-        sizes = np.zeros((self.layout.n_blocks + 1, 2), np.int64)
-        for block, *size in self.blocks.select("block", "n_bytes", "n_words").collect():
-            sizes[block + 1] = size
-        # A block that no n-gram fell into is a single empty line.
-        sizes[1:, 0] = sizes[1:, 0].clip(min=LINE_BYTES)
-        starts, word_starts = sizes.cumsum(axis=0).T.copy()
-        held = {
-            "filter": np.zeros(starts[-1], np.uint8),
-            "words": np.zeros(self.n_words, np.uint64),
-            "counts": np.zeros(self.n_words, np.int64),
-        }
-        for row in self.blocks.toLocalIterator():
-            unpacked = unpack_block(row)
-            for name, offsets in (("filter", starts), ("words", word_starts), ("counts", word_starts)):
-                held[name][offsets[row["block"]] : offsets[row["block"] + 1]] = unpacked[name]
-        return {**held, "starts": starts}
+    false_positive_rate: float
 
 
 def count_ngrams(
-    docs: DataFrame, order: int = 2, coding: LogFrequencyCoding = LogFrequencyCoding(), block_load: int = BLOCK_LOAD
+    docs: DataFrame,
+    order: int = 2,
+    coding: LogFrequencyCoding = LogFrequencyCoding(),
+    block_load: int = BLOCK_LOAD,
+    max_frequent: int = MAX_FREQUENT,
 ) -> NgramCounts:
-    """Count every n-gram of up to ``order`` tokens in every row. None is pruned, however rare.
+    """Count every n-gram of up to ``order`` tokens in every row, repeated or not. None is pruned, however rare.
 
     Tokens are the words between white space, with A to Z lower-cased, and one end token per text, null or not.
-    Words are told apart by 63 bits of their hash.
+    Words are told apart by 63 bits of their hash. An n-gram is frequent if it recurs, and so often that no more than
+    ``max_frequent`` can.
     """
     if order < 1:
         raise ValueError("the order must be 1 or more")
-    text_bytes = docs.selectExpr("sum(octet_length(text))").first()[0] or 0
-    layout = NgramLayout(order, text_bytes * order // block_load + 1, coding)
+    text_bytes, n_texts = docs.selectExpr("coalesce(sum(octet_length(text)), 0)", "count(*)").first()
+    most_ngrams = order * (text_bytes + 3 * n_texts) // 2
+    frequent_level = int(np.searchsorted(coding.thresholds(), max(most_ngrams / max_frequent, 2))) + 1
+    layout = NgramLayout(order, text_bytes * order // block_load + 1, coding, frequent_level)
 
     def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, COUNTED_BYTES):
@@ -129,18 +144,20 @@ def count_ngrams(
                 distinct, counts = np.unique(keys[keys != 0], return_counts=True)
                 yield pa.record_batch(layout.by_block(distinct, counts=counts.astype(np.uint32)))
 
-    def build_block(partial: pa.Table) -> pa.Table:
-        keys, inverse = np.unique(unpack(partial["keys"], np.uint64), return_inverse=True)
-        counts = np.bincount(inverse, unpack(partial["counts"], np.uint32)).astype(np.int64)
-        bits, single = coding.encode(keys, counts), (keys & np.uint64(1)).astype(bool)
-        arrays = {"filter": bits, "words": keys[single], "counts": counts[single]}
-        totals = {"n_bytes": [len(bits)], "n_words": [int(single.sum())], "n_tokens": [int(counts[single].sum())]}
-        return pa.table({"block": partial["block"][:1], **{k: [v.tobytes()] for k, v in arrays.items()}, **totals})
+    def build_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_block_row(layout, partials) for partials in in_groups(batches, "block"))
 
     partials = docs.selectExpr(f"{TEXT} AS text").mapInArrow(count_chunks, "block INT, keys BINARY, counts BINARY")
-    blocks = materialize_in_batches(partials.groupBy("block").applyInArrow(build_block, _BLOCK_SCHEMA), COUNTED_BYTES)
-    totals = blocks.selectExpr("sum(n_tokens)", "sum(n_words)", "sum(n_bytes + 16 * n_words)").first()
-    return NgramCounts(blocks, layout, *(total or 0 for total in totals))
+    gathered = partials.repartition(tasks_for(docs, layout.n_blocks), "block").sortWithinPartitions("block")
+    with overridden(docs.sparkSession, _FREE_SHUFFLE_FILES):
+        blocks = materialize_in_batches(gathered.mapInArrow(build_blocks, _BLOCK_SCHEMA), COUNTED_BYTES)
+
+    tops = blocks.select("block", "frequent_keys", "frequent_counts").where("length(frequent_keys) > 0").toArrow()
+    tops = tops.sort_by("block")
+    frequent = Block.of(coding, unpack(tops["frequent_keys"], np.uint64), unpack(tops["frequent_counts"], np.int64))
+    sizes = ("sum(n_tokens)", "sum(n_words)", f"sum(n_bytes) + {frequent.filter.size}", "avg(false_positive_rate)")
+    totals = (total or 0 for total in blocks.selectExpr(*sizes).first())
+    return NgramCounts(blocks.select("block", *Block._fields), frequent, layout, *totals)
 
 
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -156,21 +173,49 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[coded.indices.to_numpy()[is_word]], np.bincount(owners, minlength=len(texts))
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches of whole texts into slices that exceed ``text_bytes`` by one text at most."""
-    for batch in batches:
-        lengths = pc.binary_length(batch["text"]).to_numpy() + 1
-        starts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // text_bytes, prepend=-1))
-        for start, stop in itertools.pairwise([*starts, batch.num_rows]):
-            yield batch.slice(start, stop - start)
+def is_single(keys: np.ndarray) -> np.ndarray:
+    return (keys & np.uint64(1)).astype(bool)
+
+
+def tasks_for(rows: DataFrame, n_blocks: int) -> int:
+    """Enough tasks that each has a few blocks, whatever the session's number of shuffle partitions."""
+    return min(n_blocks, max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_blocks // 4))
+
+
+def pack(values: np.ndarray, offsets: np.ndarray | None = None) -> pa.Array:
+    """The bytes of the values between each two ``offsets``, or of all values as one."""
+    offsets = offsets_of([len(values)]) if offsets is None else offsets
+    return cut_bytes(values.tobytes(), offsets * values.itemsize).cast(pa.binary())
+
+
+def unpack(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The values of all rows of a packed column in a row."""
+    return np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), kind)
+
 
+def _block_row(layout: NgramLayout, partials: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
+    """A common n-gram arrives once for each chunk of the corpus, so the counts are added up as they come."""
+    held, n_arrived = [], 0
+    for rows in partials:
+        held.append((unpack(rows["keys"], np.uint64), unpack(rows["counts"], np.uint32)))
+        if (n_arrived := n_arrived + len(held[-1][0])) > PARTIAL_COUNTS:
+            held, n_arrived = [_add_up(held)], 0
+    keys, counts = _add_up(held)
 
-def unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+    frequent = counts >= layout.coding.thresholds()[layout.frequent_level - 1]
+    rare = Block.of(layout.coding, keys[~frequent], counts[~frequent])
+    arrays = {**rare._asdict(), "frequent_keys": keys[frequent], "frequent_counts": counts[frequent]}
+    absent = scramble(np.arange(1, TRIAL_PROBES + 1, dtype=np.uint64))
+    totals = {
+        "n_bytes": [rare.filter.size],
+        "n_words": [is_single(keys).sum()],
+        "n_tokens": [counts[is_single(keys)].sum()],
+        "false_positive_rate": [(layout.coding.read_levels(rare.filter, absent) > 0).mean()],
+    }
+    return pa.record_batch({"block": rows["block"][:1], **{name: pack(held) for name, held in arrays.items()}, **totals})
 
 
-def unpack_block(row: Mapping) -> dict[str, np.ndarray]:
-    """One row of the block table in the form that ``look_up`` reads."""
-    kinds = {"filter": np.uint8, "words": np.uint64, "counts": np.int64}
-    arrays = {name: np.frombuffer(row[name], kind) for name, kind in kinds.items()}
-    return {**arrays, "starts": np.array([0, len(row["filter"])])}
+def _add_up(partials: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = map(np.concatenate, zip(*partials))
+    distinct, inverse = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(inverse, counts).astype(np.int64)

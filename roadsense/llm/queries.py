@@ -118,6 +118,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{counts.n_tokens}L AS train_tokens",
         "base_score",
         "score",
+        f"{counts.false_positive_rate}D AS false_positive_rate",
     )
 
 

@@ -48,7 +48,7 @@ def test_counts_are_never_read_too_low_and_seldom_too_high():
     keys = draw.integers(0, 2**64, 200_000, np.uint64)
     counts = np.concatenate([draw.zipf(1.8, 100_000), np.zeros(100_000, int)])
     bits = coding.encode(keys[:100_000], counts[:100_000])
-    read = coding.read_levels(bits, keys, np.zeros(len(keys), int), np.full(len(keys), len(bits))).astype(int)
+    read = coding.read_levels(bits, keys).astype(int)
     true = np.searchsorted(coding.thresholds(), counts, side="right")
     assert (read >= true).all() and (read > true).mean() < 0.012 and (read > true + 1).mean() < 0.0003
     assert np.allclose(coding.level_counts()[true], counts, rtol=0.23)
@@ -66,7 +66,8 @@ def test_the_baseline_matches_exact_unigram_counts(spark, corpus_dir, documents)
         expected.append((doc_id, held_out(doc_id), len(seen), sum(map(bool, seen)), total, score))
 
     result = queries.language_model_scores(spark, corpus_dir).toArrow()
-    assert_same_rows(result.drop_columns("score"), expected)
+    assert_same_rows(result.drop_columns(["score", "false_positive_rate"]), expected)
+    assert 0.005 < result["false_positive_rate"][0].as_py() < 0.015
     assert all(-math.inf < score < 0 for score in result["score"].to_pylist())
     unseen = result.filter(result["held_out"])
     assert sum(unseen["score"].to_pylist()) > sum(unseen["base_score"].to_pylist())
@@ -109,14 +110,25 @@ def test_held_out_text_beats_its_own_words_in_another_order(spark):
     assert base == pytest.approx(same_base) and fluent > base / 2 and jumbled < base
 
 
-@pytest.mark.parametrize("training_rows", [3, 100])
-def test_a_model_too_large_to_broadcast_gives_the_same_scores(as_if_large, monkeypatch, training_rows):
+@pytest.mark.parametrize(("training_rows", "block_load"), [(3, 9), (100, 10_000), (100, 10**6)])
+def test_blocks_and_the_share_that_is_broadcast_change_no_score(as_if_large, monkeypatch, training_rows, block_load):
+    roomy = LogFrequencyCoding(bits_per_entry=128, hashes=16)
+    rows = [(number, prose(number, 2 * number, 300), "a") for number in range(100)]
+    training, docs = frame(as_if_large, rows[:training_rows]), frame(as_if_large, rows + odd_documents()).repartition(3)
+    expected = score_documents(docs, count_ngrams(training, 3, roomy))
+
     monkeypatch.setattr("roadsense.llm.language_model.SCORED_BYTES", 2000)
-    rows = [(number, prose(number, 2 * number), "a") for number in range(100)]
-    model = count_ngrams(frame(as_if_large, rows[:training_rows]), order=3, block_load=training_rows**2)
-    docs = frame(as_if_large, rows + odd_documents()).repartition(3)
-    assert model.layout.n_blocks > 8
-    assert_same_rows(score_documents(docs, model, broadcast_bytes=0), score_documents(docs, model))
+    monkeypatch.setattr("roadsense.llm.ngrams.PARTIAL_COUNTS", 500)
+    model = count_ngrams(training, 3, roomy, block_load, max_frequent=3000)
+    assert_same_rows(score_documents(docs, model), expected)
+
+
+def test_the_model_grows_with_the_corpus_and_its_broadcast_part_does_not(spark):
+    corpora = ([(seed, f"of the {prose(seed, 20)} of the") for seed in range(size)] for size in (300, 3000))
+    small, large = (count_ngrams(frame(spark, rows), block_load=20_000, max_frequent=1000) for rows in corpora)
+    assert large.n_bytes > 5 * small.n_bytes and large.layout.n_blocks > 5 * small.layout.n_blocks
+    assert len(large.frequent.words) == len(small.frequent.words) == 3
+    assert large.false_positive_rate == pytest.approx(small.false_positive_rate, abs=0.004)
 
 
 def test_a_model_of_nothing_scores_zero(spark):
