@@ -1,37 +1,34 @@
-"""Finding benchmark passages in documents with an Aho-Corasick automaton.
+"""Finding benchmark passages in documents with one Aho-Corasick automaton.
 
-Both sides are normalised to their words with one space between: A to Z are lower-cased, and all other ASCII
-characters but digits and letters separate words. The automaton holds every window of the benchmark, so a text is
-scanned once, whatever their number. Matches are then mapped back to offsets in the original text.
+Both sides are normalised to their words: A to Z are lower-cased, and all other ASCII characters but digits and
+letters separate words. The automaton holds every window of the benchmark, so a text is scanned once, whatever their
+number, and nothing is shuffled. Matches are then mapped back to offsets in the original text.
 """
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from operator import itemgetter
+from itertools import pairwise
+from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from roadsense.llm.expressions import BARE_WORD, TEXT
-from roadsense.llm.rows import broadcast_if_small
-from roadsense.primitives.frames import aggregate, union_all
-from roadsense.sources.scratch import materialize
+from roadsense.llm import arrays
+from roadsense.llm.automaton import Automaton
+from roadsense.llm.rows import broadcast_with_code
+
+SCANNED_BYTES = 3 * 1024**2
 
 _SPAN = pa.struct([(name, pa.int64()) for name in ("first_word", "n_words", "start", "end")])
 _FINDING = pa.struct(
     [("n_words", pa.int64()), ("n_hit", pa.int64()), ("item_ids", pa.list_(pa.string())), ("spans", pa.list_(_SPAN))]
 )
-# Each UTF-8 byte in normalised text. All bytes of characters beyond ASCII belong to words.
-_NORMALISED = bytes(byte if re.fullmatch(BARE_WORD, chr(byte)) else ord(" ") for byte in bytes(range(256)).lower())
 
 
 @dataclass(frozen=True)
@@ -42,145 +39,98 @@ class Benchmark:
         items: has ``item_id`` and the ``fields``. Rows with one id are one item, and a null id reads as empty.
         fields: the columns with questions, answers and the like. A window never spans two of them.
         window_words: how many words in a row make a leak. A field with fewer, but at least one, is one window.
-        automaton_bytes: the text that goes into one automaton, which takes some 400 times as much memory in
-            each Python worker. A larger benchmark takes several passes over the texts, with the same result.
+        max_bytes: a benchmark with more text is refused, since its automaton is broadcast. That takes about 25 times
+            as much memory as the text, in each Python worker.
     """
 
     items: DataFrame
     fields: Sequence[str] = ("text",)
     window_words: int = 10
-    automaton_bytes: int = 512 * 1024
+    max_bytes: int = 64 * 1024**2
 
 
 def find_contamination(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
     """Each row's ``n_words``, the ``n_hit`` of them inside a window, the windows' ``item_ids``, and the ``spans``.
 
-    Item ids are sorted strings. A span is a longest run of hit words, with its ``first_word`` and ``n_words``,
-    and its ``start`` and exclusive ``end`` in code points of the original. Null and empty texts have no words.
+    Item ids are sorted strings, and a window that several items share names them all. A span is a longest run of hit
+    words, with its ``first_word`` and ``n_words``, and its ``start`` and exclusive ``end`` in code points of the
+    original. Null and empty texts have no words, and very long ones are scanned whole. Repeated rows and null ids
+    each get their row, and other columns are ignored. No documents give no rows, and no items give no hits.
     """
-    scanned, further = _scan(docs.select("doc_id", "text"), benchmark)
-    findings = scanned.select("doc.doc_id", "digest", "found")
-    if further:
-        hits = materialize(aggregate(union_all(further), ["digest"], "collect_set(found) AS further"))
-        merged = _merged(F.expr("concat(array(found), coalesce(further, array()))"))
-        findings = findings.join(broadcast_if_small(hits), "digest", "left").withColumn("found", merged)
-    return findings.select("doc_id", "found.*")
+    return docs.select("doc_id", _found_in(F.col("text"), benchmark).alias("found")).select("doc_id", "found.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
-    """The rows of ``docs`` that hold no window, unchanged. With one automaton, nothing is shuffled."""
-    scanned, further = _scan(docs, benchmark)
-    clean = scanned.where("found.n_hit = 0").select("doc", "digest")
-    if further:
-        hits = materialize(union_all(further).select("digest").distinct())
-        clean = clean.join(broadcast_if_small(hits), "digest", "left_anti")
-    return clean.select("doc.*")
-
-
-def build_automaton(passages: Iterable[tuple[str, bytes]], window_words: int) -> ahocorasick.Automaton:
-    """Maps each window of these item ids and texts to its number of words and its items."""
-    owners = defaultdict(set)
-    for item_id, text in passages:
-        tokens = text.translate(_NORMALISED).split()
-        for start in range(min(len(tokens), max(len(tokens) - window_words + 1, 1))):
-            owners[_spaced(tokens[start : start + window_words])].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for window, item_ids in owners.items():
-        automaton.add_word(window, (window.count(" ") - 1, frozenset(item_ids)))
-    automaton.make_automaton()
-    return automaton
-
-
-def scan_text(text: bytes, automaton: ahocorasick.Automaton) -> dict:
-    """What the automaton finds in one UTF-8 text."""
-    blanked = text.translate(_NORMALISED)
-    tokens = blanked.split()
-    matches = list(automaton.iter(_spaced(tokens))) if len(automaton) else []
-    if not matches:
-        return {"n_words": len(tokens), "n_hit": 0, "item_ids": [], "spans": []}
-
-    starts, ends = _runs(np.frombuffer(blanked, np.uint8) != ord(" "))
-    # A match ends on the space after its last word.
-    stops = np.searchsorted(np.cumsum(ends - starts + 1), [end for end, _ in matches]) + 1
-    hit = np.zeros(len(tokens), bool)
-    for stop, (_, (n_words, _)) in zip(stops, matches):
-        hit[stop - n_words : stop] = True
-
-    first, after = _runs(hit)
-    character_starts = np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 != 0x80)
-    spans = np.stack([first, after - first, *np.searchsorted(character_starts, [starts[first], ends[after - 1]])])
-    return {
-        "n_words": len(tokens),
-        "n_hit": int(hit.sum()),
-        "item_ids": sorted(set().union(*{item_ids for _, (_, item_ids) in matches})),
-        "spans": [dict(zip(_SPAN.names, span)) for span in spans.T.tolist()],
-    }
-
-
-def merge_findings(findings: Sequence[dict]) -> dict:
-    """What several automata found in one text, as if a single one had. Spans that overlap or touch become one."""
-    runs: list[dict] = []
-    for span in sorted((span for finding in findings for span in finding["spans"]), key=itemgetter("first_word")):
-        if not runs or span["first_word"] > runs[-1]["first_word"] + runs[-1]["n_words"]:
-            runs.append(dict(span))
-        elif span["end"] > runs[-1]["end"]:
-            runs[-1].update(n_words=span["first_word"] + span["n_words"] - runs[-1]["first_word"], end=span["end"])
-    return {
-        "n_words": findings[0]["n_words"],
-        "n_hit": sum(run["n_words"] for run in runs),
-        "item_ids": sorted({item_id for finding in findings for item_id in finding["item_ids"]}),
-        "spans": runs,
-    }
-
-
-def _scan(docs: DataFrame, benchmark: Benchmark) -> tuple[DataFrame, list[DataFrame]]:
-    """Each ``doc`` with what the first automaton ``found`` in it, and a table of hits for each further automaton.
-
-    Those passes run one by one, so a worker needs one automaton only. They store no text, only its ``digest``.
-    """
-    broadcast = docs.sparkSession.sparkContext.broadcast
-    automata = (broadcast(build_automaton(lot, benchmark.window_words)) for lot in _passages_by_pass(benchmark))
-    rows = docs.selectExpr("struct(*) AS doc", f"unhex(sha2({TEXT}, 256)) AS digest")
-    scanned, further = rows.withColumn("found", _found_by(next(automata))), []
-    for automaton in automata:
-        further.append(materialize(rows.select("digest", _found_by(automaton).alias("found")).where("found.n_hit > 0")))
-        automaton.destroy()
-    return scanned, further
-
+    """The rows of ``docs`` in which ``find_contamination`` has no hit, unchanged and with all their columns."""
+    return docs.where(_found_in(F.col("text"), benchmark)["n_hit"] == 0)
+
+
+class LeakFinder(NamedTuple):
+    """The benchmark's distinct ``words``, the automaton of its windows, and the ``owners`` of each window."""
+
+    words: pa.Array
+    automaton: Automaton
+    owner_offsets: np.ndarray
+    owners: np.ndarray
+    item_ids: pa.Array
+
+    @classmethod
+    def build(cls, item_ids: pa.Array, texts: pa.Array, window_words: int) -> LeakFinder:
+        split, items = arrays.bare_words(texts), item_ids.dictionary_encode()
+        coded, n_words = split.spelled.dictionary_encode(), np.diff(split.firsts)
+        passages = np.repeat(np.arange(len(texts)), n_words)
+        lengths = np.minimum(n_words, window_words)[passages]
+        starts = np.flatnonzero(np.arange(len(passages)) + lengths <= split.firsts[passages + 1])
+        automaton, windows = Automaton.build(coded.indices.to_numpy() + 1, starts, lengths[starts])
+        owned = np.unique(windows << 32 | items.indices.to_numpy()[passages[starts]])
+        offsets = np.searchsorted(owned >> 32, np.arange(len(automaton.lengths) + 1))
+        return cls(coded.dictionary, automaton, offsets, owned.astype(np.int32), items.dictionary)
+
+    def scan(self, texts: pa.Array) -> Iterator[dict]:
+        """What is found in each UTF-8 text."""
+        split = arrays.bare_words(texts)
+        symbols = pc.index_in(split.spelled, self.words).fill_null(-1).to_numpy() + 1
+        # The symbol of unknown words stands after each text, so that no match runs on into the next.
+        ending = self.automaton.scan(np.insert(symbols, split.firsts[1:], 0))
+        for number, (first, stop) in enumerate(pairwise(split.firsts.tolist())):
+            finding = {"n_words": stop - first, "n_hit": 0, "item_ids": [], "spans": []}
+            if (windows := ending[first + number : stop + number]).any():
+                starts = split.starts[first:stop]
+                ends = starts + pc.binary_length(split.spelled[first:stop]).to_numpy()
+                finding |= self._describe(windows, texts[number].as_buffer(), starts, ends)
+            yield finding
+
+    def _describe(self, windows: np.ndarray, text: pa.Buffer, starts: np.ndarray, ends: np.ndarray) -> dict:
+        """From the longest window that ends at each word of a text, and the words' offsets in bytes."""
+        places = np.arange(len(windows))
+        reach = places + 1 - self.automaton.lengths[windows]
+        hit = np.minimum.accumulate(reach[::-1])[::-1] <= places
+        first, after = arrays.true_runs(hit)
+        character_starts = np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 != 0x80)
+        spans = np.stack([first, after - first, *np.searchsorted(character_starts, [starts[first], ends[after - 1]])])
+        owned, _ = arrays.members(self.owner_offsets, self.automaton.with_suffixes(windows))
+        return {
+            "n_hit": int(hit.sum()),
+            "item_ids": sorted(self.item_ids.take(np.unique(self.owners[owned])).to_pylist()),
+            "spans": [dict(zip(_SPAN.names, span)) for span in spans.T.tolist()],
+        }
+
+
+def _found_in(text: Column, benchmark: Benchmark) -> Column:
+    finder = broadcast_with_code(benchmark.items.sparkSession, _leak_finder(benchmark))
 
-def _found_by(automaton: Broadcast) -> Column:
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array((scan_text(text.as_py() or b"", automaton.value) for text in texts), _FINDING)
-
-    return F.arrow_udf(scan, from_arrow_type(_FINDING))(F.col("doc.text").cast("binary"))
-
+        chunks = arrays.in_chunks([pa.record_batch({"text": texts})], SCANNED_BYTES)
+        return pa.array([finding for chunk in chunks for finding in finder.value.scan(chunk["text"])], _FINDING)
 
-def _merged(findings: Column) -> Column:
-    def merge(lists: pa.Array) -> pa.Array:
-        return pa.array(map(merge_findings, lists.to_pylist()), _FINDING)
+    return F.arrow_udf(scan, from_arrow_type(_FINDING))(text.cast("binary"))
 
-    return F.arrow_udf(merge, from_arrow_type(_FINDING))(findings)
 
-
-def _passages_by_pass(benchmark: Benchmark) -> Iterator[list[tuple[str, bytes]]]:
-    """The benchmark's texts, fetched a partition at a time, in lots of at most ``automaton_bytes`` or one text."""
+def _leak_finder(benchmark: Benchmark) -> LeakFinder:
     texts = F.explode(F.array(*(F.col(name).cast("string").cast("binary") for name in benchmark.fields)))
-    passages = benchmark.items.select(F.expr("coalesce(string(item_id), '')"), texts).dropna()
-    lot, size = [], 0
-    for item_id, text in passages.toLocalIterator():
-        if lot and size + len(text) > benchmark.automaton_bytes:
-            yield lot
-            lot, size = [], 0
-        lot.append((item_id, bytes(text)))
-        size += len(text)
-    yield lot
-
-
-def _spaced(tokens: Sequence[bytes]) -> str:
-    """Words with a space on either side, so that only whole words match. Each character stands for one byte."""
-    return b" ".join([b"", *tokens, b""]).decode("latin-1")
-
-
-def _runs(flags: np.ndarray) -> np.ndarray:
-    """The starts and the exclusive ends of the runs of true values."""
-    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2).T
+    passages = benchmark.items.select(F.expr("coalesce(string(item_id), '') AS id"), texts.alias("text")).dropna()
+    size = passages.selectExpr("sum(octet_length(id) + octet_length(text) + 1)").first()[0] or 0
+    if size > benchmark.max_bytes:
+        raise ValueError(f"the benchmark has {size} bytes; raise max_bytes if the workers have the memory")
+    ids, texts = (column.combine_chunks() for column in passages.toArrow().columns)
+    return LeakFinder.build(ids, texts, benchmark.window_words)

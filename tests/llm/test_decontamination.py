@@ -3,37 +3,47 @@
 from __future__ import annotations
 
 import hashlib
+import pickle
 from collections import defaultdict
 
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from roadsense.llm import decontamination, queries
-from roadsense.llm.decontamination import Benchmark, drop_contaminated, find_contamination
-from roadsense.sources.scratch import materialize
-from tests.llm.support import bare_words, frame, prose, windows
+from roadsense.llm.decontamination import Benchmark, LeakFinder, drop_contaminated, find_contamination
+from tests.llm.support import bare_words, frame, prose, windows, write_tables
 from tests.support import assert_same_rows, plan_text, tuples
 
 
-def test_hits_match_a_lookup_of_every_window(spark, corpus_dir, documents, benchmark_items):
+def looked_up(texts: list[str | None], items: list[tuple], window_words: int = 10) -> list[tuple[list, list, list]]:
+    """Each text's words, the places of those that are hit, and the items that hit them."""
     owners = defaultdict(set)
-    for item_id, text in benchmark_items:
+    for item_id, text in items:
         if words := bare_words(text):
-            for window in windows(words, min(10, len(words))):
+            for window in windows(words, min(window_words, len(words))):
                 owners[window].add("" if item_id is None else str(item_id))
-
-    expected, hit_words = [], {}
-    for doc_id, text, _ in documents:
-        words, hit, items = bare_words(text), set(), set()
-        for length in set(map(len, owners)):
+    lengths, found = set(map(len, owners)), []
+    for words in map(bare_words, texts):
+        hit, item_ids = set(), set()
+        for length in lengths:
             for start, window in enumerate(windows(words, length)):
                 if window in owners:
                     hit.update(range(start, start + length))
-                    items |= owners[window]
-        digest = hashlib.sha256(",".join(sorted(items)).encode()).hexdigest()
+                    item_ids |= owners[window]
+        found.append((words, sorted(hit), sorted(item_ids)))
+    return found
+
+
+def test_hits_match_a_lookup_of_every_window(spark, corpus_dir, documents, benchmark_items):
+    expected, hit_words = [], {}
+    found = looked_up([text for _, text, _ in documents], benchmark_items)
+    for (doc_id, text, _), (words, hit, items) in zip(documents, found):
+        digest = hashlib.sha256(",".join(items).encode()).hexdigest()
         expected.append((doc_id, len(words), len(hit), len(items), digest, bool(hit)))
         if hit:
-            hit_words[doc_id] = text, [words[place] for place in sorted(hit)]
+            hit_words[doc_id] = text, [words[place] for place in hit]
 
     result = queries.benchmark_leaks(spark, corpus_dir).toArrow()
     assert len(hit_words) > 10
@@ -53,40 +63,46 @@ def test_spans_point_into_the_original_and_fields_stay_apart(spark):
     assert [row.n_hit for row in clean] == [0, 0]
 
 
-def test_a_benchmark_too_large_for_one_automaton_gives_the_same(spark):
-    words = prose(1, 60).split()
-    items = frame(spark, [(start, " ".join(words[start : start + 14])) for start in (0, 8, 40)], "benchmark")
-    docs = frame(spark, [(1, " ".join(words)), (2, " ".join(words[:12])), (3, None), (4, prose(2, 30))])
-    whole = tuples(find_contamination(docs, Benchmark(items)))
-    assert [n_hit for _, _, n_hit, *_ in whole] == [36, 12, 0, 0]
-    assert tuples(find_contamination(docs, Benchmark(items, automaton_bytes=1))) == whole
-
+def test_a_benchmark_of_megabytes_takes_one_automaton_and_one_scan(spark, tmp_path, monkeypatch):
+    items = [(seed, prose(seed, 200, 10**5)) for seed in range(3400)]
+    assert sum(len(text) for _, text in items) > 5 * 1024**2
+    texts = [f"{prose(-seed, 30)} {items[seed][1][:200]} {items[-seed][1][-90:]}" for seed in range(1, 3400, 40)]
+    folder = write_tables(tmp_path, documents=[*enumerate([*texts, None])], benchmark=items)
+    built, send = [], decontamination.broadcast_with_code
+    monkeypatch.setattr(decontamination, "broadcast_with_code", lambda *given: built.append(given[1]) or send(*given))
+    monkeypatch.setattr(decontamination, "SCANNED_BYTES", 5000)
 
-PASSAGES = st.lists(st.sampled_from(["a", "B,", "é", "-"]), max_size=12).map(lambda words: " ".join(words).encode())
+    docs, benchmark = (queries.read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    found = find_contamination(docs, Benchmark(benchmark))
+    expected = [(n, len(words), len(hit), ids) for n, (words, hit, ids) in enumerate(looked_up([*texts, None], items))]
+    assert tuples(found.drop("spans")) == expected
+    assert plan_text(found).count(") Scan parquet") == plan_text(found).count(") ArrowEvalPython") == len(built) == 1
+    assert len(pickle.dumps(built[0])) < 25 * 5 * 1024**2
 
 
-@given(PASSAGES, st.lists(st.tuples(st.sampled_from("123"), PASSAGES), min_size=1, max_size=4))
-@settings(deadline=None, database=None, max_examples=300)
-def test_merged_findings_equal_those_of_one_automaton(text, passages):
-    def found_with(*lot: tuple[str, bytes]) -> dict:
-        return decontamination.scan_text(text, decontamination.build_automaton(lot, window_words=3))
+PASSAGES = st.lists(st.sampled_from(["a", "B,", "é", "-"]), max_size=12).map(" ".join)
 
-    assert decontamination.merge_findings([*map(found_with, passages)]) == found_with(*passages)
 
+@given(
+    st.lists(PASSAGES, min_size=1, max_size=20),
+    st.lists(st.tuples(st.sampled_from("123"), PASSAGES), min_size=1, max_size=4),
+    st.integers(1, 5),
+)
+@settings(deadline=None, database=None, max_examples=300)
+def test_overlapping_and_nested_windows_are_all_found(texts, items, window_words):
+    finder = LeakFinder.build(*map(pa.array, zip(*items)), window_words)
+    for finding, (words, hit, item_ids) in zip(finder.scan(pa.array(texts)), looked_up(texts, items, window_words)):
+        covered = [span["first_word"] + offset for span in finding["spans"] for offset in range(span["n_words"])]
+        assert (finding["n_words"], covered, finding["item_ids"]) == (len(words), hit, item_ids)
 
-def test_further_passes_drop_their_leaks_and_store_no_text(as_if_large, nothing_is_small, monkeypatch):
-    stored = set()
-
-    def spy(rows):
-        stored.update(rows.columns)
-        return materialize(rows)
 
-    monkeypatch.setattr(decontamination, "materialize", spy)
-    items = frame(as_if_large, [(seed, prose(seed, 12)) for seed in (1, 2)], "benchmark")
+def test_leaks_are_dropped_whatever_their_ids(spark):
+    items = frame(spark, [(seed, prose(seed, 12)) for seed in (1, 2)], "benchmark")
     clean = [(1, prose(3, 30), "a"), (None, None, None), (None, None, None)]
-    docs = frame(as_if_large, [*clean, (1, prose(1, 30), "a"), *[(None, prose(2, 30), "b")] * 3])
-    assert_same_rows(drop_contaminated(docs, Benchmark(items, automaton_bytes=1)), clean)
-    assert stored == {"digest", "found"}
+    docs = frame(spark, [*clean, (1, prose(1, 30), "a"), *[(None, prose(2, 30), "b")] * 3])
+    assert_same_rows(drop_contaminated(docs, Benchmark(items)), clean)
+    with pytest.raises(ValueError, match="raise max_bytes"):
+        drop_contaminated(docs, Benchmark(items, max_bytes=100))
 
 
 def test_dropping_scans_once_and_shuffles_nothing(spark, corpus_dir):
