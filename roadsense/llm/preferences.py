@@ -14,7 +14,8 @@ from roadsense.primitives.ordering import with_neighbours
 from roadsense.sources.scratch import materialize
 
 SIDES = ("chosen", "rejected")
-TURNS_PER_ROW = 1024
+# A longer conversation is sorted, compared and rendered in parts of this many turns, by as many tasks.
+TURNS_PER_PART = 1024
 
 
 @dataclass(frozen=True)
@@ -32,21 +33,19 @@ class ChatTemplate:
     unknown_role: str = "unknown"
 
 
-def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = TURNS_PER_ROW
-) -> DataFrame:
+def format_preferences(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Pair the conversations with equal ``conv_id`` and split them where they first differ in role or text.
 
     Both inputs have ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Turns are ordered by
     number, null first, and then by role and text. Repeated rows count once. A null role is the template's unknown
     role, a null text is empty, and null is an id like any other. A side without the conversation has no turns.
+    Texts and conversations of any length stay whole, and empty tables give an empty result.
 
     Returns:
-        Per pair the ``prompt``, the ``chosen`` and ``rejected`` completions and the number of turns in each.
+        One row per pair: the ``prompt``, the ``chosen`` and ``rejected`` completions and the number of turns in each.
         ``chosen_mask`` and ``rejected_mask`` are the spans of a completion to train on, in code points and without
         their end. A pair is ``trainable`` if both have one. ``has_marker`` warns that a turn holds the template's
-        own markers. A conversation of more than ``turns_per_row`` turns comes as several rows, whose texts join
-        up in the order of ``part``, so that no task ever holds it whole.
+        own markers.
     """
     turns = union_all(
         rows.selectExpr(
@@ -59,21 +58,44 @@ def format_preferences(
         for side, rows in zip(SIDES, (chosen, rejected))
     )
     sizes = aggregate(turns, ["pair", "side"], "count(*) AS size")
-    long_pairs = materialize(sizes.where(f"size > {turns_per_row}").select("pair").distinct())
+    long_pairs = materialize(sizes.where(f"size > {TURNS_PER_PART}").select("pair").distinct())
     if long_pairs.isEmpty():
-        return _render(_whole(turns), template)
-    long_pairs = broadcast_if_small(long_pairs)
-    short, long = turns.join(long_pairs, "pair", "left_anti"), turns.join(long_pairs, "pair", "left_semi")
-    return _render(_whole(short).unionByName(_in_parts(long, turns_per_row)), template)
+        pairs = _render_whole(turns, template)
+    else:
+        long_pairs = broadcast_if_small(long_pairs)
+        short, long = turns.join(long_pairs, "pair", "left_anti"), turns.join(long_pairs, "pair", "left_semi")
+        pairs = _render_whole(short, template).unionByName(_joined_up(_render(_in_parts(long), template)))
+    return pairs.selectExpr("*", "size(chosen_mask) > 0 AND size(rejected_mask) > 0 AS trainable")
 
 
-def _whole(turns: DataFrame) -> DataFrame:
-    return _side_by_side(turns.selectExpr("*", "0L AS part")).selectExpr("*", "false AS forked_earlier")
+def _render_whole(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    whole = _side_by_side(turns.selectExpr("*", "0L AS part")).selectExpr("*", "false AS forked_earlier")
+    return _render(whole, template).drop("part")
 
 
-def _in_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
+def _joined_up(parts: DataFrame) -> DataFrame:
+    """One row from the rendered parts of each pair. A part's masks move by the length of the parts before it."""
+
+    def in_order(column: str) -> str:
+        return f"sort_array(collect_list(struct(part, {column} AS piece))).piece"
+
+    def shifted(side: str) -> str:
+        return f"transform({side}_mask, s -> struct(s.start + {side}_shift AS start, s.end + {side}_shift AS end))"
+
+    so_far = "OVER (PARTITION BY conv_id ORDER BY part)"
+    return aggregate(
+        parts.selectExpr("*", *(f"sum(length({side})) {so_far} - length({side}) AS {side}_shift" for side in SIDES)),
+        ["conv_id"],
+        *(f"concat_ws('', {in_order(name)}) AS {name}" for name in ("prompt", *SIDES)),
+        *(f"flatten({in_order(shifted(side))}) AS {side}_mask" for side in SIDES),
+        *(f"int(sum(n_{name}_turns)) AS n_{name}_turns" for name in ("prompt", *SIDES)),
+        "bool_or(has_marker) AS has_marker",
+    )
+
+
+def _in_parts(turns: DataFrame) -> DataFrame:
     numbered = with_neighbours(turns.distinct(), ["pair", "side"], ["turn", "role", "text"])
-    part = f"(position - 1) DIV {turns_per_row} AS part"
+    part = f"(position - 1) DIV {TURNS_PER_PART} AS part"
     parts = materialize(_side_by_side(numbered.selectExpr(*turns.columns, part)))
     forks = materialize(aggregate(parts, ["pair"], "min(IF(chosen = rejected, NULL, part)) AS fork"))
     joined = parts.join(broadcast_if_small(forks), "pair")
@@ -100,7 +122,7 @@ def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
     )
     markers = [f"contains(t.role || t.text, {quoted(marker)})" for marker in (template.start, template.end) if marker]
     forged = " OR ".join(markers) or "false"
-    rendered = split.selectExpr(
+    return split.selectExpr(
         "conv_id",
         "part",
         *(f"{_text(f'{name}_turns', template)} AS {name}" for name in ("prompt", *SIDES)),
@@ -108,7 +130,6 @@ def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
         *(f"size({name}_turns) AS n_{name}_turns" for name in ("prompt", *SIDES)),
         f"exists(concat(prompt_turns, chosen_turns, rejected_turns), t -> {forged}) AS has_marker",
     )
-    return rendered.selectExpr("*", "size(chosen_mask) > 0 AND size(rejected_mask) > 0 AS trainable")
 
 
 def _text(turns: str, template: ChatTemplate) -> str:
