@@ -1,15 +1,19 @@
 """License notices, found by an exact set-containment join of text blocks with templates.
 
-A text is cut into blocks that overlap by half, so a notice of up to half a block lies whole in one of them,
-however its lines are wrapped. A block matches if it holds enough of a template's distinct words. The join orders
-words from rare to common in the corpus and prunes by prefix, length and position (Xiao, Wang, Lin and Yu, 2008).
-None of the filters loses a match.
+A text is cut into blocks that overlap by half and are at least twice as long as the template, so a notice lies
+whole in one of them, however its lines are wrapped. A block matches if it holds enough of a template's distinct
+words. The join orders words from rare to common in the corpus and prunes by prefix, length and position (Xiao, Wang,
+Lin and Yu, 2008). None of the filters loses a match.
+
+A set of words cannot tell a short name from chance, nor one version of a notice from the next. So a match is then
+verified against the template's wording, which must stand in the block word for word.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -42,9 +46,10 @@ class LicenseSearch:
     """What to look for.
 
     Attributes:
-        templates: matched as sets of words.
+        templates: matched as sets of words, and verified by their wording.
         phrases: matched word for word, at every place.
         threshold: the share of a template's distinct words that a block must hold.
+        block_words: the length of the shortest blocks. Longer templates get blocks four or more times as long.
     """
 
     templates: Sequence[Template] = TEMPLATES
@@ -54,12 +59,20 @@ class LicenseSearch:
 
     def __post_init__(self) -> None:
         lengths = [len(split_words(template.text)) for template in (*self.templates, *self.phrases)]
-        if not 0 < self.threshold <= 1:
-            raise ValueError("the threshold must be above 0 and at most 1")
-        if not self.templates or min(lengths) == 0 or max(lengths) > self.block_words // 2:
-            raise ValueError(f"templates and phrases need 1 to {self.block_words // 2} words, half of block_words")
+        if not 0 < self.threshold <= 1 or self.block_words < 2:
+            raise ValueError("the threshold must be above 0 and at most 1, and a block needs two words")
+        if not self.templates or min(lengths) == 0:
+            raise ValueError("templates and phrases need at least one word")
         if sum(lengths) > MAX_TEMPLATE_WORDS:
             raise ValueError(f"the templates have more than {MAX_TEMPLATE_WORDS} words")
+        if any(set(split_words(wording)) - set(split_words(text)) for _, text, wording in self.templates):
+            raise ValueError("a wording may use only the words of its template")
+
+    def block_length(self, template: Template) -> int:
+        length = self.block_words
+        while length < 2 * len(split_words(template.text)):
+            length *= 4
+        return length
 
 
 class _IndexEntry(NamedTuple):
@@ -71,7 +84,8 @@ class _IndexEntry(NamedTuple):
     label: str
     template_tokens: list[int]
     needed: int
-    wider: list[int]
+    block_length: int
+    wording: str
 
 
 def split_words(text: str) -> list[str]:
@@ -87,15 +101,14 @@ def matching_blocks(docs: DataFrame, search: LicenseSearch = LicenseSearch()) ->
 def scan_licenses(docs: DataFrame, search: LicenseSearch = LicenseSearch()) -> DataFrame:
     """Each document's ``n_words``, phrase ``places``, sorted ``labels`` and ``score``, its best match's containment.
 
-    Labels come from phrases and from matching blocks. Where a block matches two templates and one has all the
-    other's words, only the wider one names a license: a Lesser GPL notice is not also a GPL notice. A document
-    without a match, such as a null or empty one, has no labels and scores 0.
+    Labels come from phrases and from matching blocks, and templates that match equally well all give theirs. A
+    document without a match, such as a null or empty one, has no labels and scores 0. A very long one is searched
+    whole. Repeated rows and null ids each get their row, other columns are ignored, and an empty table gives an empty
+    result.
     """
     digest = _digest(docs, search)
-    in_block = "collect_list(template) OVER (PARTITION BY row_id, block_start)"
-    matches = _join_templates(digest, search).selectExpr("*", f"arrays_overlap(wider, {in_block}) AS outdone")
-    totals = ("collect_set(IF(outdone, NULL, label)) AS labels", "max(containment) AS score")
-    found = aggregate(matches, ["row_id"], *totals)
+    totals = ("collect_set(label) AS labels", "max(containment) AS score")
+    found = aggregate(_join_templates(digest, search), ["row_id"], *totals)
     return digest.join(found, "row_id", "left").selectExpr(
         "doc_id",
         "n_words",
@@ -106,18 +119,16 @@ def scan_licenses(docs: DataFrame, search: LicenseSearch = LicenseSearch()) -> D
 
 
 def _digest(docs: DataFrame, search: LicenseSearch) -> DataFrame:
-    """Read the texts once. Of each block, only the words that some template has are stored."""
+    """Read the texts once. Only the words that some template has are stored as ``known``, with nulls between."""
     vocabulary = sorted({word for template in search.templates for word in split_words(template.text)})
-    known = f"transform(tokens, word -> IF(word IN ({', '.join(map(quoted, vocabulary))}), word, NULL))"
-    held = f"array_compact(array_distinct(slice(known, i + 1, {search.block_words})))"
-    block = f"struct(i AS block_start, {held} AS held)"
     summary = let(
         f"""struct(
             bigint(size(tokens)) AS n_words,
             {_phrase_places("tokens", search.phrases)} AS places,
-            transform({indices("size(tokens)", search.block_words // 2)}, i -> {block}) AS blocks)""",
+            known AS known,
+            array_compact(array_distinct(known)) AS held)""",
         tokens=words(ascii_lower(TEXT), BARE_WORD),
-        known=known,
+        known=f"transform(tokens, word -> IF(word IN ({', '.join(map(quoted, vocabulary))}), word, NULL))",
     )
     summaries = docs.selectExpr("doc_id", f"{summary} AS summary")
     return materialize(summaries.selectExpr("monotonically_increasing_id() AS row_id", "doc_id", "summary.*"))
@@ -126,7 +137,7 @@ def _digest(docs: DataFrame, search: LicenseSearch) -> DataFrame:
 def _phrase_places(tokens: str, phrases: Sequence[Template]) -> str:
     """The first word and label of every occurrence of a phrase, in order."""
     found = ["CAST(array() AS ARRAY<STRUCT<word: BIGINT, label: STRING>>)"]
-    for label, text in phrases:
+    for label, text, _ in phrases:
         wanted = [*map(quoted, split_words(text))]
         in_a_row = " AND ".join(f"get({tokens}, i + {offset}) = {word}" for offset, word in enumerate(wanted))
         starts = f"filter({indices(f'size({tokens})')}, i -> {in_a_row})"
@@ -137,40 +148,53 @@ def _phrase_places(tokens: str, phrases: Sequence[Template]) -> str:
 
 def _join_templates(digest: DataFrame, search: LicenseSearch) -> DataFrame:
     """Each matching pair once. Blocks stay where they are and probe a broadcast index of template prefixes."""
-    blocks = digest.selectExpr("row_id", "doc_id", "inline(blocks)")
-    frequencies = dict(aggregate(blocks.selectExpr("explode(held) AS word"), ["word"], "count(*)").collect())
+    frequencies = dict(aggregate(digest.selectExpr("explode(held) AS word"), ["word"], "count(*)").collect())
     word_sets = [set(split_words(template.text)) for template in search.templates]
     rare_first = sorted(set().union(*word_sets), key=lambda word: (frequencies.get(word, 0), word))
     ranks = {word: rank for rank, word in enumerate(rare_first)}
     entries = _prefix_index([{ranks[word] for word in held} for held in word_sets], search)
     schema = "token INT, template_place INT, template INT, label STRING, template_tokens ARRAY<INT>, needed INT"
-    index = constant_table(digest.sparkSession, entries, f"{schema}, wider ARRAY<INT>")
+    index = constant_table(digest.sparkSession, entries, f"{schema}, block_length INT, wording STRING")
+
+    prefix_words = defaultdict(set)
+    for entry in entries:
+        prefix_words[entry.block_length].add(rare_first[entry.token])
+    cuts = ", ".join(_blocks_with(wanted, length) for length, wanted in prefix_words.items())
+    blocks = digest.selectExpr("row_id", "doc_id", f"inline(concat({cuts}))")
 
     # Spark searches a map from its start, so the common words go first.
     rank_of = constant(dict(reversed(ranks.items())), "MAP<STRING, INT>")
-    fewest = min(entry.needed for entry in entries)
-    ordered = blocks.where(f"size(held) >= {fewest}").withColumn(
-        "tokens", F.sort_array(F.transform("held", lambda word: rank_of[word]))
-    )
-    probes = ordered.selectExpr("*", f"posexplode(slice(tokens, 1, size(tokens) - {fewest} + 1)) AS (place, token)")
+    held = F.array_compact(F.array_distinct("block"))
+    ordered = blocks.withColumn("tokens", F.sort_array(F.transform(held, lambda word: rank_of[word])))
+    prefix = f"slice(tokens, 1, greatest(size(tokens) - {min(entry.needed for entry in entries)} + 1, 0))"
+    probes = ordered.selectExpr("*", f"posexplode({prefix}) AS (place, token)")
     long_enough = "size(tokens) >= needed"
     enough_left = "size(tokens) - place >= needed"
     first_shared = "NOT arrays_overlap(slice(template_tokens, 1, template_place), tokens)"
-    candidates = probes.join(F.broadcast(index), "token").where(f"{long_enough} AND {enough_left} AND {first_shared}")
+    joined = probes.join(F.broadcast(index), ["block_length", "token"])
+    candidates = joined.where(f"{long_enough} AND {enough_left} AND {first_shared}")
     shared = "size(array_intersect(tokens, template_tokens))"
-    return candidates.where(f"{shared} >= needed").selectExpr(
-        "row_id", "doc_id", "block_start", "template", "label", "wider",
-        f"{shared} / size(template_tokens) AS containment",
+    worded = "contains(' ' || array_join(block, ' ', '_') || ' ', wording)"
+    return candidates.where(f"{shared} >= needed AND {worded}").selectExpr(
+        "row_id", "doc_id", "block_start", "template", "label", f"{shared} / size(template_tokens) AS containment"
     )
 
 
+def _blocks_with(wanted: set[str], length: int) -> str:
+    """The blocks of a text that hold one of the ``wanted`` words. Most texts hold none, and are never cut."""
+    any_of = f"array({', '.join(map(quoted, sorted(wanted)))})"
+    block = f"struct({length} AS block_length, i AS block_start, slice(known, i + 1, {length}) AS block)"
+    blocks = f"transform({indices('size(known)', length // 2)}, i -> {block})"
+    return f"IF(arrays_overlap(held, {any_of}), filter({blocks}, b -> arrays_overlap(b.block, {any_of})), array())"
+
+
 def _prefix_index(token_sets: Sequence[set[int]], search: LicenseSearch) -> list[_IndexEntry]:
     """A block that may lack k of a template's tokens must hold one of its k + 1 rarest."""
     entries = []
     for number, (template, held) in enumerate(zip(search.templates, token_sets)):
         tokens = sorted(held)
         needed = math.ceil(Fraction(str(search.threshold)) * len(tokens))
-        wider = [other for other, more in enumerate(token_sets) if held < more]
+        length, wording = search.block_length(template), " ".join(["", *split_words(template.wording), ""])
         for place, token in enumerate(tokens[: len(tokens) - needed + 1]):
-            entries.append(_IndexEntry(token, place, number, template.label, tokens, needed, wider))
+            entries.append(_IndexEntry(token, place, number, template.label, tokens, needed, length, wording))
     return entries

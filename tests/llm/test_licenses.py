@@ -8,29 +8,36 @@ from collections import defaultdict
 import pytest
 
 from roadsense.llm import queries
-from roadsense.llm.license_templates import Template
+from roadsense.llm.license_templates import APACHE, BSD, GNU_LICENSES, GNU_NOTICE, ISC, MIT, Template
 from roadsense.llm.licenses import LicenseSearch, matching_blocks, scan_licenses
-from tests.llm.support import bare_words, frame, windows
+from tests.llm.support import bare_words, frame, prose, windows
 from tests.support import assert_same_rows, tuples
 
 
 def all_matches(rows: list[tuple], search: LicenseSearch) -> list[tuple]:
-    templates = [(label, set(bare_words(text))) for label, text in search.templates]
+    by_length = defaultdict(list)
+    for number, (label, text, wording) in enumerate(search.templates):
+        length = min(n for k in range(9) if (n := search.block_words * 4**k) >= 2 * len(bare_words(text)))
+        by_length[length].append((number, label, set(bare_words(text)), tuple(bare_words(wording))))
     found = []
     for doc_id, text, *_ in rows:
         words = bare_words(text)
-        for start in range(0, len(words), search.block_words // 2):
-            block = set(words[start : start + search.block_words])
-            for number, (label, wanted) in enumerate(templates):
-                if (share := len(wanted & block) / len(wanted)) >= search.threshold:
-                    found.append((doc_id, start, number, label, share))
+        for length, templates in by_length.items():
+            for start in range(0, len(words), length // 2):
+                block = words[start : start + length]
+                held = set(block)
+                for number, label, wanted, wording in templates:
+                    share = len(wanted & held) / len(wanted)
+                    if share >= search.threshold and wording in windows(block, len(wording)):
+                        found.append((doc_id, start, number, label, share))
     return found
 
 
-def test_phrases_and_scores_match_a_plain_search(spark, corpus_dir, documents):
+def test_phrases_labels_and_scores_match_a_plain_search(spark, corpus_dir, documents):
     phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-    best = defaultdict(float)
-    for doc_id, *_, share in all_matches(documents, LicenseSearch()):
+    best, named = defaultdict(float), defaultdict(set)
+    for doc_id, *_, label, share in all_matches(documents, LicenseSearch()):
+        named[doc_id].add(label)
         best[doc_id] = max(best[doc_id], share)
     expected = []
     for doc_id, text, _ in documents:
@@ -38,10 +45,11 @@ def test_phrases_and_scores_match_a_plain_search(spark, corpus_dir, documents):
         spelled = ((start, " ".join(window)) for n in (3, 4) for start, window in enumerate(windows(words, n)))
         places = {start: phrases[phrase] for start, phrase in spelled if phrase in phrases}
         ends, labels = (min(places, default=None), max(places, default=None)), ",".join(sorted(set(places.values())))
-        expected.append((doc_id, len(words), len(places), *ends, labels, best[doc_id]))
+        all_labels = ",".join(sorted({*places.values(), *named[doc_id]}))
+        expected.append((doc_id, len(words), len(places), *ends, labels, all_labels, best[doc_id]))
 
     result = queries.license_labels(spark, corpus_dir).toArrow()
-    assert_same_rows(result.drop_columns("labels"), expected)
+    assert_same_rows(result, expected)
     labels = tuples(result, "base_labels", "labels")
     assert all(set(base.split(",")) <= {"", *found.split(",")} for base, found in labels)
     assert ("", "gpl-3") in labels
@@ -54,7 +62,9 @@ def test_the_filters_lose_no_match(spark, threshold):
     def text(n_words: int) -> str:
         return " ".join(f"t{int(draw.paretovariate(0.5)) % 40}" for _ in range(n_words))
 
-    search = LicenseSearch([Template(f"l{n}", text(1 + n % 12)) for n in range(30)], (), threshold, block_words=24)
+    texts = [text(1 + n % 12) for n in range(30)] + [text(n) for n in (13, 40, 49)]
+    templates = [Template(f"l{n}", whole, " ".join(whole.split()[: n % 3])) for n, whole in enumerate(texts)]
+    search = LicenseSearch(templates, (), threshold, block_words=24)
     rows = [(number, text(draw.randrange(80))) for number in range(150)]
     expected = all_matches(rows, search)
     assert len(expected) > 100
@@ -69,13 +79,29 @@ def test_notices_are_found_wherever_and_however_they_are_written(spark):
         "version 3 of the GNU General Public License": ["gpl-3"],
         "CC BY-NC 4.0; also under the MIT license": ["cc-by-nc", "mit"],
         "A general license for the public is under way.": [],
+        "This work is licensed under CC BY-ND 4.0.": ["cc-by-nd"],
+        "The 250 cc engine built by Honda goes from 0 to 60 in 4 seconds.": [],
+        "All seats in the hall were reserved for the talk on human rights.": [],
+        "Under the GNU General Public License version 2. Requires Python 3.": ["gpl-2"],
     }
     cases = [("filler " * offset + notice, labels) for notice, labels in notices.items() for offset in range(0, 50, 3)]
     found = scan_licenses(frame(spark, [(number, text) for number, (text, _) in enumerate(cases)]))
     assert tuples(found, "doc_id", "labels") == [(number, labels) for number, (_, labels) in enumerate(cases)]
 
 
-@pytest.mark.parametrize("text", ["?!", "word " * 25])
-def test_a_template_that_no_block_could_hold_is_refused(text):
-    with pytest.raises(ValueError, match="1 to 24 words"):
-        LicenseSearch([Template("x", text)])
+def test_whole_notices_match_despite_small_edits_and_keep_their_versions_apart(spark):
+    gnu = {label: GNU_NOTICE.format(title=title, version=version) for label, (title, version) in GNU_LICENSES.items()}
+    notices = {"mit": MIT, "bsd": BSD, "isc": ISC, "apache-2": APACHE, **gnu}
+    edited = (text.replace("\n", "\n * ").replace("program", "library").replace("ANY", "A") for text in notices.values())
+    docs = frame(spark, [(n, f"{prose(n, 111 * n)} {text} {prose(n, 50)}") for n, text in enumerate(edited)])
+    assert tuples(scan_licenses(docs), "doc_id", "labels") == [(n, [label]) for n, label in enumerate(notices)]
+
+    templates = LicenseSearch().templates
+    matched = {(n, templates[template].text) for n, template in tuples(matching_blocks(docs), "doc_id", "template")}
+    assert matched >= set(enumerate(notices.values()))
+
+
+@pytest.mark.parametrize("template", [Template("x", "?!"), Template("x", "two words", "other words")])
+def test_a_template_that_could_never_match_is_refused(template):
+    with pytest.raises(ValueError, match="word"):
+        LicenseSearch([template])
