@@ -1,8 +1,7 @@
 """From raw documents to shards of a training mix.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the tables. All but the
-last return rows of their input unchanged, with any extra columns. Null and empty texts fail the quality rules, null
-ids and sources are values like any other, and an empty table stays empty.
+last return rows of their input unchanged.
 """
 
 from __future__ import annotations
@@ -10,32 +9,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadsense.llm import decontamination, mixing, quality, queries, simhash
-from roadsense.sources.scratch import materialize
+from roadsense.sources.filesystem import TemporaryFolder, escape_globs
+from roadsense.sources.scratch import scratch_path, scratch_scope, write_parquet
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the rules or come from a blocked source. Repeated rows share their fate."""
+    """Drop the documents that fail the rules or come from a blocked source.
+
+    Null and empty texts fail, very long ones are measured whole, and a measure at its limit passes. Null is a source
+    and an id like any other. Repeated rows share their fate, extra columns stay, and an empty table stays empty.
+    """
     return quality.drop_low_quality(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the least id of each group of copies and near copies, once."""
+    """Keep one row of each group of copies and near copies: that of the least id, null last.
+
+    Null and empty texts are copies of each other, and very long ones are read whole. Of repeated rows and of rows
+    that tie on their id, a hash picks the one that stays. Extra columns stay, and an empty table stays empty.
+    """
     return simhash.drop_near_duplicates(docs, queries.NEAR_DUPLICATES)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the ``benchmark`` table."""
+    """Drop the documents that hold a passage of the ``benchmark`` table.
+
+    Null and empty texts stay, and very long ones are scanned whole. Ids play no part, so repeated rows share their
+    fate. Extra columns stay, and an empty table stays empty.
+    """
     benchmark = decontamination.Benchmark(queries.read_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, benchmark)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share. A repeated one keeps its id."""
+    """Leave out or repeat documents until each source has its share. A repeated one keeps its id.
+
+    Null and empty texts are drawn like others but add no words, and very long ones count whole. Null is a source of
+    its own. Rows with equal id and text are drawn together. Extra columns stay, and an empty table stays empty.
+    """
     return mixing.mix_documents(docs, queries.MIX)
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeats included, its shard and slot. Input columns with the manifest's names are replaced."""
+    """Give every row its shard and slot. Repeated rows, and those with an equal or null id, get a slot each.
+
+    A null text has the size and checksum of an empty one, and a very long one stays whole. Input columns with the
+    manifest's names are replaced and others stay. An empty table stays empty.
+    """
     return queries.shard_records(queries.with_record_columns(docs))
 
 
@@ -49,8 +69,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table. Each result is written as Parquet and read again."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to the ``documents`` table. Each result is written as Parquet and read again.
+
+    A stage's own tables, and the result before it, are removed as soon as its result is written.
+    """
+    docs, spent = queries.read_table(spark, sf_dir, "documents"), None
+    results = scratch_path(spark, "pipeline")
+    for name, stage in STAGES:
+        folder = TemporaryFolder(spark, results, name)
+        with scratch_scope(spark):
+            kept = stage(spark, docs, sf_dir)
+            write_parquet(kept, folder.url)
+        if spent:
+            spent.remove()
+        docs, spent = spark.read.schema(kept.schema).parquet(escape_globs(folder.url)), folder
     return docs
