@@ -73,6 +73,8 @@ def count_repetitions(docs: DataFrame, mix: Mix) -> DataFrame:
 
     Null is a source of its own. A source without words or weight gets nothing. If all sources reach their limit,
     the mix stays below its volume. Rows with equal id and text are drawn together, like one larger document.
+    Null and empty texts have the size 0, very long ones are counted whole, and a null id is an id like any other.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     sizes = _sizes(docs, mix)
     planned = join_groups(sizes, _plan(sizes, mix), "origin", "n_docs")
@@ -82,7 +84,7 @@ def count_repetitions(docs: DataFrame, mix: Mix) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of ``docs``, unchanged, each as often as ``count_repetitions`` says."""
+    """The rows of ``docs``, with all their columns, each as often as ``count_repetitions`` says."""
     plan = _plan(_sizes(docs, mix), mix).select("origin", "n_docs", "epochs", "cutoff")
     planned = join_groups(_drawn(docs, mix, "struct(*) AS doc"), plan, "origin", "n_docs")
     return planned.selectExpr("doc", f"explode(array_repeat(0, int({_COPIES})))").select("doc.*")

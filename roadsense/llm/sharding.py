@@ -77,6 +77,8 @@ def assign_shards(docs: DataFrame, ring: Ring) -> DataFrame:
 
     Input columns with those names are replaced. Only ``doc_id`` decides the point, so equal texts spread like any
     others and cannot unbalance the shards. Rows that share an id, null included, each get a slot of their own.
+    Texts pass through unchanged, be they null, empty or very long, and so do other columns. An empty table gives an
+    empty result.
     """
     placed = docs.selectExpr("struct(*) AS doc", f"int(pmod(xxhash64(bigint(doc_id)), {ring.points})) AS point")
     counts = dict(aggregate(placed, ["point"], "count(*)").collect())

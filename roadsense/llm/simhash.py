@@ -51,8 +51,9 @@ class SimHash:
 def group_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Each row's ``fingerprint``, and the least id and the number of the rows that links lead to, itself included.
 
-    Texts without a word have the fingerprint 0 and link like any other. ``component_id`` is null only if all
-    ids in the component are.
+    Null and empty texts have the fingerprint 0 and link like any other, and very long ones are read whole. A bit
+    that exactly half the shingles set is 0. Repeated rows each get their row, and ``component_id`` is null only if
+    all ids in the component are. Other columns are ignored, and an empty table gives an empty result.
     """
     prints = materialize(fingerprints(docs, settings.shingle_words))
     copies = _copies_by_component(prints, settings)
@@ -65,7 +66,7 @@ def group_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """Exactly one row of each component, unchanged: that with the least id, null last."""
+    """Exactly one row of each component, with all its columns: that with the least id, null last."""
     copies = _copies_by_component(fingerprints(docs, settings.shingle_words), settings)
     return keep_one_row_each(docs, aggregate(copies, ["component"], "min(first).row_key AS row_key"))
 

@@ -4,15 +4,27 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 import corpus_pipeline
-from roadsense.llm import queries
+from roadsense.llm import preferences, queries
 from roadsense.sources.scratch import materialize
 from tests.llm.support import odd_documents, prose, write_tables
 from tests.support import assert_same_rows, plan_text, tuples
 
+
+def preference_pairs(spark, data_dir):
+    turns = queries.read_table(spark, data_dir, "conversations")
+    return preferences.format_preferences(turns, turns)
+
+
+def url_verdicts(spark, data_dir):
+    return queries.url_verdicts(*(queries.read_table(spark, data_dir, name) for name in ("pages", "labelled")))
+
+
 NATIVE_QUERIES = [queries.quality_verdicts, queries.shard_assignments, queries.license_labels, queries.secret_findings]
 OTHER_QUERIES = [
     queries.language_model_scores, queries.near_duplicate_groups, queries.source_mix, queries.benchmark_leaks,
@@ -46,7 +58,25 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
     assert distinct - clear == Counter([104])
     assert mixed.keys() < clear.keys() and 1 < max(mixed[doc_id] for doc_id in range(80)) <= 3
     assert sharded == mixed and len(set(tuples(docs, "shard", "slot"))) == mixed.total()
-    assert_same_rows(corpus_pipeline.run(spark, data_dir), docs)
+
+    scratch = Path(urlparse(docs.inputFiles()[0]).path).parents[1]
+    before = {*scratch.rglob("*.parquet")}
+    result = corpus_pipeline.run(spark, data_dir)
+    assert_same_rows(result, docs)
+    assert {*scratch.rglob("*.parquet")} - before == {Path(urlparse(file).path) for file in result.inputFiles()}
+
+
+def test_the_quality_stage_shuffles_no_text(as_if_large, corpus_dir):
+    docs = queries.read_table(as_if_large, corpus_dir, "documents")
+    assert ") Exchange" not in plan_text(corpus_pipeline.apply_quality_rules(as_if_large, docs, corpus_dir))
+
+
+def test_later_stages_take_null_and_empty_texts_too(spark, tmp_path):
+    rows = [(1, None, "a"), (2, "", "a"), (None, None, "a"), (3, prose(3, 60), "a")]
+    data_dir = write_tables(tmp_path, documents=rows, benchmark=[(1, "unrelated")])
+    docs, everyone = queries.read_table(spark, data_dir, "documents"), [(None,), (1,), (2,), (3,)]
+    kept = [tuples(stage(spark, docs, data_dir), "doc_id") for _, stage in corpus_pipeline.STAGES[1:]]
+    assert kept == [[(1,), (3,)], everyone, everyone, everyone]
 
 
 @pytest.mark.parametrize("query", [*NATIVE_QUERIES, *OTHER_QUERIES, corpus_pipeline.run])
@@ -55,7 +85,7 @@ def test_no_documents_give_no_rows(spark, tmp_path, query):
     assert result.columns[0] == "doc_id" and result.isEmpty()
 
 
-@pytest.mark.parametrize("query", NATIVE_QUERIES)
+@pytest.mark.parametrize("query", [*NATIVE_QUERIES, preference_pairs, url_verdicts])
 def test_sql_operators_write_and_return_plans_without_python(spark, tmp_path, monkeypatch, query):
     plans, writer = [], type(spark.range(0)).write
 
@@ -64,5 +94,12 @@ def test_sql_operators_write_and_return_plans_without_python(spark, tmp_path, mo
         return writer.fget(rows)
 
     monkeypatch.setattr(type(spark.range(0)), "write", property(spy))
-    plans.append(plan_text(query(spark, write_tables(tmp_path, documents=[(1, "text", "a")]))))
+    monkeypatch.setattr(preferences, "TURNS_PER_PART", 1)
+    tables = {
+        "documents": [(1, "text", "a")],
+        "conversations": [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (2, 0, "user", "c")],
+        "pages": [(1, "http://a.org/")],
+        "labelled": [("http://a.org/", True)],
+    }
+    plans.append(plan_text(query(spark, write_tables(tmp_path, **tables))))
     assert not re.search("EvalPython|InArrow|InPandas|ExistingRDD|CartesianProduct|NestedLoop", "".join(plans))

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from roadsense.llm import queries
 from roadsense.llm.sharding import CIRCLE, Ring, assign_shards, plan_runs, write_shards
@@ -49,6 +50,24 @@ def test_rows_walk_clockwise_and_pass_only_full_shards(slack):
     assert placed == counts and any(run.hops for run in runs)
 
 
+@pytest.mark.parametrize("slack", [0, 0.1])
+def test_each_key_ends_where_its_own_walk_around_the_ring_does(spark, slack):
+    ring, keys = Ring(6, virtual_nodes=4, slack=slack, points=2**30), range(-100, 200)
+    walks = {}
+    for key in keys:
+        point = xxhash.xxh64_intdigest(key.to_bytes(8, "little", signed=True), seed=42) % ring.points
+        walks[key] = sorted(((angle - point * CIRCLE // ring.points) % CIRCLE, shard) for angle, shard in ring.nodes())
+    room, placed = ring.capacities(len(keys)), {}
+    for hops in range(len(ring.nodes())):
+        for (_, shard), key in sorted((walks[key][hops], key) for key in keys if key not in placed):
+            if room[shard]:
+                room[shard] -= 1
+                placed[key] = key, shard, hops
+
+    sharded = assign_shards(spark.range(keys.start, keys.stop).toDF("doc_id"), ring)
+    assert tuples(sharded, "doc_id", "shard", "hops") == sorted(placed.values())
+
+
 def test_few_rows_move_when_a_shard_or_documents_are_added(spark):
     def shards(rows: int, ring: Ring) -> dict[int, int]:
         return dict(tuples(assign_shards(spark.range(rows).toDF("doc_id"), ring), "doc_id", "shard"))
