@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from roadsense.functions.catalog import register_functions
-from roadsense.jobs import ingest, setup, traffic, views
+from roadsense.jobs import change_log, compaction, ingest, setup, summaries, traffic, views
 from roadsense.operators.validation import LoadRules
 from roadsense.schemas import TABLES
 from roadsense.session import create_session
@@ -68,8 +68,34 @@ def _readings(store: Store, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _start_log(store: Store, arguments: argparse.Namespace) -> int:
+    change_log.start_log(store)
+    return 0
+
+
+def _follow(store: Store, arguments: argparse.Namespace) -> int:
+    print(f"{change_log.follow_log(store, Store(store.spark, arguments.source))} batches applied")
+    return 0
+
+
+def _summarize(store: Store, arguments: argparse.Namespace) -> int:
+    summaries.build_summaries(store)
+    return 0
+
+
+def _restate(store: Store, arguments: argparse.Namespace) -> int:
+    print(f"{summaries.restate_summaries(store).count()} station-years corrected")
+    return 0
+
+
+def _compact(store: Store, arguments: argparse.Namespace) -> int:
+    for name in arguments.tables or [name for name in TABLES if name in store]:
+        compaction.compact(store, name)
+    return 0
+
+
 def _superseded(store: Store, arguments: argparse.Namespace) -> int:
-    for folder in store.superseded_folders():
+    for folder in compaction.superseded_folders(store):
         print(folder)
     return 0
 
@@ -127,6 +153,23 @@ def _parser() -> argparse.ArgumentParser:
     delivery.add_argument("--name", help="identifies the delivery; by default a checksum of its rows does")
     delivery.set_defaults(run=_readings)
 
+    log = commands.add_parser("start-log", parents=[stored], help="log all later changes of the registry")
+    log.set_defaults(run=_start_log)
+
+    follow = commands.add_parser("follow", parents=[stored], help="bring a copy of a registry up to date from its log")
+    follow.add_argument("source", help="the store that keeps the log")
+    follow.set_defaults(run=_follow)
+
+    summarize = commands.add_parser("summarize", parents=[stored], help="store five-minute figures and vehicle miles")
+    summarize.set_defaults(run=_summarize)
+
+    restate = commands.add_parser("restate", parents=[stored], help="correct those summaries after snapshot loads")
+    restate.set_defaults(run=_restate)
+
+    compact = commands.add_parser("compact", parents=[stored], help="fold updates into tables and merge small files")
+    compact.add_argument("tables", nargs="*", help="by default all")
+    compact.set_defaults(run=_compact)
+
     unused = commands.add_parser("superseded", parents=[stored], help="list the folders that only old revisions use")
     unused.set_defaults(run=_superseded)
 

@@ -7,11 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from roadsense.jobs import setup
+from roadsense.jobs import change_log, changes, setup
 from roadsense.operators import geometry, integrity
+from roadsense.operators.merge import RegistryChanges
 from roadsense.primitives.frames import aggregate
 from roadsense.primitives.joins import join_lookup
 from roadsense.schemas import STATION_ID_COLUMNS
+from roadsense.sources.layouts import updates_of
 from roadsense.sources.scratch import materialize
 from roadsense.sources.store import Store
 
@@ -29,24 +31,32 @@ def correct_coordinates(store: Store, corrections: DataFrame) -> DataFrame:
         The stations that moved, with old and new coordinates and the ids of their new points.
     """
     registry = store.registry()
-    changes = materialize(geometry.coordinate_changes(registry.stations, corrections))
-    rebuilt = changes.where("rebuilt").selectExpr("id AS vds_id", "longitude AS x", "latitude AS y")
-    placed = geometry.allocate_geometry_ids(rebuilt, registry, ["vds_id"], setup.last_reserved_gid(store))
-    store.commit(
-        replace={
-            "stations": geometry.move_stations(registry.stations, changes),
-            "station_links": geometry.link_points(registry.links, placed),
-        },
-        append={"geom_points": geometry.make_points(placed)},
+    moves = materialize(geometry.coordinate_changes(registry.stations, corrections))
+    rebuilt = moves.where("rebuilt").selectExpr("id AS vds_id", "longitude AS x", "latitude AS y")
+    [top_gid] = geometry.highest_gid(registry).first() or [None]
+    last_gid = geometry.last_used_gid(top_gid, setup.last_reserved_gid(store))
+    placed = geometry.number_points(rebuilt, ["vds_id"], last_gid)
+    corrected = RegistryChanges(
+        stations=geometry.moved_stations(registry.stations, moves),
+        links=geometry.link_points(registry.links, placed),
+        versions=registry.versions.limit(0),
+        points=geometry.make_points(placed),
+        freeways=store.read("freeways").limit(0),
     )
-    return changes.join(placed.selectExpr("vds_id AS id", "gid_4269", "gid_4326"), "id", "left")
+    change_log.commit_changes(store, corrected)
+    return moves.join(placed.selectExpr("vds_id AS id", "gid_4269", "gid_4326"), "id", "left")
 
 
-def delete_stations(store: Store, requested: DataFrame, cascades: Mapping[str, str] = CASCADES) -> DataFrame:
+def delete_stations(
+    store: Store,
+    requested: DataFrame,
+    cascades: Mapping[str, str] = CASCADES,
+    rewrite_share: float = changes.REWRITE_SHARE,
+) -> DataFrame:
     """Delete the ``requested`` station ids that have no history, freeway or point, along with their facts.
 
-    District and type links neither block a delete nor go with it. Only the parts of tables that lose rows are
-    rewritten.
+    District and type links neither block a delete nor go with it. Files without a deleted station stay untouched.
+    A ``rewrite_share`` of 0 rewrites all the others at once; see ``changes.delete``.
 
     Returns:
         Each requested id: whether it was ``deleted``, what it was ``blocked_by``, and how many rows went with it.
@@ -54,19 +64,15 @@ def delete_stations(store: Store, requested: DataFrame, cascades: Mapping[str, s
     registry = store.registry()
     decisions = materialize(integrity.station_delete_blockers(requested, registry.versions, registry.links))
     deleted = decisions.where("blocked_by IS NULL")
-    lost, parts, kept = {}, {}, {}
+    report, append, drop = decisions.selectExpr("id", "blocked_by IS NULL AS deleted", "blocked_by"), {}, {}
     for name in ("stations", *cascades):
         column = STATION_ID_COLUMNS[name]
-        ids = deleted.selectExpr(f"id AS {column}")
-        lost[name] = materialize(join_lookup(store.read(name), ids, [column], "left_semi"))
-        parts[name] = store.parts_of(name, lost[name])
-        kept[name] = join_lookup(store.read(name, parts[name]), ids, [column], "left_anti")
-    store.commit(kept, parts=parts)
-
-    report = decisions.selectExpr("id", "blocked_by IS NULL AS deleted", "blocked_by")
-    for name, counter in cascades.items():
-        counts = aggregate(lost[name], [f"{STATION_ID_COLUMNS[name]} AS id"], f"count(*) AS {counter}")
-        report = report.join(counts, "id", "left").fillna({counter: 0})
+        deletion = changes.delete(store, name, deleted.selectExpr(f"id AS {column}"), rewrite_share)
+        append, drop = append | deletion.append, drop | deletion.drop
+        if counter := cascades.get(name):
+            counts = aggregate(deletion.lost, [f"{column} AS id"], f"count(*) AS {counter}")
+            report = report.join(counts, "id", "left").fillna({counter: 0})
+    store.commit(append=append, drop=drop)
     return report
 
 
@@ -83,12 +89,9 @@ def delete_geometries(store: Store, gids: DataFrame) -> DataFrame:
     key = ["gid", "srid"]
     removed = materialize(join_lookup(points.drop("geom"), gids, ["gid"]))
     cleared = join_lookup(geometry.point_links(links), removed, key)
-    store.commit(
-        {
-            "geom_points": points.join(removed, key, "left_anti"),
-            "station_links": integrity.clear_point_links(links, cleared),
-        }
-    )
+    deletion = changes.delete(store, "geom_points", removed.select(*key))
+    unlinking = changes.upsert(store, "station_links", integrity.clear_point_links(links, cleared))
+    store.commit(append=deletion.append | unlinking, drop=deletion.drop)
     unlinked = removed.join(cleared.selectExpr(*key).distinct(), key, "left_anti")
     report = cleared.unionByName(unlinked, allowMissingColumns=True)
     return report.selectExpr(*key, "vds_id", *(name for name in gids.columns if name != "gid"))
@@ -101,8 +104,9 @@ def widen_station_ids(store: Store, id_columns: Mapping[str, str] = STATION_ID_C
     """
     widened = {
         name: T.StructType([T.StructField(column, T.LongType()) if f.name == column else f for f in store.schema(name)])
-        for name, column in id_columns.items()
+        for table, column in id_columns.items()
+        for name in (table, updates_of(table))
         if name in store and store.schema(name)[column].dataType in (T.IntegerType(), T.ShortType())
     }
     store.redeclare(widened)
-    return list(widened)
+    return [name for name in widened if name in id_columns]

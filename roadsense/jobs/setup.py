@@ -6,13 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from roadsense.jobs.changes import Delivery
 from roadsense.operators.dimensions import linked_freeways, seed_types
 from roadsense.operators.normal_form import NORMALIZED_TABLES, broken_constraints, denormalize, normalize
 from roadsense.operators.validation import MAX_LENGTHS
 from roadsense.registry import REGISTRY_TABLES
 from roadsense.schemas import STATION_TYPES, TABLES
 from roadsense.sources.dataset import Dataset, Tables
-from roadsense.sources.store import Batch, Store
+from roadsense.sources.store import Store
 
 
 def create_registry(store: Store) -> None:
@@ -61,8 +62,8 @@ def import_normalized(store: Store, folder: str) -> None:
     Nothing is cleaned or renumbered, and references may dangle. A repeated key or a missing required value refuses
     the whole import. Importing the same folder again changes nothing, so later loads are never undone.
     """
-    done = Batch(f"import: {folder}", 0)
-    if store.has_applied(done):
+    done = Delivery("registry", str(folder))
+    if done.is_applied(store):
         return
     if any(name in store and not store.read(name).isEmpty() for name in REGISTRY_TABLES):
         raise ValueError(f"{store.location} already holds a registry")
@@ -72,7 +73,7 @@ def import_normalized(store: Store, folder: str) -> None:
     registry = {name: rows.to(TABLES[name]) for name, rows in zip(REGISTRY_TABLES, denormalize(tables))}
     reserved = tables["geom_ids"].join(registry["geom_points"], "gid", "left_anti")
     dimensions = {"freeways": tables["freeways"], "type_codes": tables["type_codes"], "geom_ids": reserved}
-    store.commit(registry | dimensions, batch=done)
+    store.commit(registry | dimensions, done.receipt(store))
 
 
 def last_reserved_gid(store: Store) -> int:

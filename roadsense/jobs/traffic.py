@@ -1,4 +1,4 @@
-"""Jobs that keep the traffic tables. Each rewrites only the months that its input touches.
+"""Jobs that keep the traffic tables. Each writes only the rows that its input adds or changes.
 
 A delivery is recorded together with its rows, so one that is sent again changes nothing. It is known by the name
 that the caller gives it, or else by a checksum of its rows, which costs one more pass over them.
@@ -8,16 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from roadsense.functions.clock import slot_number, slot_start
+from roadsense.jobs import summaries
+from roadsense.jobs.changes import Delivery, upsert
+from roadsense.jobs.compaction import compact_if_due
 from roadsense.operators.monitoring import daily_reporting_sketches
 from roadsense.operators.readings import IS_IDENTIFIED, compare_hours, rollup_readings, well_observed_hours
 from roadsense.primitives.frames import aggregate
-from roadsense.primitives.joins import join_lookup, upsert
-from roadsense.schemas import archive_part
+from roadsense.primitives.joins import join_lookup
+from roadsense.schemas import TABLES
+from roadsense.sources.layouts import folders_of
 from roadsense.sources.scratch import materialize
-from roadsense.sources.store import Batch, Store
-
-INTERVAL_SECONDS = 300
+from roadsense.sources.store import Store
 
 
 def merge_hourly_observations(store: Store, readings: DataFrame) -> DataFrame:
@@ -28,10 +29,9 @@ def merge_hourly_observations(store: Store, readings: DataFrame) -> DataFrame:
     """
     name, key = "hourly_observations", ["vds_id", "ts"]
     hours = materialize(well_observed_hours(readings, store.read("station_versions")))
-    compared = materialize(compare_hours(store.read(name, store.parts_of(name, hours)), hours))
-    changes = compared.where("differs").select(hours.columns)
-    months = store.parts_of(name, changes)
-    store.commit({name: upsert(store.read(name, months), changes, key)}, parts={name: months})
+    compared = materialize(compare_hours(store.read(name, folders_of(hours, name)), hours))
+    store.commit(append=_inserts_and_updates(store, name, compared.where("differs"), "action = 'inserted'"))
+    compact_if_due(store, name)
     return join_lookup(store.read(name), compared.select(*key, "action"), key, "left").fillna({"action": "kept"})
 
 
@@ -40,39 +40,36 @@ def ingest_readings(store: Store, readings: DataFrame, delivery: str | None = No
 
     The intervals that it touches are summed again with their archived readings. Returns whether it was new.
     """
-    batch = _delivery("reading_archive", readings, delivery)
-    if store.has_applied(batch):
+    delivery = _identify("reading_archive", readings, delivery)
+    if delivery.is_applied(store):
         return False
-    name, key = "five_minute_rollup", ["vds_id", "interval_start"]
+    name, key = summaries.ROLLUP, ["vds_id", "interval_start"]
     identified = readings.where(IS_IDENTIFIED)
-    complete = identified.unionByName(_archived_in_same_intervals(store, identified))
-    intervals = materialize(rollup_readings(complete, store.read("station_versions"), INTERVAL_SECONDS))
-    months = store.parts_of(name, intervals)
-    newcomers = intervals.select("vds_id").subtract(store.read("five_minute_stations").distinct())
-    store.commit(
-        replace={name: upsert(store.read(name, months), intervals, key)},
-        append={**_archive_additions(readings), "five_minute_stations": newcomers},
-        parts={name: months},
-        batch=batch,
-    )
+    earlier = summaries.stored_readings(store, identified.selectExpr("vds_id", summaries.INTERVAL_START))
+    versions = summaries.summarized_versions(store)
+    intervals = materialize(rollup_readings(identified.unionByName(earlier), versions, summaries.INTERVAL_SECONDS))
+    known = store.read(name, folders_of(intervals, name)).join(intervals, key, "left_semi")
+    compared = intervals.join(known.selectExpr(*key, "true AS known"), key, "left")
+    tables = _archive_additions(readings) | _inserts_and_updates(store, name, compared, "known IS NULL")
+    tables["five_minute_stations"] = intervals.select("vds_id").subtract(store.read("five_minute_stations").distinct())
+    _take(store, delivery, tables)
     return True
 
 
 def archive_readings(store: Store, readings: DataFrame, delivery: str | None = None) -> None:
     """Add a delivery to ``reading_archive``. Rows without a station or a time go to ``unidentified_readings``.
 
-    A folder per station would mean millions of small files. Instead each year has a folder per bucket of
-    stations, whose files are sorted by station and time, so Parquet statistics do the rest of the pruning.
+    A folder per station would mean millions of small files. Instead each year has a folder whose files hold ranges
+    of stations, sorted by station and time, so Parquet statistics do the rest of the pruning.
     """
-    batch = _delivery("reading_archive", readings, delivery)
-    if not store.has_applied(batch):
-        store.commit(append=_archive_additions(readings), batch=batch)
+    delivery = _identify("reading_archive", readings, delivery)
+    if not delivery.is_applied(store):
+        _take(store, delivery, _archive_additions(readings))
 
 
 def archived_station_year(store: Store, vds_id: int, year: int) -> DataFrame:
-    """One station's readings of one year. Only one part of the archive is opened."""
-    part = store.spark.sql(f"SELECT {archive_part(f'{vds_id:d}', f'{year:d}')}").first()[0]
-    return store.read("reading_archive", [part]).where(f"vds_id = {vds_id:d}")
+    """One station's readings of one year. The folders of other years are not opened."""
+    return store.read("reading_archive", f"yr = {year:d} AND vds_id = {vds_id:d}")
 
 
 def archive_manifest(store: Store) -> DataFrame:
@@ -96,16 +93,28 @@ def archive_manifest(store: Store) -> DataFrame:
 
 def store_reporting_sketches(store: Store, hourly: DataFrame, delivery: str | None = None) -> None:
     """Add a delivery of observations to ``reporting_sketches``. A day that comes in pieces has a sketch of each."""
-    batch = _delivery("reporting_sketches", hourly, delivery)
-    if not store.has_applied(batch):
-        store.commit(append={"reporting_sketches": daily_reporting_sketches(hourly)}, batch=batch)
+    delivery = _identify("reporting_sketches", hourly, delivery)
+    if not delivery.is_applied(store):
+        _take(store, delivery, {"reporting_sketches": daily_reporting_sketches(hourly)})
+
+
+def _take(store: Store, delivery: Delivery, additions: dict[str, DataFrame]) -> None:
+    tables = additions | delivery.receipt(store)
+    store.commit(append=tables)
+    compact_if_due(store, *(name for name in tables if name in TABLES))
 
 
-def _delivery(table: str, rows: DataFrame, name: str | None) -> Batch:
+def _inserts_and_updates(store: Store, name: str, rows: DataFrame, is_new: str) -> dict[str, DataFrame]:
+    """Rows with new keys are filed in the table straight away, so only the others wait for a compaction."""
+    inserts, updates = (rows.where(test).select(store.schema(name).names) for test in (is_new, f"NOT ({is_new})"))
+    return upsert(store, name, updates) | {name: inserts}
+
+
+def _identify(table: str, rows: DataFrame, name: str | None) -> Delivery:
     if name is None:
         count, checksum = rows.selectExpr("count(*)", "sum(CAST(xxhash64(string(struct(*))) AS DECIMAL(28)))").first()
         name = f"{count} rows, checksum {checksum}"
-    return Batch(f"{table}: {name}", 0)
+    return Delivery(table, name)
 
 
 def _archive_additions(readings: DataFrame) -> dict[str, DataFrame]:
@@ -113,16 +122,3 @@ def _archive_additions(readings: DataFrame) -> dict[str, DataFrame]:
         "reading_archive": readings.where(IS_IDENTIFIED),
         "unidentified_readings": readings.where(f"NOT ({IS_IDENTIFIED})"),
     }
-
-
-def _archived_in_same_intervals(store: Store, readings: DataFrame) -> DataFrame:
-    """Only the parts of the archive that the readings fall into are opened, and only for their span of time."""
-    start = slot_start(slot_number("ts", INTERVAL_SECONDS), INTERVAL_SECONDS)
-    touched = materialize(readings.selectExpr("vds_id", f"{start} AS ts").distinct())
-    archived = store.read("reading_archive", store.parts_of("reading_archive", touched))
-    first, last = touched.selectExpr("string(min(ts))", "string(max(ts))").first()
-    if first:
-        end = f"TIMESTAMP_NTZ '{last}' + INTERVAL {INTERVAL_SECONDS} SECONDS"
-        archived = archived.where(f"ts >= TIMESTAMP_NTZ '{first}' AND ts < {end}")
-    timed = archived.selectExpr("*", f"{start} AS start")
-    return join_lookup(timed, touched.toDF("vds_id", "start"), ["vds_id", "start"], "left_semi").drop("start")

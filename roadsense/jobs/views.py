@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadsense.operators import daily, hourly, readings, stations
 from roadsense.registry import REGISTRY_TABLES
 from roadsense.sources.dataset import Tables
+from roadsense.sources.layouts import updates_of
 from roadsense.sources.store import Store
 
 REPORTED_TABLES = (
@@ -64,7 +65,7 @@ def standard_reports(tables: Tables) -> dict[str, DataFrame]:
         "station_geoview_full": stations.station_geoview_full(flat, links, points),
         "stations_with_data": stations.stations_with_data(flat, tables.read("five_minute_stations"), links, points),
         "annual_mainline_vmt": daily.annual_mainline_vmt(tables.read("daily_counts"), flat, links, points),
-        "enrich_readings": readings.enrich_readings(tables.read("lane_readings"), versions),
+        "enrich_readings": readings.enrich_readings(tables.read("lane_readings"), versions, measure=False),
         "yearly_observations": hourly.yearly_observations(tables.read("hourly_observations")),
     }
 
@@ -83,7 +84,7 @@ def _follow(store: Store, names: list[str]) -> None:
 
     def redefine(writer: Store, changed: Collection[str]) -> None:
         is_ours = writer.location == location and writer.spark.sparkContext is spark.sparkContext
-        if is_ours and any(name in changed for name in REPORTED_TABLES):
+        if is_ours and any(name in changed or updates_of(name) in changed for name in REPORTED_TABLES):
             _define(standard_reports(Store(spark, location)), names)
 
     Store.watchers[spark] = redefine

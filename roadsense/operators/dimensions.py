@@ -35,10 +35,15 @@ def linked_freeways(links: DataFrame) -> DataFrame:
     return _named(links.where("freeway_id IS NOT NULL").selectExpr("freeway_id AS id").distinct())
 
 
+def new_freeways(freeways: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Every unseen freeway that a row mentions, even if first-wins leaves no station linked to it."""
+    mentions = accepted.selectExpr("fwy AS id", "false AS known").union(freeways.selectExpr("id", "true"))
+    return _named(aggregate(mentions, ["id"], "bool_or(known) AS known").where("NOT known"))
+
+
 def upsert_freeways(freeways: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Add every freeway that a row mentions, even if first-wins leaves no station linked to it."""
-    unseen = accepted.selectExpr("fwy AS id").distinct().join(freeways, "id", "left_anti")
-    return freeways.unionByName(_named(unseen))
+    """The freeway dimension after a load."""
+    return freeways.unionByName(new_freeways(freeways, accepted))
 
 
 def freeway_usage(freeways: DataFrame, earlier: DataFrame, links: DataFrame) -> DataFrame:

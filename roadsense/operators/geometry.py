@@ -17,58 +17,77 @@ from roadsense.primitives.joins import join_lookup
 from roadsense.primitives.ordering import number_rows
 from roadsense.registry import Registry
 from roadsense.schemas import SRIDS, WGS84
-from roadsense.sources.scratch import materialize
 
+# Whether the rows that bring one coordinate alone disagree about it, as aggregates of a station's rows.
+LONE_COORDINATES = tuple(
+    f"min(IF({other} IS NULL, {axis}, NULL)) < max(IF({other} IS NULL, {axis}, NULL)) AS lone_{axis}_varies"
+    for axis, other in (("latitude", "longitude"), ("longitude", "latitude"))
+)
+_AXES = {"x": "longitude", "y": "latitude"}
 
-def newly_located(registry: Registry, batch: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The stations that a load gives points: ``vds_id``, the ``path`` and ``line_no`` that did it, ``x``, ``y``.
+
+def mark_due_points(compared: DataFrame, follow_moves: bool = False) -> DataFrame:
+    """Add the ``path`` and ``line_no`` of the row that gives a station points, null if none does, and ``x``, ``y``.
 
     That is a station's first row after which it has both coordinates. It gets points there if it lacks a point
-    link, or if the row brings both coordinates to a station that lacked one. Later moves change nothing.
+    link, or if the row brings both coordinates to a station that lacked one. Later moves change nothing. With
+    ``follow_moves``, points go where a load leaves the station instead, and follow it when it moves.
+
+    A position is ``unsettled`` if one coordinate came earlier, in rows that disagree; see ``settle_positions``.
 
     Args:
-        batch: ``merge.summarize_batch`` of ``accepted``.
+        compared: ``merge.summarize_batch`` with ``LONE_COORDINATES``, the stored coordinates and the point links.
     """
-    known_since = _with_stored_position(batch, registry).selectExpr(
-        "*",
-        "IF(latitude IS NULL, first_with_latitude, first_position) AS has_latitude",
-        "IF(longitude IS NULL, first_with_longitude, first_position) AS has_longitude",
-    )
-    complete = known_since.where("has_latitude IS NOT NULL AND has_longitude IS NOT NULL")
-    due = complete.selectExpr("*", "greatest(has_latitude, has_longitude) AS located").where(
-        """NOT linked OR (located.latitude IS NOT NULL AND located.longitude IS NOT NULL
-                          AND (latitude IS NULL OR longitude IS NULL))"""
+    stored = {axis: zero_as_null(axis) for axis in _AXES.values()}
+    linked = "(gid_4269 IS NOT NULL AND gid_4326 IS NOT NULL)"
+    if follow_moves:
+        located, unsettled = "last_row", "false"
+        position = {axis: f"coalesce(last_{axis}, {value})" for axis, value in stored.items()}
+        needed = f"NOT ({linked} AND {' AND '.join(f'{position[axis]} <=> {stored[axis]}' for axis in stored)})"
+    else:
+        known_since = (f"IF({value} IS NULL, first_with_{axis}, first_position)" for axis, value in stored.items())
+        located = f"greatest({', '.join(known_since)})"
+        earlier = {axis: f"located.{axis} IS NULL AND first_with_{axis} < located" for axis in stored}
+        unsettled = " OR ".join(f"{earlier[axis]} AND lone_{axis}_varies" for axis in stored)
+        position = {a: f"IF({earlier[a]}, first_with_{a}.{a}, coalesce(located.{a}, {stored[a]}))" for a in stored}
+        lacked_one = " OR ".join(f"{value} IS NULL" for value in stored.values())
+        needed = f"NOT {linked} OR located.latitude IS NOT NULL AND located.longitude IS NOT NULL AND ({lacked_one})"
+    due = " AND ".join([*(f"{value} IS NOT NULL" for value in position.values()), f"({needed})"])
+    return compared.selectExpr("*", f"{located} AS located", f"{due} AS due").selectExpr(
+        "* EXCEPT (located, due)",
+        *(f"IF(due, located.{column}, NULL) AS {column}" for column in ("path", "line_no")),
+        *(f"double({position[axis]}) AS {name}" for name, axis in _AXES.items()),
+        f"(due AND ({unsettled})) IS TRUE AS unsettled",
     )
 
-    def then(axis: str) -> str:
-        return f"double(coalesce(located.{axis}, IF(waiting_{axis} <= located, waiting_{axis}.{axis}, NULL), {axis}))"
 
-    return due.join(_waiting_coordinates(batch, accepted), "id", "left").selectExpr(
-        "id AS vds_id", "located.path", "located.line_no", f"{then('longitude')} AS x", f"{then('latitude')} AS y"
+def settle_positions(due: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Give each ``unsettled`` station the last coordinates that its rows bring up to the one that locates it."""
+    limits = due.where("unsettled").selectExpr("id AS vdsid", "struct(path, line_no) AS located")
+    rows = join_lookup(accepted, limits, ["vdsid"], "left_semi", where="struct(path, line_no) <= located")
+    lasts = (
+        f"double(max_by({axis}, struct(path, line_no)) FILTER (WHERE {axis} IS NOT NULL)) AS settled_{name}"
+        for name, axis in _AXES.items()
     )
+    settled = due.join(aggregate(rows, ["vdsid AS id"], *lasts), "id", "left")
+    return settled.selectExpr(*(f"coalesce(settled_{c}, {c}) AS {c}" if c in _AXES else c for c in due.columns))
 
 
-def located_or_moved(registry: Registry, batch: DataFrame) -> DataFrame:
-    """Like ``newly_located``, but points go where a load leaves the station, and follow it when it moves."""
-    merged = _with_stored_position(batch, registry).selectExpr(
-        "*", "coalesce(last_longitude, longitude) AS x", "coalesce(last_latitude, latitude) AS y"
-    )
-    due = merged.where("x IS NOT NULL AND y IS NOT NULL AND NOT (linked AND x <=> longitude AND y <=> latitude)")
-    return due.selectExpr("id AS vds_id", "last_row.path", "last_row.line_no", "double(x) AS x", "double(y) AS y")
+def highest_gid(registry: Registry) -> DataFrame:
+    """The highest ``gid`` that a point or a link has, as one row or none."""
+    used = registry.points.selectExpr("gid").union(registry.links.selectExpr("greatest(gid_4269, gid_4326)"))
+    return used.dropna().sort("gid", ascending=False).limit(1)
 
 
-def allocate_geometry_ids(stations: DataFrame, registry: Registry, order: Sequence[str], above: int = 0) -> DataFrame:
-    """Add ``gid_4269`` and ``gid_4326``: consecutive pairs, in ``order``, after every id that the registry uses.
+def last_used_gid(top_gid: int | None, reserved_gid: int) -> int:
+    """The id that new ones follow, from the highest in use, if any, and one that is reserved if it is positive."""
+    return max(top_gid or 0, reserved_gid) if reserved_gid > 0 else top_gid or 0
 
-    A positive ``above`` reserves the ids up to it as well.
-    """
-    used = registry.points.selectExpr("gid").union(registry.links.selectExpr("greatest(gid_4269, gid_4326)"))
-    top = used.selectExpr(f"coalesce(greatest(max(gid), nullif({above}L, 0)), 0L)").scalar()
-    # Numbering reads its input twice, first to sample the bounds of its ranges.
-    numbered = number_rows(materialize(stations.withColumn("top", top)), order)
-    return numbered.selectExpr(
-        *stations.columns, "top + 2 * position - 1 AS gid_4269", "top + 2 * position AS gid_4326"
-    )
+
+def number_points(stations: DataFrame, order: Sequence[str], after: int) -> DataFrame:
+    """Add ``gid_4269`` and ``gid_4326``: consecutive pairs of the ids ``after`` a given one, in ``order``."""
+    gids = (f"{after:d}L + 2 * position - 1 AS gid_4269", f"{after:d}L + 2 * position AS gid_4326")
+    return number_rows(stations, order).selectExpr(*stations.columns, *gids)
 
 
 def make_points(placed: DataFrame, srids: Sequence[int] = SRIDS) -> DataFrame:
@@ -82,10 +101,10 @@ def make_points(placed: DataFrame, srids: Sequence[int] = SRIDS) -> DataFrame:
 
 
 def link_points(links: DataFrame, placed: DataFrame, srids: Sequence[int] = SRIDS) -> DataFrame:
-    """Insert or repoint the point links of stations with allocated ids."""
+    """The inserted or repointed link rows of stations with allocated ids, each with its stored row as ``before``."""
     gids = [f"gid_{require_srid(srid)}" for srid in srids]
-    joined = links.join(placed.selectExpr("vds_id", *(f"{gid} AS new_{gid}" for gid in gids)), "vds_id", "full")
-    return joined.selectExpr(*(f"coalesce(new_{c}, {c}) AS {c}" if c in gids else c for c in links.columns))
+    joined = placed.select("vds_id", *gids).join(links.selectExpr("vds_id", "struct(*) AS before"), "vds_id", "left")
+    return joined.select(*(c if c in ("vds_id", *gids) else f"before.{c}" for c in links.columns), "before")
 
 
 def point_links(links: DataFrame) -> DataFrame:
@@ -126,30 +145,8 @@ def coordinate_changes(stations: DataFrame, corrections: DataFrame) -> DataFrame
     return moved.selectExpr("*", "(latitude != 0 AND longitude != 0) IS TRUE AS rebuilt")
 
 
-def move_stations(stations: DataFrame, changes: DataFrame) -> DataFrame:
-    """The station table with ``coordinate_changes`` applied."""
-    joined = stations.join(changes.selectExpr("id", "latitude AS y", "longitude AS x"), "id", "left")
-    return joined.selectExpr(
-        "id", "name", "cal_pm", "abs_pm", "coalesce(y, latitude) AS latitude", "coalesce(x, longitude) AS longitude"
-    )
-
-
-def _with_stored_position(batch: DataFrame, registry: Registry) -> DataFrame:
-    """Add the stored ``latitude`` and ``longitude``, and whether the station is ``linked`` to both points."""
-    stored = registry.stations.selectExpr("id", *(f"{zero_as_null(c)} AS {c}" for c in ("latitude", "longitude")))
-    gids = registry.links.selectExpr("vds_id AS id", "gid_4269", "gid_4326")
-    joined = batch.join(stored, "id", "left").join(gids, "id", "left")
-    return joined.selectExpr("*", "gid_4269 IS NOT NULL AND gid_4326 IS NOT NULL AS linked")
-
-
-def _waiting_coordinates(batch: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Where coordinates come one at a time: the last row with each before the first row with the other."""
-    halves = accepted.where("(latitude IS NULL) != (longitude IS NULL)")
-    positions = halves.selectExpr("vdsid AS id", "struct(path, line_no, latitude, longitude) AS position")
-    firsts = batch.selectExpr("id", "first_with_latitude", "first_with_longitude")
-    return aggregate(
-        join_lookup(positions, firsts.where("first_with_latitude != first_with_longitude"), ["id"]),
-        ["id"],
-        "max(position) FILTER (WHERE position < first_with_longitude) AS waiting_latitude",
-        "max(position) FILTER (WHERE position < first_with_latitude) AS waiting_longitude",
-    )
+def moved_stations(stations: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stations that ``coordinate_changes`` move, each with its stored row as ``before``."""
+    moves = changes.selectExpr("id", "latitude AS y", "longitude AS x")
+    joined = stations.selectExpr("*", "struct(*) AS before").join(moves, "id")
+    return joined.selectExpr("id", "name", "cal_pm", "abs_pm", "y AS latitude", "x AS longitude", "before")

@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadsense.primitives.frames import aggregate
-from roadsense.primitives.joins import join_lookup, of_unknown_size
+from roadsense.primitives.joins import join_lookup, join_on
 
 _BY_STATION = "OVER (PARTITION BY id ORDER BY version)"
 _BY_DISTRICT = "OVER (PARTITION BY district ORDER BY version)"
 _YEARS = range(1990, 2100)
 
+# This many versions take ten megabytes in memory, however well their files compress.
+BROADCAST_VERSIONS = 250_000
+
 
 def latest_per_station(versions: DataFrame) -> DataFrame:
     """Each station's newest version."""
@@ -52,22 +55,45 @@ def version_endpoints(versions: DataFrame) -> DataFrame:
     )
 
 
-def asof_versions(facts: DataFrame, versions: DataFrame, time: str, *, summarized: bool = False) -> DataFrame:
+def asof_versions(
+    facts: DataFrame, versions: DataFrame, time: str, *, summarized: bool = False, measure: bool = True
+) -> DataFrame:
     """Add the ``lanes``, ``segment_length`` and ``version`` in force for ``vds_id`` at ``time``.
 
     Every fact stays, with nulls if no version precedes it. The last version never expires.
 
-    A version is listed under each month in which it holds, and facts join on station and month. So each fact is
-    tested against one month's versions rather than the station's whole history, and a flooding station is spread
-    over its months. All times after the newest version share one month.
-
     Args:
         time: a date or timestamp expression.
         summarized: the facts have one row per station and clock interval, so the calendar bounds a station's
-            rows. They are then merged with its versions in one sort instead.
+            rows. They are then merged with its versions in one sort.
+        measure: count the versions now, and broadcast them if they are few, so that the facts are not shuffled.
     """
     if summarized:
         return _carry_versions_forward(facts, versions, time)
+    if measure and not facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        count, days = versions.selectExpr("count(*)", "datediff(max(version), min(version)) + 1").first()
+        if count <= BROADCAST_VERSIONS:
+            return _search_histories(facts, versions, time, min(count, days or 0))
+    return _join_by_month(facts, versions, time)
+
+
+def _search_histories(facts: DataFrame, versions: DataFrame, time: str, longest: int) -> DataFrame:
+    """Each fact meets its station's versions as one sorted array, and finds its own by an unrolled binary search."""
+    history = "sort_array(collect_list(struct(version, lanes, segment_length))) AS _history"
+    rows = join_on(facts, F.broadcast(aggregate(versions, ["id AS vds_id"], history)), ["vds_id"], "left")
+    rows = rows.selectExpr("*", f"date({time}) AS _day", "-1 AS _at")
+    for bit in reversed(range(longest.bit_length())):
+        rows = rows.withColumn("_at", F.expr(f"IF(get(_history, _at + {2**bit}).version <= _day, _at + {2**bit}, _at)"))
+    found = (F.expr(f"get(_history, _at).{name} AS {name}") for name in ("lanes", "segment_length", "version"))
+    return rows.select(*facts.columns, *found)
+
+
+def _join_by_month(facts: DataFrame, versions: DataFrame, time: str) -> DataFrame:
+    """A version is listed under each month in which it holds, and facts join on station and month.
+
+    So each fact is tested against one month's versions rather than the station's whole history, and a flooding
+    station is spread over its months. All times after the newest version share one month.
+    """
 
     def month(day: str) -> str:
         # Clamping keeps a mistyped year from multiplying rows; the dates themselves decide the match.
@@ -78,7 +104,7 @@ def asof_versions(facts: DataFrame, versions: DataFrame, time: str, *, summarize
         "id AS vds_id", "lanes", "segment_length", "version", f"lead(version) {_BY_STATION} AS _until"
     )
     months = F.sequence(F.expr(month("version")), F.least(F.expr(month("_until")), newest))
-    by_month = of_unknown_size(spans.withColumn("_month", F.explode(months)))
+    by_month = spans.withColumn("_month", F.explode(months)).hint("shuffle_hash")
     dated = facts.selectExpr("*", f"date({time}) AS _day").withColumn("_month", F.least(F.expr(month("_day")), newest))
     in_force = "version <= _day AND (_until IS NULL OR _day < _until)"
     return join_lookup(dated, by_month, ["vds_id", "_month"], "left", where=in_force).drop("_day", "_month", "_until")

@@ -120,7 +120,7 @@ def obsolete_geometries(points: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def clear_point_links(links: DataFrame, cleared: DataFrame) -> DataFrame:
-    """The link table without the point links that ``cleared`` names by ``vds_id`` and ``srid``."""
+    """The link rows that ``cleared`` names by ``vds_id`` and ``srid``, without those point links."""
     flags = aggregate(cleared, ["vds_id"], *(f"bool_or(srid = {srid}) AS clear_gid_{srid}" for srid in SRIDS))
     columns = (f"IF(clear_{c}, NULL, {c}) AS {c}" if f"clear_{c}" in flags.columns else c for c in links.columns)
-    return links.join(flags, "vds_id", "left").selectExpr(*columns)
+    return links.join(flags, "vds_id").selectExpr(*columns)

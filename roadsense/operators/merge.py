@@ -22,62 +22,115 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from roadsense.operators import geometry
+from roadsense.operators.dimensions import linked_freeways, new_freeways
 from roadsense.operators.validation import DEFAULT_RULES, LoadRules, accepted_rows, refused_rows, triage_rows
 from roadsense.primitives.frames import aggregate
+from roadsense.primitives.joins import upsert
 from roadsense.registry import Registry
-from roadsense.sources.scratch import materialize
+from roadsense.sources.scratch import materialize, materialize_observed
 
 
-class RegistryUpdate(NamedTuple):
-    """What a load does to a registry: two tables are rewritten, and two only gain rows."""
+class RegistryChanges(NamedTuple):
+    """The rows that are new to a registry or differ from its own.
+
+    ``stations`` and ``links`` hold the stored row as ``before``, which is null if there is none. The other tables
+    only gain rows.
+    """
 
     stations: DataFrame
     links: DataFrame
-    new_versions: DataFrame
-    new_points: DataFrame
+    versions: DataFrame
+    points: DataFrame
+    freeways: DataFrame
 
 
 def load_snapshots(registry: Registry, rows: DataFrame, rules: LoadRules = DEFAULT_RULES) -> tuple[Registry, DataFrame]:
     """The registry after loading raw snapshot rows, and the rows that it refused. Nothing is stored."""
     triaged = materialize(triage_rows(rows, rules))
-    update = plan_update(registry, accepted_rows(triaged, rules), rules)
-    versions = registry.versions.unionByName(update.new_versions)
-    points = registry.points.unionByName(update.new_points)
-    return Registry(update.stations, versions, update.links, points), refused_rows(triaged)
-
-
-def plan_update(
-    registry: Registry, accepted: DataFrame, rules: LoadRules = DEFAULT_RULES, last_reserved_gid: int = 0
-) -> RegistryUpdate:
-    """Apply all merge rules. Planning the same rows against the updated registry changes nothing more."""
-    batch = materialize(summarize_batch(accepted))
-    if rules.follow_moves:
-        due = geometry.located_or_moved(registry, batch)
-    else:
-        due = geometry.newly_located(registry, batch, accepted)
-    placed = geometry.allocate_geometry_ids(due, registry, ["path", "line_no"], last_reserved_gid)
-    return RegistryUpdate(
-        stations=upsert_stations(registry.stations, batch),
-        links=geometry.link_points(assign_links(registry.links, batch), placed),
-        new_versions=new_versions(registry.versions, accepted),
-        new_points=geometry.make_points(placed),
+    changes = plan_changes(registry, linked_freeways(registry.links), accepted_rows(triaged, rules), rules)
+    loaded = Registry(
+        upsert(registry.stations, changes.stations, ["id"]),
+        registry.versions.unionByName(changes.versions),
+        upsert(registry.links, changes.links, ["vds_id"]),
+        registry.points.unionByName(changes.points),
     )
+    return loaded, refused_rows(triaged)
+
+
+def plan_changes(
+    registry: Registry,
+    freeways: DataFrame,
+    accepted: DataFrame,
+    rules: LoadRules = DEFAULT_RULES,
+    reserved_gid: int = 0,
+) -> RegistryChanges:
+    """Apply all merge rules. Planning the same rows against the changed registry finds nothing more.
+
+    Args:
+        reserved_gid: if positive, the geometry ids up to it count as used.
+    """
+    marked = geometry.mark_due_points(_compare(registry, accepted), rules.follow_moves)
+    compared, top_gid, any_unsettled = materialize_observed(marked, "max(top_gid)", "bool_or(unsettled)")
+    batch = compared.where("first_row IS NOT NULL")
+
+    due = batch.where("line_no IS NOT NULL")
+    due = geometry.settle_positions(due, accepted) if any_unsettled else due
+    links = ["id AS vds_id", *(f"{value} AS {name}" for name, value in MERGED_LINKS.items())]
+    due = due.selectExpr(*links, "stored_links AS before", "path", "line_no", "x", "y")
+    placed = geometry.number_points(due, ["path", "line_no"], geometry.last_used_gid(top_gid, reserved_gid))
+    unplaced = batch.where("line_no IS NULL").selectExpr(*links, "gid_4269", "gid_4326", "stored_links AS before")
+
+    merged = (f"{value} AS {name}" for name, value in MERGED_STATION.items())
+    return RegistryChanges(
+        stations=only_changed(batch.selectExpr("id", *merged, "stored_station AS before")),
+        links=only_changed(unplaced).unionByName(placed.select(unplaced.columns)),
+        versions=new_versions(registry.versions, accepted),
+        points=geometry.make_points(placed),
+        freeways=new_freeways(freeways, accepted),
+    )
+
 
+def only_changed(rows: DataFrame) -> DataFrame:
+    """The rows that differ from their own ``before``."""
+    return rows.where(f"NOT before <=> struct({', '.join(rows.drop('before').columns)})")
 
-def summarize_batch(accepted: DataFrame) -> DataFrame:
-    """One row per station ``id`` with the few of its rows that decide a merge, each as a struct in load order."""
+
+def summarize_batch(accepted: DataFrame, *further: str) -> DataFrame:
+    """One row per station ``id`` with the few of its rows that decide a merge, each as a struct in load order.
+
+    Rows without a ``path`` count only in the ``further`` aggregates.
+    """
     position = "struct(path, line_no, latitude, longitude)"
     return aggregate(
         accepted,
         ["vdsid AS id"],
-        "min(struct(path, line_no, district, fwy, dir)) AS first_row",
+        "min(struct(path, line_no, district, fwy, dir)) FILTER (WHERE path IS NOT NULL) AS first_row",
         "max(struct(path, line_no, version, name, cal_pm, abs_pm, type)) AS last_row",
         "max(version) AS newest_version",
-        f"min({position}) AS first_position",
+        f"min({position}) FILTER (WHERE path IS NOT NULL) AS first_position",
         f"min({position}) FILTER (WHERE latitude IS NOT NULL) AS first_with_latitude",
         f"min({position}) FILTER (WHERE longitude IS NOT NULL) AS first_with_longitude",
         f"(max({position}) FILTER (WHERE latitude IS NOT NULL)).latitude AS last_latitude",
         f"(max({position}) FILTER (WHERE longitude IS NOT NULL)).longitude AS last_longitude",
+        *further,
+    )
+
+
+def _compare(registry: Registry, accepted: DataFrame) -> DataFrame:
+    """``summarize_batch`` with each station's stored rows, both as structs and as columns, in one shuffle.
+
+    Other stations stay out of that shuffle. One more row, without an id, has the registry's highest ``top_gid``.
+    """
+    stations, links = registry.stations, registry.links
+    stored = stations.selectExpr("id AS vdsid", "struct(*) AS station").unionByName(
+        links.selectExpr("vds_id AS vdsid", "struct(*) AS links"), allowMissingColumns=True
+    )
+    rows, mentioned = accepted, stored.join(accepted.select("vdsid").distinct(), "vdsid", "left_semi")
+    for more in (mentioned, geometry.highest_gid(registry)):
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    further = ("max(station) AS stored_station", "max(links) AS stored_links", "max(gid) AS top_gid")
+    return summarize_batch(rows, *further, *geometry.LONE_COORDINATES).selectExpr(
+        "*", *(f"stored_station.{name}" for name in MERGED_STATION), *(f"stored_links.{c}" for c in links.columns[1:])
     )
 
 
@@ -89,6 +142,12 @@ MERGED_STATION = {
     "latitude": "coalesce(last_latitude, latitude)",
     "longitude": "coalesce(last_longitude, longitude)",
 }
+MERGED_LINKS = {
+    "district_id": "coalesce(district_id, first_row.district)",
+    "freeway_id": "coalesce(freeway_id, first_row.fwy)",
+    "freeway_dir": "IF(freeway_id IS NULL AND first_row IS NOT NULL, first_row.dir, freeway_dir)",
+    "type_id": "coalesce(last_row.type, type_id)",
+}
 
 
 def upsert_stations(stations: DataFrame, batch: DataFrame) -> DataFrame:
@@ -99,15 +158,9 @@ def upsert_stations(stations: DataFrame, batch: DataFrame) -> DataFrame:
 
 def assign_links(links: DataFrame, batch: DataFrame) -> DataFrame:
     """Give each station its first district, its first freeway with that row's direction, and its last type."""
-    return links.join(batch.withColumnRenamed("id", "vds_id"), "vds_id", "full").selectExpr(
-        "vds_id",
-        "coalesce(district_id, first_row.district) AS district_id",
-        "coalesce(freeway_id, first_row.fwy) AS freeway_id",
-        "IF(freeway_id IS NULL AND first_row IS NOT NULL, first_row.dir, freeway_dir) AS freeway_dir",
-        "coalesce(last_row.type, type_id) AS type_id",
-        "gid_4269",
-        "gid_4326",
-    )
+    merged = (f"{value} AS {name}" for name, value in MERGED_LINKS.items())
+    joined = links.join(batch.withColumnRenamed("id", "vds_id"), "vds_id", "full")
+    return joined.selectExpr("vds_id", *merged, "gid_4269", "gid_4326")
 
 
 def new_versions(versions: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -115,9 +168,10 @@ def new_versions(versions: DataFrame, accepted: DataFrame) -> DataFrame:
 
     It is added even if nothing changed, because being listed on a date is what keeps a station in service.
     """
-    firsts = aggregate(accepted, ["vdsid AS id", "version"], "min(struct(path, line_no, lanes, segment_length)) AS top")
-    unseen = firsts.join(versions, ["id", "version"], "left_anti")
-    return unseen.selectExpr("id", "top.lanes", "top.segment_length", "version")
+    offered = accepted.selectExpr("vdsid AS id", "version", "struct(path, line_no, lanes, segment_length) AS row")
+    listings = offered.union(versions.selectExpr("id", "version", "NULL"))
+    firsts = aggregate(listings, ["id", "version"], "min(row) AS top", "bool_or(row IS NULL) AS known")
+    return firsts.where("NOT known").selectExpr("id", "top.lanes", "top.segment_length", "version")
 
 
 def append_versions(versions: DataFrame, accepted: DataFrame) -> DataFrame:

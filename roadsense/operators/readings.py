@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roadsense.functions import lanes as measures
 from roadsense.functions.clock import HOUR_SECONDS, slot_number, slot_start
 from roadsense.operators.history import asof_versions, service_spans
-from roadsense.primitives.frames import aggregate, union_all
+from roadsense.primitives.frames import aggregate
 from roadsense.primitives.joins import join_lookup
 from roadsense.registry import Registry
 from roadsense.schemas import LANES
@@ -22,32 +22,28 @@ IS_IDENTIFIED = "vds_id IS NOT NULL AND ts IS NOT NULL"
 READINGS_PER_HOUR = 120
 # A loop that is covered for longer than this share of a sample is more likely stuck than under a queue.
 HIGH_OCCUPANCY = 0.7
-# An id floods the feed if it has more readings than one station sends in thirty years.
-FLOOD_READINGS = 30 * 365 * 24 * READINGS_PER_HOUR
-MAX_FLOODING_IDS = 10_000
 
 
-def summarize_distinct(readings: DataFrame, period: str, name: str, *totals: str) -> DataFrame:
+def summarize_distinct(readings: DataFrame, period: str, name: str, *totals: str, slot: str | None = None) -> DataFrame:
     """Aggregate readings per station and ``period``, resent ones once. Rows that differ in any value all count.
 
-    One shuffle by station and period serves both steps. A flooding id could overfill a task that way, so its
-    rows are first thinned out and spread by all their values. Adaptive execution drops that branch if it is empty.
+    One shuffle by station and period serves both steps, and spreads a flooding id over its periods. Long periods
+    need a shorter ``slot`` for that: repeats are then removed per slot, and only partial sums are shuffled again.
     """
     timed = readings.where(IS_IDENTIFIED).selectExpr("*", f"{period} AS {name}")
-    counts = aggregate(readings, ["vds_id"], "count(*) AS readings").where(f"readings > {FLOOD_READINGS}")
-    flooding = F.broadcast(counts.sort(F.desc("readings"), "vds_id").limit(MAX_FLOODING_IDS).select("vds_id"))
-    calm = timed.join(flooding, "vds_id", "left_anti").repartition("vds_id", name)
-    floods = timed.join(flooding, "vds_id", "left_semi")
-    return union_all(aggregate(rows.distinct(), ["vds_id", name], *totals) for rows in (calm, floods))
+    if slot:
+        timed = timed.selectExpr("*", f"{slot} AS _slot")
+    return aggregate(timed.repartition("vds_id", "_slot" if slot else name).distinct(), ["vds_id", name], *totals)
 
 
-def enrich_readings(readings: DataFrame, versions: DataFrame) -> DataFrame:
+def enrich_readings(readings: DataFrame, versions: DataFrame, *, measure: bool = True) -> DataFrame:
     """Every reading with the configuration then in force, its volume ``n``, occupancy ``o`` and coverage.
 
     Occupancy is averaged over the configured lanes, not the reporting ones. ``pctobs`` is the fraction of
-    configured lanes that reported, and exceeds 1 where the configuration is out of date.
+    configured lanes that reported, and exceeds 1 where the configuration is out of date. For ``measure``, see
+    ``asof_versions``.
     """
-    return apply_configuration(fold_lanes(readings, *readings.columns), versions)
+    return apply_configuration(fold_lanes(readings, *readings.columns), versions, measure=measure)
 
 
 def fold_lanes(readings: DataFrame, *kept: str) -> DataFrame:
@@ -60,10 +56,10 @@ def fold_lanes(readings: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def apply_configuration(folded: DataFrame, versions: DataFrame) -> DataFrame:
+def apply_configuration(folded: DataFrame, versions: DataFrame, *, measure: bool = True) -> DataFrame:
     """Join ``fold_lanes`` to the versions in force, and relate its totals to their lanes."""
     per_lane = {"o": "o", "pctobs": "lane_counts"}
-    return asof_versions(folded, versions, "ts").withColumns(
+    return asof_versions(folded, versions, "ts", measure=measure).withColumns(
         {name: F.expr(measures.per_configured_lane(total, "lanes")) for name, total in per_lane.items()}
     )
 
@@ -190,5 +186,5 @@ def lane_shares(readings: DataFrame) -> DataFrame:
                           {measures.mean_speed([lane])} AS mean_speed)"""
 
     tallies = f"array({', '.join(map(tally, LANES))}) AS tallies"
-    years = summarize_distinct(readings, "year(ts)", "yr", tallies)
+    years = summarize_distinct(readings, "year(ts)", "yr", tallies, slot=slot_number("ts", 300))
     return years.selectExpr("vds_id", "yr", "inline(tallies)").where("sample_count > 0")

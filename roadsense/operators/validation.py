@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ REQUIRED_FIELDS = ("name", "cal_pm", "abs_pm", "lanes", "version", "district", "
 MAX_LENGTHS = {"name": 64, "cal_pm": 12, "dir": 2, "type": 4}
 
 _HAS_ID = "vdsid != 0"
+_FAULTY_LINE = "IF(fields IS NULL, NULL, line_no)"
+_FIRST_FAULT = (f"min({_FAULTY_LINE}) AS fault_line", f"min_by(fields, {_FAULTY_LINE}) AS fault_fields")
 _NAME = resolve_name("name", "user_id_1", "user_id_2", "user_id_3", "user_id_4")
 
 
@@ -74,10 +77,18 @@ def check_columns(rows: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFram
 
 def first_faults(rows: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     """Per file with a faulty row, the first one's ``fault_line`` and its ``fault_fields``."""
-    fields = names_where({field: f"{problem} IS NOT NULL" for field, problem in _problems(rules).items()})
-    checked = filter_valid_ids(rows).selectExpr("path", "line_no", f"{fields} AS fields")
-    faulty = checked.where("fields IS NOT NULL")
-    return aggregate(faulty, ["path"], "min(line_no) AS fault_line", "min_by(fields, line_no) AS fault_fields")
+    checked = filter_valid_ids(rows).selectExpr("path", "line_no", f"{_faulty_fields(rules)} AS fields")
+    return aggregate(checked.where("fields IS NOT NULL"), ["path"], *_FIRST_FAULT)
+
+
+def file_faults(lines: DataFrame, kept: Sequence[str], rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """``first_faults`` of every file, null where it has none, from lines that include the headers.
+
+    Args:
+        kept: columns that are the same in all lines of a file.
+    """
+    fields = f"IF(line_no > 1 AND {_HAS_ID}, {_faulty_fields(rules)}, NULL) AS fields"
+    return aggregate(lines.selectExpr("path", *kept, "line_no", fields), ["path", *kept], *_FIRST_FAULT)
 
 
 def assign_status(rows: DataFrame) -> DataFrame:
@@ -110,10 +121,8 @@ def refused_rows(triaged: DataFrame) -> DataFrame:
     return triaged.where("status != 'accepted'")
 
 
-def update_quarantine(quarantine: DataFrame, triaged: DataFrame, attempted: DataFrame) -> DataFrame:
-    """The quarantine after a load. The rows of each ``attempted`` path give way to those that it refuses now."""
-    others = join_lookup(quarantine, attempted.select("path").distinct(), ["path"], "left_anti")
-    return others.unionByName(refused_rows(triaged))
+def _faulty_fields(rules: LoadRules) -> str:
+    return names_where({field: f"{problem} IS NOT NULL" for field, problem in _problems(rules).items()})
 
 
 def _problems(rules: LoadRules) -> dict[str, str]:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadsense.jobs import ingest, setup
+from roadsense.jobs import changes, ingest, setup
 from roadsense.operators import dimensions, geometry, load_audit, merge, stations, validation
 from roadsense.registry import REGISTRY_TABLES
 from roadsense.sources.dataset import Dataset
+from roadsense.sources.layouts import folders_of
 from roadsense.sources.scratch import materialize
 from roadsense.sources.store import Store
 
@@ -27,7 +28,8 @@ def triage_snapshot_rows(spark: SparkSession, data_dir: str, location: str | Non
     """Decide each row's fate, and put those that are not accepted into quarantine."""
     triaged = validation.triage_rows(Dataset(spark, data_dir).read("snapshot_rows"))
     store = Store(spark, location)
-    store.commit({"quarantine": validation.update_quarantine(store.read("quarantine"), triaged, triaged)})
+    attempted = triaged.select("path").distinct()
+    store.commit(append=changes.upsert(store, "quarantine", validation.refused_rows(triaged), removed=attempted))
     return triaged.selectExpr("path", "line_no", "vdsid", "status", "faulty_fields")
 
 
@@ -61,8 +63,9 @@ def append_versions(spark: SparkSession, data_dir: str, location: str | None = N
     """Extend station history by the rows' dates, and return it with the new versions marked."""
     data = Dataset(spark, data_dir)
     store = Store.starting_from(data, "station_versions", location=location)
-    earlier = store.read("station_versions")
-    store.commit(append={"station_versions": merge.new_versions(earlier, _accepted(data))})
+    earlier, accepted = store.read("station_versions"), materialize(_accepted(data))
+    same_dates = earlier.where(folders_of(accepted, "station_versions"))
+    store.commit(append={"station_versions": merge.new_versions(same_dates, accepted)})
     return merge.mark_new_versions(store.read("station_versions"), earlier)
 
 
@@ -88,13 +91,11 @@ def build_geometries(spark: SparkSession, data_dir: str, location: str | None =
     """Create and link the points of the stations that the rows locate, and return those points."""
     data = Dataset(spark, data_dir)
     store = Store.starting_from(data, "stations", "station_links", "geom_points", location=location)
-    before, accepted = store.registry(), _accepted(data)
-    due = geometry.newly_located(before, materialize(merge.summarize_batch(accepted)), accepted)
-    placed = geometry.allocate_geometry_ids(due, before, ["path", "line_no"], setup.last_reserved_gid(store))
-    store.commit(
-        replace={"station_links": geometry.link_points(before.links, placed)},
-        append={"geom_points": geometry.make_points(placed)},
-    )
+    before, reserved_gid = store.registry(), setup.last_reserved_gid(store)
+    planned = merge.plan_changes(before, setup.freeways(store), _accepted(data), reserved_gid=reserved_gid)
+    placed = planned.links.where("NOT gid_4326 <=> before.gid_4326")
+    relinked = changes.upsert(store, "station_links", geometry.link_points(before.links, placed).drop("before"))
+    store.commit(append={"geom_points": planned.points, **relinked})
     return geometry.relinked_points(before, store.registry())
 
 

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadsense.jobs import ingest, maintenance, setup, views
+from roadsense.jobs import ingest, maintenance, setup, summaries, views
 from roadsense.operators import integrity
 from roadsense.operators.normal_form import NORMALIZED_TABLES
 from roadsense.primitives.frames import aggregate, union_all
@@ -55,6 +55,26 @@ def live_reports(spark: SparkSession, data_dir: str, location: str | None = None
     return union_all([before, *(census("after", name) for name in names)])
 
 
+def restate_traffic_summaries(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Summarize the traffic, load the snapshot rows and correct the summaries. Returns the effect per station-year."""
+    data, key = Dataset(spark, data_dir), ["vds_id", "yr"]
+    store = Store.starting_from(data, *REGISTRY_TABLES, "lane_readings", "daily_counts", location=location)
+    summaries.build_summaries(store)
+    old = ("pctobs AS old_pctobs", "veh_vmt AS old_veh_vmt")
+    before = summaries.yearly_figures(store).selectExpr(*key, *old)
+    ingest.load_rows(store, data.read("snapshot_rows"))
+
+    store = Store(spark, store.location)
+    corrections = summaries.restate_summaries(store)
+    return before.join(summaries.yearly_figures(store), key, "full").join(corrections, key, "left").selectExpr(
+        *key,
+        "coalesce(interval_count, 0) AS interval_count",
+        "coalesce(restated_intervals, 0) AS restated_intervals",
+        "old_pctobs", "pctobs", "old_veh_vmt", "veh_vmt",
+        "coalesce(vmt_action, IF(has_vmt, 'kept', NULL)) AS vmt_action",
+    )
+
+
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the key values that would multiply rows in a join, and whether their rows at least agree."""
     return integrity.check_keys(_audited_tables(spark, data_dir))

@@ -1,6 +1,6 @@
 """DuckDB SQL for ``upkeep``."""
 
-from roadsense.plans import detectors_sql, flow_sql, reports_sql, volumes_sql
+from roadsense.plans import detectors_sql, flow_sql, loading_sql, reports_sql, volumes_sql
 
 _NORMALIZED = {
     "stations": ("id", "stations"),
@@ -138,3 +138,39 @@ WITH uses AS (
 )
 SELECT * FROM judged WHERE reason IS NOT NULL
 """
+
+
+def _yearly_figures(versions: str, links: str) -> str:
+    summaries = detectors_sql.FIVE_MINUTE_ROLLUP, volumes_sql.VERSIONED_VMT
+    rollup, vmt = (sql.replace("station_versions", versions) for sql in summaries)
+    return f"""
+    SELECT * FROM (SELECT vds_id, year(interval_start)::INT AS obs_year, count(*) AS intervals, avg(pctobs) AS pctobs
+                   FROM ({rollup}) GROUP BY ALL)
+    FULL JOIN ({vmt.replace("station_links", links)}) USING (vds_id, obs_year)
+    """
+
+
+def _changes_of(value: str, facts: str) -> str:
+    return f"""
+    SELECT vds_id, year(moment)::INT AS obs_year, count(*) FILTER (a.{value} IS DISTINCT FROM b.{value}) AS changed
+    FROM ({facts}) ASOF LEFT JOIN station_versions a ON a.id = vds_id AND moment::DATE >= a.version
+    ASOF LEFT JOIN loaded_versions b ON b.id = vds_id AND moment::DATE >= b.version GROUP BY ALL
+    """
+
+
+# Both summaries are computed in full, from the registry before the load and from the one after it.
+RESTATED_SUMMARIES = f"""
+WITH loaded_versions AS MATERIALIZED ({loading_sql.MERGED_VERSIONS}),
+loaded_links AS MATERIALIZED ({loading_sql.MERGED_LINKS})
+SELECT vds_id, obs_year AS yr, coalesce(b.intervals, 0) AS interval_count, coalesce(l.changed, 0) AS restated_intervals,
+       a.pctobs AS old_pctobs, b.pctobs, a.veh_vmt AS old_veh_vmt, b.veh_vmt,
+       CASE WHEN a.row_count IS NULL AND b.row_count IS NULL THEN NULL
+            WHEN a.row_count IS NULL THEN 'inserted' WHEN b.row_count IS NULL THEN 'deleted'
+            WHEN s.changed > 0 THEN 'restated' ELSE 'kept' END AS vmt_action
+FROM ({_yearly_figures("station_versions", "station_links")}) a
+FULL JOIN ({_yearly_figures("loaded_versions", "loaded_links")}) b USING (vds_id, obs_year)
+LEFT JOIN ({_changes_of("lanes", "SELECT DISTINCT vds_id, time_bucket('5 min', ts) AS moment FROM lane_readings")}) l
+    USING (vds_id, obs_year)
+LEFT JOIN ({_changes_of("segment_length", "SELECT vds_id, obs_day AS moment FROM daily_counts")}) s
+    USING (vds_id, obs_year)
+"""

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadsense.operators import daily
+from roadsense.operators import daily, zones
 from roadsense.operators.network import station_succession
 from roadsense.sources.dataset import Dataset
+from roadsense.sources.store import Store
 
 
 def annual_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,16 @@ def versioned_vmt(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.versioned_vmt(*Dataset(spark, data_dir).read_all("daily_counts", "station_versions", "station_links"))
 
 
+def zone_vehicle_miles(
+    spark: SparkSession, data_dir: str, location: str | None = None, cell_degrees: float = 1 / 32
+) -> DataFrame:
+    """Vehicle miles per map cell, for emission and exposure models. The roads and their shares are stored too."""
+    store = Store(spark, location)
+    store.commit({"road_stretches": zones.road_stretches(Dataset(spark, data_dir).registry())})
+    store.commit({"station_zones": zones.zone_shares(store.read("road_stretches"), cell_degrees)})
+    return zones.zone_vehicle_miles(versioned_vmt(spark, data_dir), store.read("station_zones"))
+
+
 def annualized_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual average daily traffic and whole-year vehicle miles, from the weeks in which a station was counted."""
     return daily.annualized_traffic(*Dataset(spark, data_dir).read_all("daily_counts", "station_versions"))

@@ -1,7 +1,7 @@
 """DuckDB SQL for ``volumes``."""
 
-from roadsense.plans.places_sql import STATION_SUCCESSION
-from roadsense.plans.reports_sql import STATION_GEOVIEW_FULL
+from roadsense.plans.places_sql import STATION_NEIGHBOURS, STATION_SUCCESSION
+from roadsense.plans.reports_sql import LATEST_STATIONS, STATION_GEOVIEW_FULL
 
 STATION_DAYS = """
 SELECT vds_id, obs_day, max(vehcnt) FILTER (isfinite(vehcnt) AND vehcnt >= 0) AS volume,
@@ -44,6 +44,30 @@ FROM daily_counts ASOF LEFT JOIN station_versions ON id = vds_id AND obs_day >=
 WHERE obs_day IS NOT NULL AND vds_id IN (SELECT vds_id FROM station_links WHERE type_id = 'ML') GROUP BY ALL
 """
 
+# Each half of a road is clipped to every cell of its bounding box.
+ZONE_VEHICLE_MILES = f"""
+WITH points AS (SELECT id, x, y FROM ({LATEST_STATIONS}) WHERE abs(x) <= 180 AND abs(y) <= 90),
+halves AS (
+    SELECT n.id, a.x, a.y, (b.x - a.x) / 2 AS dx, (b.y - a.y) / 2 AS dy, sqrt(dx * dx + dy * dy) AS length
+    FROM (SELECT id, unnest([upstream_id, downstream_id]) AS other FROM ({STATION_NEIGHBOURS})) n
+    JOIN points a ON a.id = n.id JOIN points b ON b.id = other WHERE length > 0 AND 2 * length <= 0.1
+), clipped AS (
+    SELECT id, cell_x, cell_y, weight,
+           [(edge / 32 - x) / nullif(dx, 0) FOR edge IN [cell_x, cell_x + 1]] AS across,
+           [(edge / 32 - y) / nullif(dy, 0) FOR edge IN [cell_y, cell_y + 1]] AS up,
+           least(1, list_max(across), list_max(up)) - greatest(0, list_min(across), list_min(up)) AS inside
+    FROM (SELECT *, length / sum(length) OVER (PARTITION BY id) AS weight FROM halves),
+         generate_series(floor(32 * least(x, x + dx))::INT, floor(32 * greatest(x, x + dx))::INT) xs(cell_x),
+         generate_series(floor(32 * least(y, y + dy))::INT, floor(32 * greatest(y, y + dy))::INT) ys(cell_y)
+), shares AS (
+    SELECT id, cell_x, cell_y, sum(weight * greatest(inside, 0)) AS share FROM clipped GROUP BY ALL HAVING share >= 1e-9
+    UNION ALL SELECT id, floor(32 * x), floor(32 * y), 1 FROM points ANTI JOIN halves USING (id)
+)
+SELECT cell_x::INT AS cell_x, cell_y::INT AS cell_y, obs_year, count(*) AS station_count,
+       sum(coalesce(share, 1) * truck_vmt) AS truck_vmt, sum(coalesce(share, 1) * veh_vmt) AS veh_vmt
+FROM ({VERSIONED_VMT}) LEFT JOIN shares ON id = vds_id GROUP BY ALL
+"""
+
 ANNUALIZED_TRAFFIC = f"""
 WITH weekdays AS (
     SELECT vds_id, year(obs_day)::INT AS obs_year, isodow(obs_day), count(*) AS days,

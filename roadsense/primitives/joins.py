@@ -57,18 +57,15 @@ def join_on(
     return rows.join(renamed, F.expr(" AND ".join(conditions)), how).drop(*(f"_lookup_{key}" for key in keys))
 
 
-def upsert(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``rows`` with ``changes`` in place of all those that have the same non-null ``key``."""
-    return join_lookup(rows, changes.select(*key), key, "left_anti").unionByName(changes)
-
+def match_keys(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], how: str = "left_semi", *, where: str | None = None
+) -> DataFrame:
+    """A semi or anti ``join_lookup`` in which null equals null."""
+    packed = f"struct({', '.join(key)}) AS _key"
+    lookup = others.selectExpr(packed, *(column for column in others.columns if column not in rows.columns))
+    return join_lookup(rows.selectExpr("*", packed), lookup, ["_key"], how, where=where).drop("_key")
 
-def of_unknown_size(lookup: DataFrame) -> DataFrame:
-    """The same rows, for a lookup that can be far larger than the compressed files from which Spark estimates it.
 
-    Spark takes a join to be as large as the product of its sides, so the empty one that is added here voids the
-    estimate. The lookup is then broadcast only if adaptive execution has measured it to be small.
-    """
-    evens, odds = (lookup.sparkSession.range(start, 2**16, 2, numPartitions=1) for start in (0, 1))
-    # With constants for columns, the optimizer would see that they match nothing and remove the join.
-    columns = (f"try_cast(string(id) AS {kind})" for _, kind in lookup.dtypes)
-    return lookup.union(evens.join(F.broadcast(odds), "id").selectExpr(*columns))
+def upsert(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``rows`` with ``changes`` in place of all those that have the same ``key``."""
+    return match_keys(rows, changes, key, "left_anti").unionByName(changes.select(rows.columns))

@@ -6,8 +6,6 @@ coordinates in degrees. ``id``, ``vds_id`` and ``vdsid`` all hold the id of a ve
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import types as T
 
 INT = T.IntegerType()
@@ -75,6 +73,24 @@ READING = _struct(
     **{f"s{lane}": DOUBLE for lane in LANES},
 )
 
+# What a log entry can say of a row. The values of other tables than its own are null.
+LOGGED_VALUES = _struct(
+    name=STRING,
+    cal_pm=STRING,
+    abs_pm=DOUBLE,
+    latitude=DEGREES,
+    longitude=DEGREES,
+    lanes=INT,
+    segment_length=MILES,
+    district_id=INT,
+    freeway_id=INT,
+    freeway_dir=STRING,
+    type_id=STRING,
+    gid_4269=LONG,
+    gid_4326=LONG,
+    geom=POINT,
+)
+
 TABLES = {
     # Snapshots on their way in.
     "snapshot_files": _struct(path=STRING, modified_at=TIME, content=T.BinaryType()),
@@ -107,6 +123,10 @@ TABLES = {
     "freeways": _struct(id=INT, name=STRING),
     "type_codes": _struct(id=STRING, description=STRING),
     "published_reports": _struct(name=STRING),
+    "registry_log": _struct(
+        batch=INT, table_name=STRING, row_id=LONG, version=DATE, action=STRING, changed_fields=STRING, new=LOGGED_VALUES
+    ),
+    "deliveries": _struct(target=STRING, name=STRING),
     # Links and points in normalized form.
     "station_districts": _struct(vds_id=LONG, district_id=INT),
     "station_freeways": _struct(vds_id=LONG, freeway_id=INT, freeway_dir=STRING),
@@ -139,6 +159,9 @@ TABLES = {
     "five_minute_rollup": _struct(
         vds_id=LONG, interval_start=TIME, reading_count=LONG, n=LONG, o=DOUBLE, s=DOUBLE, pctobs=DOUBLE
     ),
+    "versioned_vmt": _struct(
+        vds_id=LONG, obs_year=INT, row_count=LONG, rows_without_length=LONG, truck_vmt=DOUBLE, veh_vmt=DOUBLE
+    ),
     "reporting_sketches": _struct(obs_day=DATE, row_count=LONG, stations=T.BinaryType()),
     "enriched_readings": _struct(
         vds_id=LONG,
@@ -166,31 +189,3 @@ STATION_ID_COLUMNS = {
     "flat_stations": "id",
     **{name: "vds_id" for name, schema in TABLES.items() if "vds_id" in schema.names},
 }
-
-# Station ids often share their last digits, so a prime spreads them best.
-STATION_BUCKETS = 13
-
-
-class Layout(NamedTuple):
-    """How a store files a table: an integer expression for each row's ``part``, and the ``order`` within files."""
-
-    part: str
-    order: tuple[str, ...]
-
-
-def archive_part(vds_id: str, year: str) -> str:
-    return f"{year} * 100 + pmod({vds_id}, {STATION_BUCKETS})"
-
-
-def _by_month(key: str, time: str) -> Layout:
-    return Layout(f"year({time}) * 100 + month({time})", (key, time))
-
-
-LAYOUTS = {
-    "reading_archive": Layout(archive_part("vds_id", "year(ts)"), ("vds_id", "ts")),
-    "five_minute_rollup": _by_month("vds_id", "interval_start"),
-    "hourly_observations": _by_month("vds_id", "ts"),
-    "district_hours": _by_month("district", "hour_start"),
-    "station_status": Layout(f"pmod(vds_id, {STATION_BUCKETS})", ("vds_id",)),
-    "annual_counts": Layout("obs_year", ("vds_id",)),
-}

@@ -32,7 +32,23 @@ class Folder:
         return self._fs.exists(self._path(name))
 
     def subfolders(self) -> list[str]:
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path()) if entry.isDirectory()]
+        entries = self._fs.listStatus(self._path()) if self.holds("") else []
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+    def split_root(self) -> tuple[str, str]:
+        """The URL of the storage's root, and this folder's absolute path on that storage."""
+        within = self._path().toUri().getPath().rstrip("/")
+        return f"{self.url.removesuffix(within)}/", within
+
+    def last_number(self, pattern: str) -> int:
+        """The last of the files that are numbered from 1 without gaps, found by galloping instead of a listing."""
+        number, step = 0, 1
+        while step:
+            if self.holds(pattern.format(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        return number
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
@@ -65,8 +81,8 @@ class TemporaryFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
 
-    def remove(self, subfolder: str = "") -> None:
-        self._fs.delete(self._path(subfolder), True)
+    def remove(self) -> None:
+        self._fs.delete(self._path(), True)
 
     def remove_at_exit(self) -> None:
         self.create()

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from roadsense.sources.filesystem import TemporaryFolder, escape_globs
 
@@ -39,6 +40,15 @@ def write_parquet(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()
     writer.parquet(path, partitionBy=list(partition_by) or None)
 
 
+def write_observed(rows: DataFrame, path: str, aggregates: Sequence[str], partition_by: tuple[str, ...] = ()) -> list:
+    """``write_parquet``, and return some small ``aggregates`` of the rows, which cost no job of their own."""
+    seen, names = Observation(), [f"aggregate_{number}" for number in range(len(aggregates))]
+    observed = rows.observe(seen, *(F.expr(aggregate).alias(name) for aggregate, name in zip(aggregates, names)))
+    write_parquet(observed, path, partition_by)
+    values = seen.get
+    return [values[name] for name in names]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from the written table.
 
@@ -51,6 +61,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(escape_globs(path))
 
 
+def materialize_observed(rows: DataFrame, *aggregates: str) -> tuple:
+    """``materialize``, followed by the values of some small ``aggregates`` of the rows."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "table")
+    values = write_observed(rows, path, aggregates)
+    return spark.read.schema(rows.schema).parquet(escape_globs(path)), *values
+
+
 def _application_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``, which only a local session may leave unset."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -1,36 +1,27 @@
-"""Where jobs keep their tables: plain Parquet folders, and a manifest that names the current ones.
+"""Where jobs keep their tables: plain Parquet, and a manifest that switches to a job's output in one step.
 
-Parquet has no ``MERGE`` and no transaction across tables. So a job writes its output to new folders and then
-publishes one small manifest. Readers see all of a change or none of it, and a job that dies leaves the tables
-as they were. One ``Store`` object writes to a location at a time; streams that keep different tables can share it.
-
-The tables in ``schemas.LAYOUTS`` have a folder per part, such as a month, so a change rewrites only its parts.
+A job writes new folders and then publishes the list of the current ones. So readers see all of a change or none of
+it, and a job that dies leaves the tables as they were. One ``Store`` object writes to a location at a time; streams
+that keep different tables can share it. ``layouts`` says how the rows are filed.
 """
 
 from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import ClassVar, NamedTuple
+from typing import ClassVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from roadsense.primitives.frames import union_all
-from roadsense.schemas import LAYOUTS, TABLES
-from roadsense.sources.dataset import Dataset, Tables, empty_table
-from roadsense.sources.filesystem import Folder, TemporaryFolder, escape_globs
-from roadsense.sources.scratch import scratch_path, write_parquet
-
-
-class Batch(NamedTuple):
-    """One micro-batch of a named stream."""
-
-    stream: str
-    number: int
+from roadsense.schemas import TABLES
+from roadsense.sources import layouts
+from roadsense.sources.dataset import Dataset, Tables
+from roadsense.sources.filesystem import Folder
+from roadsense.sources.scratch import scratch_path
 
 
 class Store(Tables):
@@ -46,23 +37,16 @@ class Store(Tables):
         self.spark = spark
         self._manifests = Folder(spark, f"{location or scratch_path(spark, 'store')}/manifests")
         self.location = self._manifests.url.removesuffix("/manifests")
-        self.revision = self._newest_revision()
-        manifest = self._manifest(self.revision) if self.revision else {}
-        self._tables: dict[str, dict] = manifest.get("tables", {})
-        self._batches: dict[str, int] = manifest.get("batches", {})
+        self.revision = self._manifests.last_number("{}.json")
+        self._tables = json.loads(self._manifests.read_text(f"{self.revision}.json")) if self.revision else {}
         self._publishing = threading.Lock()
-        self._written: dict[str, tuple[TemporaryFolder, str]] = {}
-        self._superseded_at: dict[str, int] = {}
 
     @classmethod
     def starting_from(cls, dataset: Dataset, *names: str, location: str | None = None) -> Store:
-        """Open a store and let it take over the named tables of ``dataset`` that it does not have yet.
-
-        Their files are read where they lie and never changed, so this copies nothing.
-        """
+        """Open a store and let it take over the named tables of ``dataset`` that it lacks. Nothing is copied."""
         store = cls(dataset.spark, location)
         source = Dataset(dataset.spark, Folder(dataset.spark, dataset.folder).url)
-        store._publish({name: _entry(TABLES[name], [source.path(name)], {}) for name in names if name not in store})
+        store._publish({name: (TABLES[name], [source.path(name)]) for name in names if name not in store})
         return store
 
     def __contains__(self, name: str) -> bool:
@@ -71,154 +55,62 @@ class Store(Tables):
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self._tables[name]["schema"]) if name in self else TABLES[name]
 
-    def read(self, name: str, parts: Sequence[int] | None = None) -> DataFrame:
-        """A table's current rows, or those of some ``parts``. A declared table that nothing has written is empty."""
-        mixed, parted = self._folders(name)
-        whole = parts is None or name not in LAYOUTS
-        wanted = list(parted) if whole else [str(part) for part in parts]
-        pieces = []
-        if folders := [folder for part in wanted for folder in parted.get(part, [])]:
-            pieces.append(self._scan(name, folders))
-        # A table that was taken over has its parts mixed. Those that were rewritten since no longer count there.
-        if mixed and whole:
-            rows = self._scan(name, mixed)
-            pieces.append(rows.where(f"{_part(name)} NOT IN ({', '.join(parted)})") if parted else rows)
-        elif mixed and (unwritten := [part for part in wanted if part not in parted]):
-            pieces.append(self._scan(name, mixed).where(f"{_part(name)} IN ({', '.join(unwritten)})"))
-        return union_all(pieces) if pieces else empty_table(self.spark, self.schema(name))
-
-    def parts_of(self, name: str, rows: DataFrame) -> list[int]:
-        """The parts of a table that ``rows`` fall into. A table without a layout is a single part."""
-        return sorted(part for (part,) in rows.selectExpr(_part(name)).distinct().collect())
-
-    def has_applied(self, batch: Batch) -> bool:
-        """Whether a micro-batch is already in the tables, so that its replay must change nothing."""
-        return batch.number <= self._batches.get(batch.stream, -1)
+    def paths(self, name: str) -> list[str]:
+        listed = self._tables[name]["paths"] if name in self else []
+        return [path if ":/" in path else f"{self.location}/{path}" for path in listed]
+
+    def scan(self, name: str) -> DataFrame:
+        """The rows of a table as they lie in its files, with the columns that ``layouts.scan`` adds."""
+        return layouts.scan(self.spark, self.location, name, self.schema(name), self.paths(name))
+
+    def read(self, name: str, where: str = "true", *extra: str) -> DataFrame:
+        """A table's current rows. ``where`` may test its key and folder columns, and ``extra`` adds any of ``scan``."""
+        rows = self.scan(name).where(where)
+        if self.paths(updates := layouts.updates_of(name)):
+            rows = layouts.with_updates(rows, self.scan(updates).where(where), name)
+        return rows.selectExpr(*self.schema(name).names, *extra)
 
     def commit(
         self,
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
-        *,
-        parts: Mapping[str, Sequence[int]] | None = None,
-        batch: Batch | None = None,
+        drop: Mapping[str, Collection[str]] | None = None,
     ) -> None:
-        """Replace some tables and add rows to others, as one change. The writes run side by side.
-
-        Of a table that ``parts`` names, only those parts are replaced, and without any it is left alone.
-        ``batch`` is recorded with the change.
-        """
-        replace, append, parts = replace or {}, append or {}, parts or {}
-        tables = {name: rows for name, rows in {**replace, **append}.items() if parts.get(name, True)}
-        for name in tables.keys() & {*append, *parts} & self._tables.keys():
-            stored, given = self.schema(name).simpleString(), tables[name].schema.simpleString()
-            if stored != given:
+        """Replace some tables, add rows to others and ``drop`` files from any, as one change."""
+        replace, append, drop = replace or {}, append or {}, drop or {}
+        for name in append.keys() & self._tables.keys():
+            if (stored := self.schema(name).simpleString()) != (given := append[name].schema.simpleString()):
                 raise ValueError(f"{name} is {stored}, not {given}")
-
-        def write(name: str) -> dict:
-            keeps_rows = name in append or (name in parts and name in LAYOUTS)
-            mixed, parted = self._folders(name) if keeps_rows else ([], {})
-            parted = parted | {str(part): [] for part in parts.get(name, ()) if name in LAYOUTS}
-            for part, folder in self._write(name, tables[name]).items():
-                if part and (part in parted or not mixed):
-                    parted[part] = [*parted.get(part, []), folder]
-                else:
-                    mixed = [*mixed, folder]
-            return _entry(tables[name].schema, mixed, parted)
-
+        tables, writes, changed = {**replace, **append}, {}, {}
         with ThreadPoolExecutor() as pool:
-            writes = {name: pool.submit(inheritable_thread_target(self.spark)(write), name) for name in tables}
-        self._publish({name: done.result() for name, done in writes.items()}, batch)
+            for name, rows in tables.items():
+                write = inheritable_thread_target(self.spark)(layouts.write)
+                writes[name] = pool.submit(write, rows, self.location, name, self.revision + 1)
+        emptied = {*replace, *(updates for updates in map(layouts.updates_of, replace) if updates in self)}
+        for name in {*tables, *emptied, *drop}:
+            kept = [] if name in emptied else layouts.without_files(self.spark, self.paths(name), drop.get(name, ()))
+            paths = kept + (writes[name].result() if name in writes else [])
+            if name in replace or paths != self.paths(name):
+                changed[name] = (tables[name].schema if name in tables else self.schema(name)), paths
+        self._publish(changed)
 
     def redeclare(self, schemas: Mapping[str, StructType]) -> None:
         """Give tables wider types or fewer columns. Spark applies both as it reads, so no file is rewritten."""
-        self._publish({name: _entry(schema, *self._folders(name)) for name, schema in schemas.items()})
-
-    def compact(self, *names: str) -> None:
-        """Rewrite tables that many appends have spread over many small folders."""
-        self.commit({name: self.read(name).hint("rebalance") for name in names})
+        self._publish({name: (schema, self.paths(name)) for name, schema in schemas.items()})
 
-    def reclaim(self, kept_revisions: int = 0) -> None:
-        """Remove the folders that this object wrote and that were superseded ``kept_revisions`` or more ago.
-
-        DataFrames that were read before then stop working.
-        """
-        with self._publishing:
-            for folder, revision in list(self._superseded_at.items()):
-                if revision + kept_revisions <= self.revision:
-                    parent, subfolder = self._written.pop(folder)
-                    parent.remove(subfolder)
-                    del self._superseded_at[folder]
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that only earlier revisions use, for their owner to delete once no reader needs them."""
-        earlier = set().union(*(_named_folders(self._manifest(number)["tables"]) for number in range(1, self.revision)))
-        root = Folder(self.spark, self.location)
-        unused = (folder for folder in earlier - _named_folders(self._tables) if ":/" not in folder)
-        return sorted(f"{self.location}/{folder}" for folder in unused if root.holds(folder))
-
-    def _folders(self, name: str) -> tuple[list[str], dict[str, list[str]]]:
-        """A table's folders that may hold any part, and those of each part that has its own."""
-        entry = self._tables.get(name, {})
-        return entry.get("folders", []), entry.get("parts", {})
-
-    def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
-        paths = (folder if ":/" in folder else f"{self.location}/{folder}" for folder in folders)
-        return self.spark.read.schema(self.schema(name)).parquet(*map(escape_globs, paths))
-
-    def _write(self, name: str, rows: DataFrame) -> dict[str, str]:
-        """Write new folders and return them by part, which is empty for a table without a layout."""
-        parent = TemporaryFolder(self.spark, f"{self.location}/{name}", str(self.revision + 1))
-        if name in LAYOUTS:
-            gathered = rows.selectExpr("*", f"{_part(name)} AS part").hint("rebalance", "part")
-            write_parquet(gathered.sortWithinPartitions("part", *LAYOUTS[name].order), parent.url, ("part",))
-            subfolders = parent.subfolders()
-        else:
-            write_parquet(rows, parent.url)
-            subfolders = [""]
-        folders = {sub: f"{parent.url}/{sub}".removeprefix(f"{self.location}/").rstrip("/") for sub in subfolders}
-        self._written.update({folder: (parent, sub) for sub, folder in folders.items()})
-        return {sub.removeprefix("part="): folder for sub, folder in folders.items()}
-
-    def _publish(self, changed: Mapping[str, dict], batch: Batch | None = None) -> None:
-        if not changed and not batch:
+    def _publish(self, changed: Mapping[str, tuple[StructType, list[str]]]) -> None:
+        if not changed:
             return
+        here = f"{self.location}/"
         with self._publishing:
-            tables = {**self._tables, **changed}
-            batches = {**self._batches, batch.stream: batch.number} if batch else self._batches
-            manifest = json.dumps({"tables": tables, "batches": batches})
+            tables = self._tables | {
+                name: {"schema": schema.jsonValue(), "paths": [path.removeprefix(here) for path in paths]}
+                for name, (schema, paths) in changed.items()
+            }
             try:
-                self._manifests.publish_text(f"{self.revision + 1}.json", manifest)
+                self._manifests.publish_text(f"{self.revision + 1}.json", json.dumps(tables))
             except FileExistsError as error:
                 raise RuntimeError(f"another job changed {self.location}; open it again and rerun") from error
-            superseded = _named_folders(self._tables) - _named_folders(tables)
-            self.revision, self._tables, self._batches = self.revision + 1, tables, batches
-            self._superseded_at.update({folder: self.revision for folder in superseded if folder in self._written})
+            self.revision, self._tables = self.revision + 1, tables
         for watcher in list(self.watchers.values()):
             watcher(self, changed.keys())
-
-    def _manifest(self, revision: int) -> dict:
-        return json.loads(self._manifests.read_text(f"{revision}.json"))
-
-    def _newest_revision(self) -> int:
-        """Manifests are numbered without gaps, so galloping finds the last one without listing them all."""
-        revision, step = 0, 1
-        while step:
-            if self._manifests.holds(f"{revision + step}.json"):
-                revision, step = revision + step, step * 2
-            else:
-                step //= 2
-        return revision
-
-
-def _part(name: str) -> str:
-    return f"coalesce({LAYOUTS[name].part}, -1)" if name in LAYOUTS else "0"
-
-
-def _entry(schema: StructType, folders: list[str], parts: dict[str, list[str]]) -> dict:
-    return {"schema": schema.jsonValue(), "folders": folders, "parts": parts}
-
-
-def _named_folders(tables: Mapping[str, dict]) -> set[str]:
-    lists = (folders for entry in tables.values() for folders in (entry["folders"], *entry.get("parts", {}).values()))
-    return set().union(*lists)

@@ -3,26 +3,23 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from roadsense.jobs.changes import Batch, upsert
+from roadsense.jobs.compaction import compact_if_due
 from roadsense.primitives.frames import aggregate
-from roadsense.primitives.joins import upsert
 from roadsense.schemas import TABLES
 from roadsense.session import overridden
 from roadsense.sources.filesystem import escape_globs
-from roadsense.sources.scratch import materialize, scratch_scope
-from roadsense.sources.store import Batch, Store
+from roadsense.sources.scratch import scratch_scope
+from roadsense.sources.store import Store
 
 # A starting stream copies its session's settings. Hold this while overriding some for it.
 STARTING = threading.RLock()
 
-# A stream removes the folders that it has superseded, but only after this many commits, for readers to finish.
-KEPT_REVISIONS = 20
-
 _STATE = "spark.sql.streaming.stateStore"
 
 
@@ -43,7 +40,7 @@ def start(
     mode: str = "append",
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Run ``apply`` on each micro-batch that the store has not seen. It must commit with the given ``Batch``.
+    """Run ``apply`` on each micro-batch that the store has not seen. It must commit the batch's receipt.
 
     Progress is saved inside the store, so the two cannot get out of step. With an ``interval`` such as
     ``"1 minute"`` the stream keeps running; without, it stops once it has caught up.
@@ -51,13 +48,13 @@ def start(
 
     def deliver(rows: DataFrame, number: int) -> None:
         batch = Batch(name, number)
-        if store.has_applied(batch):
+        if batch.is_applied(store):
             # A replay after a crash. Spark's own state still has to advance past it.
             rows.write.format("noop").mode("append").save()
         else:
             with scratch_scope(store.spark):
                 apply(rows, batch)
-            store.reclaim(KEPT_REVISIONS)
+            compact_if_due(store, name)
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{store.location}/streams/{name}")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
@@ -78,18 +75,9 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return sightings.where("_is_new").drop("_is_new")
 
 
-def merge_into(
-    store: Store, table: str, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch
-) -> None:
-    """Rewrite the parts of a table that ``changes`` fall into, as ``merge`` of their rows and the changes."""
-    changes = materialize(changes)
-    parts = store.parts_of(table, changes)
-    store.commit({table: merge(store.read(table, parts), changes)}, parts={table: parts}, batch=batch)
-
-
-def upsert_into(store: Store, table: str, key: Sequence[str]) -> Callable[[DataFrame, Batch], None]:
-    """A batch handler that replaces a table's rows by changed ones with the same non-null ``key``."""
-    return lambda changes, batch: merge_into(store, table, changes, partial(upsert, key=key), batch)
+def upsert_into(store: Store, table: str) -> Callable[[DataFrame, Batch], None]:
+    """A batch handler that replaces a table's rows by changed ones with the same key."""
+    return lambda changed, batch: store.commit(batch.receipt(store), upsert(store, table, changed))
 
 
 def _state_defaults(keeps_running: bool) -> dict[str, str]:

@@ -11,11 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadsense.functions.clock import slot_number, slot_start
 from roadsense.functions.lanes import counted_vehicles, reading_fingerprint
+from roadsense.jobs.changes import Batch
 from roadsense.operators import sessions
 from roadsense.operators.daily import annual_counts
 from roadsense.operators.readings import IS_IDENTIFIED, apply_configuration, fold_lanes
 from roadsense.primitives.frames import aggregate
-from roadsense.sources.store import Batch, Store
+from roadsense.primitives.joins import match_keys
+from roadsense.sources.layouts import folders_of
+from roadsense.sources.scratch import materialize
+from roadsense.sources.store import Store
 from roadsense.streaming import runner
 
 
@@ -25,7 +29,7 @@ def keep_enriched_readings(
     """Append each reading's totals to ``enriched_readings``, with the configuration in force at its own time."""
 
     def append(folded: DataFrame, batch: Batch) -> None:
-        store.commit(append={"enriched_readings": apply_configuration(folded, versions)}, batch=batch)
+        store.commit(batch.receipt(store), {"enriched_readings": apply_configuration(folded, versions)})
 
     return runner.start(fold_lanes(readings, "vds_id", "ts"), store, "enriched_readings", append, interval=interval)
 
@@ -43,10 +47,8 @@ def keep_district_hours(
                                struct(NULL AS reading, 0L AS vehicles)))"""
     seen = readings.where(IS_IDENTIFIED).selectExpr("vds_id", f"{slot_number('ts')} AS hour_no", entries)
     districts = links.selectExpr("vds_id", "district_id AS district")
-
-    def totals(stored: DataFrame, increments: DataFrame) -> DataFrame:
-        sums = (f"sum({figure}) AS {figure}" for figure in ("reading_count", "station_count", "vehicles"))
-        return aggregate(stored.unionByName(increments), ["district", "hour_start"], *sums)
+    name, key = "district_hours", ["district", "hour_start"]
+    sums = [f"sum({figure}) AS {figure}" for figure in ("reading_count", "station_count", "vehicles")]
 
     def add(news: DataFrame, batch: Batch) -> None:
         per_station = aggregate(
@@ -56,10 +58,11 @@ def keep_district_hours(
             "count_if(reading IS NULL) AS station_count",
             "sum(vehicles) AS vehicles",
         )
-        increments = districts.join(per_station, "vds_id", "right").drop("vds_id")
-        runner.merge_into(store, "district_hours", increments, totals, batch)
+        increments = materialize(aggregate(districts.join(per_station, "vds_id", "right"), key, *sums))
+        stored = match_keys(store.read(name, folders_of(increments, name)), increments, key)
+        runner.upsert_into(store, name)(aggregate(stored.unionByName(increments), key, *sums), batch)
 
-    return runner.start(runner.first_sightings(seen), store, "district_hours", add, mode="update", interval=interval)
+    return runner.start(runner.first_sightings(seen), store, name, add, mode="update", interval=interval)
 
 
 def keep_station_status(store: Store, readings: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -73,7 +76,7 @@ def keep_station_status(store: Store, readings: DataFrame, interval: str | None
         "max(struct(ts, volume)).volume AS last_volume",
         "max(IF(volume > 0, ts, NULL)) AS last_vehicle_ts",
     )
-    upsert = runner.upsert_into(store, "station_status", ["vds_id"])
+    upsert = runner.upsert_into(store, "station_status")
     return runner.start(status, store, "station_status", upsert, mode="update", interval=interval)
 
 
@@ -85,7 +88,7 @@ def keep_reporting_sessions(store: Store, readings: DataFrame, interval: str | N
     """
 
     def append(samples: DataFrame, batch: Batch) -> None:
-        store.commit(append={"session_pieces": sessions.fuse_sessions(sessions.session_pieces(samples))}, batch=batch)
+        store.commit(batch.receipt(store), {"session_pieces": sessions.fuse_sessions(sessions.session_pieces(samples))})
 
     samples = runner.first_sightings(readings.where(IS_IDENTIFIED).selectExpr("vds_id", "ts"))
     return runner.start(samples, store, "session_pieces", append, mode="update", interval=interval)
@@ -99,5 +102,5 @@ def reporting_sessions(store: Store) -> DataFrame:
 def keep_annual_counts(store: Store, daily: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the truck and vehicle sums per station and year in ``annual_counts``."""
     sums = annual_counts(daily.where("vds_id IS NOT NULL AND obs_day IS NOT NULL"))
-    upsert = runner.upsert_into(store, "annual_counts", ["vds_id", "obs_year"])
+    upsert = runner.upsert_into(store, "annual_counts")
     return runner.start(sums, store, "annual_counts", upsert, mode="update", interval=interval)

@@ -60,6 +60,7 @@ class SerialLoader:
         self.links = {row["vds_id"]: row for row in stored("station_links")}
         self.points = stored("geom_points")
         self.ledger = {row["digest"]: row for row in stored("ingest_ledger")}
+        self.freeways = {link["freeway_id"] for link in self.links.values()} - {None}
         self.known_types = set(STATION_TYPES)
         self.quarantine: dict[str, list[tuple[dict, str]]] = {}
         linked = [link[gid] or 0 for link in self.links.values() for gid in ("gid_4269", "gid_4326")]
@@ -115,6 +116,7 @@ class SerialLoader:
 
         link = self.links.setdefault(id_, {"vds_id": id_})
         link["type_id"] = row["type"]
+        self.freeways.add(row["fwy"])
         if link.get("district_id") is None:
             link["district_id"] = row["district"]
         if link.get("freeway_id") is None:
@@ -136,6 +138,18 @@ class SerialLoader:
             "geom_points": self.points,
         }
 
+    def normalized_rows(self) -> dict[tuple, dict]:
+        """The rows of the normalized tables by table, id and version."""
+        rows = {("stations", id_, None): dict(row) for id_, row in self.stations.items()}
+        rows |= {("station_versions", *key): row for key, row in self.versions.items()}
+        rows |= {("freeways", number, None): {} for number in self.freeways}
+        rows |= {(name, p["gid"], None): {} for p in self.points for name in ("geom_ids", f"points_{p['srid']}")}
+        kinds = {"districts": ["district_id"], "freeways": ["freeway_id", "freeway_dir"], "types": ["type_id"]}
+        for kind, columns in (kinds | {f"points_{srid}": [f"gid_{srid}"] for srid in (4269, 4326)}).items():
+            linked = {id_: link for id_, link in self.links.items() if link.get(columns[0]) is not None}
+            rows |= {(f"station_{kind}", id_, None): {c: link[c] for c in columns} for id_, link in linked.items()}
+        return rows
+
     def ledger_status(self) -> list[tuple]:
         columns = ("digest", "filename", "file_date", "line_count")
         return [

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import redirect_stdout
 from datetime import date, datetime
@@ -17,6 +18,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from roadsense import Store
 from roadsense.registry import REGISTRY_TABLES, Registry
 from roadsense.schemas import TABLES
 
@@ -56,6 +58,13 @@ def line(vdsid: int | None, **fields) -> dict:
     return {"vdsid": vdsid, "name": f"Site {vdsid}", **usual, **fields}
 
 
+def snapshot(spark: SparkSession, lines_by_day: Mapping[str, Iterable[dict]]) -> DataFrame:
+    """Snapshot rows with one file for each day."""
+    numbered = ((day, number, fields) for day, lines in lines_by_day.items() for number, fields in enumerate(lines, 2))
+    rows = [{"path": day, "line_no": number, "version": day, **fields} for day, number, fields in numbered]
+    return table(spark, "snapshot_rows", rows)
+
+
 def largest_partition_share(rows: DataFrame) -> float:
     sizes = [row["count"] for row in rows.selectExpr("spark_partition_id() AS part").groupBy("part").count().collect()]
     return max(sizes) / sum(sizes)
@@ -77,6 +86,21 @@ def jobs_run_by(spark: SparkSession, action: Callable[[], object]) -> int:
     return len(context.statusTracker().getJobIdsForGroup(group))
 
 
+def files(store: Store, name: str) -> set[str]:
+    return set(store.scan(name).inputFiles())
+
+
+def rows_written_by(store: Store, action: Callable[[], object]) -> Counter:
+    """The rows in the files that an action adds to a store, per table. Updates count towards their table."""
+    root = Path(store.location.removeprefix("file:"))
+    before = set(root.glob("*/write=*/**/*.parquet"))
+    action()
+    written = Counter()
+    for file in set(root.glob("*/write=*/**/*.parquet")) - before:
+        written[file.relative_to(root).parts[0].removesuffix("_updates")] += pq.read_metadata(file).num_rows
+    return +written
+
+
 def write_dataset(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
     """A dataset folder with the given rows. The other tables are empty."""
     folder.mkdir(exist_ok=True)

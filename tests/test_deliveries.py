@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime, timedelta
 
 from roadsense import Dataset, Store
 from roadsense.jobs import maintenance, traffic
 from roadsense.operators import monitoring
 from roadsense.operators.readings import rollup_readings
-from tests.support import assert_same_rows, table, tuples
-
-
-def files(store: Store, name: str) -> set[str]:
-    return set(store.read(name).inputFiles())
+from tests.support import assert_same_rows, files, plan_text, rows_written_by, table, tuples
 
 
 def test_two_deliveries_and_a_repeat_end_like_one(spark, messy_dir):
@@ -27,6 +24,18 @@ def test_two_deliveries_and_a_repeat_end_like_one(spark, messy_dir):
     assert_same_rows(store.read("five_minute_stations"), store.read("reading_archive").select("vds_id").distinct())
 
 
+def test_a_late_delivery_writes_only_the_intervals_that_it_touches(spark, sample_dir):
+    data = Dataset(spark, sample_dir)
+    store, readings = Store.starting_from(data, "station_versions", "five_minute_stations"), data.read("lane_readings")
+    traffic.ingest_readings(store, readings.where("minute(ts) < 59"), "on time")
+    late, versions = readings.where("ts IS NULL OR minute(ts) = 59"), data.read("station_versions")
+    written = rows_written_by(store, lambda: traffic.ingest_readings(store, late, "late"))
+
+    assert written["five_minute_rollup"] == rollup_readings(late, versions).count()
+    assert written["reading_archive"] + written["unidentified_readings"] == late.count()
+    assert_same_rows(store.read("five_minute_rollup"), rollup_readings(readings, versions))
+
+
 def test_the_archive_keeps_earlier_years_and_serves_one_station_year(spark, store):
     for year in (2021, 2022, 2021):
         rows = [(id_, f"{year}-12-31 23:59:59") for id_ in (1, 1, 2, 14, -7_000_000_000)]
@@ -34,7 +43,8 @@ def test_the_archive_keeps_earlier_years_and_serves_one_station_year(spark, stor
     assert store.read("reading_archive").count() == 10
     for vds_id, count in ((1, 2), (-7_000_000_000, 1)):
         one = traffic.archived_station_year(store, vds_id, 2021)
-        assert one.count() == count and len(one.inputFiles()) == 1
+        assert one.count() == count and re.search(r"PartitionFilters: .*\(yr#\d+ = 2021\)", plan_text(one))
+        assert f"EqualTo(vds_id,{vds_id})" in plan_text(one)
 
 
 def test_a_late_row_adds_to_the_sketch_of_its_day(spark, store):
@@ -45,14 +55,14 @@ def test_a_late_row_adds_to_the_sketch_of_its_day(spark, store):
     assert ("day", date(2022, 1, 3), 3, 3) in counts and ("month", date(2022, 1, 1), 4, 3) in counts
 
 
-def test_a_changed_hour_rewrites_its_month_and_an_unchanged_one_nothing(spark, store):
+def test_a_changed_hour_writes_one_row_and_an_unchanged_one_nothing(spark, store):
     name, start = "hourly_observations", datetime(2022, 2, 1)
     store.commit({name: table(spark, name, [(1, f"2022-0{month}-01", 5) for month in (1, 2, 3)])})
     before = files(store, name)
     readings = table(spark, "lane_readings", [(1, start + timedelta(seconds=30 * i), 1) for i in range(120)])
 
-    traffic.merge_hourly_observations(store, readings)
-    assert len(before & files(store, name)) == 2 and tuples(store.read(name), "n") == [(5,), (5,), (120,)]
+    assert rows_written_by(store, lambda: traffic.merge_hourly_observations(store, readings)) == {name: 1}
+    assert files(store, name) == before and tuples(store.read(name), "n") == [(5,), (5,), (120,)]
     traffic.merge_hourly_observations(store, readings)
     assert store.revision == 2
 

@@ -10,6 +10,7 @@ import pytest
 
 from roadsense import Dataset, Store, cli
 from roadsense.jobs import ingest, setup
+from roadsense.jobs.compaction import superseded_folders
 from roadsense.operators.ledger import ledger_trace
 from roadsense.registry import REGISTRY_TABLES
 from roadsense.sources import scratch
@@ -81,7 +82,7 @@ def test_a_run_with_nothing_to_load_leaves_the_store_untouched(store, landing):
 
 def test_a_run_that_dies_leaves_its_files_due_for_a_retry(store, landing, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(ingest, "plan_update", lambda *arguments: 1 / 0)
+        patch.setattr(ingest, "plan_changes", lambda *arguments: 1 / 0)
         ingest.ingest_directory(store, str(landing))
 
     reopened, folder = Store(store.spark, store.location), Landing(store.spark, str(landing))
@@ -93,7 +94,7 @@ def test_processed_content_is_neither_written_nor_shuffled(as_if_large, landing,
     store = Store(as_if_large)
     ingest.ingest_directory(store, str(landing))
     written, write = [], scratch.write_parquet
-    monkeypatch.setattr(scratch, "write_parquet", lambda rows, path: written.append(rows) or write(rows, path))
+    monkeypatch.setattr(scratch, "write_parquet", lambda rows, *rest: written.append(rows) or write(rows, *rest))
     ingest.ingest_directory(store, str(landing))
 
     steps = [step for rows in written for step in plan_text(rows).split("\n\n")]
@@ -112,11 +113,24 @@ def test_a_file_loads_under_a_given_date_without_the_ledger(store, tmp_path):
     assert "ingest_ledger" not in store
 
 
+def test_files_of_one_name_keep_their_own_rejects(store, tmp_path):
+    files = [tmp_path / area / "d12_text_meta_2023_09_25.txt" for area in ("area 1", "area 2")]
+    for id_, file in enumerate(files, 1):
+        file.parent.mkdir()
+        file.write_bytes(snapshot_text([line(id_, lanes=None)]))
+        ingest.load_file(store, str(file), date(2023, 9, 25))
+    assert tuples(store.read("quarantine"), "vdsid", "path") == [(1, str(files[0])), (2, str(files[1]))]
+
+    files[0].write_bytes(snapshot_text([line(1)]))
+    assert ingest.load_file(store, f"{files[1].parent}/../area 1/{files[0].name}", date(2023, 9, 25)) is None
+    assert tuples(store.read("quarantine"), "vdsid") == [(2,)]
+
+
 def test_files_are_marked_processed_only_after_their_rows_are_stored(store, landing, monkeypatch):
     def fail(*arguments):
         raise OSError("storage is down")
 
-    monkeypatch.setattr("roadsense.sources.store.write_parquet", fail)
+    monkeypatch.setattr("roadsense.sources.layouts.write", fail)
     with pytest.raises(OSError):
         ingest.ingest_directory(store, str(landing))
     assert Store(store.spark, store.location).revision == 0
@@ -133,12 +147,12 @@ def test_batches_of_files_and_reloads_leave_every_table_as_one_serial_load_would
 
 
 def test_a_replayed_batch_of_files_changes_nothing(store, landing, monkeypatch):
-    def record_then_crash(*arguments):
-        ingest.record_attempts(*arguments)
+    def record_then_crash(*arguments, **options):
+        ingest.store_files(*arguments, **options)
         raise OSError("crash before the progress is saved")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="crash before"):
-        patch.setattr("roadsense.streaming.snapshots.record_attempts", record_then_crash)
+        patch.setattr("roadsense.streaming.snapshots.store_files", record_then_crash)
         ingest_stream(store, str(landing)).awaitTermination()
 
     reopened = Store(store.spark, store.location)
@@ -172,6 +186,6 @@ def test_the_command_line_takes_odd_names_single_files_and_readings(spark, tmp_p
     assert cli.main(["superseded", location]) == 0
 
     store, printed = Store(spark, location), capsys.readouterr().out.splitlines()
-    assert printed == ["loaded", "loaded", "already loaded", *store.superseded_folders()] and len(printed) > 3
+    assert printed == ["loaded", "loaded", "already loaded", *superseded_folders(store)] and len(printed) > 3
     assert tuples(store.read("stations"), "id") == [(1,), (2,), (3,), (4,), (5,)]
     assert tuples(store.read("ingest_ledger"), "line_count", "processed") == [(0, True), *[(2, True)] * 4]

@@ -10,16 +10,18 @@ from urllib.parse import urlparse
 import pytest
 
 from roadsense import Dataset, Store
+from roadsense.jobs import compaction
+from roadsense.jobs.changes import Batch, Delivery, upsert
+from roadsense.jobs.compaction import compact, compact_if_due, superseded_folders
 from roadsense.sources.scratch import materialize, scratch_path, scratch_scope
-from roadsense.sources.store import Batch
-from tests.support import table, tuples, write_dataset
+from tests.support import files, table, tuples, write_dataset
 
 
 def test_tables_are_replaced_appended_and_found_again_after_a_move(spark, store, tmp_path):
     store.commit({"a": spark.range(5), "b": spark.range(1)})
     for start in range(1, 6):
         store.commit({"a": spark.range(start)}, {"b": spark.range(start, start + 1)})
-    store.compact("b")
+    compact(store, "b")
 
     moved = Store(spark, shutil.copytree(tmp_path / "store", tmp_path / "moved [1]"))
     assert moved.revision == 7
@@ -46,11 +48,14 @@ def test_rows_of_another_shape_are_not_appended(spark, store):
         store.commit(append={"a": spark.range(1)})
 
 
-def test_applied_batches_are_remembered_per_stream(spark, store):
-    store.commit({"a": spark.range(1)}, batch=Batch("feed", 3))
+def test_applied_batches_and_deliveries_are_remembered_in_tables(spark, store):
+    delivery = Delivery("a", "it's ${monday}")
+    store.commit(Batch("feed", 3).receipt(store), delivery.receipt(store))
     reopened = Store(spark, store.location)
-    assert reopened.has_applied(Batch("feed", 3))
-    assert not reopened.has_applied(Batch("feed", 4)) and not reopened.has_applied(Batch("other", 0))
+    assert Batch("feed", 3).is_applied(reopened) and delivery.is_applied(reopened)
+    others = (Batch("feed", 4), Batch("other", 0), Delivery("a", "tuesday"), delivery._replace(target="b"))
+    assert not any(other.is_applied(reopened) for other in others)
+    assert tuples(reopened.read("deliveries")) == [delivery]
 
 
 def test_a_dataset_is_taken_over_once_and_left_as_it_is(spark, tmp_path):
@@ -61,27 +66,54 @@ def test_a_dataset_is_taken_over_once_and_left_as_it_is(spark, tmp_path):
     assert tuples(data.read(name)) == [(1,)]
 
 
-def test_parts_of_a_table_that_was_taken_over_change_without_a_copy_of_the_rest(spark, tmp_path):
+@pytest.mark.parametrize("fold", [False, True])
+def test_the_last_write_of_a_key_counts_before_and_after_compaction(spark, tmp_path, fold):
     name = "hourly_observations"
-    hours = [(1, "2022-01-01"), (2, "2022-02-01"), (3, "2022-03-01"), (4, None)]
-    store = Store.starting_from(Dataset(spark, write_dataset(tmp_path, hourly_observations=hours)), name)
-    store.commit({name: table(spark, name, [(5, "2022-02-02")])}, parts={name: [202202, 202203]})
-    store.commit(append={name: table(spark, name, [(6, "2022-01-02"), (7, "2022-03-02")])})
-
-    assert tuples(store.read(name), "vds_id") == [(1,), (4,), (5,), (6,), (7,)]
-    assert tuples(store.read(name, [202201, 202203]), "vds_id") == [(1,), (6,), (7,)]
-    assert spark.read.parquet(f"{store.location}/{name}", recursiveFileLookup=True).count() == 3
-
-
-def test_a_store_reclaims_only_the_superseded_folders_that_it_wrote_itself(spark, store):
-    store.commit({"a": spark.range(1)})
-    later = Store(spark, store.location)
-    for size in (2, 3, 4):
-        later.commit({"a": spark.range(size)})
-    for kept_revisions, left in ((9, 3), (1, 2), (0, 1)):
-        later.reclaim(kept_revisions)
-        assert len(later.superseded_folders()) == left
-    assert (store.read("a").count(), later.read("a").count()) == (1, 4)
+    hours = [(1, "2022-01-01", 10), (2, "2022-02-01", 20), (2, "2022-02-01", 21), (3, "2022-03-01", 30), (4, None, 40)]
+    data = Dataset(spark, write_dataset(tmp_path / "data [1]", hourly_observations=hours))
+    store = Store.starting_from(data, name, location=str(tmp_path / "a=b 100%"))
+
+    def change(rows: list[tuple], removed: list[tuple]) -> None:
+        store.commit(append=upsert(store, name, table(spark, name, rows), table(spark, name, removed)))
+
+    change([(2, "2022-02-01", 22), (4, None, 41)], [(3, "2022-03-01"), (1, "2022-01-01")])
+    change([(4, None, 42)], [])
+    for row in ((3, "2022-03-01", 31), (5, "2022-03-02", 50)):
+        store.commit(append={name: table(spark, name, [row])})
+    change([(5, "2022-03-02", 51)], [])
+    for _ in range(2):
+        assert tuples(store.read(name), "n") == [(22,), (31,), (42,), (51,)]
+        assert tuples(store.read(name, "month IN (202201, 202203)"), "n") == [(31,), (51,)]
+        compact(store, name, fold)
+    assert len(files(store, f"{name}_updates")) == (0 if fold else 1) and data.read(name).count() == len(hours)
+    assert store.scan(name).count() == (4 if fold else 6)
+
+
+def test_compaction_leaves_the_files_without_an_update(spark, store):
+    name = "hourly_observations"
+    store.commit({name: table(spark, name, [(1, f"2022-0{month}-01", 5) for month in (1, 2, 3)])})
+    before = files(store, name)
+    store.commit(append=upsert(store, name, table(spark, name, [(1, "2022-02-01", 6)])))
+    compact(store, name)
+    assert len(before & files(store, name)) == 2 and tuples(store.scan(name), "n") == [(5,), (5,), (6,)]
+    revision = store.revision
+    compact(store, name)
+    assert store.revision == revision
+
+
+def test_recurring_writes_do_not_pile_up_and_old_folders_are_only_listed(spark, store, monkeypatch):
+    monkeypatch.setattr(compaction, "WRITES_PER_COMPACTION", 3)
+    name = "station_status"
+    store.commit({name: table(spark, name, [(id_, 0) for id_ in range(16)]).coalesce(1)})
+    first = Store(spark, store.location)
+    for id_ in range(5):
+        store.commit(append=upsert(store, name, table(spark, name, [(id_, 1)])))
+        compact_if_due(store, name)
+        assert len(store.paths(f"{name}_updates")) < 3 and (store.paths(name) == first.paths(name)) == (id_ < 4)
+
+    assert store.read(name).where("reading_count = 1").count() == 5 and first.read(name).count() == 16
+    superseded = set(superseded_folders(store))
+    assert set(first.paths(name)) < superseded and superseded.isdisjoint(store.paths(name))
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -92,9 +124,9 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
 def test_a_scope_removes_its_own_scratch_tables_only(spark):
     kept = materialize(spark.range(3))
     with scratch_scope(spark):
-        files = [Path(urlparse(url).path) for url in materialize(kept).inputFiles()]
-        assert all(file.exists() for file in files)
-    assert not any(file.exists() for file in files) and kept.count() == 3
+        inside = [Path(urlparse(url).path) for url in materialize(kept).inputFiles()]
+        assert all(file.exists() for file in inside)
+    assert not any(file.exists() for file in inside) and kept.count() == 3
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -102,8 +103,8 @@ def test_a_version_holds_from_its_midnight_however_far_off(spark):
     }
     facts = table(spark, "lane_readings", [(1, ts) for ts in lanes_at])
     far_future = table(spark, "station_versions", [(2, 9, None, "9999-12-31")])
-    for known in (versions, versions.union(far_future)):
-        found = tuples(history.asof_versions(facts, known, "ts"), "ts", "lanes")
+    for known, measure in product((versions, versions.union(far_future)), (True, False)):
+        found = tuples(history.asof_versions(facts, known, "ts", measure=measure), "ts", "lanes")
         assert [lanes for _, lanes in found] == list(lanes_at.values())
 
 
@@ -120,9 +121,7 @@ def test_the_export_layout_renames_the_version(spark):
     assert not {"version", "cal_pm_numeric"} & row.asDict().keys()
 
 
-@pytest.mark.parametrize("flood_readings", [readings.FLOOD_READINGS, 2])
-def test_five_minutes_count_resent_rows_once_and_skip_error_codes(spark, monkeypatch, flood_readings):
-    monkeypatch.setattr(readings, "FLOOD_READINGS", flood_readings)
+def test_five_minutes_count_resent_rows_once_and_skip_error_codes(spark):
     first = {"vds_id": 1, "ts": "2022-01-03 08:00", "n1": 1, "n2": 3, "o1": 0.1, "o2": 0.3, "s1": 40, "s2": 120}
     samples = [
         first, first,
