@@ -55,6 +55,10 @@ class LogFrequencyCoding:
             least.append(math.ceil(least[-1] * self.base))
         return np.array(least)
 
+    @property
+    def level_type(self) -> np.dtype:
+        return np.min_scalar_type(len(self.thresholds()))
+
     def level_counts(self) -> np.ndarray:
         """The count that level 0, 1, ... stands for: the geometric middle of its range."""
         least = self.thresholds().astype(float)
@@ -75,7 +79,7 @@ class LogFrequencyCoding:
 
     def read_levels(self, bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Each key's level in the filter of these bytes."""
-        levels = np.zeros(len(keys), np.uint16)
+        levels = np.zeros(len(keys), self.level_type)
         present, n_lines = np.arange(len(keys)), np.uint64(len(bits) // LINE_BYTES)
 
         def those_with(level: int, asked: np.ndarray) -> np.ndarray:

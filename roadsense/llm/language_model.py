@@ -22,7 +22,7 @@ from roadsense.llm.ngrams import Block, NgramCounts, NgramLayout, is_single, pac
 from roadsense.llm.rows import broadcast_with_code, materialize_in_batches, packed_rows
 
 # An n-gram is looked up once for this much text, however often it occurs there.
-SCORED_BYTES = 2 * 1024**2
+SCORED_BYTES = 4 * 1024**2
 # A model is copied until it has a block for this many chunks of the scored text.
 CHUNKS_PER_BLOCK = 8
 
@@ -73,11 +73,11 @@ def score_documents(docs: DataFrame, counts: NgramCounts, smoothing: Smoothing =
             yield from scorer.answer(group)
 
     def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        return pa.table(scorer.score(_expand(chunk["texts"][0]), answers.sort_by("block")))
+        return pa.table(scorer.score(_expand(chunk["texts"][0]), frequent.value, answers.sort_by("block")))
 
     copies = chunks.count() // (CHUNKS_PER_BLOCK * counts.layout.n_blocks) + 1
     copy = f"IF(block = {_BROADCAST}, -1 - chunk, block * {copies}L + pmod(hash(chunk), {copies})) AS copy"
-    questions = chunks.mapInArrow(ask, f"{_ANSWER_SCHEMA}, keys BINARY").selectExpr("*", copy)
+    questions = chunks.mapInArrow(ask, f"{_ANSWER_SCHEMA}, lows BINARY, highs BINARY").selectExpr("*", copy)
     blocks = counts.blocks.selectExpr("*", f"explode(sequence(block * {copies}L, (block + 1) * {copies}L - 1)) AS copy")
     mixed = questions.unionByName(blocks, allowMissingColumns=True)
     met = mixed.repartition(tasks_for(docs, copies * counts.layout.n_blocks), "copy")
@@ -99,15 +99,18 @@ class _Scorer:
         """What the broadcast filter says of a chunk's distinct keys, and for each block those that it leaves at 0."""
         keys = np.sort(self.layout.keys(chunk)[0], axis=None)
         keys = keys[equal_runs(keys)[:-1]]
-        levels, exact = frequent.look_up(self.layout.coding, keys)
+        levels = self.layout.coding.read_levels(frequent.filter, keys)
         is_rare = levels < self.layout.frequent_level
-        is_rare[is_single(keys)] = exact == 0
+        is_rare[is_single(keys)] = frequent.exact_counts(keys) == 0
         levels[is_rare] = 0
 
-        known = {"block": pa.array([_BROADCAST], pa.int32()), "levels": pack(levels), "exact": pack(exact)}
-        for columns in (known, self.layout.by_block(keys[is_rare])):
+        rare = keys[is_rare]
+        blocks, offsets = self.layout.by_block(rare)
+        highs = pack((rare[is_single(rare)] >> 32).astype(np.uint32), offsets_of(is_single(rare))[offsets])
+        questions = {"block": blocks, "lows": pack(rare.astype(np.uint32), offsets), "highs": highs}
+        for columns in ({"block": pa.array([_BROADCAST], pa.int32()), "levels": pack(levels)}, questions):
             size = len(columns["block"])
-            blank = dict.fromkeys(("block", "levels", "exact", "keys"), pa.nulls(size, pa.binary()))
+            blank = dict.fromkeys(("block", "levels", "exact", "lows", "highs"), pa.nulls(size, pa.binary()))
             yield pa.record_batch({"chunk": pa.repeat(number, size), **blank, **columns})
 
     def answer(self, group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,19 +122,27 @@ class _Scorer:
                 continue
             if rows["filter"][0].is_valid:
                 block, rows = Block.from_row(rows[:1]), rows[1:]
-            keys = unpack(rows["keys"], np.uint64)
-            levels, exact = block.look_up(self.layout.coding, keys)
-            offsets = offsets_of(pc.binary_length(rows["keys"]).to_numpy() // keys.itemsize)
-            found = {"levels": pack(levels, offsets), "exact": pack(exact, offsets_of(is_single(keys))[offsets])}
-            yield pa.record_batch({"chunk": rows["chunk"], "block": rows["block"], **found})
-
-    def score(self, chunk: pa.RecordBatch, answers: pa.Table) -> pa.RecordBatch:
+            keys = unpack(rows["lows"], np.uint32).astype(np.uint64)
+            keys[is_single(keys)] |= unpack(rows["highs"], np.uint32).astype(np.uint64) << 32
+            offsets = offsets_of(pc.binary_length(rows["lows"]).to_numpy() // 4)
+            levels = pack(self.layout.coding.read_levels(block.filter, keys), offsets)
+            exact = pack(block.exact_counts(keys).astype(self._rare_count), offsets_of(is_single(keys))[offsets])
+            yield pa.record_batch({"chunk": rows["chunk"], "block": rows["block"], "levels": levels, "exact": exact})
+
+    @property
+    def _rare_count(self) -> np.dtype:
+        return np.min_scalar_type(self.layout.least_frequent)
+
+    def score(self, chunk: pa.RecordBatch, frequent: Block, answers: pa.Table) -> pa.RecordBatch:
         """``answers`` are those of the broadcast filter and then, in order, of the blocks that fill its gaps."""
         keys, firsts = self.layout.keys(chunk)
         distinct, places = np.unique(keys, return_inverse=True)
         places = places.reshape(keys.shape)
-        levels, exact = _filled(answers["levels"], np.uint16), np.zeros(len(distinct), np.int64)
-        exact[is_single(distinct)] = _filled(answers["exact"], np.int64)
+        levels = unpack(answers["levels"][:1], self.layout.coding.level_type).copy()
+        levels[levels == 0] = unpack(answers["levels"][1:], levels.dtype)
+        exact, single = np.zeros(len(distinct), np.int64), is_single(distinct)
+        exact[single] = frequent.exact_counts(distinct)
+        exact[single & (exact == 0)] = unpack(answers["exact"][1:], self._rare_count)
         seen, exact = self.layout.coding.level_counts()[levels[places]], exact[places[0]]
 
         probability = np.minimum((seen[0] + 1) / self.denominator, 1)
@@ -151,14 +162,8 @@ class _Scorer:
         return pa.record_batch({"doc_id": chunk["doc_id"], **totals})
 
 
-def _filled(answers: pa.ChunkedArray, kind: type) -> np.ndarray:
-    values = unpack(answers[:1], kind).copy()
-    values[values == 0] = unpack(answers[1:], kind)
-    return values
-
-
 def _compress_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
     for number, chunk in enumerate(in_chunks(batches, SCORED_BYTES), TaskContext.get().partitionId() << 32):
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, chunk.schema, options=options) as writer:

@@ -57,14 +57,13 @@ class Block(NamedTuple):
     def from_row(cls, row: pa.RecordBatch) -> Block:
         return cls(unpack(row["filter"], np.uint8), unpack(row["words"], np.uint64), unpack(row["counts"], np.int64))
 
-    def look_up(self, coding: LogFrequencyCoding, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The level of each key, and the exact count of each that is a single token."""
+    def exact_counts(self, keys: np.ndarray) -> np.ndarray:
+        """The count of each key that is a single token, 0 if the block lacks it."""
         tokens = keys[is_single(keys)]
-        exact = np.zeros(len(tokens), np.int64)
-        if self.words.size:
-            places = np.searchsorted(self.words, tokens).clip(max=self.words.size - 1)
-            exact = np.where(self.words[places] == tokens, self.counts[places], 0)
-        return coding.read_levels(self.filter, keys), exact
+        if not self.words.size:
+            return np.zeros(len(tokens), np.int64)
+        places = np.searchsorted(self.words, tokens).clip(max=self.words.size - 1)
+        return np.where(self.words[places] == tokens, self.counts[places], 0)
 
 
 @dataclass(frozen=True)
@@ -92,12 +91,15 @@ class NgramLayout:
             keys.append(np.where(depth + 1 >= history, longer, 0))
         return np.stack(keys), firsts
 
-    def by_block(self, sorted_keys: np.ndarray, **values: np.ndarray) -> dict[str, pa.Array]:
-        """Columns with one row per block, which packs the block's ``keys`` and their ``values``."""
+    @property
+    def least_frequent(self) -> int:
+        return int(self.coding.thresholds()[self.frequent_level - 1])
+
+    def by_block(self, sorted_keys: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """The blocks that some keys fall into, and the offsets of their keys."""
         blocks = (((sorted_keys >> 32) * np.uint64(self.n_blocks)) >> 32).astype(np.int32)
         offsets = equal_runs(blocks)
-        packed = {name: pack(column, offsets) for name, column in {"keys": sorted_keys, **values}.items()}
-        return {"block": pa.array(blocks[offsets[:-1]]), **packed}
+        return pa.array(blocks[offsets[:-1]]), offsets
 
 
 @dataclass(frozen=True)
@@ -142,7 +144,9 @@ def count_ngrams(
         for chunk in in_chunks(batches, COUNTED_BYTES):
             for keys in layout.keys(chunk)[0]:
                 distinct, counts = np.unique(keys[keys != 0], return_counts=True)
-                yield pa.record_batch(layout.by_block(distinct, counts=counts.astype(np.uint32)))
+                blocks, offsets = layout.by_block(distinct)
+                packed = {"keys": pack(distinct, offsets), "counts": pack(counts.astype(np.uint32), offsets)}
+                yield pa.record_batch({"block": blocks, **packed})
 
     def build_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_block_row(layout, partials) for partials in in_groups(batches, "block"))
@@ -177,6 +181,11 @@ def is_single(keys: np.ndarray) -> np.ndarray:
     return (keys & np.uint64(1)).astype(bool)
 
 
+def within_block(keys: np.ndarray) -> np.ndarray:
+    """A block knows its longer n-grams by their low 32 bits, which clash far less often than the filter errs."""
+    return np.where(is_single(keys), keys, keys.astype(np.uint32))
+
+
 def tasks_for(rows: DataFrame, n_blocks: int) -> int:
     """Enough tasks that each has a few blocks, whatever the session's number of shuffle partitions."""
     return min(n_blocks, max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_blocks // 4))
@@ -202,8 +211,8 @@ def _block_row(layout: NgramLayout, partials: Iterable[pa.RecordBatch]) -> pa.Re
             held, n_arrived = [_add_up(held)], 0
     keys, counts = _add_up(held)
 
-    frequent = counts >= layout.coding.thresholds()[layout.frequent_level - 1]
-    rare = Block.of(layout.coding, keys[~frequent], counts[~frequent])
+    frequent = counts >= layout.least_frequent
+    rare = Block.of(layout.coding, within_block(keys[~frequent]), counts[~frequent])
     arrays = {**rare._asdict(), "frequent_keys": keys[frequent], "frequent_counts": counts[frequent]}
     absent = scramble(np.arange(1, TRIAL_PROBES + 1, dtype=np.uint64))
     totals = {
@@ -212,7 +221,8 @@ def _block_row(layout: NgramLayout, partials: Iterable[pa.RecordBatch]) -> pa.Re
         "n_tokens": [counts[is_single(keys)].sum()],
         "false_positive_rate": [(layout.coding.read_levels(rare.filter, absent) > 0).mean()],
     }
-    return pa.record_batch({"block": rows["block"][:1], **{name: pack(held) for name, held in arrays.items()}, **totals})
+    packed = {name: pack(values) for name, values in arrays.items()}
+    return pa.record_batch({"block": rows["block"][:1], **packed, **totals})
 
 
 def _add_up(partials: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
