@@ -197,7 +197,7 @@ class StratifiedShard:
     def _visit(
         self, queries: np.ndarray, askers: np.ndarray, rows: np.ndarray, weights: np.ndarray, leaders: Leaders
     ) -> int:
-        """The ``queries`` step through their strata together. Each term has its asker among them, a row and a weight."""
+        """The ``queries`` step through their strata together. Each term has an asker, a row and a weight."""
         lists, terms = arrays.members(self._term_lists, rows)
         askers, weights = askers[terms], weights[terms]
         cells = askers * self._n_strata + self._list_strata[lists]

@@ -171,9 +171,9 @@ class Shard(NamedTuple):
         """
         n_visited = 0
         for first in range(0, len(queries.ids), QUERIES_AT_ONCE):
-            vectors = queries.vectors[first : first + QUERIES_AT_ONCE]
-            halves = map(_half_bounds, np.array_split(vectors, 2, axis=1), codebooks, self.radii, (len(codebooks[0]), 1))
-            walks, step = dict(enumerate(map(multi_sequence, *halves), first)), 1
+            halves = np.array_split(queries.vectors[first : first + QUERIES_AT_ONCE], 2, axis=1)
+            bounds = map(_half_bounds, halves, codebooks, self.radii, (len(codebooks[0]), 1))
+            walks, step = dict(enumerate(map(multi_sequence, *bounds), first)), 1
             while walks:
                 floors = np.minimum.reduceat(leaders.floor, queries.offsets[:-1])
                 visitors = _take_step(walks, step, floors)

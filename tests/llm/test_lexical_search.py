@@ -36,7 +36,8 @@ def ranked_by_hand(documents: list[tuple], items: list[tuple], top: int, k: int
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):
-    assert_same_table(queries.best_documents(spark, sample_dir).toArrow(), corpus_sql(sample_dir, queries_sql.BEST_DOCUMENTS))
+    expected = corpus_sql(sample_dir, queries_sql.BEST_DOCUMENTS)
+    assert_same_table(queries.best_documents(spark, sample_dir).toArrow(), expected)
 
 
 def test_odd_documents_and_items_rank_as_by_hand(spark, corpus_dir, documents, benchmark_items):

@@ -92,7 +92,8 @@ def test_notices_are_found_wherever_and_however_they_are_written(spark):
 def test_whole_notices_match_despite_small_edits_and_keep_their_versions_apart(spark):
     gnu = {label: GNU_NOTICE.format(title=title, version=version) for label, (title, version) in GNU_LICENSES.items()}
     notices = {"mit": MIT, "bsd": BSD, "isc": ISC, "apache-2": APACHE, **gnu}
-    edited = (text.replace("\n", "\n * ").replace("program", "library").replace("ANY", "A") for text in notices.values())
+    commented = (text.replace("\n", "\n * ") for text in notices.values())
+    edited = (text.replace("program", "library").replace("ANY", "A") for text in commented)
     docs = frame(spark, [(n, f"{prose(n, 111 * n)} {text} {prose(n, 50)}") for n, text in enumerate(edited)])
     assert tuples(scan_licenses(docs), "doc_id", "labels") == [(n, [label]) for n, label in enumerate(notices)]
 
