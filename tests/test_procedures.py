@@ -11,7 +11,7 @@ from roadsense.operators.ledger import ledger_status
 from roadsense.operators.normal_form import normalize
 from roadsense.operators.stations import station_overview
 from roadsense.registry import REGISTRY_TABLES
-from roadsense.schemas import STATION_ID_COLUMNS
+from roadsense.schemas import SRIDS, STATION_ID_COLUMNS
 from roadsense.sources.landing import Landing
 from tests.serial_loader import SerialLoader, snapshot_files
 from tests.support import assert_same_rows, tuples
@@ -37,7 +37,7 @@ def test_an_imported_database_reads_as_the_registry_that_it_holds(spark, store,
         rows.write.parquet(database.path(name))
     setup.import_normalized(store, database.folder)
     assert_same_rows(station_overview(store.registry()), SerialLoader(messy_dir).overview())
-    assert_same_rows(store.read("geom_points"), data.read("geom_points"))
+    assert_same_rows(store.read("geom_points"), data.read("geom_points").where(f"srid IN {SRIDS}"))
 
 
 def test_files_that_broke_on_a_new_type_load_once_it_is_known(spark, messy_dir, tmp_path):
