@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 
 from roadsense.sources.filesystem import TemporaryFolder, escape_globs
 
+# Observations arrive as events, which a busy application may drop. After this long the files are read instead.
+OBSERVATION_SECONDS = 30
+
 _application_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -45,7 +49,13 @@ def write_observed(rows: DataFrame, path: str, aggregates: Sequence[str], partit
     seen, names = Observation(), [f"aggregate_{number}" for number in range(len(aggregates))]
     observed = rows.observe(seen, *(F.expr(aggregate).alias(name) for aggregate, name in zip(aggregates, names)))
     write_parquet(observed, path, partition_by)
-    values = seen.get
+    values = {}
+    waiter = threading.Thread(target=lambda: values.update(seen.get), daemon=True)
+    waiter.start()
+    waiter.join(OBSERVATION_SECONDS)
+    if waiter.is_alive() or not values:
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(escape_globs(path))
+        return list(stored.selectExpr(*aggregates).first())
     return [values[name] for name in names]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+import time
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -13,7 +14,7 @@ from roadsense import Dataset, Store
 from roadsense.jobs import compaction
 from roadsense.jobs.changes import Batch, Delivery, upsert
 from roadsense.jobs.compaction import compact, compact_if_due, superseded_folders
-from roadsense.sources.scratch import materialize, scratch_path, scratch_scope
+from roadsense.sources.scratch import materialize, materialize_observed, scratch_path, scratch_scope
 from tests.support import files, table, tuples, write_dataset
 
 
@@ -121,6 +122,13 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert all(root.removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_aggregates_of_a_write_are_read_from_its_files_if_their_event_is_lost(spark, monkeypatch):
+    assert materialize_observed(spark.range(5), "count(*)", "max(id)")[1:] == (5, 4)
+    monkeypatch.setattr("roadsense.sources.scratch.OBSERVATION_SECONDS", 0)
+    monkeypatch.setattr("pyspark.sql.Observation.get", property(lambda _: time.sleep(1) or {}))
+    assert materialize_observed(spark.range(5), "count(*)", "max(id)")[1:] == (5, 4)
+
+
 def test_a_scope_removes_its_own_scratch_tables_only(spark):
     kept = materialize(spark.range(3))
     with scratch_scope(spark):
