@@ -1,19 +1,20 @@
 """Storing the registry's changes, and the log from which copies and summaries follow them.
 
-Once ``start_log`` has been called on a store, every load and coordinate correction is a numbered batch, whose
-entries are committed together with the rows that they describe. Deletes are not logged: run them on each copy.
+Once ``start_log`` has been called on a store, every load, correction and delete is a numbered batch, whose entries
+are committed together with the rows that they describe.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from roadsense.jobs import setup
 from roadsense.jobs.changes import Batch, upsert
 from roadsense.jobs.compaction import compact_if_due
-from roadsense.operators.change_log import log_entries, replay
+from roadsense.operators.change_log import POINT_KEY, delete_entries, log_entries, net_deletes, replay
 from roadsense.operators.merge import RegistryChanges
 from roadsense.registry import REGISTRY_TABLES
 from roadsense.sources.store import Store
@@ -33,6 +34,20 @@ def entries_since(store: Store, batch: int) -> DataFrame:
     return store.read(LOG, f"batch > {batch:d}")
 
 
+def commit_logged(
+    store: Store,
+    entries: Callable[[int], DataFrame],
+    replace: Mapping[str, DataFrame],
+    append: Mapping[str, DataFrame],
+    drop: Mapping[str, Collection[str]] | None = None,
+) -> None:
+    """``Store.commit``, with the ``entries`` of the next batch if the store keeps a log."""
+    if LOG in store:
+        batch = Batch(LOG, Batch.last(store, LOG).number + 1)
+        replace, append = {**replace, **batch.receipt(store)}, {**append, LOG: entries(batch.number)}
+    store.commit(replace, append, drop)
+
+
 def commit_changes(
     store: Store,
     changes: RegistryChanges,
@@ -40,16 +55,7 @@ def commit_changes(
     append: Mapping[str, DataFrame] | None = None,
 ) -> None:
     """Write the changed rows and no others, in one commit with any further tables to ``replace`` or ``append`` to."""
-    replace, append = dict(replace or {}), dict(append or {})
-    freeways = changes.freeways if "freeways" in store else setup.freeways(store).union(changes.freeways)
-    append |= {"station_versions": changes.versions, "geom_points": changes.points, "freeways": freeways}
-    append |= upsert(store, "stations", changes.stations.drop("before"))
-    append |= upsert(store, "station_links", changes.links.drop("before"))
-    if LOG in store:
-        batch = Batch(LOG, Batch.last(store, LOG).number + 1)
-        append[LOG] = log_entries(changes, batch.number)
-        replace |= batch.receipt(store)
-    store.commit(replace, append)
+    commit_logged(store, partial(log_entries, changes), replace or {}, _writes(store, changes) | dict(append or {}))
     compact_if_due(store, *REGISTRY_TABLES, "freeways")
 
 
@@ -61,7 +67,29 @@ def follow_log(copy: Store, source: Store) -> int:
     done, newest = max(Batch.last(copy, _FOLLOWED).number, 0), Batch.last(source, LOG).number
     if newest < done:
         raise ValueError(f"{source.location} has no log that reaches batch {done}")
-    if newest > done:
-        changes = replay(entries_since(source, done), *copy.read_all("stations", "station_links"))
-        commit_changes(copy, changes, Batch(_FOLLOWED, newest).receipt(copy))
+    if newest == done:
+        return 0
+    entries = entries_since(source, done)
+    changes, deleted = replay(entries, *copy.read_all("stations", "station_links")), net_deletes(entries)
+    gone_stations = deleted.where("table_name = 'stations'").selectExpr("row_id AS id")
+    gone_points = deleted.where("table_name LIKE 'points_%'").selectExpr(*POINT_KEY)
+    # The id of a deleted point can be given out again, so a copy upserts its points.
+    writes = _writes(copy, changes._replace(points=changes.points.limit(0)), gone_stations)
+    writes |= upsert(copy, "geom_points", changes.points, gone_points)
+
+    def own_entries(batch: int) -> DataFrame:
+        return log_entries(changes, batch).union(delete_entries(deleted, batch))
+
+    commit_logged(copy, own_entries, Batch(_FOLLOWED, newest).receipt(copy), writes)
+    compact_if_due(copy, *REGISTRY_TABLES, "freeways")
     return newest - done
+
+
+def _writes(store: Store, changes: RegistryChanges, gone_stations: DataFrame | None = None) -> dict[str, DataFrame]:
+    return {
+        **upsert(store, "stations", changes.stations.drop("before"), gone_stations),
+        **upsert(store, "station_links", changes.links.drop("before")),
+        "station_versions": changes.versions,
+        "geom_points": changes.points,
+        "freeways": changes.freeways if "freeways" in store else setup.freeways(store).union(changes.freeways),
+    }

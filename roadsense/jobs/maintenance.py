@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from roadsense.jobs import change_log, changes, setup
 from roadsense.operators import geometry, integrity
+from roadsense.operators.change_log import delete_entries
 from roadsense.operators.merge import RegistryChanges
 from roadsense.primitives.frames import aggregate
 from roadsense.primitives.joins import join_lookup
@@ -72,7 +74,8 @@ def delete_stations(
         if counter := cascades.get(name):
             counts = aggregate(deletion.lost, [f"{column} AS id"], f"count(*) AS {counter}")
             report = report.join(counts, "id", "left").fillna({counter: 0})
-    store.commit(append=append, drop=drop)
+    gone = deleted.join(registry.stations, "id").selectExpr("'stations' AS table_name", "id AS row_id")
+    change_log.commit_logged(store, partial(delete_entries, gone), {}, append, drop)
     return report
 
 
@@ -91,7 +94,9 @@ def delete_geometries(store: Store, gids: DataFrame) -> DataFrame:
     cleared = join_lookup(geometry.point_links(links), removed, key)
     deletion = changes.delete(store, "geom_points", removed.select(*key))
     unlinking = changes.upsert(store, "station_links", integrity.clear_point_links(links, cleared))
-    store.commit(append=deletion.append | unlinking, drop=deletion.drop)
+    gone = removed.selectExpr("explode(array('points_' || srid, 'geom_ids')) AS table_name", "gid AS row_id")
+    gone = gone.union(cleared.selectExpr("'station_points_' || srid", "vds_id")).distinct()
+    change_log.commit_logged(store, partial(delete_entries, gone), {}, deletion.append | unlinking, deletion.drop)
     unlinked = removed.join(cleared.selectExpr(*key).distinct(), key, "left_anti")
     report = cleared.unionByName(unlinked, allowMissingColumns=True)
     return report.selectExpr(*key, "vds_id", *(name for name in gids.columns if name != "gid"))

@@ -1,6 +1,6 @@
 """Registry changes as log entries, and the way back.
 
-An entry is an insert or update of one row of the normalized tables, so that relational copies can apply it as it is.
+An entry is the insert, update or delete of one row of the normalized tables, so relational copies can apply it too.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ LINK_TABLES = {
     "station_types": ["type_id"],
     **{f"station_points_{srid}": [f"gid_{srid}"] for srid in SRIDS},
 }
+# The key of the point that an entry is about.
+POINT_KEY = ("row_id AS gid", "try_cast(split_part(table_name, '_', 2) AS INT) AS srid")
 _STATION_VALUES = TABLES["stations"].names[1:]
 
 
@@ -53,16 +55,35 @@ def log_entries(changes: RegistryChanges, batch: int) -> DataFrame:
     return union_all(logged)
 
 
+def delete_entries(deleted: DataFrame, batch: int) -> DataFrame:
+    """The entries of deleted rows, which are named by ``table_name`` and ``row_id``. Their new values are all null."""
+    nothing = f"CAST(struct({', '.join('NULL' for _ in LOGGED_VALUES)}) AS {LOGGED_VALUES.simpleString()}) AS new"
+    return deleted.selectExpr("*", f"{batch:d} AS batch", "'delete' AS action", nothing).to(TABLES["registry_log"])
+
+
+def net_deletes(entries: DataFrame) -> DataFrame:
+    """The ``table_name`` and ``row_id`` of the rows whose last entry deletes them."""
+    lasts = aggregate(entries.where("version IS NULL"), ["table_name", "row_id"], "max_by(action, batch) AS action")
+    return lasts.where("action = 'delete'").drop("action")
+
+
 def replay(entries: DataFrame, stations: DataFrame, links: DataFrame) -> RegistryChanges:
-    """The changes that bring a registry with these ``stations`` and ``links`` past any number of logged batches."""
+    """The changes that bring a registry with these ``stations`` and ``links`` past any number of logged batches.
+
+    Stations and points that are ``net_deletes`` are left out.
+    """
 
     def of(table: str) -> DataFrame:
         return entries.where(f"table_name LIKE '{table}'")
 
+    def surviving(table: str) -> DataFrame:
+        lasts = aggregate(of(table), ["table_name", "row_id"], "max_by(struct(action, new), batch) AS last")
+        return lasts.where("last.action != 'delete'").select("table_name", "row_id", "last.new")
+
     def with_before(changed: DataFrame, stored: DataFrame, key: str) -> DataFrame:
         return changed.join(stored.selectExpr(key, "struct(*) AS before"), key, "left")
 
-    newest = aggregate(of("stations"), ["row_id AS id"], "max_by(new, batch) AS new")
+    newest = surviving("stations").withColumnRenamed("row_id", "id")
     newest_links = aggregate(
         entries.where(f"table_name IN {tuple(LINK_TABLES)}"),
         ["row_id AS vds_id"],
@@ -77,6 +98,6 @@ def replay(entries: DataFrame, stations: DataFrame, links: DataFrame) -> Registr
         stations=with_before(newest, stations, "id").select("id", *(f"new.{c}" for c in _STATION_VALUES), "before"),
         links=with_before(newest_links, links, "vds_id").selectExpr("vds_id", *link_values, "before"),
         versions=of("station_versions").selectExpr("row_id AS id", "new.lanes", "new.segment_length", "version"),
-        points=of("points_%").selectExpr("row_id AS gid", "int(split_part(table_name, '_', 2)) AS srid", "new.geom"),
+        points=surviving("points_%").selectExpr(*POINT_KEY, "new.geom"),
         freeways=of("freeways").selectExpr("int(row_id) AS id", "new.name"),
     )

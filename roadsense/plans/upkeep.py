@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadsense.jobs import ingest, maintenance, setup, summaries, views
+from roadsense.jobs import compaction, ingest, maintenance, setup, summaries, traffic, views
 from roadsense.operators import integrity
 from roadsense.operators.normal_form import NORMALIZED_TABLES
 from roadsense.primitives.frames import aggregate, union_all
@@ -113,6 +113,21 @@ def delete_geometries(spark: SparkSession, data_dir: str, location: str | None =
     return maintenance.delete_geometries(store, obsolete)
 
 
+def compact_hourly_table(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Merge new hours, purge unlisted stations, and compact. Returns the hourly table as it then lies in its files.
+
+    Its updates are folded in and its deleted rows erased, so any Parquet reader can take it from there.
+    """
+    data, name = Dataset(spark, data_dir), "hourly_observations"
+    store = Store.starting_from(data, "station_versions", name, location=location)
+    traffic.merge_hourly_observations(store, data.read("lane_readings"))
+    delete_stations(spark, data_dir, store.location)
+
+    store = Store(spark, store.location)
+    compaction.compact(store, name)
+    return store.scan(name).select(store.schema(name).names)
+
+
 def _audited_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     data = Dataset(spark, data_dir)
     return {name: data.read(name) for name in integrity.KEYS}

@@ -174,3 +174,8 @@ LEFT JOIN ({_changes_of("lanes", "SELECT DISTINCT vds_id, time_bucket('5 min', t
 LEFT JOIN ({_changes_of("segment_length", "SELECT vds_id, obs_day AS moment FROM daily_counts")}) s
     USING (vds_id, obs_year)
 """
+
+COMPACTED_HOURS = f"""
+SELECT * EXCLUDE (action) FROM ({detectors_sql.MERGED_HOURLY_OBSERVATIONS})
+ANTI JOIN (SELECT id AS vds_id FROM ({STATION_DELETES}) WHERE deleted) USING (vds_id)
+"""

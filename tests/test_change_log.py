@@ -10,7 +10,7 @@ from roadsense import Dataset, Store, cli
 from roadsense.jobs import change_log, ingest, maintenance
 from roadsense.registry import REGISTRY_TABLES
 from tests.serial_loader import SerialLoader
-from tests.support import assert_same_rows, line, read_rows, snapshot, table
+from tests.support import assert_same_rows, line, read_rows, snapshot, table, tuples, write_dataset
 
 
 def logged_by_hand(data_dir: str, batches: list[list[dict]]) -> list[tuple]:
@@ -67,3 +67,23 @@ def test_a_copy_follows_loads_and_corrections_step_by_step(spark, store, capsys)
         ],
     )
     assert_same_registry(Store(spark, copy.location), store)
+
+
+def test_deletes_reach_a_copy_and_the_copy_of_that(spark, tmp_path):
+    tables = {
+        "stations": [(id_, "Site", "1.", 1.0, 34, -118) for id_ in (1, 2, 3)],
+        "station_links": [(1, 7, 10, "E", "ML", 1, 2), (2, 7, 10, "E", "ML", 3, 4)],
+        "geom_points": [(1, 4269), (2, 4326), (3, 4269), (4, 4326)],
+    }
+    data = Dataset(spark, write_dataset(tmp_path, **tables))
+    store, copy, second = (Store.starting_from(data, *REGISTRY_TABLES) for _ in range(3))
+    for source in (store, copy):
+        change_log.start_log(source)
+    maintenance.delete_stations(store, spark.range(2, 5))
+    maintenance.delete_geometries(store, spark.range(2, 5).toDF("gid"))
+    maintenance.correct_coordinates(store, table(spark, "flat_stations", [{"id": 2, "latitude": 35}]))
+
+    assert tuples(store.read("geom_points"), "gid", "srid") == [(1, 4269), (2, 4269), (3, 4326)]
+    assert (change_log.follow_log(copy, store), change_log.follow_log(second, copy)) == (3, 1)
+    assert tuples(second.read("stations"), "id") == [(1,), (2,)]
+    assert_same_registry(second, store)
