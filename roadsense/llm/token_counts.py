@@ -14,6 +14,7 @@ import os
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -99,9 +100,17 @@ class Vocabulary(ABC):
 class PieceVocabulary(Vocabulary):
     """A SentencePiece BPE model. Its symbols are characters, or the bytes of those that it does not know."""
 
+    def __init__(self, ranks: Mapping[str, int]) -> None:
+        super().__init__(ranks)
+        # Whether a text can be cut between two bytes: no piece has them in a row, and the second starts a character.
+        self._parts = np.ones((256, 256), bool)
+        self._parts[:, 0x80:0xC0] = False
+        for first, second in {pair for piece in ranks for pair in pairwise(piece.encode())}:
+            self._parts[first, second] = False
+
     @classmethod
     def parse(cls, model: bytes) -> PieceVocabulary:
-        """Refuses a model that rewrites its input, lacks byte fallback, or has pieces that run on into a space."""
+        """Refuses a model that is not BPE, rewrites its input or lacks byte fallback."""
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         numbers = range(library.get_piece_size())
         special = (library.is_control, library.is_unknown, library.is_byte)
@@ -115,17 +124,17 @@ class PieceVocabulary(Vocabulary):
             or not all(rank >= 1 and rank.is_integer() for rank in ranks.values())
             # User-defined pieces, which are matched and not merged, all have the best score.
             or sum(rank == 1 for rank in ranks.values()) > 1
-            or any(" " in piece.lstrip(" ") or not ranks.keys() >= set(piece) for piece in ranks)
+            or not ranks.keys() >= set("".join(ranks))
         ):
-            raise ValueError("only BPE models with byte fallback, no normalization and pieces within words are read")
+            raise ValueError("only BPE models with byte fallback and without normalization are read")
         return cls({piece: int(rank) for piece, rank in ranks.items()})
 
     def segments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """A text begins with an added space, and is cut before each run of spaces."""
+        """A text begins with an added space, and is cut between all bytes that no piece joins."""
         data, offsets = spaced_bytes(pc.replace_substring(texts, SPACE_MARK, " "))
-        is_space = np.frombuffer(data, np.uint8) == ord(" ")
+        values = np.frombuffer(data, np.uint8)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = is_space[1:] > is_space[:-1]
+        is_cut[1:-1] = self._parts.take(values[:-1].astype(np.uint16) << 8 | values[1:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         return cut_bytes(data, cuts), np.searchsorted(cuts, offsets)
