@@ -65,27 +65,27 @@ def asof_versions(
     Args:
         time: a date or timestamp expression.
         summarized: the facts have one row per station and clock interval, so the calendar bounds a station's
-            rows. They are then merged with its versions in one sort.
+            rows. If they must be shuffled, they are then merged with its versions in one sort.
         measure: count the versions now, and broadcast them if they are few, so that the facts are not shuffled.
     """
-    if summarized:
-        return _carry_versions_forward(facts, versions, time)
-    if measure and not facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        count, days = versions.selectExpr("count(*)", "datediff(max(version), min(version)) + 1").first()
-        if count <= BROADCAST_VERSIONS:
-            return _search_histories(facts, versions, time, min(count, days or 0))
-    return _join_by_month(facts, versions, time)
-
-
-def _search_histories(facts: DataFrame, versions: DataFrame, time: str, longest: int) -> DataFrame:
-    """Each fact meets its station's versions as one sorted array, and finds its own by an unrolled binary search."""
-    history = "sort_array(collect_list(struct(version, lanes, segment_length))) AS _history"
-    rows = join_on(facts, F.broadcast(aggregate(versions, ["id AS vds_id"], history)), ["vds_id"], "left")
-    rows = rows.selectExpr("*", f"date({time}) AS _day", "-1 AS _at")
-    for bit in reversed(range(longest.bit_length())):
-        rows = rows.withColumn("_at", F.expr(f"IF(get(_history, _at + {2**bit}).version <= _day, _at + {2**bit}, _at)"))
-    found = (F.expr(f"get(_history, _at).{name} AS {name}") for name in ("lanes", "segment_length", "version"))
-    return rows.select(*facts.columns, *found)
+    may_broadcast = not facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if measure and may_broadcast and versions.count() <= BROADCAST_VERSIONS:
+        return _search_histories(facts, versions, time)
+    return (_carry_versions_forward if summarized else _join_by_month)(facts, versions, time)
+
+
+def _search_histories(facts: DataFrame, versions: DataFrame, time: str) -> DataFrame:
+    """Each fact meets its station's versions as one sorted array, and finds its own by a binary search."""
+    histories = aggregate(
+        versions,
+        ["id AS vds_id"],
+        "sort_array(collect_list(struct(version, lanes, segment_length))) AS _history",
+        "transform(sequence(int(log2(count(*))) + 1, 0), bit -> shiftleft(1, bit)) AS _steps",
+    )
+    advance = "(_at, _step) -> IF(get(_history, _at + _step).version <= _day, _at + _step, _at)"
+    rows = join_on(facts.selectExpr("*", f"date({time}) AS _day"), F.broadcast(histories), ["vds_id"], "left")
+    found = rows.selectExpr("*", f"get(_history, aggregate(_steps, -1, {advance})) AS _in_force")
+    return found.select(*facts.columns, "_in_force.lanes", "_in_force.segment_length", "_in_force.version")
 
 
 def _join_by_month(facts: DataFrame, versions: DataFrame, time: str) -> DataFrame:
