@@ -17,6 +17,7 @@ from roadsense.jobs.compaction import compact_if_due
 from roadsense.operators.change_log import POINT_KEY, delete_entries, log_entries, net_deletes, replay
 from roadsense.operators.merge import RegistryChanges
 from roadsense.registry import REGISTRY_TABLES
+from roadsense.sources.layouts import Write
 from roadsense.sources.store import Store
 
 LOG = "registry_log"
@@ -38,7 +39,7 @@ def commit_logged(
     store: Store,
     entries: Callable[[int], DataFrame],
     replace: Mapping[str, DataFrame],
-    append: Mapping[str, DataFrame],
+    append: Mapping[str, DataFrame | Write],
     drop: Mapping[str, Collection[str]] | None = None,
 ) -> None:
     """``Store.commit``, with the ``entries`` of the next batch if the store keeps a log."""
@@ -52,7 +53,7 @@ def commit_changes(
     store: Store,
     changes: RegistryChanges,
     replace: Mapping[str, DataFrame] | None = None,
-    append: Mapping[str, DataFrame] | None = None,
+    append: Mapping[str, DataFrame | Write] | None = None,
 ) -> None:
     """Write the changed rows and no others, in one commit with any further tables to ``replace`` or ``append`` to."""
     commit_logged(store, partial(log_entries, changes), replace or {}, _writes(store, changes) | dict(append or {}))

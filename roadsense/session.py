@@ -18,6 +18,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # One load compiles more classes than the default of 100, so every micro-batch would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, so a stage over wide rows is faster as separate operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Station history has a folder per date, and a task takes longer to start than to list one.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Recording the Python call site costs a dozen JVM calls for each column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

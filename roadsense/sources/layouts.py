@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Collection, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 from itertools import accumulate
+from typing import NamedTuple
 from urllib.parse import unquote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -69,6 +72,20 @@ def updates_of(name: str) -> str:
     return f"{name}_updates"
 
 
+class Write(NamedTuple):
+    """A ``write`` that runs in a thread of its own, so that a job's tables are written side by side."""
+
+    schema: StructType
+    folders: Future
+
+    @classmethod
+    def start(cls, rows: DataFrame, location: str, name: str, revision: int) -> Write:
+        thread = ThreadPoolExecutor(1)
+        folders = thread.submit(inheritable_thread_target(rows.sparkSession)(write), rows, location, name, revision)
+        thread.shutdown(wait=False)
+        return cls(rows.schema, folders)
+
+
 def write(rows: DataFrame, location: str, name: str, revision: int) -> list[str]:
     """Write some rows of a table to a new folder, and return that unless there were none."""
     layout, folder = layout_of(name), f"{location}/{name}/write={revision}_{uuid.uuid4().hex}"

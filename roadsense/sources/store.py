@@ -10,10 +10,9 @@ from __future__ import annotations
 import json
 import threading
 from collections.abc import Callable, Collection, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import wait
 from typing import ClassVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -21,6 +20,7 @@ from roadsense.schemas import TABLES
 from roadsense.sources import layouts
 from roadsense.sources.dataset import Dataset, Tables
 from roadsense.sources.filesystem import Folder
+from roadsense.sources.layouts import Write
 from roadsense.sources.scratch import scratch_path
 
 
@@ -70,10 +70,14 @@ class Store(Tables):
             rows = layouts.with_updates(rows, self.scan(updates).where(where), name)
         return rows.selectExpr(*self.schema(name).names, *extra)
 
+    def start_write(self, name: str, rows: DataFrame | Write) -> Write:
+        """Begin to write rows in the background. They count only once they are passed to the next ``commit``."""
+        return rows if isinstance(rows, Write) else Write.start(rows, self.location, name, self.revision + 1)
+
     def commit(
         self,
         replace: Mapping[str, DataFrame] | None = None,
-        append: Mapping[str, DataFrame] | None = None,
+        append: Mapping[str, DataFrame | Write] | None = None,
         drop: Mapping[str, Collection[str]] | None = None,
     ) -> None:
         """Replace some tables, add rows to others and ``drop`` files from any, as one change."""
@@ -81,11 +85,9 @@ class Store(Tables):
         for name in append.keys() & self._tables.keys():
             if (stored := self.schema(name).simpleString()) != (given := append[name].schema.simpleString()):
                 raise ValueError(f"{name} is {stored}, not {given}")
-        tables, writes, changed = {**replace, **append}, {}, {}
-        with ThreadPoolExecutor() as pool:
-            for name, rows in tables.items():
-                write = inheritable_thread_target(self.spark)(layouts.write)
-                writes[name] = pool.submit(write, rows, self.location, name, self.revision + 1)
+        tables, changed = {**replace, **append}, {}
+        writes = {name: self.start_write(name, rows).folders for name, rows in tables.items()}
+        wait(writes.values())
         emptied = {*replace, *(updates for updates in map(layouts.updates_of, replace) if updates in self)}
         for name in {*tables, *emptied, *drop}:
             kept = [] if name in emptied else layouts.without_files(self.spark, self.paths(name), drop.get(name, ()))
