@@ -180,8 +180,11 @@ def _value(text: str, kind: T.DataType):
         text = text[1:-1].replace('""', '"')
     try:
         if isinstance(kind, T.DecimalType):
-            return Decimal(text).quantize(Decimal(10) ** -kind.scale, ROUND_HALF_UP)
-        return {"string": str, "double": float}.get(kind.typeName(), int)(text)
+            number = Decimal(text).quantize(Decimal(10) ** -kind.scale, ROUND_HALF_UP)
+            return number if abs(number) < 10 ** (kind.precision - kind.scale) else None
+        if bits := {"integer": 31, "long": 63}.get(kind.typeName()):
+            return int(text) if -(2**bits) <= int(text) < 2**bits else None
+        return {"string": str, "double": float}[kind.typeName()](text)
     except (ValueError, InvalidOperation):
         return None
 
