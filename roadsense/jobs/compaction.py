@@ -49,7 +49,10 @@ def compact_if_due(store: Store, *names: str) -> None:
 
 
 def superseded_folders(store: Store) -> list[str]:
-    """The folders of past writes that no table uses any more, for their owner to delete once no reader needs them."""
+    """The folders of past writes that no table uses any more, for their owner to delete once no reader needs them.
+
+    Ask while no job writes. The folder of an unfinished write looks like that of a failed one.
+    """
     unused = []
     for name in Folder(store.spark, store.location).subfolders():
         table, used = Folder(store.spark, f"{store.location}/{name}"), _writes(store, name)
