@@ -65,7 +65,7 @@ class Deletion(NamedTuple):
 
 def upsert(store: Store, name: str, rows: DataFrame, removed: DataFrame | None = None) -> dict[str, DataFrame]:
     """What to append so that ``rows`` replace all stored rows with their keys, and other ``removed`` keys go."""
-    if not store.paths(name) and not store.paths(updates_of(name)):
+    if _has_no_files(store, name):
         return {name: rows}
     updates = rows.selectExpr("*", "false AS removed")
     if removed is not None:
@@ -74,6 +74,18 @@ def upsert(store: Store, name: str, rows: DataFrame, removed: DataFrame | None =
     return {updates_of(name): updates}
 
 
+def upsert_marked(store: Store, name: str, rows: DataFrame, removed: str) -> dict[str, DataFrame]:
+    """``upsert`` in one pass over ``rows``, of which those that meet a condition only stand for ``removed`` keys."""
+    if _has_no_files(store, name):
+        return {name: rows.where(f"NOT ({removed})")}
+    values = (c if c in layout_of(name).key else f"IF({removed}, NULL, {c}) AS {c}" for c in rows.columns)
+    return {updates_of(name): rows.selectExpr(*values, f"{removed} AS removed")}
+
+
+def _has_no_files(store: Store, name: str) -> bool:
+    return not store.paths(name) and not store.paths(updates_of(name))
+
+
 def delete(store: Store, name: str, doomed: DataFrame, rewrite_share: float = REWRITE_SHARE) -> Deletion:
     """Delete the rows that agree with a row of ``doomed`` in all its columns.
 

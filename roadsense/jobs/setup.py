@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from roadsense.jobs.changes import Delivery
-from roadsense.operators.dimensions import linked_freeways, seed_types
+from roadsense.operators.dimensions import linked_freeways, new_freeways, seed_types
 from roadsense.operators.normal_form import NORMALIZED_TABLES, broken_constraints, denormalize, normalize
 from roadsense.operators.validation import MAX_LENGTHS
 from roadsense.registry import REGISTRY_TABLES
@@ -28,6 +28,14 @@ def freeways(tables: Tables) -> DataFrame:
     return tables.read("freeways") if "freeways" in tables else linked_freeways(tables.read("station_links"))
 
 
+def unstored_freeways(store: Store, accepted: DataFrame) -> DataFrame:
+    """The rows that a load appends to the freeway table. The load that starts that table adds the linked ones too."""
+    mentions = accepted.select("fwy")
+    if "freeways" not in store:
+        mentions = mentions.union(store.read("station_links").select("freeway_id").dropna())
+    return new_freeways(store.read("freeways"), mentions)
+
+
 def station_types(tables: Tables) -> DataFrame:
     """The type dimension. A registry that comes without one has the standard types."""
     return tables.read("type_codes") if "type_codes" in tables else seed_types(tables.spark)

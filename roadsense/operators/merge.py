@@ -23,11 +23,12 @@ from pyspark.sql import DataFrame
 
 from roadsense.operators import geometry
 from roadsense.operators.dimensions import linked_freeways, new_freeways
+from roadsense.operators.footprint import Footprint, materialize_batch
 from roadsense.operators.validation import DEFAULT_RULES, LoadRules, accepted_rows, refused_rows, triage_rows
 from roadsense.primitives.frames import aggregate
 from roadsense.primitives.joins import upsert
 from roadsense.registry import Registry
-from roadsense.sources.scratch import materialize, materialize_observed
+from roadsense.sources.scratch import materialize_observed
 
 
 class RegistryChanges(NamedTuple):
@@ -46,8 +47,9 @@ class RegistryChanges(NamedTuple):
 
 def load_snapshots(registry: Registry, rows: DataFrame, rules: LoadRules = DEFAULT_RULES) -> tuple[Registry, DataFrame]:
     """The registry after loading raw snapshot rows, and the rows that it refused. Nothing is stored."""
-    triaged = materialize(triage_rows(rows, rules))
-    changes = plan_changes(registry, linked_freeways(registry.links), accepted_rows(triaged, rules), rules)
+    triaged, footprint = materialize_batch(triage_rows(rows, rules))
+    accepted = accepted_rows(triaged, rules)
+    changes = plan_changes(registry, linked_freeways(registry.links), accepted, rules, footprint=footprint)
     loaded = Registry(
         upsert(registry.stations, changes.stations, ["id"]),
         registry.versions.unionByName(changes.versions),
@@ -63,21 +65,24 @@ def plan_changes(
     accepted: DataFrame,
     rules: LoadRules = DEFAULT_RULES,
     reserved_gid: int = 0,
+    footprint: Footprint | None = None,
 ) -> RegistryChanges:
     """Apply all merge rules. Planning the same rows against the changed registry finds nothing more.
 
     Args:
         reserved_gid: if positive, the geometry ids up to it count as used.
+        footprint: that of the rows. It keeps the stations that they cannot touch out of the comparison.
     """
-    marked = geometry.mark_due_points(_compare(registry, accepted), rules.follow_moves)
-    compared, top_gid, any_unsettled = materialize_observed(marked, "max(top_gid)", "bool_or(unsettled)")
+    marked = geometry.mark_due_points(_compare(registry, accepted, footprint), rules.follow_moves)
+    measures = ("max(top_gid)", "bool_or(unsettled)", "count(line_no)")
+    compared, top_gid, any_unsettled, due_count = materialize_observed(marked, *measures)
     batch = compared.where("first_row IS NOT NULL")
 
     due = batch.where("line_no IS NOT NULL")
     due = geometry.settle_positions(due, accepted) if any_unsettled else due
     links = ["id AS vds_id", *(f"{value} AS {name}" for name, value in MERGED_LINKS.items())]
     due = due.selectExpr(*links, "stored_links AS before", "path", "line_no", "x", "y")
-    placed = geometry.number_points(due, ["path", "line_no"], geometry.last_used_gid(top_gid, reserved_gid))
+    placed = geometry.number_points(due, ["path", "line_no"], geometry.last_used_gid(top_gid, reserved_gid), due_count)
     unplaced = batch.where("line_no IS NULL").selectExpr(*links, "gid_4269", "gid_4326", "stored_links AS before")
 
     merged = (f"{value} AS {name}" for name, value in MERGED_STATION.items())
@@ -116,20 +121,21 @@ def summarize_batch(accepted: DataFrame, *further: str) -> DataFrame:
     )
 
 
-def _compare(registry: Registry, accepted: DataFrame) -> DataFrame:
+def _compare(registry: Registry, accepted: DataFrame, footprint: Footprint | None) -> DataFrame:
     """``summarize_batch`` with each station's stored rows, both as structs and as columns, in one shuffle.
 
-    Other stations stay out of that shuffle. One more row, without an id, has the registry's highest ``top_gid``.
+    One more row, without an id, has the registry's highest ``top_gid``.
     """
     stations, links = registry.stations, registry.links
     stored = stations.selectExpr("id AS vdsid", "struct(*) AS station").unionByName(
         links.selectExpr("vds_id AS vdsid", "struct(*) AS links"), allowMissingColumns=True
     )
-    rows, mentioned = accepted, stored.join(accepted.select("vdsid").distinct(), "vdsid", "left_semi")
+    rows, mentioned = accepted, stored.where(footprint.may_have_id("vdsid") if footprint else "true")
     for more in (mentioned, geometry.highest_gid(registry)):
         rows = rows.unionByName(more, allowMissingColumns=True)
     further = ("max(station) AS stored_station", "max(links) AS stored_links", "max(gid) AS top_gid")
-    return summarize_batch(rows, *further, *geometry.LONE_COORDINATES).selectExpr(
+    summary = summarize_batch(rows, *further, *geometry.LONE_COORDINATES)
+    return summary.where("first_row IS NOT NULL OR id IS NULL").selectExpr(
         "*", *(f"stored_station.{name}" for name in MERGED_STATION), *(f"stored_links.{c}" for c in links.columns[1:])
     )
 

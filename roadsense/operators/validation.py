@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -81,14 +80,11 @@ def first_faults(rows: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame
     return aggregate(checked.where("fields IS NOT NULL"), ["path"], *_FIRST_FAULT)
 
 
-def file_faults(lines: DataFrame, kept: Sequence[str], rules: LoadRules = DEFAULT_RULES) -> DataFrame:
-    """``first_faults`` of every file, null where it has none, from lines that include the headers.
-
-    Args:
-        kept: columns that are the same in all lines of a file.
-    """
-    fields = f"IF(line_no > 1 AND {_HAS_ID}, {_faulty_fields(rules)}, NULL) AS fields"
-    return aggregate(lines.selectExpr("path", *kept, "line_no", fields), ["path", *kept], *_FIRST_FAULT)
+def headers_and_faults(lines: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """The first line of each file and all faulty rows, the latter with a ``fault``: its ``line_no`` and ``fields``."""
+    checked = lines.selectExpr("*", f"IF(line_no > 1 AND {_HAS_ID}, {_faulty_fields(rules)}, NULL) AS fields")
+    fault = "IF(fields IS NULL, NULL, struct(line_no, fields)) AS fault"
+    return checked.where("line_no = 1 OR fields IS NOT NULL").selectExpr(*lines.columns, fault)
 
 
 def assign_status(rows: DataFrame) -> DataFrame:

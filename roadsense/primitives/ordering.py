@@ -17,10 +17,19 @@ from roadsense.sources.scratch import materialize
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
+# This many rows make a single range.
+ONE_RANGE_ROWS = 50_000
 
 
-def number_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``position``: 1, 2, ... over all rows by ``order``, which must leave no ties."""
+def number_rows(rows: DataFrame, order: Sequence[str], count: int | None = None) -> DataFrame:
+    """Add ``position``: 1, 2, ... over all rows by ``order``, which must leave no ties.
+
+    If their ``count`` is known and fits one range, they need not be sampled, written down and counted first.
+    """
+    if count is not None and count <= ONE_RANGE_ROWS:
+        # With a limit, Spark merges the sorted partitions without drawing a sample.
+        merged = rows.sort(*order).limit(ONE_RANGE_ROWS).coalesce(1)
+        return merged.selectExpr("*", "monotonically_increasing_id() + 1 AS position")
     ranged = _in_ranges(rows, order)
     sizes = dict(aggregate(ranged, ["_range"], "count(*)").collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)

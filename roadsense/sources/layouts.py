@@ -25,6 +25,9 @@ from roadsense.sources.dataset import empty_table
 from roadsense.sources.filesystem import escape_globs
 from roadsense.sources.scratch import write_observed
 
+# One task can write this many rows, should they all fall into one folder.
+ROWS_PER_TASK = 2_000_000
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -34,11 +37,13 @@ class Layout:
         key: an update replaces all rows that agree with it in these columns, null or not.
         folders: the partition columns, each with its expression.
         order: files hold ranges of the rows in this order.
+        unique: no write holds more than a row and a removal per key.
     """
 
     key: Sequence[str] = ()
     folders: Mapping[str, str] = field(default_factory=dict)
     order: Sequence[str] = ()
+    unique: bool = False
 
 
 def _by_month(owner: str, time: str) -> Layout:
@@ -46,10 +51,10 @@ def _by_month(owner: str, time: str) -> Layout:
 
 
 LAYOUTS = {
-    "ingest_ledger": Layout(["digest"]),
+    "ingest_ledger": Layout(["digest"], unique=True),
     "quarantine": Layout(["path"]),
-    "stations": Layout(["id"], order=["id"]),
-    "station_links": Layout(["vds_id"], order=["vds_id"]),
+    "stations": Layout(["id"], order=["id"], unique=True),
+    "station_links": Layout(["vds_id"], order=["vds_id"], unique=True),
     "station_versions": Layout(folders={"version": "version"}),
     "geom_points": Layout(["gid", "srid"]),
     "registry_log": Layout(folders={"batch": "batch"}),
@@ -79,19 +84,25 @@ class Write(NamedTuple):
     folders: Future
 
     @classmethod
-    def start(cls, rows: DataFrame, location: str, name: str, revision: int) -> Write:
-        thread = ThreadPoolExecutor(1)
-        folders = thread.submit(inheritable_thread_target(rows.sparkSession)(write), rows, location, name, revision)
+    def start(cls, rows: DataFrame, location: str, name: str, revision: int, at_most: int | None = None) -> Write:
+        thread, task = ThreadPoolExecutor(1), inheritable_thread_target(rows.sparkSession)(write)
+        folders = thread.submit(task, rows, location, name, revision, at_most)
         thread.shutdown(wait=False)
         return cls(rows.schema, folders)
 
 
-def write(rows: DataFrame, location: str, name: str, revision: int) -> list[str]:
-    """Write some rows of a table to a new folder, and return that unless there were none."""
+def write(rows: DataFrame, location: str, name: str, revision: int, at_most: int | None = None) -> list[str]:
+    """Write some rows of a table to a new folder, and return that unless there were none.
+
+    Rebalancing splits crowded partition folders, but leaves all folders of a small write to one task. So if there are
+    ``at_most`` a few rows, the folders are dealt out instead.
+    """
     layout, folder = layout_of(name), f"{location}/{name}/write={revision}_{uuid.uuid4().hex}"
     rows, order = _with_folders(rows, layout), [*layout.folders, *layout.order]
     if layout.order:
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    elif layout.folders and at_most is not None and at_most <= ROWS_PER_TASK:
+        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *layout.folders)
     elif layout.folders:
         rows = rows.hint("rebalance", *layout.folders)
     [count] = write_observed(rows, folder, ["count(*)"], tuple(layout.folders))
@@ -125,9 +136,12 @@ def with_updates(rows: DataFrame, updates: DataFrame, name: str) -> DataFrame:
 
 def not_superseded(rows: DataFrame, updates: DataFrame, name: str) -> DataFrame:
     """The scanned rows whose key has no later update. As long as there are few updates, the rows are not shuffled."""
-    key = LAYOUTS[name].key
-    newest = aggregate(updates, key, "max(_revision) AS _newest")
-    return match_keys(rows, newest, key, "left_anti", where="_revision < _newest")
+    layout = LAYOUTS[name]
+    if layout.unique:
+        later = updates.selectExpr(*layout.key, "_revision AS _later")
+    else:
+        later = aggregate(updates, layout.key, "max(_revision) AS _later")
+    return match_keys(rows, later, layout.key, "left_anti", where="_revision < _later")
 
 
 def folders_of(rows: DataFrame, name: str) -> str:

@@ -70,9 +70,9 @@ class Store(Tables):
             rows = layouts.with_updates(rows, self.scan(updates).where(where), name)
         return rows.selectExpr(*self.schema(name).names, *extra)
 
-    def start_write(self, name: str, rows: DataFrame | Write) -> Write:
+    def start_write(self, name: str, rows: DataFrame | Write, at_most: int | None = None) -> Write:
         """Begin to write rows in the background. They count only once they are passed to the next ``commit``."""
-        return rows if isinstance(rows, Write) else Write.start(rows, self.location, name, self.revision + 1)
+        return rows if isinstance(rows, Write) else Write.start(rows, self.location, name, self.revision + 1, at_most)
 
     def commit(
         self,

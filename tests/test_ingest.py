@@ -72,6 +72,32 @@ def test_broken_files_are_recorded_and_retried_until_they_load(store, landing):
     assert tuples(store.read("ingest_ledger").where("processed"), "broken_parse") == [("",), ("",)]
 
 
+@pytest.mark.parametrize("reparse", [False, True])
+def test_files_of_one_content_fare_by_their_own_paths(store, tmp_path, reparse):
+    sound, faulty = snapshot_text([line(1)]), snapshot_text([line(2), line(3, lanes=None)])
+    days = {"01_00": sound, "01_01": sound, "01_02": sound, "01_99": sound, "02_01": faulty, "02_99": faulty}
+    root = tmp_path / "landing"
+    root.mkdir()
+    for day, content in days.items():
+        (root / f"d07_text_meta_2020_{day}.txt").write_bytes(content)
+    attempts = ingest.ingest_directory(store, str(root), reparse=reparse)
+
+    def by_day(rows, *columns: str) -> list[tuple]:
+        return [(path[-9:-4], *values) for path, *values in tuples(rows, *columns)]
+
+    undated = "the path holds no valid snapshot date"
+    copies = [("01_02", None), ("01_99", undated)] if reparse else []
+    assert by_day(attempts, "path", "error") == [
+        ("01_00", undated), ("01_01", None), *copies, ("02_01", "line 3 refused: lanes"), ("02_99", undated)
+    ]
+    assert by_day(store.read("ingest_ledger"), "filename", "processed", "line_count") == [
+        ("01_99", False, 2) if reparse else ("01_01", True, 2), ("02_99", False, None)
+    ]
+    assert by_day(store.read("quarantine"), "path", "line_no") == [
+        ("01_00", 2), *([("01_99", 2)] if reparse else []), ("02_01", 3), ("02_99", 2), ("02_99", 3)
+    ]
+
+
 def test_a_run_with_nothing_to_load_leaves_the_store_untouched(store, landing):
     loaded = ingest.ingest_directory(store, str(landing), "2020_01_01")
     revision = store.revision

@@ -62,9 +62,11 @@ def test_outer_joins_are_refused(spark):
         join_lookup(spark.range(1), spark.range(1), ["id"], "full")
 
 
-def test_rows_are_numbered_across_ranges(as_if_large):
+@pytest.mark.parametrize(("count", "one_range"), [(None, 5000), (1000, 1000), (1000, 999)])
+def test_rows_are_numbered_across_ranges(as_if_large, monkeypatch, count, one_range):
+    monkeypatch.setattr("roadsense.primitives.ordering.ONE_RANGE_ROWS", one_range)
     rows = as_if_large.range(1000).selectExpr("string(id * 7919 % 1000) AS name")
-    assert tuples(number_rows(rows, ["name"])) == list(zip(sorted(map(str, range(1000))), range(1, 1001)))
+    assert tuples(number_rows(rows, ["name"], count)) == list(zip(sorted(map(str, range(1000))), range(1, 1001)))
 
 
 def test_windows_over_a_split_group_equal_plain_ones(as_if_large):

@@ -10,9 +10,10 @@ from roadsense import Dataset, Store
 from roadsense.jobs import ingest, maintenance
 from roadsense.jobs.compaction import compact
 from roadsense.registry import REGISTRY_TABLES
+from roadsense.sources.landing import Landing
 from roadsense.streaming.snapshots import ingest_stream
 from tests.messy_data import snapshot_text
-from tests.support import files, line, rows_written_by, snapshot, tuples
+from tests.support import files, jobs_run_by, line, rows_written_by, snapshot, tuples
 
 STATIONS = range(1, 201)
 HOURLY = "hourly_observations"
@@ -63,6 +64,13 @@ def test_one_more_file_writes_its_own_rows_and_ledger_entries_only(store, tmp_pa
     assert store.read("ingest_ledger").where("processed").count() == store.read("quarantine").count() == 21
 
 
+def test_a_load_runs_few_jobs(spark, sample_dir, tmp_path):
+    data, landing = Dataset(spark, sample_dir), Landing(spark, str(tmp_path))
+    landing.unpack(data.read("snapshot_files"))
+    store = Store.starting_from(data, *REGISTRY_TABLES, "ingest_ledger")
+    assert jobs_run_by(spark, lambda: ingest.ingest_directory(store, landing.root)) <= 26
+
+
 @pytest.mark.parametrize(("ids", "rewrite_share"), [(range(50, 51), 0), (range(41, 101), 0.25)])
 def test_a_delete_leaves_the_files_without_its_stations_untouched(as_if_large, ids, rewrite_share):
     store = Store(as_if_large)
