@@ -10,6 +10,7 @@ batch, and each worker remembers a bounded number of them. Nothing is shuffled.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
@@ -22,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import sentencepiece
+import tokenizers
 from pyspark.sql import DataFrame
 
 from roadsense.llm.arrays import cut_bytes, in_chunks, offsets_of, spaced_bytes
@@ -32,6 +34,8 @@ from roadsense.llm.rows import broadcast_with_code, materialize_in_batches
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # How SentencePiece spells a space.
 SPACE_MARK = "▁"
+# A symbol that ends a word is told from the same one inside a word by moving it into a private-use plane.
+WORD_END_SHIFT = 0xF0000
 
 # A vocabulary is broadcast, and takes some ten times the size of its file in each worker.
 MAX_VOCABULARY_BYTES = 16 * 1024**2
@@ -41,8 +45,12 @@ REMEMBERED_SEGMENTS = 600_000
 REMEMBERED_BYTES = 32
 
 
-def count_merges(symbols: str | bytes, ranks: Mapping) -> int:
-    """How often two neighbours merge, the lowest rank of their concatenation first and the leftmost among equals."""
+def count_merges(symbols: str | bytes, ranks: Mapping, seams: Mapping | None = None) -> int:
+    """How often two neighbours merge, the lowest rank of their concatenation first and the leftmost among equals.
+
+    Args:
+        seams: if only one pair can make each token, the length of its left half.
+    """
     size, rank_of = len(symbols), ranks.get
     # A symbol is named by its first position, and ends where the one ``after`` it begins.
     after, before = [*range(1, size + 2)], [*range(-1, size)]
@@ -52,7 +60,7 @@ def count_merges(symbols: str | bytes, ranks: Mapping) -> int:
     while heap:
         _, left, end = heappop(heap)
         right = after[left]
-        if after[right] != end:
+        if after[right] != end or (seams and seams[symbols[left:end]] != right - left):
             continue
         # The absorbed symbol points past the end, which voids the pairs that still name it.
         after[left], after[right], before[end] = end, size, left
@@ -171,10 +179,76 @@ class ByteVocabulary(Vocabulary):
         return 1 if segment in self.ranks else len(segment) - count_merges(segment, self.ranks)
 
 
+class MergeListVocabulary(Vocabulary):
+    """A byte-level BPE model of the ``tokenizers`` library, which lists its merges as pairs.
+
+    That library only normalizes texts and cuts them into words. Its added tokens are matched first, as one token each.
+    """
+
+    def __init__(self, definition: Mapping) -> None:
+        model = definition["model"]
+        self._suffix = model.get("end_of_word_suffix")
+        listed = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+        pairs = [(left, self._symbols(right)) for left, right in listed]
+        super().__init__({left + right: rank for rank, (left, right) in enumerate(pairs, 1)})
+        if len(self.ranks) < len(pairs):
+            raise ValueError("only models in which one merge makes each token are read")
+        self._seams = {left + right: len(left) for left, right in pairs}
+        self._whole_words = set(model["vocab"]) if model.get("ignore_merges") else set()
+        added = sorted((token["content"] for token in definition["added_tokens"]), key=len, reverse=True)
+        self._added = regex.compile("|".join(map(regex.escape, added)) or "(?!)")
+        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        self._cutter = tokenizers.Tokenizer.from_str(json.dumps({**definition, **no_model}))
+
+    @classmethod
+    def parse(cls, tokenizer_file: bytes) -> MergeListVocabulary:
+        """Refuses a model that is not byte-level BPE, drops merges at random or matches added tokens by context."""
+        definition = json.loads(tokenizer_file)
+        model, cutter = definition["model"], definition.get("pre_tokenizer") or {}
+        endings = {"", model.get("end_of_word_suffix") or ""}
+        symbols = {symbol + end for symbol in tokenizers.pre_tokenizers.ByteLevel.alphabet() for end in endings}
+        by_context = ("single_word", "lstrip", "rstrip", "normalized")
+        if (
+            model.get("type") != "BPE"
+            or not any(step.get("type") == "ByteLevel" for step in cutter.get("pretokenizers", [cutter]))
+            or not symbols <= model["vocab"].keys()
+            or model.get("dropout")
+            or model.get("continuing_subword_prefix")
+            or any(token[option] for token in definition["added_tokens"] for option in by_context)
+        ):
+            raise ValueError("only byte-level BPE models without dropout and with plain added tokens are read")
+        return cls(definition)
+
+    def segments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        words = [pa.array(self._words(text), pa.large_binary()) for text in texts.to_pylist()]
+        return pa.concat_arrays(words), offsets_of(np.array([*map(len, words)]))
+
+    def count_segment(self, segment: bytes) -> int:
+        if (word := segment.decode()) in self._whole_words:
+            return 1
+        return len(word) - count_merges(self._symbols(word + (self._suffix or "")), self.ranks, self._seams)
+
+    def _words(self, text: str) -> Iterator[str]:
+        """A word of one symbol stands in for each added token."""
+        normalizer, cutter = self._cutter.normalizer, self._cutter.pre_tokenizer
+        for number, part in enumerate(self._added.split(text)):
+            if number:
+                yield " "
+            if part := normalizer.normalize_str(part) if normalizer else part:
+                yield from (word for word, _ in cutter.pre_tokenize_str(part))
+
+    def _symbols(self, token: str) -> str:
+        """A token as one character per initial symbol."""
+        if not self._suffix or not token.endswith(self._suffix):
+            return token
+        word = token.removesuffix(self._suffix)
+        return word[:-1] + chr(ord(word[-1]) + WORD_END_SHIFT)
+
+
 def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
-    """Read a ``.model`` or ``.tiktoken`` file from ``folder``, by default ``$TOKENIZER_DIR``."""
+    """Read a ``.model``, ``.tiktoken`` or ``.json`` file from ``folder``, by default ``$TOKENIZER_DIR``."""
     path = Path(folder or os.environ.get("TOKENIZER_DIR", "")) / name
-    formats = {".model": PieceVocabulary, ".tiktoken": ByteVocabulary}
+    formats = {".model": PieceVocabulary, ".tiktoken": ByteVocabulary, ".json": MergeListVocabulary}
     if path.suffix not in formats:
         raise ValueError(f"{name} must end in one of {', '.join(formats)}")
     if path.stat().st_size > MAX_VOCABULARY_BYTES:
@@ -185,10 +259,10 @@ def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each row's ``doc_id``, the ``n_bytes`` of its text in UTF-8, and its ``n_tokens``.
 
-    No begin or end token is added, and a special token's string counts as ordinary text. Null and empty texts have
-    no tokens. A very long text is counted whole, in n log n steps even without a space. Of pairs with equal rank the
-    leftmost merges first. Repeated rows and null ids each get their row, other columns are ignored, and an empty
-    table gives an empty result.
+    No begin or end token is added. A special token's string is one token with a ``.json`` vocabulary, and ordinary
+    text with the others. Null and empty texts have no tokens. A very long text is counted whole, in n log n steps
+    even without a space. Of pairs with equal rank the leftmost merges first. Repeated rows and null ids each get
+    their row, other columns are ignored, and an empty table gives an empty result.
     """
     shared = broadcast_with_code(docs.sparkSession, vocabulary)
 
