@@ -13,13 +13,13 @@ group of copies can crowd a task. A search shuffles only the postings of its own
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -29,6 +29,7 @@ from roadsense.llm.rows import broadcast_if_small, materialize_in_batches, small
 from roadsense.llm.search import HIT_SCHEMA, Leaders, search_in_blocks
 from roadsense.primitives.frames import aggregate
 from roadsense.primitives.joins import join_lookup
+from roadsense.sources.filesystem import escape_globs
 from roadsense.sources.scratch import materialize
 
 SHARD_BYTES = 6 * 1024**2
@@ -98,6 +99,23 @@ class LexicalIndex:
     n_docs: int
     n_terms: int
 
+    def save(self, folder: str) -> None:
+        """Keep the index beyond this application. The ``folder`` must not hold one yet.
+
+        The statistics are written last, so an index whose saving was cut short cannot be opened.
+        """
+        self.postings.write.parquet(f"{folder}/postings")
+        values = {"n_docs": self.n_docs, "n_terms": self.n_terms, **asdict(self.scoring)}
+        columns = ", ".join(f"{value:d}L AS {name}" for name, value in values.items())
+        self.postings.sparkSession.sql(f"SELECT {columns}").write.parquet(f"{folder}/statistics")
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> LexicalIndex:
+        """A saved index, with the scoring that it was built for."""
+        saved = spark.read.parquet(escape_globs(f"{folder}/statistics")).first()
+        postings = spark.read.schema(from_arrow_schema(_POSTINGS)).parquet(escape_globs(f"{folder}/postings"))
+        return cls(postings, Bm25(saved.saturation_tenths, saved.length_percent), saved.n_docs, saved.n_terms)
+
 
 def build_index(docs: DataFrame, scoring: Bm25 = Bm25(), shard_bytes: int = SHARD_BYTES) -> LexicalIndex:
     """Index every term of every row: the runs of digits, letters and non-ASCII characters, A to Z lower-cased.

@@ -7,9 +7,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from roadsense.llm import queries, queries_sql
-from roadsense.llm.lexical_search import Bm25, StratifiedShard, build_index, search, weigh_terms
+from roadsense.llm.lexical_search import Bm25, LexicalIndex, StratifiedShard, build_index, search, weigh_terms
 from roadsense.llm.search import Leaders
 from tests.llm.support import bare_words, corpus_sql, frame, prose
 from tests.support import assert_same_rows, assert_same_table
@@ -54,6 +55,17 @@ def test_small_shards_and_blocks_keep_ties_in_order(as_if_large, nothing_is_smal
     assert_same_rows(found, ranked_by_hand(docs, items, 7, k, b))
 
 
+def test_a_saved_index_keeps_its_scoring_and_is_never_overwritten(spark, tmp_path):
+    docs, items = [(number, prose(number, 1 + number, 40)) for number in range(60)], [(1, prose(1, 9, 40))]
+    folder, index = str(tmp_path / "index [1]"), build_index(frame(spark, docs), Bm25(12, 75), shard_bytes=2000)
+    index.save(folder)
+    with pytest.raises(AnalysisException, match="already exists"):
+        index.save(folder)
+    later = spark.newSession()
+    found = search(LexicalIndex.open(later, folder), frame(later, items, "benchmark"), top=5)
+    assert_same_rows(found, ranked_by_hand(docs, items, 5, 12, 75))
+
+
 def test_postings_run_by_stratum_and_frequency_and_weak_strata_are_not_read(spark):
     docs = [(number, "common " * (1 + number % 3) + prose(number, number % 100 * 5, 50)) for number in range(600)]
     docs += [(600, "common rare"), (601, "other")]
