@@ -86,16 +86,21 @@ def _has_no_files(store: Store, name: str) -> bool:
     return not store.paths(name) and not store.paths(updates_of(name))
 
 
-def delete(store: Store, name: str, doomed: DataFrame, rewrite_share: float = REWRITE_SHARE) -> Deletion:
+def delete(
+    store: Store, name: str, doomed: DataFrame, rewrite_share: float = REWRITE_SHARE, within: str = "true"
+) -> Deletion:
     """Delete the rows that agree with a row of ``doomed`` in all its columns.
 
     Files without such a row stay untouched, and those that lose ``rewrite_share`` of their rows are rewritten. In the
     others the keys are only marked as removed, until a compaction erases them, so what is written stays in proportion
     to what is deleted. That needs a table whose key covers the columns of ``doomed``.
+
+    Args:
+        within: a condition that all of ``doomed`` meets. Spark skips the parts of files that it rules out.
     """
     key = layout_of(name).key
     share = rewrite_share if set(doomed.columns) <= set(key) else 0
-    lost = materialize(join_lookup(store.read(name, "true", "_file"), doomed, doomed.columns, "left_semi"))
+    lost = materialize(join_lookup(store.read(name, within, "_file"), doomed, doomed.columns, "left_semi"))
     losses = dict(aggregate(lost, ["_file"], "count(*)").collect())
     sizes = aggregate(store.scan(name).where(F.col("_file").isin(*losses)), ["_file"], "count(*)").collect()
     rewritten = [file for file, size in sizes if losses[file] >= share * size]

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from roadsense.jobs import change_log, changes, setup
 from roadsense.operators import geometry, integrity
 from roadsense.operators.change_log import delete_entries
+from roadsense.operators.footprint import materialize_stations
 from roadsense.operators.merge import RegistryChanges
 from roadsense.primitives.frames import aggregate
 from roadsense.primitives.joins import join_lookup
@@ -33,14 +34,14 @@ def correct_coordinates(store: Store, corrections: DataFrame) -> DataFrame:
         The stations that moved, with old and new coordinates and the ids of their new points.
     """
     registry = store.registry()
-    moves = materialize(geometry.coordinate_changes(registry.stations, corrections))
+    moves, footprint = materialize_stations(geometry.coordinate_changes(registry.stations, corrections), "id")
     rebuilt = moves.where("rebuilt").selectExpr("id AS vds_id", "longitude AS x", "latitude AS y")
     [top_gid] = geometry.highest_gid(registry).first() or [None]
     last_gid = geometry.last_used_gid(top_gid, setup.last_reserved_gid(store))
-    placed = geometry.number_points(rebuilt, ["vds_id"], last_gid)
+    placed = geometry.number_points(rebuilt, ["vds_id"], last_gid, footprint.rows)
     corrected = RegistryChanges(
-        stations=geometry.moved_stations(registry.stations, moves),
-        links=geometry.link_points(registry.links, placed),
+        stations=geometry.moved_stations(registry.stations.where(footprint.may_have_id("id")), moves),
+        links=geometry.link_points(registry.links.where(footprint.may_have_id("vds_id")), placed),
         versions=registry.versions.limit(0),
         points=geometry.make_points(placed),
         freeways=store.read("freeways").limit(0),
@@ -64,12 +65,14 @@ def delete_stations(
         Each requested id: whether it was ``deleted``, what it was ``blocked_by``, and how many rows went with it.
     """
     registry = store.registry()
-    decisions = materialize(integrity.station_delete_blockers(requested, registry.versions, registry.links))
+    blockers = integrity.station_delete_blockers(requested, registry.versions, registry.links)
+    decisions, footprint = materialize_stations(blockers, "IF(blocked_by IS NULL, id, NULL)")
     deleted = decisions.where("blocked_by IS NULL")
     report, append, drop = decisions.selectExpr("id", "blocked_by IS NULL AS deleted", "blocked_by"), {}, {}
     for name in ("stations", *cascades):
         column = STATION_ID_COLUMNS[name]
-        deletion = changes.delete(store, name, deleted.selectExpr(f"id AS {column}"), rewrite_share)
+        doomed = deleted.selectExpr(f"id AS {column}")
+        deletion = changes.delete(store, name, doomed, rewrite_share, within=footprint.may_have_id(column))
         append, drop = append | deletion.append, drop | deletion.drop
         if counter := cascades.get(name):
             counts = aggregate(deletion.lost, [f"{column} AS id"], f"count(*) AS {counter}")

@@ -1,4 +1,4 @@
-"""Which part of a registry a batch of snapshot rows can touch.
+"""Which part of a store a batch of snapshot rows, corrections or deletes can touch.
 
 The footprint is gathered while the batch is written, so it costs no pass of its own, and its size does not depend on
 the number of rows. It turns into plain filters on the stored tables, which need no join and let Spark skip files.
@@ -27,8 +27,9 @@ class Footprint(NamedTuple):
     highest_id: int | None
     slots: str
 
-    def has_date(self, column: str) -> str:
-        return is_one_of(column, self.dates)
+    def versions_in(self, history: DataFrame) -> DataFrame:
+        """The stored versions that the batch may repeat. The folders of other dates are not opened."""
+        return history.where(is_one_of("version", self.dates)).where(self.may_have_id("id"))
 
     def may_have_id(self, column: str) -> str:
         """A condition that holds for every id of the batch, and for few others as long as the batch is small."""
@@ -40,13 +41,22 @@ class Footprint(NamedTuple):
 
 
 def materialize_batch(rows: DataFrame) -> tuple[DataFrame, Footprint]:
-    """``materialize`` rows that have a ``vdsid`` and a ``version``, and return their footprint too."""
-    station = "nullif(vdsid, 0)"
-    ids = (f"min({station})", f"max({station})", f"hex(bitmap_construct_agg({_slot(station)}))")
-    stored, *measures = materialize_observed(rows, "count(*)", "collect_set(string(version))", *ids)
+    """``materialize`` snapshot rows, raw or cleaned, and return their footprint too."""
+    dates = "collect_set(string(version))"
+    stored, *measures = materialize_observed(rows, "count(*)", dates, *_id_measures("nullif(vdsid, 0)"))
     return stored, Footprint(*measures)
 
 
+def materialize_stations(rows: DataFrame, station: str) -> tuple[DataFrame, Footprint]:
+    """``materialize`` undated rows, and return the footprint of those whose ``station`` expression is not null."""
+    stored, count, *ids = materialize_observed(rows, f"count({station})", *_id_measures(station))
+    return stored, Footprint(count, [], *ids)
+
+
+def _id_measures(station: str) -> tuple[str, ...]:
+    return f"min({station})", f"max({station})", f"hex(bitmap_construct_agg({_slot(station)}))"
+
+
 def _slot(station: str) -> str:
     """Ids are hashed as 64-bit numbers, whatever the width of their column."""
     return f"pmod(hash(bigint({station})), {_SLOTS})"

@@ -84,13 +84,13 @@ def last_used_gid(top_gid: int | None, reserved_gid: int) -> int:
     return max(top_gid or 0, reserved_gid) if reserved_gid > 0 else top_gid or 0
 
 
-def number_points(stations: DataFrame, order: Sequence[str], after: int, count: int | None = None) -> DataFrame:
+def number_points(stations: DataFrame, order: Sequence[str], after: int, at_most: int | None = None) -> DataFrame:
     """Add ``gid_4269`` and ``gid_4326``: consecutive pairs of the ids ``after`` a given one, in ``order``.
 
-    For ``count``, see ``number_rows``.
+    For ``at_most``, see ``number_rows``.
     """
     gids = (f"{after:d}L + 2 * position - 1 AS gid_4269", f"{after:d}L + 2 * position AS gid_4326")
-    return number_rows(stations, order, count).selectExpr(*stations.columns, *gids)
+    return number_rows(stations, order, at_most).selectExpr(*stations.columns, *gids)
 
 
 def make_points(placed: DataFrame, srids: Sequence[int] = SRIDS) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadsense.jobs import changes, ingest, setup
 from roadsense.operators import dimensions, geometry, load_audit, merge, stations, validation
+from roadsense.operators.footprint import materialize_batch
 from roadsense.registry import REGISTRY_TABLES
 from roadsense.sources.dataset import Dataset
-from roadsense.sources.layouts import folders_of
 from roadsense.sources.scratch import materialize
 from roadsense.sources.store import Store
 
@@ -63,9 +63,9 @@ def append_versions(spark: SparkSession, data_dir: str, location: str | None = N
     """Extend station history by the rows' dates, and return it with the new versions marked."""
     data = Dataset(spark, data_dir)
     store = Store.starting_from(data, "station_versions", location=location)
-    earlier, accepted = store.read("station_versions"), materialize(_accepted(data))
-    same_dates = earlier.where(folders_of(accepted, "station_versions"))
-    store.commit(append={"station_versions": merge.new_versions(same_dates, accepted)})
+    earlier = store.read("station_versions")
+    accepted, footprint = materialize_batch(_accepted(data))
+    store.commit(append={"station_versions": merge.new_versions(footprint.versions_in(earlier), accepted)})
     return merge.mark_new_versions(store.read("station_versions"), earlier)
 
 
@@ -92,7 +92,8 @@ def build_geometries(spark: SparkSession, data_dir: str, location: str | None =
     data = Dataset(spark, data_dir)
     store = Store.starting_from(data, "stations", "station_links", "geom_points", location=location)
     before, reserved_gid = store.registry(), setup.last_reserved_gid(store)
-    planned = merge.plan_changes(before, setup.freeways(store), _accepted(data), reserved_gid=reserved_gid)
+    rows, footprint = materialize_batch(_accepted(data))
+    planned = merge.plan_changes(before, setup.freeways(store), rows, reserved_gid=reserved_gid, footprint=footprint)
     placed = planned.links.where("NOT gid_4326 <=> before.gid_4326")
     relinked = changes.upsert(store, "station_links", geometry.link_points(before.links, placed).drop("before"))
     store.commit(append={"geom_points": planned.points, **relinked})

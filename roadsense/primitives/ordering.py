@@ -21,14 +21,14 @@ _PLACE_BITS = 33
 ONE_RANGE_ROWS = 50_000
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], count: int | None = None) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[str], at_most: int | None = None) -> DataFrame:
     """Add ``position``: 1, 2, ... over all rows by ``order``, which must leave no ties.
 
-    If their ``count`` is known and fits one range, they need not be sampled, written down and counted first.
+    If there are ``at_most`` as many as fit one range, they need not be sampled, written down and counted first.
     """
-    if count is not None and count <= ONE_RANGE_ROWS:
+    if at_most is not None and at_most <= ONE_RANGE_ROWS:
         # With a limit, Spark merges the sorted partitions without drawing a sample.
-        merged = rows.sort(*order).limit(ONE_RANGE_ROWS).coalesce(1)
+        merged = rows.sort(*order).limit(ONE_RANGE_ROWS).coalesce(1).sortWithinPartitions(*order)
         return merged.selectExpr("*", "monotonically_increasing_id() + 1 AS position")
     ranged = _in_ranges(rows, order)
     sizes = dict(aggregate(ranged, ["_range"], "count(*)").collect())

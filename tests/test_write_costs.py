@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from roadsense import Dataset, Store
@@ -13,7 +15,7 @@ from roadsense.registry import REGISTRY_TABLES
 from roadsense.sources.landing import Landing
 from roadsense.streaming.snapshots import ingest_stream
 from tests.messy_data import snapshot_text
-from tests.support import files, jobs_run_by, line, rows_written_by, snapshot, tuples
+from tests.support import files, jobs_run_by, line, rows_written_by, snapshot, table, tuples
 
 STATIONS = range(1, 201)
 HOURLY = "hourly_observations"
@@ -87,6 +89,40 @@ def test_a_delete_leaves_the_files_without_its_stations_untouched(as_if_large, i
     assert tuples(store.read(HOURLY), "n") == [(n,) for n in range(10_000) if n % 200 + 1 not in ids]
 
 
+def spoil_rows_without(store: Store, name: str, column: str, station: int) -> int:
+    """Overwrite, for the test, all but the footers of the files whose range of ids lacks a station."""
+    paths = [Path(unquote(urlparse(file).path)) for file in files(store, name)]
+    ids = {path: pq.ParquetFile(path).read([column])[column].to_pylist() for path in paths}
+    spoiled = [path for path in paths if ids[path] and not min(ids[path]) <= station <= max(ids[path])]
+    for path in spoiled:
+        data, footer = path.read_bytes(), pq.read_metadata(path).serialized_size + 8
+        path.write_bytes(data[:4] + bytes(len(data) - 4 - footer) + data[-footer:])
+        # Hadoop does not verify a file whose checksums are empty.
+        path.with_name(f".{path.name}.crc").write_bytes(b"")
+    return len(spoiled)
+
+
+def test_a_load_reads_no_station_outside_its_range_of_ids(as_if_large):
+    store = Store(as_if_large)
+    stations = [{"id": id_, "name": f"Site {id_}", "cal_pm": "1.", "abs_pm": 1.0, "latitude": 34} for id_ in STATIONS]
+    store.commit({"stations": table(as_if_large, "stations", stations)})
+    assert spoil_rows_without(store, "stations", "id", 7) >= 4
+
+    ingest.load_rows(store, snapshot(as_if_large, {"2020-01-01": [line(7, name="Renamed")]}))
+    assert tuples(store.read("stations", "id = 7"), "name", "latitude") == [("Renamed", 34)]
+
+
+def test_a_delete_reads_no_fact_outside_its_range_of_ids(as_if_large):
+    store = Store(as_if_large)
+    hours = table(as_if_large, HOURLY, [(id_, "2022-01-01T00:00", 1, 0.0, 0.0) for id_ in STATIONS])
+    store.commit({HOURLY: hours, "stations": as_if_large.range(1, 201).to(store.schema("stations"))})
+    assert spoil_rows_without(store, HOURLY, "vds_id", 7) >= 4
+
+    report = maintenance.delete_stations(store, as_if_large.range(7, 8))
+    assert tuples(report, "id", "deleted", "hourly_rows_deleted") == [(7, True, 1)]
+    assert store.read(HOURLY, "vds_id = 7").isEmpty()
+
+
 def test_a_few_rows_of_a_large_file_are_marked_at_once_and_erased_by_compaction(spark, sample_dir):
     store = Store.starting_from(Dataset(spark, sample_dir), *REGISTRY_TABLES, *maintenance.CASCADES)
     size, reports = store.read(HOURLY).count(), []
