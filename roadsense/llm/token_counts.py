@@ -13,7 +13,9 @@ import base64
 import json
 import os
 from abc import ABC, abstractmethod
+from array import array
 from collections.abc import Iterator, Mapping
+from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -43,6 +45,8 @@ COUNTED_BYTES = 4 * 1024**2
 # Each worker remembers the counts of this many segments of up to this length.
 REMEMBERED_SEGMENTS = 600_000
 REMEMBERED_BYTES = 32
+# From this length on, a segment's links are kept in arrays, which are slower than lists but a tenth of their size.
+PACKED_SYMBOLS = 4096
 
 
 def count_merges(symbols: str | bytes, ranks: Mapping, seams: Mapping | None = None) -> int:
@@ -53,22 +57,30 @@ def count_merges(symbols: str | bytes, ranks: Mapping, seams: Mapping | None = N
     """
     size, rank_of = len(symbols), ranks.get
     # A symbol is named by its first position, and ends where the one ``after`` it begins.
-    after, before = [*range(1, size + 2)], [*range(-1, size)]
-    heap = [(rank, left, left + 2) for left in range(size - 1) if (rank := rank_of(symbols[left : left + 2]))]
+    links = list if size < PACKED_SYMBOLS else partial(array, "i")
+    after, before = links(range(1, size + 1)), links(range(-1, size))
+    # The rank of the pair that begins at each symbol, or 0. A heap entry is void once it disagrees with that.
+    current = [rank_of(symbols[left : left + 2], 0) for left in range(size - 1)] + [0]
+    heap = [rank * size + left for left, rank in enumerate(current) if rank]
     heapify(heap)
     merges = 0
     while heap:
-        _, left, end = heappop(heap)
-        right = after[left]
-        if after[right] != end or (seams and seams[symbols[left:end]] != right - left):
+        rank, left = divmod(heappop(heap), size)
+        if current[left] != rank:
             continue
-        # The absorbed symbol points past the end, which voids the pairs that still name it.
-        after[left], after[right], before[end] = end, size, left
+        end = after[right := after[left]]
+        if seams and seams[symbols[left:end]] != right - left:
+            continue
+        after[left], before[end], current[right] = end, left, 0
         merges += 1
-        if left and (rank := rank_of(symbols[before[left] : end])):
-            heappush(heap, (rank, before[left], end))
-        if end < size and (rank := rank_of(symbols[left : after[end]])):
-            heappush(heap, (rank, left, after[end]))
+        current[left] = rank = rank_of(symbols[left : after[end]], 0) if end < size else 0
+        if rank:
+            heappush(heap, rank * size + left)
+        if left:
+            start = before[left]
+            current[start] = rank = rank_of(symbols[start:end], 0)
+            if rank:
+                heappush(heap, rank * size + start)
     return merges
 
 
@@ -260,9 +272,9 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each row's ``doc_id``, the ``n_bytes`` of its text in UTF-8, and its ``n_tokens``.
 
     No begin or end token is added. A special token's string is one token with a ``.json`` vocabulary, and ordinary
-    text with the others. Null and empty texts have no tokens. A very long text is counted whole, in n log n steps
-    even without a space. Of pairs with equal rank the leftmost merges first. Repeated rows and null ids each get
-    their row, other columns are ignored, and an empty table gives an empty result.
+    text with the others. Null and empty texts have no tokens. A very long text is counted whole; a stretch that
+    cannot be cut takes n log n steps and some sixty bytes a symbol. Of pairs with equal rank the leftmost merges first.
+    Repeated rows and null ids each get their row, other columns are ignored, and an empty table gives an empty result.
     """
     shared = broadcast_with_code(docs.sparkSession, vocabulary)
 
