@@ -115,15 +115,16 @@ def scan(spark: SparkSession, location: str, name: str, schema: StructType, path
     own = [escape_globs(path) for path in paths if path.startswith(f"{base}/")]
     adopted = [escape_globs(path) for path in paths if not path.startswith(f"{base}/")]
     file, pieces = "_metadata.file_path AS _file", []
+    # Files that were taken over have no ``write``. As all pieces are alike, a join prepares its other side only once.
+    revision = "coalesce(bigint(substring_index(write, '_', 1)), 0) AS _revision"
+    stored = f"{schema.toNullable().toDDL()}, write STRING"
     if own:
         derived = [column for column in layout_of(name).folders if column not in schema.names]
-        declared = ", ".join([schema.toNullable().toDDL(), "write STRING", *(f"{column} INT" for column in derived)])
-        revision = "bigint(substring_index(write, '_', 1)) AS _revision"
+        declared = ", ".join([stored, *(f"{column} INT" for column in derived)])
         rows = spark.read.schema(declared).option("basePath", base).parquet(*own)
         pieces.append(rows.selectExpr(*schema.names, file, revision, *derived))
     if adopted:
-        rows = spark.read.schema(schema).parquet(*adopted)
-        pieces.append(rows.selectExpr("*", file, "0L AS _revision"))
+        pieces.append(spark.read.schema(stored).parquet(*adopted).selectExpr(*schema.names, file, revision))
     if not paths:
         pieces.append(empty_table(spark, schema).selectExpr("*", "'' AS _file", "0L AS _revision"))
     return union_all(_with_folders(rows, layout) for rows in pieces)

@@ -71,6 +71,8 @@ def test_a_load_runs_few_jobs(spark, sample_dir, tmp_path):
     landing.unpack(data.read("snapshot_files"))
     store = Store.starting_from(data, *REGISTRY_TABLES, "ingest_ledger")
     assert jobs_run_by(spark, lambda: ingest.ingest_directory(store, landing.root)) <= 26
+    # The ledger's new entries are broadcast once, for the files that were taken over and for its own.
+    assert jobs_run_by(spark, store.read("ingest_ledger").collect) == 2
 
 
 @pytest.mark.parametrize(("ids", "rewrite_share"), [(range(50, 51), 0), (range(41, 101), 0.25)])
