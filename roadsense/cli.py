@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from datetime import date
 
 from roadsense.functions.catalog import register_functions
-from roadsense.jobs import change_log, compaction, ingest, setup, summaries, traffic, views
+from roadsense.jobs import change_log, compaction, ingest, maintenance, setup, summaries, traffic, views
 from roadsense.operators.validation import LoadRules
 from roadsense.schemas import TABLES
 from roadsense.session import create_session
+from roadsense.sources.dataset import Dataset
 from roadsense.sources.filesystem import escape_globs
 from roadsense.sources.landing import SNAPSHOT_PATTERN
 from roadsense.sources.store import Store
@@ -57,6 +58,19 @@ def _load_file(store: Store, arguments: argparse.Namespace) -> int:
     return 1 if error else 0
 
 
+def _withdraw(store: Store, arguments: argparse.Namespace) -> int:
+    named = {"district": arguments.district, "day": arguments.date}
+    snapshot = store.spark.sql("SELECT :district AS district, :day AS version", named)
+    print(f"{maintenance.withdraw_snapshots(store, snapshot).count()} versions withdrawn")
+    return 0
+
+
+def _take_over(store: Store, arguments: argparse.Namespace) -> int:
+    dataset = Dataset(store.spark, arguments.folder)
+    setup.take_over(dataset, arguments.tables or [name for name in TABLES if name in dataset], store.location)
+    return 0
+
+
 def _import(store: Store, arguments: argparse.Namespace) -> int:
     setup.import_normalized(store, arguments.folder)
     return 0
@@ -144,6 +158,16 @@ def _parser() -> argparse.ArgumentParser:
     single.add_argument("date", type=date.fromisoformat)
     single.set_defaults(run=_load_file)
 
+    withdraw = commands.add_parser("withdraw", parents=[stored], help="take a district's snapshot out of history")
+    withdraw.add_argument("district", type=int)
+    withdraw.add_argument("date", type=date.fromisoformat)
+    withdraw.set_defaults(run=_withdraw)
+
+    take = commands.add_parser("take-over", parents=[stored], help="copy tables in, filed by date and station")
+    take.add_argument("folder", help="holds each table as <name>.parquet")
+    take.add_argument("tables", nargs="*", help="by default all that the folder has")
+    take.set_defaults(run=_take_over)
+
     adopt = commands.add_parser("import", parents=[stored], help="start a registry from twelve normalized tables")
     adopt.add_argument("folder", help="holds each table as <name>.parquet")
     adopt.set_defaults(run=_import)

@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame
 from roadsense.jobs import setup
 from roadsense.jobs.changes import Batch, upsert
 from roadsense.jobs.compaction import compact_if_due
-from roadsense.operators.change_log import POINT_KEY, delete_entries, log_entries, net_deletes, replay
+from roadsense.operators.change_log import (
+    POINT_KEY,
+    delete_entries,
+    log_entries,
+    net_deletes,
+    replay,
+    withdrawn_versions,
+)
 from roadsense.operators.merge import RegistryChanges
 from roadsense.registry import REGISTRY_TABLES
 from roadsense.sources.layouts import Write
@@ -77,9 +84,13 @@ def follow_log(copy: Store, source: Store) -> int:
     # The id of a deleted point can be given out again, so a copy upserts its points.
     writes = _writes(copy, changes._replace(points=changes.points.limit(0)), gone_stations)
     writes |= upsert(copy, "geom_points", changes.points, gone_points)
+    withdrawn = withdrawn_versions(entries)
+    writes = upsert(copy, "station_versions", changes.versions.limit(0), withdrawn) | writes
+    gone_versions = withdrawn.selectExpr("'station_versions' AS table_name", "id AS row_id", "version")
+    gone = deleted.unionByName(gone_versions, allowMissingColumns=True)
 
     def own_entries(batch: int) -> DataFrame:
-        return log_entries(changes, batch).union(delete_entries(deleted, batch))
+        return log_entries(changes, batch).union(delete_entries(gone, batch))
 
     commit_logged(copy, own_entries, Batch(_FOLLOWED, newest).receipt(copy), writes)
     compact_if_due(copy, *REGISTRY_TABLES, "freeways")

@@ -5,6 +5,7 @@ Each function returns tables for ``Store.commit``, so a job can make several of
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -86,6 +87,11 @@ def _has_no_files(store: Store, name: str) -> bool:
     return not store.paths(name) and not store.paths(updates_of(name))
 
 
+def rows_in_files(store: Store, name: str, files: Collection[str]) -> DataFrame:
+    """The current rows that lie in some of a table's files. Its other files are not opened."""
+    return store.read(name, "true", "_file").where(F.col("_file").isin(*files)).drop("_file")
+
+
 def delete(
     store: Store, name: str, doomed: DataFrame, rewrite_share: float = REWRITE_SHARE, within: str = "true"
 ) -> Deletion:
@@ -106,8 +112,7 @@ def delete(
     rewritten = [file for file, size in sizes if losses[file] >= share * size]
     append = {}
     if rewritten:
-        rows = store.read(name, "true", "_file").where(F.col("_file").isin(rewritten)).drop("_file")
-        append[name] = join_lookup(rows, doomed, doomed.columns, "left_anti")
+        append[name] = join_lookup(rows_in_files(store, name, rewritten), doomed, doomed.columns, "left_anti")
     if len(rewritten) < len(losses):
         marked = lost.where(~F.col("_file").isin(rewritten)).select(*key).distinct()
         append |= upsert(store, name, store.read(name).limit(0), marked)

@@ -1,12 +1,15 @@
-"""Tidying up after many small changes. Compaction never changes what a table reads as."""
+"""Tidying up after many small changes, and filing tables that were taken over. Neither changes any row."""
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadsense.jobs.changes import rows_in_files
 from roadsense.primitives.frames import aggregate
 from roadsense.primitives.joins import match_keys
 from roadsense.sources.filesystem import Folder, escape_globs
@@ -18,6 +21,8 @@ SMALL_FILE_BYTES = 16 * 1024**2
 WRITES_PER_COMPACTION = 24
 # They fold in its updates once those have this share of its rows, which bounds the cost per updated row.
 FOLD_SHARE = 0.25
+# A table that was taken over is filed in commits of about this size.
+REFILE_BYTES = 256 * 1024**3
 
 
 def compact(store: Store, name: str, fold: bool = True) -> None:
@@ -28,12 +33,12 @@ def compact(store: Store, name: str, fold: bool = True) -> None:
         pending = store.scan(updates)
         if fold:
             drop[name] |= _files(match_keys(store.scan(name), pending.select(*layout.key), layout.key))
-            drop[updates] = _files(_listing(store, updates))
+            drop[updates] = _files(_listing(store, store.paths(updates)))
         elif small := _small_files(store, updates):
             newest = not_superseded(pending.where(F.col("_file").isin(small)), pending, name)
             append[updates], drop[updates] = newest.select(store.schema(updates).names).hint("rebalance"), small
     if moved := drop[name] | (drop[updates] if fold else set()):
-        rows = store.read(name, "true", "_file").where(F.col("_file").isin(moved)).drop("_file")
+        rows = rows_in_files(store, name, moved)
         append[name] = rows if layout.folders or layout.order else rows.hint("rebalance")
     store.commit(append=append, drop=drop)
 
@@ -48,6 +53,23 @@ def compact_if_due(store: Store, *names: str) -> None:
             compact(store, name, fold)
 
 
+def refile(store: Store, name: str, step_bytes: int = REFILE_BYTES) -> int:
+    """Copy the files that a table took over into its own folders and order, and return how many there were.
+
+    Until then a load or delete has only their Parquet statistics to skip them by. Each step is committed on its own,
+    so a run that dies is simply started again and copies only the rest. The original files stay as they are.
+    """
+    adopted = [path for path in store.paths(name) if not path.startswith(f"{store.location}/{name}/")]
+    files = sorted(_listing(store, adopted).collect()) if adopted else []
+    steps, total = defaultdict(list), 0
+    for file, length in files:
+        steps[total // step_bytes].append(file)
+        total += length
+    for step in steps.values():
+        store.commit(append={name: rows_in_files(store, name, step)}, drop={name: step})
+    return len(files)
+
+
 def superseded_folders(store: Store) -> list[str]:
     """The folders of past writes that no table uses any more, for their owner to delete once no reader needs them.
 
@@ -71,17 +93,17 @@ def _files(scanned: DataFrame) -> set[str]:
     return {file for (file,) in scanned.select("_file").distinct().collect()}
 
 
-def _listing(store: Store, name: str) -> DataFrame:
-    """Each ``_file`` of a table and its ``length``. None is opened."""
+def _listing(store: Store, paths: Sequence[str]) -> DataFrame:
+    """Each ``_file`` under some paths and its ``length``. None is opened."""
     reader = store.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load([*map(escape_globs, store.paths(name))]).selectExpr("_metadata.file_path AS _file", "length")
+    return reader.load([*map(escape_globs, paths)]).selectExpr("_metadata.file_path AS _file", "length")
 
 
 def _small_files(store: Store, name: str) -> set[str]:
     """Those that have another one to merge with in the same partition."""
     if not store.paths(name):
         return set()
-    small = _listing(store, name).where(f"length < {SMALL_FILE_BYTES}")
+    small = _listing(store, store.paths(name)).where(f"length < {SMALL_FILE_BYTES}")
     partition = "regexp_replace(_file, '^.*/write=[^/]*|[^/]*$', '')"
     partitions = aggregate(small, [partition], "collect_set(_file) AS files")
     return {file for row in partitions.where("size(files) > 1").collect() for file in row.files}

@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from roadsense.jobs import change_log, changes, setup
-from roadsense.operators import geometry, integrity
+from roadsense.operators import geometry, integrity, withdrawal
 from roadsense.operators.change_log import delete_entries
 from roadsense.operators.footprint import materialize_stations
 from roadsense.operators.merge import RegistryChanges
 from roadsense.primitives.frames import aggregate
 from roadsense.primitives.joins import join_lookup
 from roadsense.schemas import STATION_ID_COLUMNS
-from roadsense.sources.layouts import updates_of
-from roadsense.sources.scratch import materialize
+from roadsense.sources.layouts import is_one_of, updates_of
+from roadsense.sources.scratch import materialize, materialize_observed
 from roadsense.sources.store import Store
 
 # The tables whose rows go with a deleted station, and the column of the delete report that counts them.
@@ -82,6 +82,28 @@ def delete_stations(
     return report
 
 
+def withdraw_snapshots(store: Store, snapshots: DataFrame, rewrite_share: float = changes.REWRITE_SHARE) -> DataFrame:
+    """Take the snapshots of some ``district`` and ``version`` out of history, so that they retire no station.
+
+    Only the folders of those dates are opened. Stations keep the names, links and points that the snapshots gave
+    them. The ledger stays too: a processed file comes back only by a reparse, a corrected one loads like any other,
+    and a broken one is tried again unless it leaves the landing folder. Null and unknown snapshots are ignored, and
+    repeated ones count once.
+
+    Returns:
+        The withdrawn versions.
+    """
+    name = "station_versions"
+    wanted, dates = materialize_observed(snapshots.select("district", "version"), "collect_set(string(version))")
+    within = is_one_of("version", dates)
+    doomed = materialize(withdrawal.versions_of(wanted, store.read(name, within), store.read("station_links")))
+    deletion = changes.delete(store, name, doomed, rewrite_share, within)
+    if deletion.append:
+        gone = doomed.selectExpr(f"'{name}' AS table_name", "id AS row_id", "version")
+        change_log.commit_logged(store, partial(delete_entries, gone), {}, deletion.append, deletion.drop)
+    return deletion.lost
+
+
 def delete_geometries(store: Store, gids: DataFrame) -> DataFrame:
     """Delete geometry ids: their points go under every coordinate system, and the links to them are cleared.
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from roadsense.jobs.changes import Delivery
+from roadsense.jobs.compaction import refile
 from roadsense.operators.dimensions import linked_freeways, new_freeways, seed_types
 from roadsense.operators.normal_form import NORMALIZED_TABLES, broken_constraints, denormalize, normalize
 from roadsense.operators.validation import MAX_LENGTHS
@@ -23,6 +24,14 @@ def create_registry(store: Store) -> None:
     store.commit({name: rows for name, rows in initial.items() if name not in store})
 
 
+def take_over(dataset: Dataset, names: Sequence[str], location: str | None = None) -> Store:
+    """Copy tables into a store, with history in folders by date and facts by month and station. Reruns resume."""
+    store = Store.starting_from(dataset, *names, location=location)
+    for name in names:
+        refile(store, name)
+    return store
+
+
 def freeways(tables: Tables) -> DataFrame:
     """The freeway dimension. A registry that comes without one starts from its links."""
     return tables.read("freeways") if "freeways" in tables else linked_freeways(tables.read("station_links"))

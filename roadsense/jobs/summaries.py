@@ -13,6 +13,7 @@ from roadsense.jobs import change_log
 from roadsense.jobs.changes import Batch, upsert
 from roadsense.jobs.compaction import compact_if_due
 from roadsense.operators import restatement
+from roadsense.operators.change_log import added_versions, withdrawn_versions
 from roadsense.operators.daily import versioned_vmt
 from roadsense.operators.readings import rollup_readings
 from roadsense.primitives.frames import aggregate
@@ -38,7 +39,7 @@ def build_summaries(store: Store) -> None:
 
 
 def restate_summaries(store: Store) -> DataFrame:
-    """Correct both summaries for all loads since they were last right. Without any, nothing is written.
+    """Correct both summaries for all changes since they were last right. Without any, nothing is written.
 
     Returns:
         Per corrected ``vds_id`` and year ``yr``, the number of ``restated_intervals`` and the ``vmt_action``, if any.
@@ -48,9 +49,9 @@ def restate_summaries(store: Store) -> DataFrame:
         raise ValueError(f"{store.location} has no summaries that follow its registry; build them first")
     entries = change_log.entries_since(store, known.number)
     daily, versions, links = store.read_all("daily_counts", "station_versions", "station_links")
-    spans, first_month = materialize_observed(
-        restatement.changed_spans(versions, _added_versions(entries)), "min(year(since) * 100 + month(since))"
-    )
+    changed = restatement.changed_spans(versions, added_versions(entries))
+    vacated = restatement.vacated_spans(_known_before(versions, entries), withdrawn_versions(entries))
+    spans, first_month = materialize_observed(changed.union(vacated), "min(year(since) * 100 + month(since))")
 
     later = store.read(ROLLUP, "false" if first_month is None else f"month >= {first_month}")
     stale = restatement.within_spans(later, spans.where("lanes_changed"), "interval_start")
@@ -81,7 +82,7 @@ def summarized_versions(store: Store) -> DataFrame:
     versions, known = store.read("station_versions"), Batch.last(store, _SERIES)
     if known.number < 0:
         return versions
-    return versions.join(_added_versions(change_log.entries_since(store, known.number)), ["id", "version"], "left_anti")
+    return _known_before(versions, change_log.entries_since(store, known.number))
 
 
 def stored_readings(store: Store, intervals: DataFrame) -> DataFrame:
@@ -99,5 +100,6 @@ def _up_to_date(store: Store) -> Batch:
     return Batch(_SERIES, Batch.last(store, change_log.LOG).number)
 
 
-def _added_versions(entries: DataFrame) -> DataFrame:
-    return entries.where("table_name = 'station_versions'").selectExpr("row_id AS id", "version")
+def _known_before(versions: DataFrame, entries: DataFrame) -> DataFrame:
+    logged = entries.where("table_name = 'station_versions'").selectExpr("row_id AS id", "version")
+    return versions.join(logged, ["id", "version"], "left_anti")

@@ -1,6 +1,7 @@
 """Registry changes as log entries, and the way back.
 
 An entry is the insert, update or delete of one row of the normalized tables, so relational copies can apply it too.
+Within a batch, deletes come first.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ def log_entries(changes: RegistryChanges, batch: int) -> DataFrame:
 
 
 def delete_entries(deleted: DataFrame, batch: int) -> DataFrame:
-    """The entries of deleted rows, which are named by ``table_name`` and ``row_id``. Their new values are all null."""
+    """The entries of deleted rows, named by ``table_name``, ``row_id`` and any ``version``. New values are null."""
     nothing = f"CAST(struct({', '.join('NULL' for _ in LOGGED_VALUES)}) AS {LOGGED_VALUES.simpleString()}) AS new"
     return deleted.selectExpr("*", f"{batch:d} AS batch", "'delete' AS action", nothing).to(TABLES["registry_log"])
 
@@ -67,10 +68,23 @@ def net_deletes(entries: DataFrame) -> DataFrame:
     return lasts.where("action = 'delete'").drop("action")
 
 
+def withdrawn_versions(entries: DataFrame) -> DataFrame:
+    """The ``id`` and ``version`` of the history that any entry deletes, even if a later one inserts it again."""
+    deletes = entries.where("table_name = 'station_versions' AND action = 'delete'")
+    return deletes.selectExpr("row_id AS id", "version").distinct()
+
+
+def added_versions(entries: DataFrame) -> DataFrame:
+    """The rows of history whose last entry inserts them."""
+    last = "max(struct(batch, action = 'insert' AS stays, new.lanes, new.segment_length)) AS last"
+    lasts = aggregate(entries.where("table_name = 'station_versions'"), ["row_id AS id", "version"], last)
+    return lasts.where("last.stays").select("id", "last.lanes", "last.segment_length", "version")
+
+
 def replay(entries: DataFrame, stations: DataFrame, links: DataFrame) -> RegistryChanges:
     """The changes that bring a registry with these ``stations`` and ``links`` past any number of logged batches.
 
-    Stations and points that are ``net_deletes`` are left out.
+    Stations and points that are ``net_deletes`` are left out, and ``withdrawn_versions`` must be removed first.
     """
 
     def of(table: str) -> DataFrame:
@@ -97,7 +111,7 @@ def replay(entries: DataFrame, stations: DataFrame, links: DataFrame) -> Registr
     return RegistryChanges(
         stations=with_before(newest, stations, "id").select("id", *(f"new.{c}" for c in _STATION_VALUES), "before"),
         links=with_before(newest_links, links, "vds_id").selectExpr("vds_id", *link_values, "before"),
-        versions=of("station_versions").selectExpr("row_id AS id", "new.lanes", "new.segment_length", "version"),
+        versions=added_versions(entries),
         points=surviving("points_%").selectExpr(*POINT_KEY, "new.geom"),
         freeways=of("freeways").selectExpr("int(row_id) AS id", "new.name"),
     )

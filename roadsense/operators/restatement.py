@@ -2,7 +2,7 @@
 
 A new version, however old its date, governs the days up to the station's next one. Only if it differs from the
 version that governed them before do their summaries change: five-minute figures with the lanes, and vehicle miles
-with the length.
+with the length. The values of a withdrawn version are gone, so all the days that it governed count as changed.
 """
 
 from __future__ import annotations
@@ -38,6 +38,15 @@ def changed_spans(versions: DataFrame, added: DataFrame) -> DataFrame:
     return spans.where("lanes_changed OR length_changed")
 
 
+def vacated_spans(known: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """Like ``changed_spans``, from each ``withdrawn`` version to the next one that is stored and ``known``."""
+    rest = known.join(withdrawn.select("id"), "id", "left_semi").selectExpr("id", "version", "version AS stored")
+    dates = rest.unionByName(withdrawn, allowMissingColumns=True)
+    spans = dates.selectExpr("*", "min(stored) OVER (PARTITION BY id ORDER BY version DESC) AS until")
+    changed = ("true AS lanes_changed", "true AS length_changed")
+    return spans.where("stored IS NULL").selectExpr("id AS vds_id", "version AS since", "until", *changed)
+
+
 def within_spans(facts: DataFrame, spans: DataFrame, time: str) -> DataFrame:
     """The facts whose ``time`` falls into one of their station's spans."""
     inside = f"since <= date({time}) AND (until IS NULL OR date({time}) < until)"

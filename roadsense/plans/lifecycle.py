@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadsense.operators import history
+from roadsense.operators import history, withdrawal
 from roadsense.sources.dataset import Dataset
 
 
@@ -35,6 +35,11 @@ def district_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.district_churn(*_versions_and_links(spark, data_dir))
 
 
+def partial_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates on which a district listed under half its usual stations, and so seems to have retired the others."""
+    return withdrawal.partial_snapshots(*_versions_and_links(spark, data_dir))
+
+
 def service_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last listing of every station side by side, free of the quirks of the active and retired reports."""
     return history.service_spans(*_versions_and_links(spark, data_dir))

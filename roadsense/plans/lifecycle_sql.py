@@ -82,3 +82,10 @@ SELECT district_id AS district, freeway_id, version, count(*) AS station_count,
 FROM station_versions JOIN station_links ON vds_id = id
 WHERE type_id = 'ML' AND district_id IS NOT NULL AND freeway_id IS NOT NULL GROUP BY ALL
 """
+
+PARTIAL_SNAPSHOTS = f"""
+WITH {_LISTINGS}, sizes AS (SELECT district, version, count(*) AS stations FROM listed GROUP BY ALL)
+SELECT a.district, a.version, a.stations AS listed, max(b.stations) AS usual
+FROM sizes a JOIN sizes b ON a.district = b.district AND a.version - b.version BETWEEN 0 AND 365
+GROUP BY a.district, a.version, a.stations HAVING 2 * a.stations < usual
+"""

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from roadsense.jobs import compaction, ingest, maintenance, setup, summaries, traffic, views
-from roadsense.operators import integrity
+from roadsense.operators import integrity, withdrawal
 from roadsense.operators.normal_form import NORMALIZED_TABLES
 from roadsense.primitives.frames import aggregate, union_all
 from roadsense.registry import REGISTRY_TABLES
@@ -106,6 +106,14 @@ def delete_stations(
     return maintenance.delete_stations(store, requested)
 
 
+def withdraw_partial_snapshots(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Take the partial snapshots out of history, and return the stations whose record or retirement that changes."""
+    store = Store.starting_from(Dataset(spark, data_dir), *REGISTRY_TABLES, location=location)
+    before, links = store.read_all("station_versions", "station_links")
+    withdrawn = maintenance.withdraw_snapshots(store, withdrawal.partial_snapshots(before, links))
+    return withdrawal.withdrawal_effects(before, store.read("station_versions"), links, withdrawn)
+
+
 def delete_geometries(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Delete invalid and unused geometries, and return the removed points and the links cleared with them."""
     store = Store.starting_from(Dataset(spark, data_dir), "geom_points", "station_links", location=location)
@@ -128,6 +136,20 @@ def compact_hourly_table(spark: SparkSession, data_dir: str, location: str | Non
     return store.scan(name).select(store.schema(name).names)
 
 
+def take_over_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Copy station history and hourly observations into a store, filed by date. Returns what each folder holds."""
+    folders = {"station_versions": "version", "hourly_observations": "month"}
+    store = setup.take_over(Dataset(spark, data_dir), [*folders], location)
+
+    def census(name: str) -> DataFrame:
+        key = [f"string({folders[name]}) AS folder", f"{STATION_ID_COLUMNS[name]} AS station"]
+        stations = aggregate(store.scan(name), key, "count(*) AS n")
+        totals = aggregate(stations, ["folder"], "sum(n) AS row_count", "count(station) AS station_count")
+        return totals.selectExpr(f"'{name}' AS table_name", "*")
+
+    return union_all(map(census, folders))
+
+
 def _audited_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     data = Dataset(spark, data_dir)
     return {name: data.read(name) for name in integrity.KEYS}

@@ -1,6 +1,6 @@
 """DuckDB SQL for ``upkeep``."""
 
-from roadsense.plans import detectors_sql, flow_sql, loading_sql, reports_sql, volumes_sql
+from roadsense.plans import detectors_sql, flow_sql, lifecycle_sql, loading_sql, reports_sql, volumes_sql
 
 _NORMALIZED = {
     "stations": ("id", "stations"),
@@ -179,3 +179,28 @@ COMPACTED_HOURS = f"""
 SELECT * EXCLUDE (action) FROM ({detectors_sql.MERGED_HOURLY_OBSERVATIONS})
 ANTI JOIN (SELECT id AS vds_id FROM ({STATION_DELETES}) WHERE deleted) USING (vds_id)
 """
+
+FILED_HISTORY = """
+SELECT 'station_versions' AS table_name, version::VARCHAR AS folder, count(*) AS row_count,
+       count(DISTINCT id) AS station_count
+FROM station_versions GROUP BY version
+UNION ALL
+SELECT 'hourly_observations', (year(ts) * 100 + month(ts))::VARCHAR AS folder, count(*), count(DISTINCT vds_id)
+FROM hourly_observations GROUP BY folder
+"""
+
+WITHDRAWAL_EFFECTS = f"""
+WITH withdrawn AS MATERIALIZED (
+    SELECT id, v.version FROM station_versions v JOIN station_links ON vds_id = id
+    JOIN ({lifecycle_sql.PARTIAL_SNAPSHOTS}) p ON p.district = district_id AND p.version = v.version
+), remaining AS MATERIALIZED (SELECT * FROM station_versions ANTI JOIN withdrawn USING (id, version))
+SELECT a.id, a.district, a.retired AS old_retired, b.last_listed, b.retired,
+       (SELECT count(*) FROM withdrawn w WHERE w.id = a.id) AS withdrawn_versions,
+       CASE WHEN b.id IS NULL THEN 'unlisted'
+            WHEN a.retired <> b.retired THEN 'redated'
+            WHEN a.retired IS NOT NULL AND b.retired IS NULL THEN 'reinstated'
+            WHEN a.retired IS NULL AND b.retired IS NOT NULL THEN 'retired' ELSE 'none' END AS effect
+FROM ({lifecycle_sql.SERVICE_SPANS}) a
+LEFT JOIN ({lifecycle_sql.SERVICE_SPANS.replace("station_versions", "remaining")}) b ON a.id = b.id
+WHERE a.id IN (SELECT id FROM withdrawn) OR a.retired IS DISTINCT FROM b.retired
+"""

@@ -55,7 +55,7 @@ LAYOUTS = {
     "quarantine": Layout(["path"]),
     "stations": Layout(["id"], order=["id"], unique=True),
     "station_links": Layout(["vds_id"], order=["vds_id"], unique=True),
-    "station_versions": Layout(folders={"version": "version"}),
+    "station_versions": Layout(["id", "version"], {"version": "version"}, unique=True),
     "geom_points": Layout(["gid", "srid"]),
     "registry_log": Layout(folders={"batch": "batch"}),
     "five_minute_stations": Layout(["vds_id"]),

@@ -97,7 +97,8 @@ class _Maker(random.Random):
                 if self.random() < 0.93:
                     lanes, length = self.mostly(3, 0, 2, 9, -1, rate=0.2), self.mostly(0.5, None, 0, 4.25, rate=0.2)
                     rows.append({"id": id_, "version": version, "lanes": lanes, "segment_length": length})
-        return rows
+        # A snapshot that was cut short after three stations.
+        return rows + [{"id": id_, "version": date(2021, 5, 2), "lanes": 3} for id_ in (101, 102, 105)]
 
     def links_and_points(self, stations: list[dict]) -> tuple[list[dict], list[dict]]:
         links = []
