@@ -4,7 +4,8 @@ Each half of a vector is assigned to its nearest centre in a codebook for that h
 A half scores at most the query's product with the centre, plus the query's length times the radius around that
 centre. So a cell's bound is the sum of two such bounds, and a heap yields the cells from the highest bound down
 without listing them all. A query asks for the best rows in some windows of scores. It stops as soon as the next
-bound certifies that no unseen row can enter any of them.
+bound certifies that no unseen row can enter any of them, or it has seen every row that its label admits. Cells
+without such a row are not scored, so the positives of a rare label cost what its own rows do.
 
 Rows are dealt to shards of equal size by their hash, so a crowded cell is spread over all shards. The radii are
 measured on each shard's own rows, which keeps the bounds true whatever the codebooks were fitted on.
@@ -13,11 +14,11 @@ measured on each shard's own rows, which keeps the bounds true whatever the code
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from heapq import heappop, heappush
-from itertools import islice
+from itertools import batched, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -169,11 +170,13 @@ class Shard(NamedTuple):
         The queries take their cells in steps of growing length, and those that want the same cell in a step share
         one matrix product.
         """
-        n_visited = 0
-        for first in range(0, len(queries.ids), QUERIES_AT_ONCE):
-            halves = np.array_split(queries.vectors[first : first + QUERIES_AT_ONCE], 2, axis=1)
+        n_visited, admitted = 0, self._admitted_cells(queries)
+        askers = [query for query, cells in enumerate(admitted) if cells]
+        for lot in map(list, batched(askers, QUERIES_AT_ONCE)):
+            halves = np.array_split(queries.vectors[lot], 2, axis=1)
             bounds = map(_half_bounds, halves, codebooks, self.radii, (len(codebooks[0]), 1))
-            walks, step = dict(enumerate(map(multi_sequence, *bounds), first)), 1
+            walks = {query: _only(walk, admitted[query]) for query, walk in zip(lot, map(multi_sequence, *bounds))}
+            step = 1
             while walks:
                 floors = np.minimum.reduceat(leaders.floor, queries.offsets[:-1])
                 visitors = _take_step(walks, step, floors)
@@ -181,14 +184,34 @@ class Shard(NamedTuple):
                 n_visited, step = n_visited + sum(map(len, visitors.values())), 3 * step
         return n_visited
 
+    def _admitted_cells(self, queries: Queries) -> list[set[int]]:
+        """For each query, the cells that hold a row of its label, or else a row of any other."""
+        sizes = np.diff(self.cell_offsets)
+        is_asked = np.isin(self.labels, queries.labels)
+        cells = np.repeat(np.arange(len(sizes)), sizes)[is_asked]
+        holders, filled = defaultdict(set), defaultdict(set)
+        for (label, cell), count in Counter(zip(self.labels[is_asked].tolist(), cells.tolist())).items():
+            holders[label].add(cell)
+            if count == sizes[cell]:
+                filled[label].add(cell)
+        if queries.same_label:
+            return [holders[label] for label in queries.labels.tolist()]
+        occupied = set(np.flatnonzero(sizes).tolist())
+        others = {label: occupied - own for label, own in filled.items()}
+        return [others.get(label, occupied) for label in queries.labels.tolist()]
+
     def _score(self, visitors: dict[int, list[int]], queries: Queries, floors: np.ndarray, leaders: Leaders) -> None:
         found, n_found = [], 0
         for cell, askers in visitors.items():
             askers, stride = np.array(askers), SCORES_AT_ONCE // len(askers) + 1
             end = self.cell_offsets[cell + 1]
             for start in range(self.cell_offsets[cell], end, stride):
-                scores = queries.vectors[askers] @ self.vectors[start : min(start + stride, end)].T
-                asker, row = np.nonzero(scores >= floors[askers, None])
+                rows = slice(start, min(start + stride, end))
+                scores = queries.vectors[askers] @ self.vectors[rows].T
+                enters = scores >= floors[askers, None]
+                if queries.same_label:
+                    enters &= queries.labels[askers, None] == self.labels[rows]
+                asker, row = np.nonzero(enters)
                 found.append(np.stack([askers[asker], start + row, scores[asker, row].astype(np.int64)]))
                 if (n_found := n_found + len(row)) >= SCORES_AT_ONCE:
                     self._offer(np.hstack(found), queries, leaders)
@@ -251,6 +274,11 @@ def _half_bounds(halves: np.ndarray, codebook: np.ndarray, radii: np.ndarray, st
     return (sorted(zip(row, parts), reverse=True) for row in bounds.tolist())
 
 
+def _only(walk: Iterator[tuple[float, int]], cells: set[int]) -> Iterator[tuple[float, int]]:
+    """A walk through some of its cells, which ends with the last of them."""
+    return islice((stop for stop in walk if stop[1] in cells), len(cells))
+
+
 def _take_step(walks: dict[int, Iterator], step: int, floors: np.ndarray) -> dict[int, list[int]]:
     """The queries that want each cell among their next ``step``. The walks of certified queries are removed."""
     visitors = defaultdict(list)

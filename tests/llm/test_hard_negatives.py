@@ -82,6 +82,24 @@ def test_clustered_vectors_are_certified_after_few_cells():
     assert leaders.hits(np.arange(20), np.zeros(20))["score"].to_pylist() == np.concatenate(best).tolist()
 
 
+@pytest.mark.parametrize("same_label", [True, False])
+def test_only_the_cells_that_a_label_admits_are_visited(same_label):
+    """Each query admits four rows: those of its rare label, or the few that lack its dominant one."""
+    ids, vectors = np.arange(4000), np.random.default_rng(5).integers(-60, 60, (4000, 32))
+    labels = ids // 4 if same_label else ids // 3996
+    rows = pa.table({"id": ids, "label": labels, "vector": vectors.tolist()})
+    codebooks = [fit_codebook(half, 16) for half in np.array_split(vectors.astype(float), 2, axis=1)]
+    lows, highs = (pa.array([[limit]] * 20) for limit in (-(10**9), 10**9))
+    asked = Queries.of(rows[:20].append_column("lows", lows).append_column("highs", highs), 32, same_label)
+    leaders = asked.leaders(top=5)
+
+    assert Shard.of(rows, codebooks).search(codebooks, asked, leaders) <= 20 * 4
+    admitted = [ids[((labels == labels[anchor]) == same_label) & (ids != anchor)] for anchor in range(20)]
+    best = [own[np.lexsort((own, -vectors[own] @ vectors[anchor]))] for anchor, own in enumerate(admitted)]
+    assert leaders.hits(np.arange(20), np.zeros(20))["hit"].to_pylist() == np.concatenate(best).tolist()
+    assert Shard.of(rows[100:200], codebooks).search(codebooks, asked, leaders) == 0
+
+
 @pytest.mark.parametrize("rows", [[], [(0, 1, [1.0])], [(0, 1, [1.0]), (1, 1, [1.0])]])
 def test_no_triples_without_positives_or_negatives(spark, rows):
     assert mine_hard_negatives(frame(spark, rows, "embeddings")).isEmpty()
