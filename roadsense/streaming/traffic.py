@@ -17,19 +17,28 @@ from roadsense.operators.daily import annual_counts
 from roadsense.operators.readings import IS_IDENTIFIED, apply_configuration, fold_lanes
 from roadsense.primitives.frames import aggregate
 from roadsense.primitives.joins import match_keys
+from roadsense.session import at_least_tasks
 from roadsense.sources.layouts import folders_of
 from roadsense.sources.scratch import materialize
 from roadsense.sources.store import Store
 from roadsense.streaming import runner
 
+# A task holds its versions in a hash table, which cannot spill, once for each month in which they are in force.
+VERSIONS_PER_TASK = 150_000
+
 
 def keep_enriched_readings(
     store: Store, readings: DataFrame, versions: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each reading's totals to ``enriched_readings``, with the configuration in force at its own time."""
+    """Append each reading's totals to ``enriched_readings``, with the configuration in force at its own time.
+
+    A stream keeps the shuffle partitions of its first run, so a history that outgrows them is given more.
+    """
+    tasks = versions.count() // VERSIONS_PER_TASK
 
     def append(folded: DataFrame, batch: Batch) -> None:
-        store.commit(batch.receipt(store), {"enriched_readings": apply_configuration(folded, versions)})
+        with at_least_tasks(folded.sparkSession, tasks):
+            store.commit(batch.receipt(store), {"enriched_readings": apply_configuration(folded, versions)})
 
     return runner.start(fold_lanes(readings, "vds_id", "ts"), store, "enriched_readings", append, interval=interval)
 
