@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from roadsense import Dataset, Store
+from roadsense.operators.merge import mark_new_versions
 from roadsense.plans import feeds
-from roadsense.sources.scratch import write_parquet
+from roadsense.sources.scratch import materialize, write_parquet
 from roadsense.streaming import replay, traffic
-from tests.support import files, tuples, write_dataset
+from tests.support import files, plan_text, tuples, write_dataset
 
 
 def readings_dir(folder) -> str:
@@ -44,3 +45,11 @@ def test_a_stream_spreads_a_long_history_over_more_tasks(as_if_large, tmp_path,
     replay.replay(data, "lane_readings", lambda feed: traffic.keep_enriched_readings(store, feed, versions), 1)
     assert len(files(store, "enriched_readings")) == 12
     assert tuples(store.read("enriched_readings"), "vds_id", "lanes") == tuples(versions, "id", "lanes")
+
+
+def test_a_history_that_compresses_well_is_not_broadcast(spark):
+    daily = ("id DIV 100 AS id", "3 AS lanes", "0.5 AS segment_length", "DATE '2021-01-01' + int(id % 100) AS version")
+    versions = materialize(spark.range(400_000).selectExpr(*daily))
+    marked = mark_new_versions(versions, versions.where("id > 0"))
+    assert "Broadcast" not in plan_text(marked)
+    assert tuples(marked.groupBy("is_new").count()) == [(False, 399_900), (True, 100)]
