@@ -5,6 +5,7 @@ from __future__ import annotations
 from roadsense import Dataset, Store
 from roadsense.operators.merge import mark_new_versions
 from roadsense.plans import feeds
+from roadsense.plans.files import load_files_with_dates
 from roadsense.sources.scratch import materialize, write_parquet
 from roadsense.streaming import replay, traffic
 from tests.support import files, plan_text, tuples, write_dataset
@@ -53,3 +54,8 @@ def test_a_history_that_compresses_well_is_not_broadcast(spark):
     marked = mark_new_versions(versions, versions.where("id > 0"))
     assert "Broadcast" not in plan_text(marked)
     assert tuples(marked.groupBy("is_new").count()) == [(False, 399_900), (True, 100)]
+
+
+def test_a_dated_load_broadcasts_neither_history_nor_names(spark, messy_dir):
+    plan = plan_text(load_files_with_dates(spark, messy_dir))
+    assert plan.count("SortMergeJoin LeftOuter") == 2 and "BroadcastHashJoin LeftOuter" not in plan
