@@ -48,6 +48,11 @@ def test_a_stream_spreads_a_long_history_over_more_tasks(as_if_large, tmp_path,
     assert tuples(store.read("enriched_readings"), "vds_id", "lanes") == tuples(versions, "id", "lanes")
 
 
+def test_readings_for_the_status_board_are_delivered_without_a_sort(spark, tmp_path, monkeypatch):
+    plan = plan_of_deliveries(spark, tmp_path, monkeypatch, feeds.stream_station_status)
+    assert "WriteFiles" in plan and "Sort" not in plan
+
+
 def test_a_history_that_compresses_well_is_not_broadcast(spark):
     daily = ("id DIV 100 AS id", "3 AS lanes", "0.5 AS segment_length", "DATE '2021-01-01' + int(id % 100) AS version")
     versions = materialize(spark.range(400_000).selectExpr(*daily))
