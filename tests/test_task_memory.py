@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from roadsense import Dataset, Store
+from roadsense.jobs.change_log import LOG
+from roadsense.operators.change_log import delete_entries
 from roadsense.operators.merge import mark_new_versions
 from roadsense.plans import feeds
 from roadsense.plans.files import load_files_with_dates
@@ -64,3 +66,11 @@ def test_a_history_that_compresses_well_is_not_broadcast(spark):
 def test_a_dated_load_broadcasts_neither_history_nor_names(spark, messy_dir):
     plan = plan_text(load_files_with_dates(spark, messy_dir))
     assert plan.count("SortMergeJoin LeftOuter") == 2 and "BroadcastHashJoin LeftOuter" not in plan
+
+
+def test_one_batch_of_the_log_is_written_by_many_tasks(as_if_large):
+    store = Store(as_if_large)
+    deleted = as_if_large.range(0, 4000, numPartitions=1).selectExpr("'stations' AS table_name", "id AS row_id")
+    store.commit(append={LOG: delete_entries(deleted, 1)})
+    sizes = [size for _, size in store.scan(LOG).where("batch = 1").groupBy("_file").count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 1000
