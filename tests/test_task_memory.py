@@ -7,7 +7,7 @@ from roadsense.jobs.change_log import LOG
 from roadsense.operators.change_log import delete_entries
 from roadsense.operators.merge import mark_new_versions
 from roadsense.plans import feeds
-from roadsense.plans.files import load_files_with_dates
+from roadsense.plans.files import ingest_reparse, load_files_with_dates
 from roadsense.sources.scratch import materialize, write_parquet
 from roadsense.streaming import replay, traffic
 from tests.support import files, plan_text, tuples, write_dataset
@@ -68,6 +68,10 @@ def test_a_dated_load_broadcasts_neither_history_nor_names(spark, messy_dir):
     assert plan.count("SortMergeJoin LeftOuter") == 2 and "BroadcastHashJoin LeftOuter" not in plan
 
 
+def test_a_forced_reload_does_not_broadcast_history(spark, messy_dir):
+    assert "Broadcast" not in plan_text(ingest_reparse(spark, messy_dir))
+
+
 def test_one_batch_of_the_log_is_written_by_many_tasks(as_if_large):
     store = Store(as_if_large)
     deleted = as_if_large.range(0, 4000, numPartitions=1).selectExpr("'stations' AS table_name", "id AS row_id")
