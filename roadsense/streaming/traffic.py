@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from roadsense.functions.clock import slot_number, slot_start
+from roadsense.functions.clock import latest_count, slot_number, slot_start
 from roadsense.functions.lanes import counted_vehicles, reading_fingerprint
 from roadsense.jobs.changes import Batch
 from roadsense.operators import sessions
@@ -82,7 +82,7 @@ def keep_station_status(store: Store, readings: DataFrame, interval: str | None
         "count(*) AS reading_count",
         "min(ts) AS first_ts",
         "max(ts) AS last_ts",
-        "max(struct(ts, volume)).volume AS last_volume",
+        f"{latest_count('ts', 'volume')} AS last_volume",
         "max(IF(volume > 0, ts, NULL)) AS last_vehicle_ts",
     )
     upsert = runner.upsert_into(store, "station_status")

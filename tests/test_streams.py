@@ -95,3 +95,24 @@ def test_streams_share_a_store_and_leave_the_session_as_it_was(spark, store, del
     assert tuples(store.read("enriched_readings"), "n", "lanes") == [(1, 2), (3, 4)]
     assert tuples(store.read("station_status"), "last_volume") == [(3,)]
     assert spark.conf.getAll == settings
+
+
+def test_the_status_board_sorts_no_readings(store, deliver, capsys):
+    stream = traffic.keep_station_status(store, deliver((0, 1), (30, 2)))
+    stream.awaitTermination()
+    stream.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_the_last_volume_is_exact_at_any_time_and_count(spark, store, tmp_path):
+    # The third of these is the first instant after a daylight-saving gap in the session's zone.
+    times = [datetime(1, 1, 2), datetime(1970, 1, 1), datetime(2022, 3, 13, 3), datetime.max]
+    most, tick = 2**31 - 1, timedelta(microseconds=1)
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    for number, (ticks_before, full_lanes) in enumerate([(0, 7), (1, 8), (0, 6)]):
+        rows = [(station, ts - ticks_before * tick, *[most] * full_lanes) for station, ts in enumerate(times)]
+        pq.write_table(arrow_table("lane_readings", rows), feed / f"{number}.parquet")
+        traffic.keep_station_status(store, read_feed(spark, str(feed), "lane_readings")).awaitTermination()
+    assert tuples(store.read("station_status"), "last_ts", "last_volume") == [(ts, 7 * most) for ts in times]
