@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from roadsense import Dataset, Store
 from roadsense.jobs.change_log import LOG
+from roadsense.operators import merge
 from roadsense.operators.change_log import delete_entries
+from roadsense.operators.footprint import materialize_batch
 from roadsense.operators.merge import mark_new_versions
+from roadsense.operators.validation import accepted_rows, triage_rows
 from roadsense.plans import feeds
 from roadsense.plans.files import ingest_reparse, load_files_with_dates
 from roadsense.sources.scratch import materialize, write_parquet
 from roadsense.streaming import replay, traffic
-from tests.support import files, plan_text, tuples, write_dataset
+from tests.support import files, line, plan_text, snapshot, tuples, write_dataset
 
 
 def readings_dir(folder) -> str:
@@ -72,6 +75,16 @@ def test_a_forced_reload_does_not_broadcast_history(spark, messy_dir):
     assert "Broadcast" not in plan_text(ingest_reparse(spark, messy_dir))
 
 
+def test_a_large_load_is_compared_in_more_tasks(spark, store, monkeypatch):
+    monkeypatch.setattr(merge, "COMPARED_ROWS_PER_TASK", 25, raising=False)
+    triaged, footprint = materialize_batch(triage_rows(snapshot(spark, {"2020-01-01": map(line, range(1, 301))})))
+    settings = spark.conf.getAll
+    changes = merge.plan_changes(store.registry(), store.read("freeways"), accepted_rows(triaged), footprint=footprint)
+    assert len(changes.stations.inputFiles()) == 12
+    assert tuples(changes.stations, "id", "name") == [(station, f"Site {station}") for station in range(1, 301)]
+    assert spark.conf.getAll == settings
+
+
 def test_one_batch_of_the_log_is_written_by_many_tasks(as_if_large):
     store = Store(as_if_large)
     deleted = as_if_large.range(0, 4000, numPartitions=1).selectExpr("'stations' AS table_name", "id AS row_id")
